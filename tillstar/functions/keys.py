@@ -19,14 +19,11 @@ def month_number(day: str) -> Column:
 def fingerprint(columns: Iterable[str]) -> Column:
     """Digest the columns' values into 32 bytes that stand in for them in shuffles and state.
 
-    Each value is prefixed with its length and null has a mark of its own, so two rows have the
+    The separator and the mark of null are bytes that UTF-8 text never holds, so two rows have the
     same SHA-256 input only if all their values are equal. Column names play no part.
     """
-    framed = ", ".join(
-        f"ifnull(concat(octet_length(string({name})), ':', string({name})), '-')"
-        for name in columns
-    )
-    return F.expr(f"unhex(sha2(concat({framed}), 256))")
+    values = ", ".join(f"string({name})" for name in columns)
+    return F.expr(f"unhex(sha2(array_join(array({values}), string(X'FF'), string(X'FE')), 256))")
 
 
 def least_row(columns: Iterable[str]) -> Column:

@@ -1,5 +1,7 @@
 """Slowly changing dimensions: current customers, and the dated history of products."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,21 +21,24 @@ class CurrentCustomers(FeedMerge):
 
     def __init__(self, spark: SparkSession, folder: str):
         columns = {**DIM_CUSTOMER, "as_of": "date", "feed_id": "bigint", "was_stored": "boolean"}
-        self.table = KeyedTable(spark, f"{folder}/dim_customer_current", columns, [CUSTOMER.key])
+        latest = partial(
+            latest_per_key, order=["as_of", "feed_id"], was_stored=F.bool_or("was_stored")
+        )
+        self.table = KeyedTable(spark, f"{folder}/customers", columns, [CUSTOMER.key], latest)
 
     def start_from(self, star: Star) -> None:
         """Begin with the chosen version of each stored customer; any feed row will beat it."""
         rows = CUSTOMER.one_per_id(star[CUSTOMER.table]).selectExpr(
             "*", "date(NULL) AS as_of", "bigint(NULL) AS feed_id", "true AS was_stored"
         )
-        self._merge(rows, INITIAL)
+        self.table.upsert(rows, INITIAL)
 
     def has(self, batch: Batch) -> bool:
         return self.table.has(batch)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         source = ["sale_date AS as_of", "feed_id", "false AS was_stored"]
-        self._merge(CUSTOMER.sightings(rows.where("sale_date IS NOT NULL"), keep=source), batch)
+        self.table.upsert(CUSTOMER.sightings(rows.where("sale_date IS NOT NULL"), source), batch)
 
     def result(self) -> DataFrame:
         action = """CASE WHEN NOT was_stored THEN 'inserted'
@@ -41,15 +46,6 @@ class CurrentCustomers(FeedMerge):
                          ELSE 'kept' END"""
         return self.table.read().selectExpr(*DIM_CUSTOMER, "as_of", f"{action} AS action")
 
-    def _merge(self, rows: DataFrame, batch: Batch) -> None:
-        def latest(versions: DataFrame) -> DataFrame:
-            was_stored = F.bool_or("was_stored")
-            return latest_per_key(
-                versions, [CUSTOMER.key], ["as_of", "feed_id"], was_stored=was_stored
-            )
-
-        self.table.merge(rows, batch, latest)
-
 
 class ProductHistory(FeedMerge):
     """The periods in which each product had one price, rating and number of reviews.
@@ -72,6 +68,10 @@ class ProductHistory(FeedMerge):
         }
         self.table = KeyedTable(spark, f"{folder}/product_history", columns, ["product_id", "day"])
 
+    def start_from(self, raw: DataFrame) -> None:
+        """Begin with the history that the wide table shows."""
+        self.apply(raw, INITIAL)
+
     def has(self, batch: Batch) -> bool:
         return self.table.has(batch)
 

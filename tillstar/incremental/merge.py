@@ -32,8 +32,13 @@ class FeedMerge(ABC):
 
     def apply_feed(self, feed: DataFrame) -> DataFrame:
         """Apply the feed's outstanding batches by ascending ``batch_no``; return the result."""
-        for (batch,) in sorted(feed.select("batch_no").distinct().collect()):
-            if not self.has(batch):
-                self.apply(feed.where(F.col("batch_no") == batch), batch)
-                log.info("%s: applied batch %s", type(self).__name__, batch)
+        delivered = sorted(batch for (batch,) in feed.select("batch_no").distinct().collect())
+        outstanding = [batch for batch in delivered if not self.has(batch)]
+        if outstanding:
+            self._apply_in_order(feed, outstanding)
+        log.info("%s applied the batches %s", type(self).__name__, outstanding)
         return self.result()
+
+    def _apply_in_order(self, feed: DataFrame, batches: list[Batch]) -> None:
+        for batch in batches:
+            self.apply(feed.where(F.col("batch_no") == batch), batch)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.incremental.dimensions import CurrentCustomers, ProductHistory
 from tillstar.incremental.sales import CorrectedSales, MonthlySales
 from tillstar.incremental.star import GrowingStar
-from tillstar.sources.batch_tables import INITIAL
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.stores import read_input
 from tillstar.warehouse.star import Star
@@ -28,7 +27,7 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's dated states, built from the wide table and then merged with the feed."""
     history = ProductHistory(spark, Scratch(spark, "products").path)
-    history.apply(read_input(spark, data_dir, "raw_sales"), INITIAL)
+    history.start_from(read_input(spark, data_dir, "raw_sales"))
     history.apply(read_input(spark, data_dir, "sales_feed"), "feed")
     return history.result()
 

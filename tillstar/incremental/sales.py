@@ -1,5 +1,8 @@
 """Sales kept current: the monthly report, and the sale lines after corrections."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +22,8 @@ class MonthlySales(FeedMerge):
 
     def __init__(self, spark: SparkSession, folder: str):
         columns = {"year": "int", "month": "int", **SALES_SUMS, "refreshed": "boolean"}
-        self.table = KeyedTable(spark, f"{folder}/monthly_sales", columns, ["year", "month"])
+        keys = ["year", "month"]
+        self.table = KeyedTable(spark, f"{folder}/monthly_sales", columns, keys, _add_up_months)
 
     def start_from(self, star: Star) -> None:
         """Begin with the report of a stored fact."""
@@ -38,12 +42,12 @@ class MonthlySales(FeedMerge):
         )
 
     def _add(self, fact: DataFrame, batch: Batch, refreshed: bool) -> None:
-        def added_up(months: DataFrame) -> DataFrame:
-            was_touched = F.bool_or("refreshed").alias("refreshed")
-            return months.groupBy(self.table.keys).agg(*combined_sales_sums(), was_touched)
+        self.table.upsert(sales_by_month(fact).withColumn("refreshed", F.lit(refreshed)), batch)
+
 
-        months = sales_by_month(fact).withColumn("refreshed", F.lit(refreshed))
-        self.table.merge(months, batch, added_up)
+def _add_up_months(months: DataFrame, keys: Sequence[str]) -> DataFrame:
+    was_touched = F.bool_or("refreshed").alias("refreshed")
+    return months.groupBy(*keys).agg(*combined_sales_sums(), was_touched)
 
 
 class CorrectedSales(FeedMerge):
@@ -52,20 +56,20 @@ class CorrectedSales(FeedMerge):
     def __init__(self, spark: SparkSession, folder: str):
         # A row without a line id is a line of its own, so its feed id completes the key.
         columns = {**SALES_FEED, "lone_feed_id": "bigint", "deliveries": "bigint"}
-        self.table = KeyedTable(spark, f"{folder}/sale_lines", columns, ["id", "lone_feed_id"])
+        keys = ["id", "lone_feed_id"]
+        latest = partial(
+            latest_per_key, order=["received_at", "feed_id"], deliveries=F.sum("deliveries")
+        )
+        self.table = KeyedTable(spark, f"{folder}/sale_lines", columns, keys, latest)
 
     def has(self, batch: Batch) -> bool:
         return self.table.has(batch)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        def latest(lines: DataFrame) -> DataFrame:
-            order = ["received_at", "feed_id"]
-            return latest_per_key(lines, self.table.keys, order, deliveries=F.sum("deliveries"))
-
         delivered = rows.selectExpr(
             *SALES_FEED, "IF(id IS NULL, feed_id, NULL) AS lone_feed_id", "1L AS deliveries"
         )
-        self.table.merge(delivered, batch, latest)
+        self.table.upsert(delivered, batch)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("lone_feed_id")

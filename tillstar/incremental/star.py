@@ -1,6 +1,9 @@
 """A star that grows with the feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.incremental.merge import FeedMerge
 from tillstar.operators.joins import skew_join
@@ -8,7 +11,13 @@ from tillstar.operators.rows import row_counts
 from tillstar.schemas import STAR_TABLES
 from tillstar.session import run_concurrently
 from tillstar.sources.batch_tables import INITIAL, AppendTable, Batch
-from tillstar.warehouse.star import BUILDERS, Star, fact_sales
+from tillstar.sources.scratch import Scratch
+from tillstar.warehouse.star import DIMENSIONS, Star, date_sightings, fact_sales
+
+_SIGHTINGS = {
+    **{dimension.table: dimension.sightings for dimension in DIMENSIONS},
+    "dim_date": date_sightings,
+}
 
 
 class GrowingStar(FeedMerge):
@@ -31,14 +40,7 @@ class GrowingStar(FeedMerge):
         return self.tables["fact_sales"].has(batch)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        def extend(name: str) -> None:
-            table = self.tables[name]
-            table.append(_not_in(BUILDERS[name](rows), table.read()), batch)
-
-        # The fact goes last: no reader sees a sale before its dimension rows, and a batch that
-        # the fact holds is applied in full.
-        run_concurrently(self.spark, extend, [name for name in self.tables if name != "fact_sales"])
-        self.tables["fact_sales"].append(fact_sales(rows), batch)
+        self._apply_in_order(rows.withColumn("batch_no", F.lit(batch)), [batch])
 
     def star(self) -> Star:
         """Open the current tables for reports and checks."""
@@ -56,9 +58,29 @@ class GrowingStar(FeedMerge):
             "row_count AS rows_after",
         )
 
+    def _apply_in_order(self, feed: DataFrame, batches: list[Batch]) -> None:
+        """Commit batch after batch, but compare with each stored dimension only once for all."""
+        feed = feed.where(F.col("batch_no").isin(batches))
+        with Scratch(self.spark, "new-dimension-rows") as scratch:
+            gains = run_concurrently(
+                self.spark, lambda name: scratch.keep(self._new_rows(name, feed)), _SIGHTINGS
+            )
+            gains["fact_sales"] = fact_sales(feed, keep=["batch_no"])
+
+            def commit(batch: Batch, name: str) -> None:
+                self.tables[name].append(gains[name].where(F.col("batch_no") == batch), batch)
+
+            for batch in batches:
+                # The fact goes last: no reader sees a sale before its dimension rows, and a batch
+                # that the fact holds is applied in full.
+                run_concurrently(self.spark, partial(commit, batch), _SIGHTINGS)
+                commit(batch, "fact_sales")
 
-def _not_in(candidates: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Keep the rows that a dimension lacks, comparing only with its rows of the same ids."""
-    key = dimension.columns[0]
-    same_ids = skew_join(dimension, candidates.select(key).distinct(), [key], "left_semi")
-    return skew_join(candidates, same_ids, dimension.columns, "left_anti")
+    def _new_rows(self, name: str, feed: DataFrame) -> DataFrame:
+        """Find the rows that a dimension lacks, each with the first batch that brings it."""
+        stored = self.tables[name].read()
+        sightings = _SIGHTINGS[name](feed, keep=["batch_no"])
+        delivered = sightings.groupBy(stored.columns).agg(F.min("batch_no").alias("batch_no"))
+        key = stored.columns[0]
+        same_ids = skew_join(stored, sightings.select(key).distinct(), [key], "left_semi")
+        return skew_join(delivered, same_ids, stored.columns, "left_anti")

@@ -13,6 +13,7 @@ from tillstar.operators.rows import union_all
 
 # Scores are written out after this many joins, which bounds the work that a lost executor undoes.
 _JOINS_BETWEEN_WRITES = 10
+_TARGETS_PER_LIST = 1_000
 
 
 def basket_page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
@@ -25,7 +26,7 @@ def basket_page_rank(baskets: Baskets, iterations: int, damping: float) -> DataF
         .agg(F.count("*").alias("weight"))
     )
     nodes = keep(_nodes(baskets, edges))
-    hops = [keep(hop) for hop in _hops(baskets, edges, nodes)]
+    hops = [keep(_as_lists(hop)) for hop in _hops(baskets, edges, nodes)]
     even_share = 1 / max(nodes.count(), 1)
 
     scores = nodes.select(F.col("item").alias("source"), F.lit(even_share).alias("score"))
@@ -34,7 +35,8 @@ def basket_page_rank(baskets: Baskets, iterations: int, damping: float) -> DataF
         for hop in hops:
             scores = (
                 skew_join(hop, scores, ["source"])
-                .groupBy(F.expr("target AS source"))
+                .selectExpr("inline(targets) AS (source, share)", "score")
+                .groupBy("source")
                 .agg(F.expr("sum(share * score) AS score"))
             )
         scores = scores.withColumn("score", damped)
@@ -95,10 +97,24 @@ def _hops(baskets: Baskets, edges: DataFrame, nodes: DataFrame) -> list[DataFram
     receiving = [
         _hop(edges, own_outbox, "partner", "weight"),
         _hop(baskets.large, hub, "item", "1"),
-        _hop(baskets.large, own_outbox, "item", "-1"),
+        _hop(baskets.large.groupBy("item").count(), own_outbox, "item", "-count"),
     ]
     return [union_all(sending), union_all(receiving)]
 
 
 def _hop(rows: DataFrame, source: str, target: str, share: str) -> DataFrame:
-    return rows.selectExpr(f"{source} AS source", f"{target} AS target", f"double({share}) AS share")
+    return rows.selectExpr(source, target, f"double({share})").toDF("source", "target", "share")
+
+
+def _as_lists(hop: DataFrame) -> DataFrame:
+    """Pack a hop into lists of ``targets``, so that an iteration joins and sorts nodes, not edges.
+
+    A source with many targets gets many lists, each of bounded length.
+    """
+    lists = hop.groupBy("source").agg(F.expr(f"ceil(count(*) / {_TARGETS_PER_LIST}) AS lists"))
+    return (
+        skew_join(hop, lists.where("lists > 1"), ["source"], "left")
+        .groupBy("source", F.expr("pmod(xxhash64(target), lists)"))
+        .agg(F.expr("collect_list(struct(target, share)) AS targets"))
+        .select("source", "targets")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.rows import empty_table, row_counts
 from tillstar.plans.csv_loads import RAW_TABLE, load_replace
 from tillstar.plans.models import build_star
-from tillstar.plans.publishing import build_reports
+from tillstar.plans.publishing import build_reports, require_written
 from tillstar.reports.catalog import REPORTS
 from tillstar.reports.totals import SalesTotals
 from tillstar.schemas import RAW_SALES, STAR_TABLES, Columns
@@ -24,10 +24,6 @@ AUDIT: Columns = {"stage": "string", "table_name": "string", "row_count": "bigin
 _LOG_COLUMNS: Columns = {"run_id": "string", **AUDIT}
 
 
-class ReportsNotWrittenError(RuntimeError):
-    """Some report tables could not be written; the others were."""
-
-
 def run_all(
     source: CsvSource, warehouse: TableStore, reports: TableStore, run_id: str | None = None
 ) -> DataFrame:
@@ -47,10 +43,7 @@ def run_all(
 
     def publish() -> DataFrame:
         sales = SalesTotals(Star.stored_in(warehouse), warehouse.read(RAW_TABLE, RAW_SALES))
-        tally = build_reports(sales, reports)
-        failed = tally.where("NOT written").select("table_name", "error").collect()
-        if failed:
-            raise ReportsNotWrittenError(dict(failed))
+        tally = require_written(build_reports(sales, reports))
         return tally.selectExpr("table_name", "total_rows AS row_count")
 
     stages = {

@@ -77,8 +77,11 @@ def key_dependencies(raw: DataFrame) -> DataFrame:
 
 def dependency_on_key(table: DataFrame, key: str, attributes: list[str]) -> DataFrame:
     """Measure how far ``key`` is from determining each of ``attributes``; null is a value."""
-    # Equal rows are counted first, so that only an id's versions are taken apart into cells.
-    versions = table.where(f"{key} IS NOT NULL").groupBy(key, *attributes).count()
+    # Only distinct rows are taken apart into cells, and only once a key's rows lie together (a hot
+    # key's in several tasks), so equal cells merge before they are shuffled.
+    versions = (
+        table.where(f"{key} IS NOT NULL").groupBy(key, *attributes).count().hint("rebalance", key)
+    )
     cells = ", ".join(f"'{name}', string({name})" for name in attributes)
     per_key = (
         versions.selectExpr(key, "count", f"stack({len(attributes)}, {cells}) AS (attribute, value)")

@@ -12,25 +12,41 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.measures import total
 from tillstar.operators.joins import skew_join
 from tillstar.operators.rows import empty_table, latest_per_key
 from tillstar.schemas import Columns, ddl
 from tillstar.sources import files
 
 Batch = int | str
+Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 INITIAL = "initial"
 """The name of the batch that holds a table's starting rows."""
 
 
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine the rows of a :class:`KeyedTable` whose other columns are all counts or totals."""
+    totals = (
+        (total(name) if kind.startswith("decimal") else F.sum(name)).alias(name)
+        for name, kind in rows.dtypes
+        if name not in keys
+    )
+    return rows.groupBy(*keys).agg(*totals)
+
+
 class _FolderPerBatch:
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self.spark = spark
         self.path = path
         self.columns = columns
+        self._known_finished: set[str] = set()
 
     def _is_finished(self, folder: str) -> bool:
-        return files.exists(self.spark, f"{self.path}/{folder}/{files.SUCCESS_MARKER}")
+        marker = f"{self.path}/{folder}/{files.SUCCESS_MARKER}"
+        if folder not in self._known_finished and files.exists(self.spark, marker):
+            self._known_finished.add(folder)
+        return folder in self._known_finished
 
     def _finished_folders(self) -> list[str]:
         return [name for name in files.names_in(self.spark, self.path) if self._is_finished(name)]
@@ -86,10 +102,13 @@ class _Commit(NamedTuple):
 class KeyedTable(_FolderPerBatch):
     """A table with one current row per key; null is a key value like any other.
 
-    A batch writes only the rows it changes, and readers take each key's latest. After
-    ``compact_after`` batches the current rows are written out as a snapshot, from which readers
-    start. The Parquet files of earlier folders are then unused and may be expired; their success
-    markers must stay, as they record the applied batches.
+    An upsert writes one row for each key it touches and reads nothing, so its cost does not grow
+    with the table. Readers merge a key's rows with ``combine``, which must reduce any number of
+    rows to one per key, in any order and grouping. Without it, the latest upsert's row wins.
+
+    After ``compact_after`` batches the current rows are written out as a snapshot, from which
+    readers start. The Parquet files of earlier folders are then unused and may be expired; their
+    success markers must stay, as they record the applied batches.
     """
 
     def __init__(
@@ -98,10 +117,12 @@ class KeyedTable(_FolderPerBatch):
         path: str,
         columns: Columns,
         keys: Iterable[str],
+        combine: Combine | None = None,
         compact_after: int = 16,
     ):
         super().__init__(spark, path, columns)
         self.keys = list(keys)
+        self.combine = combine
         self.compact_after = compact_after
 
     def has(self, batch: Batch) -> bool:
@@ -112,45 +133,31 @@ class KeyedTable(_FolderPerBatch):
         """Return the current rows.
 
         ``matching`` holds some or all of the key columns and restricts the result to its values.
-        It is applied to the scan, so only the wanted rows are shuffled.
+        It is applied first, so only the wanted rows are merged.
         """
         live = self._live(self._commits())
         rows = self._read([commit.folder for commit in live], {**self.columns, "_commit": "int"})
         if matching is not None:
             rows = skew_join(rows, matching, matching.columns, "left_semi")
-        if len(live) > 1:
-            rows = latest_per_key(rows, self.keys, ["_commit"])
-        return rows.drop("_commit")
+        if len(live) <= 1:
+            return rows.drop("_commit")
+        if self.combine:
+            return self.combine(rows.drop("_commit"), self.keys)
+        return latest_per_key(rows, self.keys, ["_commit"]).drop("_commit")
 
     def upsert(self, rows: DataFrame, batch: Batch) -> None:
-        """Insert or replace ``rows``, one per key, unless the batch was applied already."""
+        """Merge in ``rows``, unless the batch was applied already.
+
+        A table without ``combine`` needs them to be one per key.
+        """
         commits = self._commits()
         if any(commit.batch == str(batch) for commit in commits):
             return
-        self._commit(rows, commits, "changes", str(batch))
+        changes = self.combine(rows, self.keys) if self.combine else rows
+        self._commit(changes, commits, "changes", str(batch))
         if len(self._live(commits)) >= self.compact_after:
             self.compact()
 
-    def merge(
-        self, rows: DataFrame, batch: Batch, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Upsert what ``combine`` makes of ``rows`` and the current rows with their keys."""
-        current = self.read(matching=rows.select(self.keys).distinct())
-        self.upsert(combine(current.unionByName(rows)), batch)
-
-    def add(self, rows: DataFrame, batch: Batch) -> None:
-        """Add ``rows`` to the totals of their keys. Every column but the keys must be a sum."""
-
-        def summed(parts: DataFrame) -> DataFrame:
-            totals = (
-                F.expr(f"CAST(sum({name}) AS {kind}) AS {name}")
-                for name, kind in self.columns.items()
-                if name not in self.keys
-            )
-            return parts.groupBy(self.keys).agg(*totals)
-
-        self.merge(rows, batch, summed)
-
     def compact(self) -> None:
         """Write the current rows as a snapshot, which reads as a plain scan."""
         self._commit(self.read(), self._commits(), "snapshot", "")

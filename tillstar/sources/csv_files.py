@@ -34,11 +34,11 @@ class CsvSource(ABC):
 
     def records(self, scratch: Scratch) -> DataFrame:
         """Parse every record once into ``scratch``; see :func:`csv_records.parse_records`."""
-        records = csv_records.split_records(self._chunks(scratch))
+        records = csv_records.split_records(self.chunks(scratch))
         return scratch.keep(csv_records.parse_records(records, self.options.date_format))
 
     @abstractmethod
-    def _chunks(self, scratch: Scratch) -> DataFrame:
+    def chunks(self, scratch: Scratch) -> DataFrame:
         """Cut the files that match the pattern into chunks."""
 
 
@@ -49,7 +49,7 @@ class CsvLines(CsvSource):
         super().__init__(lines.sparkSession, options)
         self.lines = lines
 
-    def _chunks(self, scratch: Scratch) -> DataFrame:
+    def chunks(self, scratch: Scratch) -> DataFrame:
         literal = re.sub(r"[\\%_]", r"\\\g<0>", self.options.file_pattern)
         matches = F.col("file_name").like(literal.replace("*", "%").replace("?", "_"))
         return csv_records.chunks_from_lines(
@@ -70,7 +70,7 @@ class CsvFiles(CsvSource):
         super().__init__(spark, options)
         self.paths = [paths] if isinstance(paths, str) else list(paths)
 
-    def _chunks(self, scratch: Scratch) -> DataFrame:
+    def chunks(self, scratch: Scratch) -> DataFrame:
         is_small = f"_metadata.file_size <= {self.options.whole_file_bytes}"
         chunks = _whole_file_chunks(self._read(wholetext=True).where(is_small))
         long_files = self._read(wholetext=False).where(f"NOT {is_small}")

@@ -39,9 +39,15 @@ QUARANTINE: Columns = {
 
 LINES_PER_CHUNK = 16_384
 
-# A doubled quote closes and reopens the quoting. Possessive quantifiers keep matching linear.
-_RECORD = r'(?!\z)(?:[^\n"]++|"[^"]*+"?+)*+\n?+'
-_FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
+# A doubled quote closes and reopens the quoting. The possessive repeat keeps matching linear.
+_RECORD = r'(?!\z)[^\n"]*(?:"[^"]*"?[^\n"]*)*+\n?'
+_FIELD = r'([^,"]*(?:"[^"]*"[^,"]*)*+),'
+_UNQUOTED = """transform(fields, field ->
+    CASE WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
+         WHEN field <> '' THEN field END)"""
+
+_TEXT_OF = {name: f"get(texts, {index})" for index, name in enumerate(RAW_SALES)}
+_NOT_TEXT = [name for name, kind in RAW_SALES.items() if kind != "string"]
 
 
 def chunks_from_lines(lines: DataFrame, scratch: Scratch, lines_per_chunk: int) -> DataFrame:
@@ -127,23 +133,13 @@ def parse_records(records: DataFrame, date_format: str) -> DataFrame:
     for records that do not load. Write the result before filtering it: a filter pushed into these
     expressions would split each record again for every column.
     """
-    place = ["file_name", "line_no", "record_text", "status"]
     closed = F.when(F.col("status").isNull(), F.concat("record_text", F.lit(",")))
-    unquoted = """transform(fields, field ->
-        CASE WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
-             WHEN field <> '' THEN field END)"""
     fields = records.withColumn("fields", F.regexp_extract_all(closed, F.lit(_FIELD), 1))
-    values = fields.select(
-        *place, F.expr(unquoted).alias("texts"), F.lit(date_format).alias("date_format")
-    )
+    texts = fields.withColumns({"texts": F.expr(_UNQUOTED), "date_format": F.lit(date_format)})
+    typed = texts.selectExpr("*", *(f"{_converted(name)} AS {name}" for name in _NOT_TEXT))
 
-    texts = {name: f"get(texts, {index})" for index, name in enumerate(RAW_SALES)}
-    typed = values.selectExpr(
-        *place, "texts", *(f"{_typed(name, text)} AS {name}" for name, text in texts.items())
-    )
-    misfits = " ".join(f"WHEN {_misfit(name, text)} THEN '{name}'" for name, text in texts.items())
     complete = f"size(texts) = {len(RAW_SALES)}"
-    checked = typed.selectExpr("*", f"IF({complete}, CASE {misfits} END, NULL) AS bad_column")
+    checked = typed.selectExpr("*", f"IF({complete}, {_first_misfit()}, NULL) AS bad_column")
     status = f"""
         CASE WHEN status IS NOT NULL THEN status
              WHEN NOT {complete} THEN '{FIELD_COUNT}'
@@ -155,7 +151,7 @@ def parse_records(records: DataFrame, date_format: str) -> DataFrame:
         f"{status} AS status",
         "bad_column",
         f"IF({status} = '{LOADED}', NULL, record_text) AS record_text",
-        *RAW_SALES,
+        *(name if name in _NOT_TEXT else f"{_TEXT_OF[name]} AS {name}" for name in RAW_SALES),
     )
 
 
@@ -169,16 +165,29 @@ def quarantined_rows(records: DataFrame) -> DataFrame:
     return records.where(F.col("status").isin(*FAULTS, CONTINUED)).select(*QUARANTINE)
 
 
-def _typed(name: str, text: str) -> str:
-    if RAW_SALES[name] == "date":
+def _converted(name: str) -> str:
+    """Give a number or date column its type; null if the text does not fit it."""
+    text, kind = _TEXT_OF[name], RAW_SALES[name]
+    if kind == "date":
         return f"try_to_date(trim({text}), date_format)"
-    return f"try_cast({text} AS {RAW_SALES[name]})"
-
-
-def _misfit(name: str, text: str) -> str:
-    if name in TEXT_LIMITS:
-        return f"length({name}) > {TEXT_LIMITS[name]}"
-    return f"{name} IS NULL AND {text} IS NOT NULL"
+    if kind.startswith("decimal"):
+        # An absurd exponent makes even try_cast run for minutes or fail the job.
+        text = f"IF({text} RLIKE '[eE][+-]?.{{5}}', NULL, {text})"
+    return f"try_cast({text} AS {kind})"
+
+
+def _first_misfit() -> str:
+    """Name the leftmost column whose text did not convert or is over its length limit."""
+    cases = []
+    for position, (name, kind) in enumerate(RAW_SALES.items(), 1):
+        if name in _NOT_TEXT:
+            cases.append(f"WHEN {name} IS NULL AND {_TEXT_OF[name]} IS NOT NULL THEN {position}")
+        if kind == "date":
+            cases.append(f"WHEN {name} < '0001-01-01' OR {name} > '9999-12-31' THEN {position}")
+    limits = ", ".join(str(TEXT_LIMITS.get(name, "NULL")) for name in RAW_SALES)
+    too_long = f"transform(array({limits}), (most, i) -> IF(length(texts[i]) > most, i + 1, NULL))"
+    names = ", ".join(f"'{name}'" for name in RAW_SALES)
+    return f"element_at(array({names}), least(CASE {' '.join(cases)} END, array_min({too_long})))"
 
 
 def _occurrences(text: str, character: str) -> str:

@@ -25,8 +25,18 @@ SPLIT_COLUMNS = {
 }
 
 
-class MissingTableError(LookupError):
-    """A table does not exist, or its last write did not finish."""
+class UnreadableTableError(LookupError):
+    """A table does not exist, cannot be reached, or its last write did not finish."""
+
+
+def failure_message(error: Exception) -> str:
+    """Say what went wrong, without the layers that Spark wraps around a cause."""
+    if not isinstance(error, Py4JJavaError):
+        return str(error)
+    cause = error.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    return cause.getMessage() or cause.toString()
 
 
 class TableStore(ABC):
@@ -91,7 +101,7 @@ class FileStore(TableStore):
     def read(self, name: str, columns: Columns) -> DataFrame:
         # Given a schema, Spark would read the remains of a stopped write as an empty table.
         if not self.has(name):
-            raise MissingTableError(f"no finished table at {self.path(name)}")
+            raise UnreadableTableError(f"no finished table at {self.path(name)}")
         return self.spark.read.load(self.path(name), self.file_format, ddl(columns), **self.options)
 
     def _save(self, name: str, rows: DataFrame, mode: str) -> None:
@@ -130,7 +140,10 @@ class JdbcStore(TableStore):
         return True
 
     def read(self, name: str, columns: Columns) -> DataFrame:
-        table = self._reader(name).options(**self._ranges(name)).load()
+        try:
+            table = self._reader(name).options(**self._ranges(name)).load()
+        except (AnalysisException, Py4JJavaError) as error:
+            raise UnreadableTableError(f"cannot read {name}: {failure_message(error)}") from error
         return table.selectExpr(
             *(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in columns.items())
         )

@@ -14,7 +14,7 @@ from tillstar.operators.ranking import top_per_group
 from tillstar.reports.standard import average_check
 from tillstar.reports.totals import SALES_SUMS, sales_sums
 from tillstar.schemas import SALES_FEED, TOTAL
-from tillstar.sources.batch_tables import AppendTable, KeyedTable
+from tillstar.sources.batch_tables import AppendTable, KeyedTable, add_up
 from tillstar.streaming.job import StreamJob, advance_state
 from tillstar.warehouse.star import fact_sales
 
@@ -32,7 +32,7 @@ class CategoryRevenueStream(StreamJob):
         self.read_products = read_products
         keys = {"year": "int", "month": "int", "known_product": "boolean", "category": "string"}
         columns = {**keys, "total_revenue": TOTAL, "total_orders": "bigint"}
-        self.report = KeyedTable(spark, f"{folder}/category_revenue", columns, keys)
+        self.report = KeyedTable(spark, f"{folder}/category_revenue", columns, keys, add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return fact_sales(stream).selectExpr(
@@ -50,7 +50,7 @@ class CategoryRevenueStream(StreamJob):
             "total_revenue * ifnull(count, 1) AS total_revenue",
             "total_orders * ifnull(count, 1) AS total_orders",
         )
-        self.report.add(paired, batch)
+        self.report.upsert(paired, batch)
 
     def result(self) -> DataFrame:
         return self.report.read()
@@ -74,7 +74,7 @@ class DailyStoreRevenueStream(StreamJob):
             "late_orders": "bigint",
             "late_revenue": TOTAL,
         }
-        self.report = KeyedTable(spark, f"{folder}/daily_store_revenue", columns, keys)
+        self.report = KeyedTable(spark, f"{folder}/daily_store_revenue", columns, keys, add_up)
         self.late_rows = AppendTable(spark, f"{folder}/late_rows", SALES_FEED)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ class DailyStoreRevenueStream(StreamJob):
         is_late = F.col("is_late")
         days = rows.groupBy(self.report.keys)
         self.late_rows.append(rows.where(is_late), batch)
-        self.report.add(days.agg(*booked("total", ~is_late), *booked("late", is_late)), batch)
+        self.report.upsert(days.agg(*booked("total", ~is_late), *booked("late", is_late)), batch)
 
     def result(self) -> DataFrame:
         return self.report.read()
@@ -112,7 +112,7 @@ class TrendingProductsStream(StreamJob):
         units = {"product_id": "bigint", "total_sold": "bigint"}
         place = {"window_start": "date", "sales_rank": "int"}
         self.daily_units = KeyedTable(
-            spark, f"{folder}/daily_units", {"day": "date", **units}, ["day", "product_id"]
+            spark, f"{folder}/daily_units", {"day": "date", **units}, ["day", "product_id"], add_up
         )
         self.ranking = KeyedTable(spark, f"{folder}/trending_products", {**place, **units}, place)
 
@@ -122,7 +122,7 @@ class TrendingProductsStream(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.daily_units.add(rows, batch)
+        self.daily_units.upsert(rows, batch)
 
         touched = self._shifted(rows.select("day").distinct(), "day - shift", "window_start")
         touched = touched.select("window_start").distinct()

@@ -68,27 +68,23 @@ SELLER = Dimension("seller")
 DIMENSIONS = (CUSTOMER, PRODUCT, SELLER)
 
 
-def calendar(days: DataFrame, day: str) -> DataFrame:
-    """Describe each distinct date in the column ``day``.
+def date_sightings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Project each dated sale line onto the date dimension's columns, plus ``keep``.
 
     The week is the ISO week but the year is the calendar year, so do not group by the two.
     """
-    dates = days.where(f"{day} IS NOT NULL").selectExpr(f"{day} AS full_date").distinct()
-    return dates.withColumns(
-        {
-            "date_id": date_id("full_date"),
-            "year": F.year("full_date"),
-            "quarter": F.quarter("full_date"),
-            "month": F.month("full_date"),
-            "day": F.day("full_date"),
-            "week_of_year": F.weekofyear("full_date"),
-        }
+    return raw.where("sale_date IS NOT NULL").select(
+        F.col("sale_date").alias("full_date"),
+        date_id("sale_date").alias("date_id"),
+        *(F.expr(f"{part}(sale_date) AS {part}") for part in ("year", "quarter", "month", "day")),
+        F.weekofyear("sale_date").alias("week_of_year"),
+        *keep,
     )
 
 
 def dim_date(raw: DataFrame) -> DataFrame:
     """Build the date dimension from the days on which something was sold."""
-    return calendar(raw, "sale_date")
+    return date_sightings(raw.select("sale_date").distinct())
 
 
 def has_fact_keys() -> Column:
@@ -142,7 +138,7 @@ class Star:
 
         def open_table(name: str) -> DataFrame:
             if name == "dim_date":
-                return calendar(open_table("fact_sales"), "full_date")
+                return dim_date(open_table("fact_sales").selectExpr("full_date AS sale_date"))
             stored = "stored_fact" if name == "fact_sales" else name.replace("dim_", "stored_")
             return read_input(spark, data_dir, stored)
 
