@@ -187,7 +187,7 @@ def _first_misfit() -> str:
     limits = ", ".join(str(TEXT_LIMITS.get(name, "NULL")) for name in RAW_SALES)
     too_long = f"transform(array({limits}), (most, i) -> IF(length(texts[i]) > most, i + 1, NULL))"
     names = ", ".join(f"'{name}'" for name in RAW_SALES)
-    return f"element_at(array({names}), least(CASE {' '.join(cases)} END, array_min({too_long})))"
+    return f"elt(least(CASE {' '.join(cases)} END, array_min({too_long})), {names})"
 
 
 def _occurrences(text: str, character: str) -> str:
