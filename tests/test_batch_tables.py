@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from tests.support import executed_plan, rows_of, tuples_table
 from tillstar.sources.batch_tables import AppendTable, KeyedTable, add_up
 
@@ -25,18 +27,30 @@ def test_an_append_counts_once_across_replays_and_stops(spark, tmp_path):
     undo_last_commit(tmp_path)
 
     reopened = AppendTable(spark, str(tmp_path), COLUMNS)
-    assert (reopened.batches(), rows_of(reopened.read())) == ({"1"}, {("a", 1): 1})
+    assert (reopened.outstanding([1, 2]), rows_of(reopened.read())) == ([2], {("a", 1): 1})
     reopened.append(units(spark, ("a", 2)), 2)
     assert rows_of(reopened.read()) == Counter([("a", 1), ("a", 2)])
 
 
+def test_one_commit_can_hold_several_batches_of_any_name(spark, tmp_path):
+    folder, names = str(tmp_path / "odd [name]"), [-1, "a+b", "2024/01 {x}", "snapshot"]
+    AppendTable(spark, folder, COLUMNS).append(units(spark, ("a", 1)), *names)
+
+    table = AppendTable(spark, folder, COLUMNS)
+    assert table.outstanding([*names, "a", 1]) == ["a", 1]
+    with pytest.raises(ValueError, match=r"only \[1\] are new"):
+        table.append(units(spark, ("a", 1), ("b", 2)), -1, 1)
+    table.append(units(spark, ("b", 2)), 1)
+    assert [table.read(as_of).count() for as_of in ("never", "a+b", 1)] == [0, 1, 2]
+
+
 def test_the_latest_upsert_wins_whatever_its_name(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"])
     table.upsert(units(spark, ("a", 1), (None, 1), ("b", 1)), "week-9")
     table.upsert(units(spark, ("a", None), (None, 2)), "week-1")
     table.upsert(units(spark, ("a", 1)), "week-9")
     assert rows_of(table.read()) == Counter([("a", None), (None, 2), ("b", 1)])
-    assert rows_of(table.read(matching=units(spark, (None, 0)).select("key"))) == {(None, 2): 1}
+    assert rows_of(table.read(only=lambda rows: rows.where("key IS NULL"))) == {(None, 2): 1}
 
 
 def test_a_stopped_upsert_is_ignored_and_can_be_repeated_later(spark, tmp_path):

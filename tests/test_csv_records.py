@@ -91,6 +91,27 @@ def test_values_load_as_written(spark):
         assert (record.status, str(record[name])) == ("loaded", str(expected)), text
 
 
+def test_any_text_survives_with_or_without_quotes(spark):
+    draw = random.Random(4)
+    columns = ("customer_first_name", "customer_last_name", "supplier_city", "supplier_country")
+    alphabet = "a\", \n\r\t\\'#\x00\ufeff\uffff\u2028"
+    lines = [
+        {name: "".join(draw.choices(alphabet, k=draw.randrange(4))) for name in columns}
+        for _ in range(3_000)
+    ]
+    records = parsed(from_lines(spark, {"MOCK_DATA.csv": csv_file(*map(csv_record, lines))}))
+    assert rows_of(loaded_rows(records)) == rows_of(table(spark, lines))
+
+
+def test_any_wrong_number_of_fields_spoils_only_its_own_record(spark):
+    counts = [1, 49, 50, 51, 52, 20_480, 20_481, 100_000]
+    content = csv_file(*("," * (count - 1) for count in counts))
+    records = parsed(from_lines(spark, {"MOCK_DATA.csv": content})).orderBy("line_no").collect()
+    assert [(record.status, record.record_text) for record in records[1:]] == [
+        ("loaded", None) if count == 50 else ("field_count", "," * (count - 1)) for count in counts
+    ]
+
+
 def test_values_that_do_not_fit_name_their_column(spark):
     written = [csv_fields(**{name: text}, supplier_city="c" * 101) for name, text in BAD_VALUES]
     records = parsed(from_lines(spark, {"MOCK_DATA.csv": csv_file(*written)}))

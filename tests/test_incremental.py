@@ -57,6 +57,13 @@ def test_late_repeated_and_stopped_batches_count_once(awkward_dir, tmp_path, fee
     assert_matches_sql(result.select(stated), awkward_dir, sql.statement(name))
 
 
+@pytest.mark.parametrize("name", MERGES)
+def test_one_batch_per_commit_gives_the_same_result(awkward_dir, feed, start, name):
+    result = start(MERGES[name]).apply_feed(feed, per_commit=1)
+    stated = run_sql(awkward_dir, sql.statement(name)).columns
+    assert_matches_sql(result.select(stated), awkward_dir, sql.statement(name))
+
+
 def test_a_grown_star_holds_the_stored_and_the_delivered_rows(spark, awkward_dir, feed, start):
     grown = start(GrowingStar)
     grown.apply_feed(feed)

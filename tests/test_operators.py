@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import executed_plan, rows_of, tuples_table
-from tillstar.functions.keys import fingerprint
+from tillstar.functions.keys import fingerprint, surrogate_key
 from tillstar.operators.components import connected_components
 from tillstar.operators.joins import skew_join
 from tillstar.operators.ranking import rank_within, top_per_group, totals_before
@@ -79,10 +79,11 @@ def test_repeat_rows_numbers_every_copy(spark):
     assert rows_of(copies) == Counter((n, copy) for n in counts for copy in range(1, n + 1))
 
 
-def test_fingerprints_tell_apart_values_that_join_to_the_same_text(spark):
+@pytest.mark.parametrize("digest", [fingerprint, surrogate_key])
+def test_digests_tell_apart_values_that_join_to_the_same_text(spark, digest):
     texts = [None, "", "a", "aa", "-", "\x00", "\xff", "\xfe", "�"]
     pairs = [(first, second) for first in texts for second in texts]
-    prints = tuples_table(spark, pairs * 2, a="string", b="string").select(fingerprint(["a", "b"]))
+    prints = tuples_table(spark, pairs * 2, a="string", b="string").select(digest(["a", "b"]))
     assert prints.distinct().count() == len(pairs)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import total
+from tillstar.operators.rows import union_all
 from tillstar.warehouse.star import fact_sales
 
 # Each axis of the cube, and the expression over the wide table that gives it.
@@ -20,35 +21,40 @@ def sales_cube(raw: DataFrame) -> DataFrame:
 
     ``rolled_up`` has a bit for each axis that is summed over, the first axis highest; it tells a
     total from a value that is null in the data.
+    """
+    sales = fact_sales(raw, keep=[f"{source} AS {axis}" for axis, source in AXES.items()])
+    finest_cells = sales.groupBy(*AXES).agg(
+        total("total_price").alias("total_revenue"),
+        F.sum("quantity").alias("total_sold"),
+        F.count("*").alias("total_orders"),
+    )
+    return (
+        union_all([_on_every_level(finest_cells), _customers_per_cell(sales)], fill_missing=True)
+        .groupBy("rolled_up", *AXES)
+        .agg(
+            total("total_revenue").alias("total_revenue"),
+            *(F.sum(name).alias(name) for name in ("total_sold", "total_orders", "customers")),
+        )
+    )
+
+
+def _customers_per_cell(sales: DataFrame) -> DataFrame:
+    """Count each cell's distinct customers.
 
     ``cube`` with a distinct count would shuffle sixteen rows per sale. Here each customer's finest
     cells are brought together once, and multiplied and merged where they lie, so only finished
     counts travel on. A customer has at most one row per finest cell, however much they bought.
     """
-    sums = [
-        total("total_revenue").alias("total_revenue"),
-        F.sum("total_sold").alias("total_sold"),
-        F.sum("total_orders").alias("total_orders"),
-    ]
-    finest = (
-        fact_sales(raw, keep=[f"{source} AS {axis}" for axis, source in AXES.items()])
-        .groupBy("customer_id", *AXES)
-        .agg(
-            total("total_price").alias("total_revenue"),
-            F.sum("quantity").alias("total_sold"),
-            F.count("*").alias("total_orders"),
-        )
-        .repartition("customer_id")
-    )
-    levels = finest.withColumn("rolled_up", F.expr(f"explode(sequence(0, {2 ** len(AXES) - 1}))"))
+    visited = sales.select("customer_id", *AXES).distinct().repartition("customer_id")
+    cells = _on_every_level(visited).distinct().groupBy("rolled_up", *AXES)
+    return cells.agg(F.count("*").alias("customers"))
+
+
+def _on_every_level(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every value of ``rolled_up``, with the axes that it sums over blanked."""
     blanked = {
-        axis: F.expr(f"IF(bit_get(rolled_up, {bit}) = 0, {axis}, NULL)")
+        axis: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(axis))
         for bit, axis in enumerate(reversed(AXES))
     }
-    return (
-        levels.withColumns(blanked)
-        .groupBy("customer_id", "rolled_up", *AXES)
-        .agg(*sums)
-        .groupBy("rolled_up", *AXES)
-        .agg(*sums, F.count("*").alias("customers"))
-    )
+    levels = F.sequence(F.lit(0), F.lit(2 ** len(AXES) - 1))
+    return rows.withColumn("rolled_up", F.explode(levels)).withColumns(blanked)

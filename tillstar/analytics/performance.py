@@ -55,7 +55,7 @@ def seller_performance(star: Star) -> DataFrame:
 
     Name and country are those of the seller's chosen version, so each sale counts once.
     """
-    sellers = SELLER.one_per_id(star["dim_seller"]).drop("email", "postal_code")
+    sellers = SELLER.one_per_id(star["dim_seller"], up_to="country").drop("email")
     sales = (
         star["fact_sales"]
         .groupBy("seller_id")

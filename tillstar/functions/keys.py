@@ -26,6 +26,18 @@ def fingerprint(columns: Iterable[str]) -> Column:
     return F.expr(f"unhex(sha2(array_join(array({values}), string(X'FF'), string(X'FE')), 256))")
 
 
+def surrogate_key(columns: Iterable[str]) -> Column:
+    """Hash the columns' values into a 16-byte key that stays the same from load to load.
+
+    This is several times cheaper than a :func:`fingerprint`, and as good as free of chance
+    collisions, but not proof against crafted ones.
+    """
+    # The hash passes over a null, so each value is followed by whether it is one.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    halves = ", ".join(f"lpad(hex(xxhash64({seed}, {values})), 16, '0')" for seed in (1, 2))
+    return F.expr(f"unhex(concat({halves}))")
+
+
 def least_row(columns: Iterable[str]) -> Column:
     """Aggregate to the group's first row in ascending order of ``columns``, nulls last.
 

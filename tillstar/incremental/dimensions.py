@@ -33,12 +33,10 @@ class CurrentCustomers(FeedMerge):
         )
         self.table.upsert(rows, INITIAL)
 
-    def has(self, batch: Batch) -> bool:
-        return self.table.has(batch)
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
+    def apply(self, rows: DataFrame, *batches: Batch) -> None:
         source = ["sale_date AS as_of", "feed_id", "false AS was_stored"]
-        self.table.upsert(CUSTOMER.sightings(rows.where("sale_date IS NOT NULL"), source), batch)
+        sightings = CUSTOMER.sightings(rows.where("sale_date IS NOT NULL"), keep=source)
+        self.table.upsert(sightings, *batches)
 
     def result(self) -> DataFrame:
         action = """CASE WHEN NOT was_stored THEN 'inserted'
@@ -72,14 +70,12 @@ class ProductHistory(FeedMerge):
         """Begin with the history that the wide table shows."""
         self.apply(raw, INITIAL)
 
-    def has(self, batch: Batch) -> bool:
-        return self.table.has(batch)
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
+    def apply(self, rows: DataFrame, *batches: Batch) -> None:
         state = "struct(price, rating, reviews) AS state"
         entry = "struct(state, version, valid_to)"
         observed = PRODUCT.sightings(rows.where("sale_date IS NOT NULL"), keep=["sale_date AS day"])
-        stored = self.table.read(matching=observed.select("product_id").distinct())
+        touched = observed.select("product_id").distinct()
+        stored = self.table.read(only=lambda days: days.join(touched, "product_id", "left_semi"))
         days = (
             stored.selectExpr("*", state)
             .selectExpr("product_id", "day", "state", f"{entry} AS stored")
@@ -88,7 +84,7 @@ class ProductHistory(FeedMerge):
             .agg(F.max("state").alias("state"), F.max("stored").alias("stored"))
         )
         changed = _mark_periods(days).where(f"NOT stored <=> {entry}")
-        self.table.upsert(changed.select("*", "state.*"), batch)
+        self.table.upsert(changed.select("*", "state.*"), *batches)
 
     def result(self) -> DataFrame:
         return self.table.read().where("version IS NOT NULL").withColumnRenamed("day", "valid_from")

@@ -2,43 +2,47 @@
 
 import logging
 from abc import ABC, abstractmethod
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.sources.batch_tables import Batch
+from tillstar.sources.batch_tables import Batch, BatchTable
 
 log = logging.getLogger(__name__)
 
+BATCHES_PER_COMMIT = 16
+
 
 class FeedMerge(ABC):
-    """A stored result that takes in the feed one batch at a time.
+    """A stored result that takes in the batches of the feed.
 
-    Its tables remember their batches, so one that is applied again, or again after a stop, counts
-    once. A batch must therefore be complete when it is first applied.
+    Its ``table`` remembers them, so one that is applied again, or again after a stop, counts once.
+    A batch must therefore be complete when it is first applied.
     """
 
-    @abstractmethod
-    def has(self, batch: Batch) -> bool:
-        """Tell whether a batch is applied in full."""
+    table: BatchTable
 
     @abstractmethod
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        """Take in the feed rows of one batch."""
+    def apply(self, rows: DataFrame, *batches: Batch) -> None:
+        """Take in the feed rows of one or more batches."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """Read the current result."""
 
-    def apply_feed(self, feed: DataFrame) -> DataFrame:
-        """Apply the feed's outstanding batches by ascending ``batch_no``; return the result."""
+    def has(self, batch: Batch) -> bool:
+        """Tell whether a batch is applied in full."""
+        return self.table.has(batch)
+
+    def apply_feed(self, feed: DataFrame, per_commit: int = BATCHES_PER_COMMIT) -> DataFrame:
+        """Apply the feed's outstanding batches by ascending ``batch_no``; return the result.
+
+        A backlog is worked off ``per_commit`` batches at a time, which gives the same result as
+        one by one but reads the stored tables less often.
+        """
         delivered = sorted(batch for (batch,) in feed.select("batch_no").distinct().collect())
-        outstanding = [batch for batch in delivered if not self.has(batch)]
-        if outstanding:
-            self._apply_in_order(feed, outstanding)
-        log.info("%s applied the batches %s", type(self).__name__, outstanding)
+        for batches in batched(self.table.outstanding(delivered), per_commit):
+            self.apply(feed.where(F.col("batch_no").isin(*batches)), *batches)
+            log.info("%s applied the batches %s", type(self).__name__, batches)
         return self.result()
-
-    def _apply_in_order(self, feed: DataFrame, batches: list[Batch]) -> None:
-        for batch in batches:
-            self.apply(feed.where(F.col("batch_no") == batch), batch)

@@ -27,13 +27,12 @@ class MonthlySales(FeedMerge):
 
     def start_from(self, star: Star) -> None:
         """Begin with the report of a stored fact."""
-        self._add(star["fact_sales"], INITIAL, refreshed=False)
+        months = sales_by_month(star["fact_sales"])
+        self.table.upsert(months.withColumn("refreshed", F.lit(False)), INITIAL)
 
-    def has(self, batch: Batch) -> bool:
-        return self.table.has(batch)
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._add(fact_sales(rows), batch, refreshed=True)
+    def apply(self, rows: DataFrame, *batches: Batch) -> None:
+        touched = sales_by_month(fact_sales(rows))
+        self.table.upsert(touched.withColumn("refreshed", F.lit(True)), *batches)
 
     def result(self) -> DataFrame:
         average = average_check("avg_order_value")
@@ -41,9 +40,6 @@ class MonthlySales(FeedMerge):
             "year", "month", "total_revenue", "total_orders", average, "refreshed"
         )
 
-    def _add(self, fact: DataFrame, batch: Batch, refreshed: bool) -> None:
-        self.table.upsert(sales_by_month(fact).withColumn("refreshed", F.lit(refreshed)), batch)
-
 
 def _add_up_months(months: DataFrame, keys: Sequence[str]) -> DataFrame:
     was_touched = F.bool_or("refreshed").alias("refreshed")
@@ -62,14 +58,11 @@ class CorrectedSales(FeedMerge):
         )
         self.table = KeyedTable(spark, f"{folder}/sale_lines", columns, keys, latest)
 
-    def has(self, batch: Batch) -> bool:
-        return self.table.has(batch)
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
+    def apply(self, rows: DataFrame, *batches: Batch) -> None:
         delivered = rows.selectExpr(
             *SALES_FEED, "IF(id IS NULL, feed_id, NULL) AS lone_feed_id", "1L AS deliveries"
         )
-        self.table.upsert(delivered, batch)
+        self.table.upsert(delivered, *batches)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("lone_feed_id")

@@ -1,9 +1,6 @@
 """A star that grows with the feed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.incremental.merge import FeedMerge
 from tillstar.operators.joins import skew_join
@@ -11,13 +8,7 @@ from tillstar.operators.rows import row_counts
 from tillstar.schemas import STAR_TABLES
 from tillstar.session import run_concurrently
 from tillstar.sources.batch_tables import INITIAL, AppendTable, Batch
-from tillstar.sources.scratch import Scratch
-from tillstar.warehouse.star import DIMENSIONS, Star, date_sightings, fact_sales
-
-_SIGHTINGS = {
-    **{dimension.table: dimension.sightings for dimension in DIMENSIONS},
-    "dim_date": date_sightings,
-}
+from tillstar.warehouse.star import Star
 
 
 class GrowingStar(FeedMerge):
@@ -29,6 +20,7 @@ class GrowingStar(FeedMerge):
             name: AppendTable(spark, f"{folder}/{name}", columns)
             for name, columns in STAR_TABLES.items()
         }
+        self.table = self.tables["fact_sales"]
 
     def start_from(self, star: Star) -> None:
         """Copy in the tables of an existing star, before the first batch."""
@@ -36,11 +28,18 @@ class GrowingStar(FeedMerge):
             self.spark, lambda name: self.tables[name].append(star[name], INITIAL), self.tables
         )
 
-    def has(self, batch: Batch) -> bool:
-        return self.tables["fact_sales"].has(batch)
+    def apply(self, rows: DataFrame, *batches: Batch) -> None:
+        delivered = Star.derived_from(rows)
 
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._apply_in_order(rows.withColumn("batch_no", F.lit(batch)), [batch])
+        def extend_dimension(name: str) -> None:
+            dimension = self.tables[name]
+            new_rows = _rows_not_in(delivered[name], dimension.read())
+            dimension.append(new_rows, *dimension.outstanding(batches))
+
+        # The fact goes last: no reader sees a sale before its dimension rows, and a batch that the
+        # fact holds is applied in full.
+        run_concurrently(self.spark, extend_dimension, self.tables.keys() - {"fact_sales"})
+        self.table.append(delivered["fact_sales"], *batches)
 
     def star(self) -> Star:
         """Open the current tables for reports and checks."""
@@ -48,39 +47,21 @@ class GrowingStar(FeedMerge):
 
     def result(self) -> DataFrame:
         """Count each table's rows at the start and now."""
-        before = row_counts({name: table.read([INITIAL]) for name, table in self.tables.items()})
-        after = row_counts(self.star().tables())
-        counts = before.withColumnRenamed("row_count", "rows_before").join(after, "table_name")
-        return counts.selectExpr(
+        at_start = {name: table.read(as_of=INITIAL) for name, table in self.tables.items()}
+        before = row_counts(at_start).withColumnRenamed("row_count", "rows_before")
+        return before.join(row_counts(self.star().tables()), "table_name").selectExpr(
             "table_name",
             "rows_before",
             "row_count - rows_before AS rows_added",
             "row_count AS rows_after",
         )
 
-    def _apply_in_order(self, feed: DataFrame, batches: list[Batch]) -> None:
-        """Commit batch after batch, but compare with each stored dimension only once for all."""
-        feed = feed.where(F.col("batch_no").isin(batches))
-        with Scratch(self.spark, "new-dimension-rows") as scratch:
-            gains = run_concurrently(
-                self.spark, lambda name: scratch.keep(self._new_rows(name, feed)), _SIGHTINGS
-            )
-            gains["fact_sales"] = fact_sales(feed, keep=["batch_no"])
-
-            def commit(batch: Batch, name: str) -> None:
-                self.tables[name].append(gains[name].where(F.col("batch_no") == batch), batch)
 
-            for batch in batches:
-                # The fact goes last: no reader sees a sale before its dimension rows, and a batch
-                # that the fact holds is applied in full.
-                run_concurrently(self.spark, partial(commit, batch), _SIGHTINGS)
-                commit(batch, "fact_sales")
+def _rows_not_in(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keep the delivered rows that a dimension lacks.
 
-    def _new_rows(self, name: str, feed: DataFrame) -> DataFrame:
-        """Find the rows that a dimension lacks, each with the first batch that brings it."""
-        stored = self.tables[name].read()
-        sightings = _SIGHTINGS[name](feed, keep=["batch_no"])
-        delivered = sightings.groupBy(stored.columns).agg(F.min("batch_no").alias("batch_no"))
-        key = stored.columns[0]
-        same_ids = skew_join(stored, sightings.select(key).distinct(), [key], "left_semi")
-        return skew_join(delivered, same_ids, stored.columns, "left_anti")
+    The dimension is first narrowed to the delivered ids, so a small batch does not shuffle it all.
+    """
+    key = stored.columns[0]
+    same_ids = skew_join(stored, delivered.select(key).distinct(), [key], "left_semi")
+    return skew_join(delivered, same_ids, stored.columns, "left_anti")

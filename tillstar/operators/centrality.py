@@ -4,6 +4,8 @@ Small baskets become ordinary edges. A large basket is never expanded into pairs
 that sums what its members send and hands the sum back to each, less the member's own part.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillstar.operators.rows import union_all
 # Scores are written out after this many joins, which bounds the work that a lost executor undoes.
 _JOINS_BETWEEN_WRITES = 10
 _TARGETS_PER_LIST = 1_000
+_MEMBERS_PER_PART = 1_000_000
 
 
 def basket_page_rank(baskets: Baskets, iterations: int, damping: float) -> DataFrame:
@@ -50,36 +53,65 @@ def _nodes(baskets: Baskets, edges: DataFrame) -> DataFrame:
     if baskets.large is None:
         parts = [edges.selectExpr("item", "1 AS neighbours", "weight")]
     else:
-        delegates, reach = _reach_through_large_baskets(baskets)
-        reach_sizes = reach.groupBy("delegate").agg((F.count("*") - 1).alias("neighbours"))
-        not_yet_reached = skew_join(
-            skew_join(edges, delegates, ["item"], "left"), reach, reach.columns, "left_anti"
-        )
         parts = [
             edges.select("item", "weight"),
             baskets.large.selectExpr("item", "size - 1 AS weight"),
-            skew_join(delegates, reach_sizes, ["delegate"]).select("item", "neighbours"),
-            not_yet_reached.selectExpr("item", "1 AS neighbours"),
+            _neighbours_in_any_basket(baskets, edges),
         ]
     items = union_all(parts, fill_missing=True).groupBy("item")
     return items.agg(F.sum("neighbours").alias("neighbours"), F.sum("weight").alias("strength"))
 
 
-def _reach_through_large_baskets(baskets: Baskets) -> tuple[DataFrame, DataFrame]:
-    """Return (``item``, ``delegate``) and the distinct (``delegate``, ``partner``).
+def _neighbours_in_any_basket(baskets: Baskets, edges: DataFrame) -> DataFrame:
+    """Return rows whose ``neighbours`` add up to each ``item``'s exact number.
+
+    Those met in large baskets are counted once per delegate, as a union of member lists. An edge
+    adds one only if its partner is not among them. Lists are cut into parts by a hash of the
+    partner, so their length is bounded whatever the size of a basket.
+    """
+    delegates = baskets.scratch.keep(_delegates(baskets.large))
+    part_count = ceil(baskets.members.count() / _MEMBERS_PER_PART)
+    part = F.pmod(F.xxhash64("partner"), part_count).alias("part")
+
+    members = baskets.large.withColumnRenamed("item", "partner").groupBy("basket", part)
+    member_lists = members.agg(F.collect_list("partner").alias("members"))
+    visits = skew_join(baskets.large, delegates.where("item = delegate"), ["item"])
+    met = visits.join(member_lists, "basket").select("delegate", "part", "members")
+    edges = skew_join(edges, delegates, ["item"], "left")
+    asked = edges.where("delegate IS NOT NULL").select("delegate", part, "partner")
+
+    reached = F.array_distinct(F.flatten(F.collect_list("members")))
+    reach = baskets.scratch.keep(
+        union_all([met, asked], fill_missing=True)
+        .groupBy("delegate", "part")
+        .agg(
+            F.size(reached).alias("reached"),
+            F.array_intersect(reached, F.collect_set("partner")).alias("met_twice"),
+        )
+    )
+    # An item is among the members of its own baskets.
+    in_large = reach.groupBy("delegate").agg((F.sum("reached") - 1).alias("neighbours"))
+    met_twice = reach.select("delegate", F.explode("met_twice").alias("partner"))
+    only_in_small = skew_join(edges, met_twice, met_twice.columns, "left_anti")
+    return union_all(
+        [
+            skew_join(delegates, in_large, ["delegate"]).select("item", "neighbours"),
+            only_in_small.selectExpr("item", "1 AS neighbours"),
+        ]
+    )
+
+
+def _delegates(members: DataFrame) -> DataFrame:
+    """Give each ``item`` a ``delegate``: the least item that lies in exactly the same baskets.
 
-    Items that lie in the same large baskets reach the same items through them, so one delegate
-    lists those for all. A set of baskets is recognised by two sums of 64-bit hashes.
+    A set of baskets is recognised by two sums of 64-bit hashes.
     """
-    sums = (f"sum(CAST(xxhash64({seed}, basket) AS decimal(20))) AS sum_{seed}" for seed in (1, 2))
-    signature = ["sum_1", "sum_2"]
-    signed = baskets.large.groupBy("item").agg(*map(F.expr, sums))
-    chosen = signed.groupBy(signature).agg(F.min("item").alias("delegate"))
-    delegates = baskets.scratch.keep(skew_join(signed, chosen, signature).drop(*signature))
-
-    seekers = skew_join(baskets.large, delegates.where("item = delegate"), ["item"])
-    reach = baskets.partners(seekers, baskets.large, ["basket"]).select("delegate", "partner")
-    return delegates, reach.distinct()
+    signature = {
+        f"sum_{seed}": F.sum(F.xxhash64(F.lit(seed), "basket").cast("decimal(20)")) for seed in (1, 2)
+    }
+    signed = members.groupBy("item").agg(*(value.alias(name) for name, value in signature.items()))
+    chosen = signed.groupBy(*signature).agg(F.min("item").alias("delegate"))
+    return skew_join(signed, chosen, list(signature)).select("item", "delegate")
 
 
 def _hops(baskets: Baskets, edges: DataFrame, nodes: DataFrame) -> list[DataFrame]:

@@ -1,7 +1,5 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,32 +13,48 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     ``memberships`` says which ``node`` has which ``link``. The result gives every node that shares
     a link a ``component``, which is the id of some node in it.
 
-    Each pass ranks the nodes by a fresh hash and merges every node into the best-ranked one that
-    it shares a link with. A chain shrinks by about half per pass, and only unfinished components
-    go on. Nodes meet through their link's leader and never in pairs, so a link that millions share
-    costs no more than its rows.
+    A link ties each of its nodes to its least one and not to all others, so a link that millions
+    share costs no more than its rows. Each pass then ranks the nodes by a fresh hash and merges
+    every node into its best-ranked neighbour. A chain shrinks by about half per pass, and only
+    unfinished components go on.
     """
     scratch = Scratch(memberships.sparkSession, "components")
+    edges = scratch.keep(_edges_to_least_node(memberships))
     merges = []
-    for seed in count():
-        shared = scratch.keep(_with_link_leader(memberships.distinct(), seed))
-        merged = shared.groupBy("node").agg(F.min("leader")["node"].alias("component"))
-        if shared.isEmpty():
-            break
-        merges.append(merged)
-        memberships = skew_join(shared, merged, ["node"]).selectExpr("component AS node", "link")
-
-    components = merges.pop() if merges else merged
+    while not edges.isEmpty():
+        merges.append(scratch.keep(_best_ranked_neighbours(edges, seed=len(merges))))
+        edges = scratch.keep(_contracted(edges, merges[-1]))
+
+    components = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
-        later = components.selectExpr("node AS component", "component AS final")
-        components = skew_join(earlier, later, ["component"], "left").selectExpr(
-            "node", "ifnull(final, component) AS component"
+        later = components.toDF("component", "final")
+        components = skew_join(earlier, later, ["component"], "left").select(
+            "node", F.coalesce("final", "component").alias("component")
         )
     return components
 
 
-def _with_link_leader(memberships: DataFrame, seed: int) -> DataFrame:
-    """Keep the links that several nodes share, each with its best-ranked node."""
-    leader = F.expr(f"min(struct(xxhash64({seed}, node) AS priority, node)) AS leader")
-    leaders = memberships.groupBy("link").agg(leader, F.count("*").alias("nodes"))
-    return skew_join(memberships, leaders.where("nodes > 1").drop("nodes"), ["link"])
+def _edges_to_least_node(memberships: DataFrame) -> DataFrame:
+    links = memberships.groupBy("link").agg(F.min("node").alias("low"), F.max("node").alias("last"))
+    shared = skew_join(memberships, links.where("low < last"), ["link"])
+    return shared.where("low < node").selectExpr("low", "node AS high")
+
+
+def _best_ranked_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Give each ``node`` a ``component``: the best-ranked of itself and its neighbours."""
+    low_is_better = F.xxhash64(F.lit(seed), "low") < F.xxhash64(F.lit(seed), "high")
+    ends = edges.select(
+        F.explode(F.array("low", "high")).alias("node"),
+        F.when(low_is_better, F.col("low")).otherwise(F.col("high")).alias("better"),
+    )
+    best = F.min_by("better", F.xxhash64(F.lit(seed), "better"))
+    return ends.groupBy("node").agg(best.alias("component"))
+
+
+def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """Move both ends of each edge to their components, and keep the edges that still join two."""
+    for end in ("low", "high"):
+        edges = skew_join(edges, merged.toDF(end, f"new_{end}"), [end])
+    ends = ("new_low", "new_high")
+    moved = edges.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    return moved.where("low < high").distinct()

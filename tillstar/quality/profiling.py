@@ -1,101 +1,88 @@
 """Look at the wide table before modelling it."""
 
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, StructField
 
 from tillstar.functions.keys import fingerprint
 from tillstar.functions.measures import total_or_zero
-from tillstar.operators.rows import labels, union_named
+from tillstar.operators.rows import labels, union_all, union_named
 from tillstar.warehouse.star import DIMENSIONS, FACT_KEYS
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Describe each column: rows, nulls, exact distinct values, and its range or longest text.
 
-    One scan turns all cells into (column, value) and counts them before the shuffle. Numbers and
-    dates travel as integers, which keeps their order, and become text only in the result.
+    Every column is read once, and equal cells are counted before they are shuffled.
     """
-    fields = table.schema.fields
-    cells = ", ".join(
-        f"{index}, {f'`{field.name}`' if _is_text(field) else 'string(NULL)'}, {_as_integer(field)}"
-        for index, field in enumerate(fields)
-    )
-    values = (
-        table.selectExpr(f"stack({len(fields)}, {cells}) AS (index, text, number)")
-        .groupBy("index", "text", "number")
-        .agg(F.count("*").alias("cells"))
-    )
-    every_column = table.sparkSession.range(len(fields), numPartitions=1).selectExpr(
-        "int(id) AS index", "0 AS cells"
-    )
-    columns = (
-        values.unionByName(every_column, allowMissingColumns=True)
-        .withColumn("is_null", F.expr("text IS NULL AND number IS NULL"))
-        .groupBy("index")
-        .agg(
-            F.expr("sum(cells) AS row_count"),
-            F.expr("sum(IF(is_null, cells, 0)) AS null_count"),
-            F.expr("count_if(NOT is_null) AS distinct_count"),
-            F.expr("min(number) AS min_value"),
-            F.expr("max(number) AS max_value"),
-            F.expr("max(length(text)) AS max_length"),
-        )
+    columns_of_type = defaultdict(list)
+    for name, kind in table.dtypes:
+        columns_of_type[kind].append(name)
+    profiles = union_all(
+        _profile_of_like_columns(table, names, is_text=kind == "string")
+        for kind, names in columns_of_type.items()
     )
+    every_column = labels(table.sparkSession, "column_name", table.columns)
+    counts = ["row_count", "null_count", "distinct_count"]
+    return every_column.join(profiles, "column_name", "left").fillna(0, counts)
 
-    def shown(number: str) -> str:
-        cases = " ".join(
-            f"WHEN {index} THEN string({_from_integer(field, number)})"
-            for index, field in enumerate(fields)
+
+def _profile_of_like_columns(table: DataFrame, names: list[str], is_text: bool) -> DataFrame:
+    cells = table.select(F.posexplode(F.array(*names)).alias("place", "value"))
+    ranged = F.lit(None) if is_text else F.col("value")
+    length = F.length("value") if is_text else F.lit(None).cast("int")
+    return (
+        cells.groupBy("place", "value")
+        .count()
+        .groupBy(F.lit(names)[F.col("place")].alias("column_name"))
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.min(ranged).cast("string").alias("min_value"),
+            F.max(ranged).cast("string").alias("max_value"),
+            F.max(length).alias("max_length"),
         )
-        return f"CASE index {cases} END AS {number}"
-
-    return columns.select(
-        F.lit(table.columns)[F.col("index")].alias("column_name"),
-        "row_count",
-        "null_count",
-        "distinct_count",
-        F.expr(shown("min_value")),
-        F.expr(shown("max_value")),
-        "max_length",
     )
 
 
 def key_dependencies(raw: DataFrame) -> DataFrame:
-    """Test, for each attribute of a customer, product or seller, whether the id determines it.
+    """Test, for each attribute of a customer, product or seller, whether the id determines it."""
+    attributes = {
+        FACT_KEYS[entity]: [name for name in raw.columns if name.startswith(f"{entity}_")]
+        for entity in (dimension.entity for dimension in DIMENSIONS)
+    }
+    return dependencies(raw, attributes)
+
+
+def dependencies(table: DataFrame, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Measure how far each key column is from determining its ``attributes``; null is a value.
 
-    ``conflicting_keys`` counts the ids seen with several values, and ``deviating_rows`` the rows
-    that would have to change for every id to have only its most frequent one.
+    ``conflicting_keys`` counts the keys seen with several values, and ``deviating_rows`` the rows
+    that would have to change for every key to have only its most frequent one.
     """
-    tests = {}
-    for dimension in DIMENSIONS:
-        key = FACT_KEYS[dimension.entity]
-        attributes = [name for name in raw.columns if name.startswith(f"{dimension.entity}_")]
-        tests[key] = dependency_on_key(raw, key, attributes)
-    return union_named(tests, "key_column")
-
-
-def dependency_on_key(table: DataFrame, key: str, attributes: list[str]) -> DataFrame:
-    """Measure how far ``key`` is from determining each of ``attributes``; null is a value."""
-    # Only distinct rows are taken apart into cells, and only once a key's rows lie together (a hot
-    # key's in several tasks), so equal cells merge before they are shuffled.
-    versions = (
-        table.where(f"{key} IS NOT NULL").groupBy(key, *attributes).count().hint("rebalance", key)
-    )
-    cells = ", ".join(f"'{name}', string({name})" for name in attributes)
-    per_key = (
-        versions.selectExpr(key, "count", f"stack({len(attributes)}, {cells}) AS (attribute, value)")
-        .groupBy("attribute", key, "value")
-        .agg(F.sum("count").alias("rows"))
-        .groupBy("attribute", key)
-        .agg((F.sum("rows") - F.max("rows")).alias("deviating"))
-    )
-    every_attribute = labels(table.sparkSession, "attribute", attributes)
+
+    def deviations(key: str, names: Sequence[str]) -> DataFrame:
+        texts = F.array(*(F.col(name).cast("string") for name in names))
+        per_key = (
+            table.where(F.isnotnull(key))
+            .select(F.col(key).alias("key"), F.posexplode(texts).alias("place", "value"))
+            .groupBy("place", "key", "value")
+            .count()
+            .groupBy("place", "key")
+            .agg((F.sum("count") - F.max("count")).alias("deviating"))
+            .select(F.lit(list(names))[F.col("place")].alias("attribute"), "deviating")
+        )
+        return union_all([per_key, labels(table.sparkSession, "attribute", names)], fill_missing=True)
+
+    tests = {key: deviations(key, names) for key, names in attributes.items()}
     return (
-        per_key.unionByName(every_attribute, allowMissingColumns=True)
-        .groupBy("attribute")
+        union_named(tests, "key_column")
+        .groupBy("key_column", "attribute")
         .agg(
-            F.count(key).alias("key_count"),
+            F.count("deviating").alias("key_count"),
             F.count_if(F.col("deviating") > 0).alias("conflicting_keys"),
             F.zeroifnull(F.sum("deviating")).alias("deviating_rows"),
         )
@@ -123,30 +110,3 @@ def repeated_sale_ids(raw: DataFrame) -> DataFrame:
         )
         .where("row_count > 1")
     )
-
-
-def _is_text(field: StructField) -> bool:
-    return isinstance(field.dataType, StringType)
-
-
-def _as_integer(field: StructField) -> str:
-    match field.dataType:
-        case StringType():
-            return "bigint(NULL)"
-        case DateType():
-            return f"bigint(unix_date(`{field.name}`))"
-        case DecimalType(precision=precision, scale=scale) if precision <= 18:
-            return f"bigint(`{field.name}` * {10**scale})"
-        case IntegralType():
-            return f"bigint(`{field.name}`)"
-    raise TypeError(f"cannot profile {field.name} of type {field.dataType.simpleString()}")
-
-
-def _from_integer(field: StructField, number: str) -> str:
-    match field.dataType:
-        case DateType():
-            return f"date_from_unix_date(try_cast({number} AS int))"
-        case DecimalType(scale=scale):
-            unscaled = f"CAST({number} AS decimal(19))"
-            return f"try_cast({unscaled} / {10**scale} AS {field.dataType.simpleString()})"
-    return number

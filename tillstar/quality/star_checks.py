@@ -1,53 +1,85 @@
 """Find where the star drops, multiplies or changes sales.
 
-Every check sums the fact per id first and joins those sums, never the sales themselves.
+Every check sums the fact per id first and works on those sums, never on pairs of sales and versions.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import total, total_or_zero
 from tillstar.operators.joins import skew_join
-from tillstar.operators.rows import union_named
+from tillstar.operators.rows import labels, union_all, union_named
 from tillstar.schemas import TOTAL
 from tillstar.warehouse.star import DIMENSIONS, FACT_KEYS, PRODUCT, Star, has_fact_keys
 
 
 def duplicate_keys(star: Star) -> DataFrame:
     """List the ids with several rows in their dimension: each multiplies its sales in a join."""
-    versions = {
-        dimension.table: _rows_per_id(star[dimension.table], dimension.key).where("versions > 1")
+    ids = {
+        dimension.table: star[dimension.table].select(F.col(dimension.key).alias("key_id"))
         for dimension in DIMENSIONS
     }
-    return union_named(versions, "dimension")
+    return (
+        union_named(ids, "dimension")
+        .groupBy("dimension", "key_id")
+        .agg(F.count("*").alias("versions"))
+        .where("versions > 1")
+    )
+
+
+def id_usage(star: Star, entities: Sequence[str]) -> DataFrame:
+    """Give every id of the entities its ``fact_rows``, their ``revenue`` and its ``versions``.
+
+    The fact is read once for all entities, and meets the dimensions in one aggregation, no join.
+    """
+    keys = [F.col(f"{entity}_id").alias(entity) for entity in entities]
+    uses = star["fact_sales"].unpivot(["total_price"], keys, "dimension", "key_id")
+    versions = {
+        entity: star[f"dim_{entity}"].selectExpr(f"{entity}_id AS key_id", "true AS is_version")
+        for entity in entities
+    }
+    return (
+        union_all([uses, union_named(versions, "dimension")], fill_missing=True)
+        .groupBy("dimension", "key_id")
+        .agg(
+            F.count_if(F.isnull("is_version")).alias("fact_rows"),
+            total("total_price").alias("revenue"),
+            F.count("is_version").alias("versions"),
+        )
+    )
 
 
 def orphans(star: Star) -> DataFrame:
     """List the fact's ids that their dimension lacks, with the sales that a join would lose."""
-    lost = {
-        dimension.entity: _sales_per_id(star, dimension.key).join(
-            _rows_per_id(star[dimension.table], dimension.key), "key_id", "left_anti"
-        )
-        for dimension in DIMENSIONS
-    }
-    return union_named(lost, "dimension").withColumnRenamed("revenue", "lost_revenue")
+    lacking = id_usage(star, [dimension.entity for dimension in DIMENSIONS]).where("versions = 0")
+    return lacking.selectExpr("dimension", "key_id", "fact_rows", "revenue AS lost_revenue")
 
 
 def reconcile(raw: DataFrame, star: Star) -> DataFrame:
-    """Set rows and revenue of the wide table, the fact and the reports' three joins side by side."""
-    populations = {
-        "raw": raw.agg(F.count("*"), total("sale_total_price")),
-        "fact": star["fact_sales"].agg(F.count("*"), total("total_price")),
+    """Give rows and revenue of the wide table, of the fact and of the reports' three joins."""
+    joined_entities = ("product", "customer", "date")
+    lines = {
+        "raw": raw.selectExpr("1 AS rows", "sale_total_price AS revenue"),
+        "fact": star["fact_sales"].selectExpr("1 AS rows", "total_price AS revenue"),
     }
-    for entity in ("product", "customer", "date"):
-        key = f"{entity}_id"
-        joined = _sales_per_id(star, key).join(_rows_per_id(star[f"dim_{entity}"], key), "key_id")
-        populations[f"fact_{entity}"] = joined.agg(
-            F.zeroifnull(F.sum(F.col("fact_rows") * F.col("versions"))),
-            total(F.col("revenue") * F.col("versions")),
+    pairs = (
+        id_usage(star, joined_entities)
+        .where("versions > 0")
+        .selectExpr(
+            "concat('fact_', dimension) AS population",
+            "fact_rows * versions AS rows",
+            "revenue * versions AS revenue",
         )
-    named = {name: row.toDF("row_count", "total_revenue") for name, row in populations.items()}
-    return union_named(named, "population")
+    )
+    names = [*lines, *(f"fact_{entity}" for entity in joined_entities)]
+    parts = [labels(raw.sparkSession, "population", names), union_named(lines, "population"), pairs]
+    return (
+        union_all(parts, fill_missing=True)
+        .groupBy("population")
+        .agg(F.zeroifnull(F.sum("rows")).alias("row_count"), total("revenue").alias("total_revenue"))
+    )
 
 
 def with_missing_keys(raw: DataFrame) -> DataFrame:
@@ -68,8 +100,9 @@ def category_revenue_inflation(star: Star) -> DataFrame:
     The clean figure books a sale under the category of its product's chosen version.
     """
     products = star["dim_product"]
-    bookings = union_named({"reported": products, "clean": PRODUCT.one_per_id(products)}, "basis")
-    revenue = _sales_per_id(star, PRODUCT.key).withColumnRenamed("key_id", PRODUCT.key)
+    chosen = PRODUCT.one_per_id(products, up_to="category")
+    bookings = union_named({"reported": products, "clean": chosen}, "basis")
+    revenue = star["fact_sales"].groupBy(PRODUCT.key).agg(total("total_price").alias("revenue"))
     reported, clean = (
         total_or_zero(F.when(F.col("basis") == basis, F.col("revenue")))
         for basis in ("reported", "clean")
@@ -105,12 +138,3 @@ def dimension_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
         )
         .where("rows_added + rows_removed > 0")
     )
-
-
-def _rows_per_id(dimension: DataFrame, key: str) -> DataFrame:
-    return dimension.groupBy(F.col(key).alias("key_id")).agg(F.count("*").alias("versions"))
-
-
-def _sales_per_id(star: Star, key: str) -> DataFrame:
-    ids = star["fact_sales"].groupBy(F.col(key).alias("key_id"))
-    return ids.agg(F.count("*").alias("fact_rows"), total("total_price").alias("revenue"))

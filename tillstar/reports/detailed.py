@@ -1,6 +1,6 @@
 """Companions to the standard reports: uncut lists, shares and comparisons between periods."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.keys import least_row
@@ -14,27 +14,31 @@ from tillstar.warehouse.star import PRODUCT
 def period_comparison(sales: SalesTotals) -> DataFrame:
     """Each month's revenue against the month before and the same month a year earlier.
 
-    Months are matched by their distance, so a month without sales leaves a gap.
+    Each month hands its revenue to the months one and twelve on. Unlike a window, that never skips
+    over a month without sales, and unlike a self-join it reads the sales once.
     """
-    months = sales.by_month.selectExpr(
-        "year", "month", "total_revenue", "year * 12 + month AS month_number"
-    )
-    compared = months
-    for period, distance in (("month", 1), ("year", 12)):
-        previous = f"prev_{period}_revenue"
-        earlier = months.selectExpr(
-            f"month_number + {distance} AS month_number", f"total_revenue AS {previous}"
-        )
-        change = (F.col("total_revenue") - F.col(previous)).cast(TOTAL)
-        compared = compared.join(earlier, "month_number", "left").withColumns(
-            {f"{period}_change": change, f"{period}_change_pct": ratio(change * 100, previous)}
-        )
-    return compared.drop("month_number")
+    distances = {"month": 1, "year": 12}
+    handed_on = sales.by_month.withColumn("distance", F.explode(F.lit([0, *distances.values()])))
+
+    def sent_from(distance: int, column: str = "total_revenue") -> Column:
+        return F.max(F.when(F.col("distance") == distance, F.col(column)))
+
+    columns = [sent_from(0, name).alias(name) for name in ("year", "month", "total_revenue")]
+    for period, distance in distances.items():
+        previous = sent_from(distance)
+        change = (sent_from(0) - previous).cast(TOTAL)
+        columns += [
+            previous.alias(f"prev_{period}_revenue"),
+            change.alias(f"{period}_change"),
+            ratio(change * 100, previous).alias(f"{period}_change_pct"),
+        ]
+    months = handed_on.groupBy(F.expr("year * 12 + month + distance AS receiver")).agg(*columns)
+    return months.where("year IS NOT NULL").drop("receiver")
 
 
 def rating_volume_correlation(sales: SalesTotals) -> DataFrame:
     """The correlation between rating and units sold, with one point per product id."""
-    products = PRODUCT.one_per_id(sales.star["dim_product"])
+    products = PRODUCT.one_per_id(sales.star["dim_product"], up_to="rating")
     return products.join(sales.by_product, "product_id", "left").agg(
         F.count("*").alias("products"),
         correlation("rating", "total_sold").alias("correlation_coefficient"),

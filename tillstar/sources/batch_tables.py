@@ -1,19 +1,23 @@
 """Parquet tables that take each batch exactly once, for merges and streams.
 
-Every batch is one Spark write into a folder of its own, and counts from the moment Spark puts
-its success marker there. The data and the record that the batch was applied are thus the same
-thing: a replay finds the marker and does nothing, and a stopped write is ignored by readers and
-redone by the next attempt. A table must have one writer at a time.
+A *commit* is one Spark write into a new folder that is named after the batches it holds. It counts
+from the moment Spark puts its success marker there. The data and the record that a batch was
+applied are thus the same thing: a replay finds the marker and does nothing, and a stopped write is
+ignored by readers and redone by the next attempt.
+
+A table must have one writer at a time. It lists its folder once, so it shows the commits of other
+processes up to then; open it again to see later ones.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import total
-from tillstar.operators.joins import skew_join
 from tillstar.operators.rows import empty_table, latest_per_key
 from tillstar.schemas import Columns, ddl
 from tillstar.sources import files
@@ -35,78 +39,100 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*totals)
 
 
-class _FolderPerBatch:
-    def __init__(self, spark: SparkSession, path: str, columns: Columns):
-        self.spark = spark
-        self.path = path
-        self.columns = columns
-        self._known_finished: set[str] = set()
-
-    def _is_finished(self, folder: str) -> bool:
-        marker = f"{self.path}/{folder}/{files.SUCCESS_MARKER}"
-        if folder not in self._known_finished and files.exists(self.spark, marker):
-            self._known_finished.add(folder)
-        return folder in self._known_finished
+@dataclass(frozen=True, order=True)
+class _Commit:
+    """A finished write. One without batches is a snapshot of everything before it."""
 
-    def _finished_folders(self) -> list[str]:
-        return [name for name in files.names_in(self.spark, self.path) if self._is_finished(name)]
+    number: int
+    batches: tuple[str, ...]
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{folder}")
+    @classmethod
+    def of_folder(cls, folder: str) -> "_Commit":
+        number, kind, *batches = folder.split("-", 2)
+        names = () if kind == "snapshot" else batches[0].split("+")
+        return cls(int(number), tuple(map(unquote, names)))
 
-    def _read(self, folders: Sequence[str], columns: Columns) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, columns)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(ddl(columns)).parquet(*paths)
+    @property
+    def folder(self) -> str:
+        names = "+".join(quote(batch, safe="") for batch in self.batches)
+        return f"{self.number:08d}-" + (f"changes-{names}" if self.batches else "snapshot")
 
 
-class AppendTable(_FolderPerBatch):
-    """A table that only grows."""
+class BatchTable:
+    """A folder of commits, and the record of which batches they hold."""
 
-    def batches(self) -> set[str]:
-        """Name the batches that the table holds."""
-        return {folder.removeprefix("batch=") for folder in self._finished_folders()}
+    def __init__(self, spark: SparkSession, path: str, columns: Columns):
+        self.spark = spark
+        self.path = path
+        self.columns = columns
 
     def has(self, batch: Batch) -> bool:
         """Tell whether the table holds a batch."""
-        return self._is_finished(f"batch={batch}")
+        return str(batch) in self._applied
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Add a batch's rows, unless the table holds that batch already."""
-        if not self.has(batch):
-            self._write(rows.selectExpr(*self.columns), f"batch={batch}")
+    def outstanding(self, batches: Iterable[Batch]) -> list[Batch]:
+        """Keep the batches that the table does not hold yet."""
+        return [batch for batch in batches if not self.has(batch)]
 
-    def read(self, only: Iterable[Batch] | None = None) -> DataFrame:
-        """Return the rows of all batches, or ``only`` of those named."""
-        batches = self.batches() if only is None else filter(self.has, only)
-        return self._read(sorted(f"batch={batch}" for batch in batches), self.columns)
+    @cached_property
+    def _commits(self) -> list[_Commit]:
+        return sorted(map(_Commit.of_folder, files.finished_folders(self.spark, self.path)))
+
+    @cached_property
+    def _applied(self) -> set[str]:
+        return {batch for commit in self._commits for batch in commit.batches}
+
+    def _is_new(self, batches: Sequence[Batch]) -> bool:
+        """Tell new batches from a replay. A mix of both cannot be told apart row by row."""
+        new = self.outstanding(batches)
+        if new and len(new) < len(batches):
+            raise ValueError(f"of the batches {list(batches)}, only {new} are new to {self.path}")
+        return bool(new)
+
+    def _commit(self, rows: DataFrame, batches: Sequence[Batch]) -> None:
+        number = self._commits[-1].number + 1 if self._commits else 0
+        commit = _Commit(number, tuple(map(str, batches)))
+        (
+            rows.selectExpr(*self.columns, f"{number} AS _commit")
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(f"{self.path}/{commit.folder}", mode="overwrite")
+        )
+        self._commits.append(commit)
+        self._applied.update(commit.batches)
+
+    def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
+        columns = {**self.columns, "_commit": "int"}
+        if not commits:
+            return empty_table(self.spark, columns)
+        paths = [files.literal(f"{self.path}/{commit.folder}") for commit in commits]
+        return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
-    batch: str
+class AppendTable(BatchTable):
+    """A table that only grows."""
 
-    @classmethod
-    def of_folder(cls, folder: str) -> "_Commit":
-        number, kind, batch = folder.split("-", 2)
-        return cls(int(number), kind, batch)
+    def append(self, rows: DataFrame, *batches: Batch) -> None:
+        """Add the rows of one or more batches, unless the table holds those already."""
+        if self._is_new(batches):
+            self._commit(rows, batches)
 
-    @property
-    def folder(self) -> str:
-        return f"{self.number:08d}-{self.kind}-{self.batch}"
+    def read(self, as_of: Batch | None = None) -> DataFrame:
+        """Return all rows, or those that the table held once it had taken the batch ``as_of``."""
+        commits = self._commits
+        if as_of is not None:
+            last = max((c.number for c in commits if str(as_of) in c.batches), default=-1)
+            commits = [commit for commit in commits if commit.number <= last]
+        return self._rows_of(commits).drop("_commit")
 
 
-class KeyedTable(_FolderPerBatch):
+class KeyedTable(BatchTable):
     """A table with one current row per key; null is a key value like any other.
 
     An upsert writes one row for each key it touches and reads nothing, so its cost does not grow
     with the table. Readers merge a key's rows with ``combine``, which must reduce any number of
     rows to one per key, in any order and grouping. Without it, the latest upsert's row wins.
 
-    After ``compact_after`` batches the current rows are written out as a snapshot, from which
+    After ``compact_after`` upserts the current rows are written out as a snapshot, from which
     readers start. The Parquet files of earlier folders are then unused and may be expired; their
     success markers must stay, as they record the applied batches.
     """
@@ -125,51 +151,35 @@ class KeyedTable(_FolderPerBatch):
         self.combine = combine
         self.compact_after = compact_after
 
-    def has(self, batch: Batch) -> bool:
-        """Tell whether a batch was applied."""
-        return any(commit.batch == str(batch) for commit in self._commits())
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Return the current rows.
 
-        ``matching`` holds some or all of the key columns and restricts the result to its values.
-        It is applied first, so only the wanted rows are merged.
+        ``only`` picks rows by their keys. It is applied first, so just the wanted rows are merged.
         """
-        live = self._live(self._commits())
-        rows = self._read([commit.folder for commit in live], {**self.columns, "_commit": "int"})
-        if matching is not None:
-            rows = skew_join(rows, matching, matching.columns, "left_semi")
+        live = self._live_commits()
+        rows = self._rows_of(live)
+        if only:
+            rows = only(rows)
         if len(live) <= 1:
             return rows.drop("_commit")
         if self.combine:
             return self.combine(rows.drop("_commit"), self.keys)
         return latest_per_key(rows, self.keys, ["_commit"]).drop("_commit")
 
-    def upsert(self, rows: DataFrame, batch: Batch) -> None:
-        """Merge in ``rows``, unless the batch was applied already.
+    def upsert(self, rows: DataFrame, *batches: Batch) -> None:
+        """Merge in the rows of one or more batches, unless those were applied already.
 
-        A table without ``combine`` needs them to be one per key.
+        A table without ``combine`` needs the rows to be one per key.
         """
-        commits = self._commits()
-        if any(commit.batch == str(batch) for commit in commits):
-            return
-        changes = self.combine(rows, self.keys) if self.combine else rows
-        self._commit(changes, commits, "changes", str(batch))
-        if len(self._live(commits)) >= self.compact_after:
+        if self._is_new(batches):
+            self._commit(self.combine(rows, self.keys) if self.combine else rows, batches)
+        if len(self._live_commits()) > self.compact_after:
             self.compact()
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, which reads as a plain scan."""
-        self._commit(self.read(), self._commits(), "snapshot", "")
-
-    def _commits(self) -> list[_Commit]:
-        return sorted(map(_Commit.of_folder, self._finished_folders()))
-
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
-        start = max((commit.number for commit in commits if commit.kind == "snapshot"), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        self._commit(self.read(), batches=())
 
-    def _commit(self, rows: DataFrame, earlier: list[_Commit], kind: str, batch: str) -> None:
-        commit = _Commit(earlier[-1].number + 1 if earlier else 0, kind, batch)
-        self._write(rows.selectExpr(*self.columns, f"{commit.number} AS _commit"), commit.folder)
+    def _live_commits(self) -> list[_Commit]:
+        start = max((commit.number for commit in self._commits if not commit.batches), default=0)
+        return [commit for commit in self._commits if commit.number >= start]

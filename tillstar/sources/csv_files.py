@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.sources import csv_records
+from tillstar.sources import csv_records, files
 from tillstar.sources.scratch import Scratch
 
 # Spark reports file names percent-encoded, but leaves a plus sign as it is.
@@ -82,18 +82,19 @@ class CsvFiles(CsvSource):
         )
 
     def _read(self, wholetext: bool) -> DataFrame:
-        # Spark takes every path for a glob pattern.
-        literal = [re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path) for path in self.paths]
         return self.spark.read.text(
-            literal, wholetext=wholetext, lineSep="\n", pathGlobFilter=self.options.file_pattern
+            [files.literal(path) for path in self.paths],
+            wholetext=wholetext,
+            lineSep="\n",
+            pathGlobFilter=self.options.file_pattern,
         )
 
 
 def _whole_file_chunks(contents: DataFrame) -> DataFrame:
-    files = contents.selectExpr(
+    texts = contents.selectExpr(
         _FILE_NAME, r"IF(endswith(value, '\n'), value, concat(value, '\n')) AS text"
     )
-    return files.selectExpr(
+    return texts.selectExpr(
         "file_name",
         f"'{csv_records.AT_START}' AS position",
         r"sequence(1, octet_length(text) - octet_length(replace(text, '\n'))) AS line_nos",

@@ -1,17 +1,19 @@
 """Cut CSV text into sales records, then type and validate them.
 
 Spark's CSV reader cannot say on which line a record starts or which value is at fault, and it
-reads a file with quoted line breaks in a single task. This module does the job in built-in
-expressions, on *chunks*: runs of lines that begin and end between records.
+reads a file with quoted line breaks in a single task. So files are first cut into *chunks*, runs
+of lines that begin and end between records, and each record is then parsed with ``from_csv``.
 
 A chunk has the columns ``file_name``, ``position`` (one of the three below), ``line_nos`` and
 ``text``, in which every line ends with a line feed.
 """
 
-from pyspark.sql import DataFrame, Window
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.schemas import RAW_SALES, TEXT_LIMITS, Columns
+from tillstar.schemas import RAW_SALES, TEXT_LIMITS, Columns, ddl
 from tillstar.sources.scratch import Scratch
 
 # Where a chunk lies in its file.
@@ -41,61 +43,43 @@ LINES_PER_CHUNK = 16_384
 
 # A doubled quote closes and reopens the quoting. The possessive repeat keeps matching linear.
 _RECORD = r'(?!\z)[^\n"]*(?:"[^"]*"?[^\n"]*)*+\n?'
-_FIELD = r'([^,"]*(?:"[^"]*"[^,"]*)*+),'
-_UNQUOTED = """transform(fields, field ->
-    CASE WHEN startswith(field, '"') THEN replace(substr(field, 2, length(field) - 2), '""', '"')
-         WHEN field <> '' THEN field END)"""
-
-_TEXT_OF = {name: f"get(texts, {index})" for index, name in enumerate(RAW_SALES)}
-_NOT_TEXT = [name for name, kind in RAW_SALES.items() if kind != "string"]
+_FIELD = r'"((?:[^"]++|"")*+)"|([^,]++)'
+
+# Fields are parsed as text and typed afterwards: the parser's own types are lenient, and would
+# take "12,50" for 1250.
+_FIELDS_AS_TEXT = ddl(dict.fromkeys([*RAW_SALES, "misshapen"], "string"))
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": "true",
+    "columnNameOfCorruptRecord": "misshapen",
+    # With a null marker that no file holds, only an unquoted empty field is null.
+    "nullValue": uuid4().hex,
+    "emptyValue": "",
+}
+_PARSER_MAX_FIELDS = 20_480
 
 
 def chunks_from_lines(lines: DataFrame, scratch: Scratch, lines_per_chunk: int) -> DataFrame:
-    """Gather numbered lines, in any order, into chunks. A large file spreads over many tasks.
+    """Gather numbered lines, in any order, into chunks. A long file spreads over many tasks.
 
-    Only a line with an odd number of quotes switches between outside and inside a quoted value.
-    Counting those lines per block tells whether a block starts inside a record; if so, its lines
-    up to the next switch join the block in which that record began.
+    Lines are dealt into blocks by their number. Where a block starts inside a record, its lines
+    up to the end of the quoted value move to the block in which that value began.
     """
-    lines = lines.withColumn("block", F.expr(f"floor(line_no / {lines_per_chunk})"))
-    switch = f"IF({_has_odd_quotes('line_text')}, line_no, NULL)"
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.expr(f"count({switch}) AS switches"),
-        F.expr(f"min({switch}) AS first_switch"),
-        F.expr(f"max({switch}) AS last_switch"),
-    )
-
-    in_file = Window.partitionBy("file_name")
-    before = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    onwards = in_file.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, 0)
-    starts_inside = F.sum("switches").over(before) % 2 == 1
-    later_blocks = blocks.select(
-        "file_name",
-        "block",
-        (F.count("*").over(before) > 0).alias("is_later"),
-        F.when(starts_inside, F.max("last_switch").over(before)).alias("opened_on"),
-        F.min("first_switch").over(onwards).alias("closed_on"),
-    ).where("is_later")
-
-    home = f"ifnull(IF(line_no <= closed_on, floor(opened_on / {lines_per_chunk}), NULL), block)"
-    position = f"""
-        CASE WHEN bool_or(is_later IS NULL) THEN '{AT_START}'
-             WHEN bool_or(opened_on IS NOT NULL AND closed_on IS NULL) THEN '{IN_UNCLOSED_QUOTE}'
-             ELSE '{FURTHER_ON}' END"""
-    return (
-        lines.join(scratch.keep(later_blocks), ["file_name", "block"], "left")
-        .groupBy("file_name", F.expr(home))
-        .agg(
-            F.expr(position).alias("position"),
-            F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("lines"),
-        )
-        .selectExpr(
-            "file_name",
-            "position",
-            "lines.line_no AS line_nos",
-            r"concat(array_join(lines.line_text, '\n'), '\n') AS text",
-        )
+    line_no = F.col("line_no")
+    lines = lines.withColumn("block", F.floor(line_no / lines_per_chunk))
+    if lines.where(~line_no.between(0, lines_per_chunk - 1)).isEmpty():
+        return _gathered(lines, F.lit(AT_START))
+
+    placed = lines.join(scratch.keep(_later_blocks(lines)), ["file_name", "block"], "left")
+    opening_block = F.floor(F.col("opened_on") / lines_per_chunk)
+    home = F.when(line_no <= F.col("closed_on"), opening_block)
+    position = (
+        F.when(F.expr("bool_or(is_later IS NULL)"), AT_START)
+        .when(F.expr("bool_or(opened_on IS NOT NULL AND closed_on IS NULL)"), IN_UNCLOSED_QUOTE)
+        .otherwise(FURTHER_ON)
     )
+    return _gathered(placed.withColumn("block", F.coalesce(home, "block")), position)
 
 
 def split_records(chunks: DataFrame) -> DataFrame:
@@ -131,28 +115,23 @@ def parse_records(records: DataFrame, date_format: str) -> DataFrame:
 
     An unquoted empty field is null and a quoted one is empty text. ``record_text`` is kept only
     for records that do not load. Write the result before filtering it: a filter pushed into these
-    expressions would split each record again for every column.
+    expressions would parse each record again for every column.
     """
-    closed = F.when(F.col("status").isNull(), F.concat("record_text", F.lit(",")))
-    fields = records.withColumn("fields", F.regexp_extract_all(closed, F.lit(_FIELD), 1))
-    texts = fields.withColumns({"texts": F.expr(_UNQUOTED), "date_format": F.lit(date_format)})
-    typed = texts.selectExpr("*", *(f"{_converted(name)} AS {name}" for name in _NOT_TEXT))
-
-    complete = f"size(texts) = {len(RAW_SALES)}"
-    checked = typed.selectExpr("*", f"IF({complete}, {_first_misfit()}, NULL) AS bad_column")
-    status = f"""
-        CASE WHEN status IS NOT NULL THEN status
-             WHEN NOT {complete} THEN '{FIELD_COUNT}'
-             WHEN bad_column IS NOT NULL THEN '{BAD_VALUE}'
-             ELSE '{LOADED}' END"""
-    return checked.selectExpr(
-        "file_name",
-        "line_no",
-        f"{status} AS status",
-        "bad_column",
-        f"IF({status} = '{LOADED}', NULL, record_text) AS record_text",
-        *(name if name in _NOT_TEXT else f"{_TEXT_OF[name]} AS {name}" for name in RAW_SALES),
+    closed = F.when(F.col("status").isNull(), _safe_to_parse(F.col("record_text")))
+    fields = records.withColumn("fields", F.from_csv(closed, _FIELDS_AS_TEXT, _DIALECT))
+    typed = fields.withColumn("date_format", F.lit(date_format)).selectExpr(
+        "*", *(f"{_converted(name)} AS {name}" for name in RAW_SALES)
     )
+    is_misshapen = F.expr("fields.misshapen IS NOT NULL OR record_text = ''")
+    checked = typed.withColumn("bad_column", F.when(~is_misshapen, _first_misfit()))
+    status = F.coalesce(
+        "status",
+        F.when(is_misshapen, FIELD_COUNT).when(F.isnull("bad_column"), LOADED).otherwise(BAD_VALUE),
+    )
+    judged = checked.withColumns(
+        {"status": status, "record_text": F.when(status != LOADED, F.col("record_text"))}
+    )
+    return judged.selectExpr(*QUARANTINE, *RAW_SALES)
 
 
 def loaded_rows(records: DataFrame) -> DataFrame:
@@ -165,9 +144,60 @@ def quarantined_rows(records: DataFrame) -> DataFrame:
     return records.where(F.col("status").isin(*FAULTS, CONTINUED)).select(*QUARANTINE)
 
 
+def _later_blocks(lines: DataFrame) -> DataFrame:
+    """List the blocks after a file's first. One that starts inside quotes has ``opened_on``, the
+    line on which they opened, and ``closed_on``, the line on which they close, if they ever do.
+
+    Only a line with an odd number of quotes switches between outside and inside, so counting
+    those lines per block is enough.
+    """
+    switch = F.when(F.expr(_has_odd_quotes("line_text")), F.col("line_no"))
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.count(switch).alias("switches"),
+        F.min(switch).alias("first_switch"),
+        F.max(switch).alias("last_switch"),
+    )
+    in_file = Window.partitionBy("file_name")
+    before = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    onwards = in_file.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, 0)
+    starts_inside = F.sum("switches").over(before) % 2 == 1
+    return blocks.select(
+        "file_name",
+        "block",
+        (F.count("*").over(before) > 0).alias("is_later"),
+        F.when(starts_inside, F.max("last_switch").over(before)).alias("opened_on"),
+        F.min("first_switch").over(onwards).alias("closed_on"),
+    ).where("is_later")
+
+
+def _gathered(lines: DataFrame, position: Column) -> DataFrame:
+    """Make a chunk of each block; ``position`` is an aggregate over its lines."""
+    blocks = lines.groupBy("file_name", "block").agg(
+        position.alias("position"),
+        F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("lines"),
+    )
+    return blocks.selectExpr(
+        "file_name",
+        "position",
+        "lines.line_no AS line_nos",
+        r"concat(array_join(lines.line_text, '\n'), '\n') AS text",
+    )
+
+
+def _safe_to_parse(record: Column) -> Column:
+    """Rewrite the rare record that Spark's parser would misread or fail the whole job on.
+
+    The parser stops at an unquoted U+FFFF, so such a record has all its fields quoted. It also has
+    a limit on fields; one field too many is enough to show that a record is misshapen.
+    """
+    is_rare = record.contains("\uffff") | (F.octet_length(record) >= _PARSER_MAX_FIELDS)
+    enough_fields = F.regexp_extract(record, f"^(?:(?:{_FIELD})?,?){{0,{len(RAW_SALES) + 1}}}", 0)
+    return F.when(is_rare, F.regexp_replace(enough_fields, _FIELD, '"$1$2"')).otherwise(record)
+
+
 def _converted(name: str) -> str:
-    """Give a number or date column its type; null if the text does not fit it."""
-    text, kind = _TEXT_OF[name], RAW_SALES[name]
+    """Give a field its column's type; null if the text does not fit it."""
+    text, kind = f"fields.{name}", RAW_SALES[name]
     if kind == "date":
         return f"try_to_date(trim({text}), date_format)"
     if kind.startswith("decimal"):
@@ -176,18 +206,16 @@ def _converted(name: str) -> str:
     return f"try_cast({text} AS {kind})"
 
 
-def _first_misfit() -> str:
+def _first_misfit() -> Column:
     """Name the leftmost column whose text did not convert or is over its length limit."""
-    cases = []
-    for position, (name, kind) in enumerate(RAW_SALES.items(), 1):
-        if name in _NOT_TEXT:
-            cases.append(f"WHEN {name} IS NULL AND {_TEXT_OF[name]} IS NOT NULL THEN {position}")
+    faults = {name: f"length({name}) > {limit}" for name, limit in TEXT_LIMITS.items()}
+    for name, kind in RAW_SALES.items():
+        if kind != "string":
+            faults[name] = f"{name} IS NULL AND fields.{name} IS NOT NULL"
         if kind == "date":
-            cases.append(f"WHEN {name} < '0001-01-01' OR {name} > '9999-12-31' THEN {position}")
-    limits = ", ".join(str(TEXT_LIMITS.get(name, "NULL")) for name in RAW_SALES)
-    too_long = f"transform(array({limits}), (most, i) -> IF(length(texts[i]) > most, i + 1, NULL))"
-    names = ", ".join(f"'{name}'" for name in RAW_SALES)
-    return f"elt(least(CASE {' '.join(cases)} END, array_min({too_long})), {names})"
+            faults[name] += f" OR year({name}) NOT BETWEEN 1 AND 9999"
+    cases = " ".join(f"WHEN {faults[name]} THEN '{name}'" for name in RAW_SALES if name in faults)
+    return F.expr(f"CASE {cases} END")
 
 
 def _occurrences(text: str, character: str) -> str:

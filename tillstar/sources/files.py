@@ -1,5 +1,7 @@
 """Look at paths on whichever file system the cluster is configured for."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which take every path for a glob pattern."""
+    return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
     file_system, location = locate(spark, path)
@@ -30,9 +37,7 @@ def has_content(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and len(file_system.listStatus(location)) > 0
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """List a folder's entries by name; none if it does not exist."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Name the subfolders that hold a success marker; none if ``parent`` does not exist."""
+    file_system, markers = locate(spark, f"{literal(parent)}/*/{SUCCESS_MARKER}")
+    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers)]

@@ -102,7 +102,8 @@ class FileStore(TableStore):
         # Given a schema, Spark would read the remains of a stopped write as an empty table.
         if not self.has(name):
             raise UnreadableTableError(f"no finished table at {self.path(name)}")
-        return self.spark.read.load(self.path(name), self.file_format, ddl(columns), **self.options)
+        path = files.literal(self.path(name))
+        return self.spark.read.load(path, self.file_format, ddl(columns), **self.options)
 
     def _save(self, name: str, rows: DataFrame, mode: str) -> None:
         rows.write.save(self.path(name), self.file_format, mode, **self.options)

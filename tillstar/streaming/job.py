@@ -22,8 +22,10 @@ _STATE_SETTINGS = {
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read the sales feed as a stream, from a folder in which Parquet files arrive or one file."""
     reader = spark.readStream.schema(ddl(SALES_FEED)).option("maxFilesPerTrigger", files_per_batch)
-    # Spark streams from a folder or a pattern, so a single file is given as a pattern.
-    return reader.parquet(f"{path[:-1]}[{path[-1]}]" if files.is_file(spark, path) else path)
+    if files.is_file(spark, path):
+        # Spark streams only from a folder or a pattern.
+        return reader.parquet(f"{files.literal(path[:-1])}[{path[-1]}]")
+    return reader.parquet(files.literal(path))
 
 
 class StreamJob(ABC):

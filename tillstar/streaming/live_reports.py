@@ -4,6 +4,7 @@ Rows count however late they come, so none of these jobs has a watermark.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +103,7 @@ class TrendingProductsStream(StreamJob):
     """The best-selling products of every sliding window of days, by day of receipt.
 
     A refund can push a product out of a ranking, so units are kept for all products, once per day.
-    Only the windows that a micro-batch touches are ranked again.
+    Only the windows that overlap a micro-batch's span of days are read and ranked again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, window_days: int = 7, count: int = 10):
@@ -123,13 +124,17 @@ class TrendingProductsStream(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         self.daily_units.upsert(rows, batch)
+        first_day, last_day = rows.agg(F.min("day"), F.max("day")).first()
+        if first_day is None:
+            return
 
-        touched = self._shifted(rows.select("day").distinct(), "day - shift", "window_start")
-        touched = touched.select("window_start").distinct()
-        covered = self._shifted(touched, "window_start + shift", "day").select("day").distinct()
+        reach = timedelta(self.window_days - 1)
+        is_covered = F.col("day").between(first_day - reach, last_day + reach)
+        window_starts = F.sequence(F.date_sub("day", reach.days), "day")
         units = (
-            self._shifted(self.daily_units.read(matching=covered), "day - shift", "window_start")
-            .join(touched, "window_start", "left_semi")
+            self.daily_units.read(only=lambda days: days.where(is_covered))
+            .withColumn("window_start", F.explode(window_starts))
+            .where(F.col("window_start").between(first_day - reach, last_day))
             .groupBy("window_start", "product_id")
             .agg(F.sum("total_sold").alias("total_sold"))
         )
@@ -140,11 +145,6 @@ class TrendingProductsStream(StreamJob):
     def result(self) -> DataFrame:
         return self.ranking.read()
 
-    def _shifted(self, rows: DataFrame, day: str, name: str) -> DataFrame:
-        """Repeat each row for every ``shift`` within a window, with ``day`` computed as ``name``."""
-        shifts = rows.withColumn("shift", F.expr(f"explode(sequence(0, {self.window_days - 1}))"))
-        return shifts.withColumn(name, F.expr(day))
-
 
 class CustomerTotalsStream(StreamJob):
     """Each customer's running spend, average check and the country of their latest sale.

@@ -1,7 +1,7 @@
 """The snowflake: every sale links to exactly one row of each dimension, places included.
 
-A row's key is a digest of its values. Each table is therefore built straight from the wide table,
-without joins or numbering, and keys stay the same from one load to the next.
+A row's key is a hash of its values. Each table is therefore built straight from the wide table,
+without joins or numbering. Should two rows ever get one key, :func:`broken_links` finds it.
 """
 
 from collections.abc import Sequence
@@ -9,14 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.keys import date_id, fingerprint
+from tillstar.functions.keys import date_id, surrogate_key
 from tillstar.operators.joins import skew_join
 from tillstar.operators.rows import union_all
 from tillstar.schemas import RAW_SALES
 from tillstar.warehouse.star import DIMENSIONS, FACT_KEYS, dim_date, has_fact_keys
 
-KEY_BYTES = 16
-
 # The tables that each table links to; the link to ``x`` is the column ``x_key``.
 LINKS = {
     "sale": ("product", "customer", "seller", "store", "supplier", "date"),
@@ -103,7 +101,7 @@ def rejoin(tables: dict[str, DataFrame], table: str = "sale") -> DataFrame:
 def _key(columns: Sequence[str], present_if_any: Sequence[str] | None = None) -> Column:
     """Key the values of ``columns``; null if all of ``present_if_any`` (default: they) are null."""
     present = " OR ".join(f"{name} IS NOT NULL" for name in present_if_any or columns)
-    return F.when(F.expr(present), F.substring(fingerprint(columns), 1, KEY_BYTES))
+    return F.when(F.expr(present), surrogate_key(columns))
 
 
 def _link(entity: str, target: str) -> Column:

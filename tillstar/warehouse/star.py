@@ -57,9 +57,13 @@ class Dimension:
         """Build the dimension: one row per distinct combination of id and attributes."""
         return self.sightings(raw).distinct()
 
-    def one_per_id(self, versions: DataFrame) -> DataFrame:
-        """Choose each id's first version in ascending order of its attributes, nulls last."""
-        return first_per_key(versions, [self.key])
+    def one_per_id(self, versions: DataFrame, up_to: str | None = None) -> DataFrame:
+        """Choose each id's first version in ascending order of its attributes, nulls last.
+
+        Attributes after ``up_to`` cannot change those before, so they are left out and never read.
+        """
+        last = self.attributes.index(up_to or self.attributes[-1])
+        return first_per_key(versions.select(self.key, *self.attributes[: last + 1]), [self.key])
 
 
 CUSTOMER = Dimension("customer")
@@ -68,25 +72,24 @@ SELLER = Dimension("seller")
 DIMENSIONS = (CUSTOMER, PRODUCT, SELLER)
 
 
-def date_sightings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Project each dated sale line onto the date dimension's columns, plus ``keep``.
+def dim_date(raw: DataFrame) -> DataFrame:
+    """Build the date dimension from the days on which something was sold.
 
     The week is the ISO week but the year is the calendar year, so do not group by the two.
     """
-    return raw.where("sale_date IS NOT NULL").select(
-        F.col("sale_date").alias("full_date"),
-        date_id("sale_date").alias("date_id"),
-        *(F.expr(f"{part}(sale_date) AS {part}") for part in ("year", "quarter", "month", "day")),
-        F.weekofyear("sale_date").alias("week_of_year"),
-        *keep,
+    days = raw.select(F.col("sale_date").alias("full_date")).where("full_date IS NOT NULL")
+    return days.distinct().withColumns(
+        {
+            "date_id": date_id("full_date"),
+            "year": F.year("full_date"),
+            "quarter": F.quarter("full_date"),
+            "month": F.month("full_date"),
+            "day": F.day("full_date"),
+            "week_of_year": F.weekofyear("full_date"),
+        }
     )
 
 
-def dim_date(raw: DataFrame) -> DataFrame:
-    """Build the date dimension from the days on which something was sold."""
-    return date_sightings(raw.select("sale_date").distinct())
-
-
 def has_fact_keys() -> Column:
     """Test whether a sale line has a customer, a product, a seller and a date."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in FACT_KEYS.values()))
