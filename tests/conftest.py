@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import SparkSession
 from tests.awkward_data import awkward_tables
 from tests.support import start_session, write_tables
 from tillstar.session import session_settings
-from tillstar.sources.stores import FileStore
+from tillstar.sources.stores import CatalogStore, FileStore
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,13 @@ def store(spark: SparkSession, tmp_path: Path) -> FileStore:
     return FileStore(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def catalog(spark: SparkSession) -> CatalogStore:
+    namespace = f"test_{uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {namespace}")
+    return CatalogStore(spark, namespace)
+
+
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
     """Treat small test data as large: no broadcasts, and every shuffle keeps its partitions."""

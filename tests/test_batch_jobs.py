@@ -2,12 +2,13 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, csv_file, csv_lines, rows_of, write_tables
+from tests.support import assert_matches_sql, csv_file, csv_lines, rows_of, sale, table, write_tables
 from tillstar import sql
 from tillstar.plans import queries
 from tillstar.plans.full_run import run_all
-from tillstar.plans.models import BrokenLinkError, build_snowflake, build_star
+from tillstar.plans.models import BrokenLinkError, backfill_dimensions, build_snowflake, build_star
 from tillstar.plans.publishing import build_reports
+from tillstar.quality.star_checks import orphans
 from tillstar.reports.catalog import REPORTS
 from tillstar.reports.totals import SalesTotals
 from tillstar.schemas import RAW_SALES, STAR_TABLES
@@ -77,6 +78,20 @@ def test_a_refused_export_gives_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path, csv_export=export)).isEmpty()
 
 
+def test_a_backfill_leaves_no_orphans_and_a_second_one_adds_nothing(spark, store):
+    sold = [sale(product=number, product_name="stored") for number in (1, 2, 3)]
+    build_star(table(spark, sold[:1]), store)
+    store.replace("fact_sales", Star.derived_from(table(spark, sold))["fact_sales"])
+    seen = [(1, "other"), (2, "a"), (2, "a"), (2, "b"), (4, "unsold")]
+    raw = table(spark, [sale(product=number, product_name=name) for number, name in seen])
+
+    for added in ((2, 1, 3), (0, 0, 0)):
+        assert ("product", *added) in rows_of(backfill_dimensions(store, raw))
+        products = rows_of(store.read("dim_product").select("product_id", "name"))
+        assert products == dict.fromkeys([(1, "stored"), (2, "a"), (2, "b"), (3, None)], 1)
+    assert orphans(Star.stored_in(store)).isEmpty()
+
+
 def test_the_snowflake_leads_each_sale_back_to_its_own_values(spark, awkward_dir, store):
     raw = read_input(spark, awkward_dir, "raw_sales")
     flat = rejoin(store.replace_all(snowflake_tables(raw)))

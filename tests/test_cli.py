@@ -8,7 +8,7 @@ import pytest
 from tests.support import csv_fields, csv_file, deliver, write_files
 from tillstar.cli import main, open_store
 from tillstar.reports.catalog import REPORTS
-from tillstar.sources.stores import trial_database
+from tillstar.sources.database import trial_database
 
 SALE = csv_fields(
     sale_customer_id="1",
@@ -59,6 +59,9 @@ def test_a_full_run_fills_the_database(spark, home):
         ("build-snowflake {home}/warehouse {out}", "|rejoined|2|25.00|"),
         ("build-reports {home}/warehouse {out} --strict", "|top_stores|true|1|NULL|"),
         ("build-marts {home}/warehouse {out}", "|time|5|"),
+        ("backfill {home}/warehouse {home}/warehouse", "|product|0|0|0|"),
+        ("audit {home}/warehouse", "|fact_sales|2|\n|high_low_rating|NULL|"),
+        ("audit {home}/database.json", "|top_stores|1|"),
         ("export documents {home}/warehouse {out}", "|stores|3|"),
         ("report revenue_by_category {home}/warehouse", "|Toy|25.00|"),
         ("merge monthly-sales {data} {out} --start-from {home}/warehouse", "|2021|5|25.00|2|"),
@@ -74,6 +77,16 @@ def test_a_stream_reads_products_from_the_stored_star(run, awkward_dir, tmp_path
     assert "|true|Toy|" in run("stream category-revenue {out}/feed {out}/job --star {home}/warehouse")
 
 
+def test_reports_read_a_star_that_merges_have_grown(run):
+    run("merge star {data} {out} --start-from {home}/warehouse")
+    assert "|2021|5|25.00|2|\n|2022|1|" in run("report monthly_sales {data} --star {out}")
+
+
+def test_a_star_can_live_in_a_catalog(run, catalog):
+    run(f"build-star {{home}}/warehouse catalog:{catalog.namespace}")
+    assert "|fact_sales|2|" in run(f"audit catalog:{catalog.namespace}")
+
+
 def test_refusals_end_with_a_failure_status(run, caplog):
     run("load-csv {home}/csv {out}", status=1)
     assert "bad_value in sale_date" in caplog.text

@@ -88,3 +88,26 @@ def supplier_concentration(raw: DataFrame) -> DataFrame:
         ratio(F.max("revenue"), F.sum("revenue")).alias("top_share"),
         F.least(herfindahl, F.lit(1.0)).alias("concentration"),
     )
+
+
+def supplier_refunds(raw: DataFrame, deviations: float = 3.0) -> DataFrame:
+    """Give each supplier's share of refund lines, and flag those that chance does not explain.
+
+    A refund is a line with a negative quantity. A supplier ``stands_out`` if its refunds exceed
+    what the chain's rate predicts for its lines by more than that many standard ``deviations``.
+    """
+    is_refund = F.col("sale_quantity") < 0
+    suppliers = (
+        raw.where("sale_quantity IS NOT NULL")
+        .groupBy("supplier_name")
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_if(is_refund).alias("refunds"),
+            total_or_zero(F.when(is_refund, -F.col("sale_total_price"))).alias("refunded"),
+        )
+    )
+    chain_rate = raw.agg(F.avg(is_refund.cast("int"))).scalar()
+    expected = F.col("lines") * F.col("chain_rate")
+    margin = deviations * F.sqrt(expected * (1 - F.col("chain_rate")))
+    rated = suppliers.withColumns({"refund_rate": ratio("refunds", "lines"), "chain_rate": chain_rate})
+    return rated.withColumn("stands_out", F.col("refunds") > expected + margin)

@@ -1,8 +1,11 @@
-"""Which products and categories sell, when, and at what discount."""
+"""Which products and categories sell, when, at what price, and how long their stock lasts."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.keys import least_row
 from tillstar.functions.measures import ratio, total, total_or_zero
 from tillstar.operators.joins import skew_join
 from tillstar.operators.ranking import top_per_group, totals_before
@@ -106,3 +109,80 @@ def price_as_of(fact: DataFrame, raw: DataFrame) -> DataFrame:
         "list_price",
         "list_price * quantity - total_price AS discount",
     )
+
+
+def revenue_bridge(raw: DataFrame) -> DataFrame:
+    """Explain each category's change of revenue from one year to the next.
+
+    For a product that sold units in both years, ``volume_effect`` is what its change in units
+    would have brought at the earlier mean price, and ``price_effect`` is the rest of its change.
+    The change of all other products, which came or went, is the ``range_effect``. The three add up
+    to ``total_revenue - prev_revenue``. Only years that follow a year with sales are listed.
+    """
+    product = ["category", "product_id"]
+    years = (
+        sales_with_category(raw)
+        .groupBy(*product, F.year("full_date").alias("sold_in"))
+        .agg(F.sum("quantity").alias("units"), total_or_zero("total_price").alias("revenue"))
+    )
+    is_current = F.col("year") == F.col("sold_in")
+    compared = (
+        years.withColumn("year", F.explode(F.array("sold_in", F.col("sold_in") + 1)))
+        .groupBy(*product, "year")
+        .agg(
+            *(
+                F.max(F.when(condition, F.col(name))).alias(prefix + name)
+                for prefix, condition in (("", is_current), ("prev_", ~is_current))
+                for name in ("units", "revenue")
+            )
+        )
+    )
+
+    sold_in_both = F.expr("units > 0 AND prev_units > 0")
+    change = F.zeroifnull("revenue") - F.zeroifnull("prev_revenue")
+    at_earlier_price = ratio("prev_revenue", "prev_units") * (F.col("units") - F.col("prev_units"))
+    volume_effect = F.sum(F.when(sold_in_both, at_earlier_price).otherwise(0))
+    like_for_like = total_or_zero(F.when(sold_in_both, change))
+    return (
+        compared.groupBy("category", "year")
+        .agg(
+            total("prev_revenue").alias("prev_revenue"),
+            volume_effect.alias("volume_effect"),
+            (like_for_like - volume_effect).alias("price_effect"),
+            (total(change) - like_for_like).cast(TOTAL).alias("range_effect"),
+            total("revenue").alias("total_revenue"),
+        )
+        .dropna(subset=["prev_revenue", "total_revenue"])
+    )
+
+
+def stock_cover(raw: DataFrame, as_of: date, days: int = 90) -> DataFrame:
+    """Say how long each product's stock lasts if it sells as in the ``days`` before ``as_of``.
+
+    Stock and expiry date are those on the product's latest sale line that states a stock; of
+    several on that day, the lowest stock and then the earliest known expiry count.
+    ``days_of_cover`` is null for a product that has stopped selling. ``units_at_risk`` are those
+    that would still be there when it expires.
+    """
+    age = F.datediff(F.lit(as_of), "sale_date")
+    lines = raw.where(F.isnotnull("sale_product_id") & (F.col("sale_date") < as_of)).select(
+        F.col("sale_product_id").alias("product_id"),
+        F.when(F.isnotnull("product_quantity"), age).alias("count_age"),
+        F.col("product_quantity").alias("stock"),
+        F.col("product_expiry_date").alias("expiry_date"),
+        F.when(age <= days, F.col("sale_quantity")).alias("recent_units"),
+    )
+    products = lines.groupBy("product_id").agg(
+        least_row(["count_age", "stock", "expiry_date"]).alias("latest"),
+        (F.greatest(F.sum("recent_units"), F.lit(0)) / days).alias("units_per_day"),
+    )
+    stocked = products.select("product_id", "latest.stock", "latest.expiry_date", "units_per_day")
+
+    days_left = F.greatest(F.datediff("expiry_date", F.lit(as_of)), F.lit(0))
+    unsold = F.greatest(F.col("stock") - F.col("units_per_day") * days_left, F.lit(0.0))
+    return stocked.where("stock IS NOT NULL").withColumns(
+        {
+            "days_of_cover": ratio("stock", "units_per_day"),
+            "units_at_risk": F.when(F.isnotnull("expiry_date"), unsold),
+        }
+    )

@@ -54,6 +54,18 @@ def fact_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.price_as_of(read_input(spark, data_dir, "stored_fact"), _raw(spark, data_dir))
 
 
+def category_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change of revenue, split into volume, price and range."""
+    return products.revenue_bridge(_raw(spark, data_dir))
+
+
+def product_stock_cover(
+    spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 1)
+) -> DataFrame:
+    """How long each product's stock lasts, and how much of it will expire unsold."""
+    return products.stock_cover(_raw(spark, data_dir), as_of)
+
+
 def store_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily revenue, with trailing totals and the year to date."""
     return performance.store_daily_trend(_raw(spark, data_dir))
@@ -74,6 +86,11 @@ def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.supplier_concentration(_raw(spark, data_dir))
 
 
+def supplier_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's refund rate, and whether it is above the chain's beyond chance."""
+    return performance.supplier_refunds(_raw(spark, data_dir))
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales totals for every combination of year, category and two countries."""
     return cube.sales_cube(_raw(spark, data_dir))

@@ -1,7 +1,7 @@
 """Run the jobs from the command line.
 
-A STORE is a folder of Parquet tables, or a local ``.json`` file that holds the JDBC options of a
-database, which keeps passwords off the command line.
+A STORE is a folder of Parquet tables, ``catalog:NAMESPACE``, or a local ``.json`` file that holds
+the JDBC options of a database, which keeps passwords off the command line.
 """
 
 import json
@@ -18,13 +18,15 @@ from tillstar.incremental.sales import CorrectedSales, MonthlySales
 from tillstar.incremental.star import GrowingStar
 from tillstar.operators.rows import row_counts
 from tillstar.plans import csv_loads, full_run, models, publishing
+from tillstar.quality.audits import stored_row_counts
 from tillstar.queries import AREAS, queries_in
 from tillstar.reports.catalog import REPORTS
 from tillstar.reports.totals import SalesTotals
-from tillstar.schemas import RAW_SALES, SALES_FEED
+from tillstar.schemas import RAW_SALES, RAW_TABLE, SALES_FEED
 from tillstar.session import build_session
 from tillstar.sources.csv_files import CsvFiles, CsvOptions
-from tillstar.sources.stores import FileStore, JdbcStore, UnreadableTableError, TableStore
+from tillstar.sources.database import JdbcStore, RowCountError
+from tillstar.sources.stores import CatalogStore, FileStore, TableStore, UnreadableTableError
 from tillstar.streaming import ingest, live_reports
 from tillstar.streaming.job import read_feed
 from tillstar.warehouse.star import Star
@@ -59,6 +61,7 @@ FEED_STREAMS = {
 _REFUSALS = (
     csv_loads.LoadError,
     UnreadableTableError,
+    RowCountError,
     models.BrokenLinkError,
     publishing.TablesNotWrittenError,
 )
@@ -80,18 +83,29 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def open_store(spark: SparkSession, location: str) -> TableStore:
     """Open the STORE that a command-line argument names."""
+    if location.startswith("catalog:"):
+        return CatalogStore(spark, location.removeprefix("catalog:"))
     if location.endswith(".json"):
-        return JdbcStore(spark, json.loads(Path(location).read_text(encoding="utf-8")))
+        options = json.loads(Path(location).read_text(encoding="utf-8"))
+        tables = options.pop("tables", None)
+        return JdbcStore(spark, options, tables)
     return FileStore(spark, location)
 
 
+def _star(spark: SparkSession, location: str) -> Star:
+    """Open the star in a STORE, or in the folder in which ``merge star`` keeps it."""
+    store = open_store(spark, location)
+    if isinstance(store, FileStore) and (grown := GrowingStar(spark, location)).table.exists():
+        return grown.star()
+    return Star.stored_in(store)
+
+
 def _raw(spark: SparkSession, location: str) -> DataFrame:
-    return open_store(spark, location).read(csv_loads.RAW_TABLE, RAW_SALES)
+    return open_store(spark, location).read(RAW_TABLE, RAW_SALES)
 
 
 def _sales(spark: SparkSession, args: Namespace) -> SalesTotals:
-    star = Star.stored_in(open_store(spark, args.star or args.source))
-    return SalesTotals(star, _raw(spark, args.source))
+    return SalesTotals(_star(spark, args.star or args.source), _raw(spark, args.source))
 
 
 def _csv_options(args: Namespace) -> CsvOptions:
@@ -106,7 +120,7 @@ def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
         return csv_loads.load_append(source, target).orderBy("loaded", "file_name")
     if args.mode == "quarantine":
         return csv_loads.load_with_quarantine(source, target).groupBy("status").count()
-    return row_counts({csv_loads.RAW_TABLE: csv_loads.load_replace(source, target)})
+    return row_counts({RAW_TABLE: csv_loads.load_replace(source, target)})
 
 
 def _build_star(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -138,6 +152,16 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     return full_run.run_all(source, warehouse, reports, args.run_id).orderBy("stage", "table_name")
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """give a stored star the dimension rows that its sales lack"""
+    return models.backfill_dimensions(open_store(spark, args.target), _raw(spark, args.source))
+
+
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """count the rows of the wide table, star, reports and marts in a store"""
+    return stored_row_counts(open_store(spark, args.source)).orderBy("table_name")
+
+
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
     """write the marts as import files for another kind of store"""
     exported = EXPORTS[args.kind](_sales(spark, args), args.folder)
@@ -150,7 +174,7 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.start_from and isinstance(merge, ProductHistory):
         merge.start_from(_raw(spark, args.start_from))
     elif args.start_from:
-        merge.start_from(Star.stored_in(open_store(spark, args.start_from)))
+        merge.start_from(_star(spark, args.start_from))
     return merge.apply_feed(open_store(spark, args.source).read("sales_feed", SALES_FEED))
 
 
@@ -158,7 +182,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """keep a table current from a folder in which Parquet files of the feed arrive"""
     inputs = {}
     if args.star:
-        inputs["read_products"] = lambda: Star.stored_in(open_store(spark, args.star))["dim_product"]
+        inputs["read_products"] = lambda: _star(spark, args.star)["dim_product"]
     job = FEED_STREAMS[args.kind](spark, args.folder, **inputs)
     job.start(read_feed(spark, args.feed), args.every).awaitTermination()
     return job.result()
@@ -207,6 +231,8 @@ def _parse(arguments: Sequence[str] | None) -> Namespace:
     marts = command(_build_marts, "source target")
     run = command(_run, "folder warehouse target")
     run.add_argument("--run-id", help="skip the stages that a run with this id has finished")
+    command(_backfill, "source target")
+    command(_audit, "source")
     export = command(_export, "source folder", list(EXPORTS))
     merge = command(_merge, "source folder", list(MERGES))
     merge.add_argument("--start-from", metavar="STORE", help="the star or wide table to begin with")

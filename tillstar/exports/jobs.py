@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillstar.exports import graph, records
 from tillstar.operators.rows import labels, union_all, union_named
 from tillstar.plans.publishing import write_marts
-from tillstar.reports.catalog import MARTS, stack_mart
+from tillstar.reports.catalog import MARTS, mart_table, stack_mart
 from tillstar.reports.totals import SalesTotals
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.stores import FileStore
@@ -37,7 +37,7 @@ def export_wide_columns(sales: SalesTotals, folder: str, buckets: int = 64) -> D
     shape = partial(records.wide_rows, buckets=buckets)
     tables = write_marts(sales, FileStore(sales.spark, folder, "json"), shape)
     statements = (
-        records.create_table_statement(f"mart_{mart}", table) for mart, table in tables.items()
+        records.create_table_statement(mart_table(mart), table) for mart, table in tables.items()
     )
     FileStore(sales.spark, folder, "text").replace("schema", labels(sales.spark, "cql", statements))
     return union_named(tables, "mart")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import total
+from tillstar.schemas import RAW_TABLE
 from tillstar.sources.csv_files import CsvSource
 from tillstar.sources.csv_records import FAULTS, HEADER, LOADED, loaded_rows, quarantined_rows
 from tillstar.sources.scratch import Scratch, materialize
@@ -15,7 +16,6 @@ from tillstar.sources.stores import TableStore
 
 log = logging.getLogger(__name__)
 
-RAW_TABLE = "raw_sales"
 QUARANTINE_TABLE = "quarantine"
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.rows import empty_table, row_counts
-from tillstar.plans.csv_loads import RAW_TABLE, load_replace
+from tillstar.plans.csv_loads import load_replace
 from tillstar.plans.models import build_star
 from tillstar.plans.publishing import build_reports, require_written
 from tillstar.reports.catalog import REPORTS
 from tillstar.reports.totals import SalesTotals
-from tillstar.schemas import RAW_SALES, STAR_TABLES, Columns
+from tillstar.schemas import RAW_SALES, RAW_TABLE, STAR_TABLES, Columns
 from tillstar.sources.csv_files import CsvSource
 from tillstar.sources.stores import TableStore
 from tillstar.warehouse.star import Star

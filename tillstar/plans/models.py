@@ -1,16 +1,20 @@
-"""Store the dimensional models of the wide table.
+"""Store and repair the dimensional models of the wide table.
 
-Both jobs replace every table they write, so running one again, also after a stop, is safe.
+Running one of these jobs again, also after a stop, is safe: it leaves the same tables.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.measures import total
-from tillstar.operators.rows import row_counts, union_all
+from tillstar.operators.joins import skew_join
+from tillstar.operators.rows import row_counts, union_all, union_named
+from tillstar.quality.star_checks import orphans
+from tillstar.session import run_concurrently
+from tillstar.sources.scratch import Scratch
 from tillstar.sources.stores import TableStore
 from tillstar.warehouse.snowflake import broken_links, rejoin, snowflake_tables
-from tillstar.warehouse.star import Star
+from tillstar.warehouse.star import DIMENSIONS, Dimension, Star
 
 
 class BrokenLinkError(RuntimeError):
@@ -23,6 +27,32 @@ def build_star(raw: DataFrame, target: TableStore) -> DataFrame:
     return row_counts({"raw": raw, **written})
 
 
+def backfill_dimensions(warehouse: TableStore, raw: DataFrame) -> DataFrame:
+    """Append to a stored star's dimensions the ids that its fact refers to but they lack.
+
+    An id gets its versions from the wide table. If it has none there, it gets one placeholder row
+    without attributes, so that no join loses its sales. Returns, per ``dimension``, the number of
+    ``missing_ids``, how many of them became ``placeholders``, and the ``rows_added``.
+    """
+    scratch = Scratch(warehouse.spark, "backfill")
+    lacking = scratch.keep(orphans(Star.stored_in(warehouse)))
+
+    def backfill(dimension: Dimension) -> DataFrame:
+        key = dimension.key
+        ids = lacking.where(F.col("dimension") == dimension.entity).selectExpr(f"key_id AS {key}")
+        known = skew_join(dimension.sightings(raw), ids, [key], "left_semi").distinct()
+        rows = scratch.keep(skew_join(ids, known.withColumn("known", F.lit(True)), [key], "left"))
+        warehouse.append(dimension.table, rows.drop("known"))
+        return rows.agg(
+            F.count_distinct(key).alias("missing_ids"),
+            F.count_if(F.isnull("known")).alias("placeholders"),
+            F.count("*").alias("rows_added"),
+        )
+
+    added = run_concurrently(warehouse.spark, backfill, DIMENSIONS)
+    return union_named({dimension.entity: added[dimension] for dimension in added}, "dimension")
+
+
 def build_snowflake(raw: DataFrame, target: TableStore) -> DataFrame:
     """Write the eleven snowflake tables and check every link between them.
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.operators.rows import empty_table
 from tillstar.plans import csv_loads, full_run, models, publishing
 from tillstar.reports.totals import SalesTotals
-from tillstar.schemas import RAW_SALES
+from tillstar.schemas import RAW_SALES, RAW_TABLE
 from tillstar.sources.csv_files import CsvLines
-from tillstar.sources.stores import read_input, scratch_store, trial_database
+from tillstar.sources.database import trial_database
+from tillstar.sources.stores import read_input, scratch_store
 from tillstar.warehouse.star import Star
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,7 @@ def csv_load_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the faultless uploads to a copy of the wide table; the outcome per file."""
     target = scratch_store(spark, "warehouse")
-    target.replace(csv_loads.RAW_TABLE, read_input(spark, data_dir, "raw_sales"))
+    target.replace(RAW_TABLE, read_input(spark, data_dir, "raw_sales"))
     return csv_loads.load_append(CsvLines(read_input(spark, data_dir, "csv_upload")), target)
 
 
@@ -50,6 +51,13 @@ def snowflake_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.build_snowflake(raw, scratch_store(spark, "snowflake"))
 
 
+def star_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a copy of the stored star the dimension rows that its sales lack; what was added."""
+    warehouse = scratch_store(spark, "star")
+    warehouse.replace_all(Star.of_earlier_load(spark, data_dir).tables())
+    return models.backfill_dimensions(warehouse, read_input(spark, data_dir, "raw_sales"))
+
+
 def reports_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, then write the eighteen reports from it; the outcome per report."""
     raw = read_input(spark, data_dir, "raw_sales")

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.quality import profiling, star_checks
+from tillstar.operators.rows import row_counts
+from tillstar.quality import audits, plausibility, profiling, star_checks
+from tillstar.reports.totals import SalesTotals
 from tillstar.sources.stores import read_input
 from tillstar.warehouse.star import PRODUCT, Star
 
@@ -22,6 +24,16 @@ def repeated_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.repeated_sale_ids(read_input(spark, data_dir, "raw_sales"))
 
 
+def raw_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sale lines break each plausibility rule, and the revenue on them."""
+    return plausibility.rule_violations(read_input(spark, data_dir, "raw_sales"))
+
+
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings that split a report's groups, each with the usual one."""
+    return plausibility.spelling_variants(read_input(spark, data_dir, "raw_sales"))
+
+
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale lines that the fact leaves out, with the keys they lack."""
     return star_checks.fact_rejects(read_input(spark, data_dir, "raw_sales"))
@@ -54,3 +66,13 @@ def dim_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuilt = PRODUCT.sightings(read_input(spark, data_dir, "raw_sales"))
     stored = read_input(spark, data_dir, "stored_product")
     return star_checks.dimension_changes(stored, rebuilt, PRODUCT.key)
+
+
+def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each table of the stored star."""
+    return row_counts(Star.of_earlier_load(spark, data_dir).tables())
+
+
+def report_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each of the eighteen reports should have."""
+    return audits.report_row_counts(SalesTotals.of(read_input(spark, data_dir, "raw_sales")))

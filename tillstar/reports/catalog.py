@@ -64,6 +64,11 @@ Shape = Callable[[Report, DataFrame], DataFrame]
 """Turns the rows of any report into a layout that several reports can share."""
 
 
+def mart_table(mart: str) -> str:
+    """Name the table that holds a mart."""
+    return f"mart_{mart}"
+
+
 def label_columns(rows: DataFrame) -> list[str]:
     """Name the columns that say what a report row is about; the others are its measures."""
     return [name for name, kind in rows.dtypes if kind == "string" or name in ("year", "month")]

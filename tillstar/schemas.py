@@ -61,6 +61,7 @@ _RAW_LAYOUT = (
     ("supplier_country", "string", 100),
 )
 
+RAW_TABLE = "raw_sales"
 RAW_SALES: Columns = {name: sql_type for name, sql_type, _ in _RAW_LAYOUT}
 TEXT_LIMITS = {name: limit for name, _, limit in _RAW_LAYOUT if limit}
 
@@ -140,7 +141,7 @@ STAR_TABLES: dict[str, Columns] = {
 }
 
 INPUT_TABLES: dict[str, Columns] = {
-    "raw_sales": RAW_SALES,
+    RAW_TABLE: RAW_SALES,
     "sales_feed": SALES_FEED,
     "csv_export": CSV_LINES,
     "csv_upload": CSV_LINES,

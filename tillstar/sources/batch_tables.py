@@ -66,6 +66,10 @@ class BatchTable:
         self.path = path
         self.columns = columns
 
+    def exists(self) -> bool:
+        """Tell whether anything was ever committed."""
+        return bool(self._commits)
+
     def has(self, batch: Batch) -> bool:
         """Tell whether the table holds a batch."""
         return str(batch) in self._applied

@@ -19,22 +19,24 @@ def literal(path: str) -> str:
     return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Tell whether a file or folder exists."""
-    file_system, location = locate(spark, path)
-    return file_system.exists(location)
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Tell whether ``path`` is a single file."""
     file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
-def has_content(spark: SparkSession, path: str) -> bool:
-    """Tell whether ``path`` is a file, or a folder with something in it."""
+def is_finished_table(spark: SparkSession, path: str) -> bool:
+    """Tell whether ``path`` is a file, or a folder of files whose first write has ended.
+
+    Other tools leave no success marker, so any folder with content passes unless Spark's working
+    folder is still in it.
+    """
     file_system, location = locate(spark, path)
-    return file_system.exists(location) and len(file_system.listStatus(location)) > 0
+    if file_system.isFile(location) or file_system.exists(location.suffix(f"/{SUCCESS_MARKER}")):
+        return True
+    if not file_system.exists(location) or file_system.exists(location.suffix("/_temporary")):
+        return False
+    return len(file_system.listStatus(location)) > 0
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:

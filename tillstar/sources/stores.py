@@ -1,28 +1,15 @@
-"""Named tables in a folder or a database. Every batch job reads from and writes to a store."""
+"""Named tables in a folder or a catalog. Every batch job reads from and writes to a store."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.schemas import INPUT_TABLES, Columns, ddl
 from tillstar.session import run_concurrently
 from tillstar.sources import files
-from tillstar.sources.scratch import Scratch, is_local
-
-JDBC_SETTINGS = "spark.tillstar.jdbc."
-
-# The column by whose ranges a large database table is read in parallel.
-SPLIT_COLUMNS = {
-    "raw_sales": "id",
-    "fact_sales": "customer_id",
-    "dim_customer": "customer_id",
-    "dim_product": "product_id",
-    "dim_seller": "seller_id",
-}
+from tillstar.sources.scratch import Scratch
 
 
 class UnreadableTableError(LookupError):
@@ -39,6 +26,14 @@ def failure_message(error: Exception) -> str:
     return cause.getMessage() or cause.toString()
 
 
+def in_layout(table: DataFrame, columns: Columns | None) -> DataFrame:
+    """Select and cast a table's columns as declared; leave it as it is without a declaration."""
+    if columns is None:
+        return table
+    casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return table.selectExpr(*casts)
+
+
 class TableStore(ABC):
     """A place that holds tables by name."""
 
@@ -50,8 +45,8 @@ class TableStore(ABC):
         """Tell whether the table can be read."""
 
     @abstractmethod
-    def read(self, name: str, columns: Columns) -> DataFrame:
-        """Read a whole table with its declared layout."""
+    def read(self, name: str, columns: Columns | None = None) -> DataFrame:
+        """Read a whole table with its declared layout, or else with the stored one."""
 
     @abstractmethod
     def _save(self, name: str, rows: DataFrame, mode: str) -> None:
@@ -92,81 +87,39 @@ class FileStore(TableStore):
         return f"{self.folder}/{name}.{self.file_format}"
 
     def has(self, name: str) -> bool:
-        path = self.path(name)
-        if files.exists(self.spark, f"{path}/{files.SUCCESS_MARKER}"):
-            return True
-        being_written = files.exists(self.spark, f"{path}/_temporary")
-        return not being_written and files.has_content(self.spark, path)
+        return files.is_finished_table(self.spark, self.path(name))
 
-    def read(self, name: str, columns: Columns) -> DataFrame:
+    def read(self, name: str, columns: Columns | None = None) -> DataFrame:
         # Given a schema, Spark would read the remains of a stopped write as an empty table.
         if not self.has(name):
             raise UnreadableTableError(f"no finished table at {self.path(name)}")
-        path = files.literal(self.path(name))
-        return self.spark.read.load(path, self.file_format, ddl(columns), **self.options)
+        path, schema = files.literal(self.path(name)), ddl(columns) if columns else None
+        return self.spark.read.load(path, self.file_format, schema, **self.options)
 
     def _save(self, name: str, rows: DataFrame, mode: str) -> None:
         rows.write.save(self.path(name), self.file_format, mode, **self.options)
 
 
-class JdbcStore(TableStore):
-    """A database reached through Spark's JDBC source.
+class CatalogStore(TableStore):
+    """An existing namespace of one of the session's catalogs, such as ``retail`` or ``lake.retail``.
 
-    ``options`` go to Spark unchanged: ``url``, ``user``, ``password``, ``createTableOptions``,
-    time-outs and so on. A read or write uses at most ``connections`` connections. Tables named in
-    ``split_columns`` are read in that many ranges, others through one connection.
+    Tables get the catalog's default format. Where that has transactions, a replacement is atomic.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        options: Mapping[str, str],
-        connections: int = 8,
-        split_columns: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, namespace: str):
         super().__init__(spark)
-        self.options = {
-            "fetchsize": "10000",
-            "batchsize": "10000",
-            "numPartitions": str(connections),
-            **options,
-        }
-        self.split_columns = SPLIT_COLUMNS if split_columns is None else split_columns
+        self.namespace = namespace
 
     def has(self, name: str) -> bool:
-        try:
-            self._reader(name).load()
-        except (AnalysisException, Py4JJavaError):
-            return False
-        return True
-
-    def read(self, name: str, columns: Columns) -> DataFrame:
-        try:
-            table = self._reader(name).options(**self._ranges(name)).load()
-        except (AnalysisException, Py4JJavaError) as error:
-            raise UnreadableTableError(f"cannot read {name}: {failure_message(error)}") from error
-        return table.selectExpr(
-            *(f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in columns.items())
-        )
+        return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
 
-    def _save(self, name: str, rows: DataFrame, mode: str) -> None:
-        rows.write.format("jdbc").options(**self.options, dbtable=name).mode(mode).save()
-
-    def _reader(self, table: str) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self.options, dbtable=table)
+    def read(self, name: str, columns: Columns | None = None) -> DataFrame:
+        if not self.has(name):
+            raise UnreadableTableError(f"no table {self.namespace}.{name}")
+        return in_layout(self.spark.table(f"{self.namespace}.{name}"), columns)
 
-    def _ranges(self, name: str) -> dict[str, str]:
-        """Ask the database for the split column's bounds. Rows with a null in it are still read."""
-        column = self.split_columns.get(name)
-        if column is None:
-            return {}
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
-        quoted = dialect.quoteIdentifier(column)
-        bounds = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {name}) bounds"
-        lowest, highest = self._reader(bounds).load().first()
-        if lowest == highest:
-            return {}
-        return {"partitionColumn": column, "lowerBound": str(lowest), "upperBound": str(highest)}
+    def _save(self, name: str, rows: DataFrame, mode: str) -> None:
+        rows.write.saveAsTable(f"{self.namespace}.{name}", mode=mode)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -177,23 +130,3 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def scratch_store(spark: SparkSession, purpose: str) -> FileStore:
     """Open an empty store that lasts until the application exits."""
     return FileStore(spark, Scratch(spark, purpose).path)
-
-
-def trial_database(spark: SparkSession) -> JdbcStore:
-    """Open the database that the session's ``spark.tillstar.jdbc.<option>`` settings describe.
-
-    Without any, a local session gets a new database from the Derby engine that ships with Spark.
-    That engine runs inside the session's process and opens no port, so no cluster could reach it.
-    """
-    options = {
-        key.removeprefix(JDBC_SETTINGS): value
-        for key, value in spark.conf.getAll.items()
-        if key.startswith(JDBC_SETTINGS)
-    }
-    if options:
-        return JdbcStore(spark, options)
-    if not is_local(spark):
-        raise RuntimeError(f"set {JDBC_SETTINGS}url to a database that all executors can reach")
-    # Derby would otherwise leave a log file in the working directory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return JdbcStore(spark, {"url": f"jdbc:derby:memory:{uuid4().hex};create=true"})
