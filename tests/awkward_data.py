@@ -24,6 +24,7 @@ _DAYS = [
     date(2024, 1, 1),
     date(2032, 6, 1),
 ]
+_FIRST_RECEIPT = datetime(2024, 1, 7, 23, 59, 59)
 _CHOICES = {
     "string": _TEXTS,
     "date": _DAYS,
@@ -65,7 +66,7 @@ def awkward_tables() -> dict[str, list[Record]]:
         | {
             "feed_id": number,
             "batch_no": draw.choice([1, 2, 10]),
-            "received_at": datetime(2024, 1, 7, 23, 59, 59) + timedelta(hours=draw.randrange(4) * 12),
+            "received_at": _FIRST_RECEIPT + timedelta(hours=draw.randrange(4) * 12),
         }
         for number, line in enumerate(awkward_sales(150, seed=2))
     ]
@@ -95,9 +96,11 @@ def _good_files() -> dict[str, str]:
 
 def _faulty_files() -> dict[str, str]:
     good = csv_fields(id="1", sale_total_price="1.005", sale_date="1/2/2024")
+    two_misfits = csv_fields(id="x", store_state="s" * 51)
+    no_such_day = csv_fields(sale_date="2/30/2024")
     return {
-        "MOCK_DATA (3).csv": csv_file(good, "", good + ",", csv_fields(id="x", store_state="s" * 51)),
-        "MOCK_DATA (4).csv": csv_file(csv_fields(sale_date="2/30/2024"), good, '7,"open\nto the end'),
+        "MOCK_DATA (3).csv": csv_file(good, "", good + ",", two_misfits),
+        "MOCK_DATA (4).csv": csv_file(no_such_day, good, '7,"open\nto the end'),
     }
 
 

@@ -1,8 +1,10 @@
 """Build small tables, and compare results."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -72,7 +74,9 @@ def arrow_table(records: Sequence[Record], columns: Columns) -> pa.Table:
     return pa.table({name: column(name) for name in columns})
 
 
-def table(spark: SparkSession, records: Sequence[Record], columns: Columns = RAW_SALES) -> DataFrame:
+def table(
+    spark: SparkSession, records: Sequence[Record], columns: Columns = RAW_SALES
+) -> DataFrame:
     """Make a DataFrame of records, by default in the layout of the wide table."""
     return spark.createDataFrame(arrow_table(records, columns), ddl(columns))
 
@@ -170,7 +174,14 @@ def _split_row(row: Sequence[object]) -> tuple[str, list[float]]:
     return repr(exact), [value for value in row if isinstance(value, float)]
 
 
+def planned(result: DataFrame, mode: str = "formatted") -> str:
+    """Return the text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run a DataFrame and return the plan that adaptive execution ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString()
+    return planned(result, "simple")

@@ -12,7 +12,8 @@ from tillstar.operators.centrality import basket_page_rank
 from tillstar.operators.itemsets import frequent_pairs, frequent_sets
 
 _DRAW = random.Random(3)
-CONTENTS = [sorted(_DRAW.sample(range(-5, 25), _DRAW.choice([1, 2, 2, 3, 4, 8]))) for _ in range(70)]
+_SIZES = [1, 2, 2, 3, 4, 8]
+CONTENTS = [sorted(_DRAW.sample(range(-5, 25), _DRAW.choice(_SIZES))) for _ in range(70)]
 # A bundle seen only in large baskets, a pair one basket short of frequent, and a loner.
 CONTENTS += [[30, 31, 32, 33, extra] for extra in (40, 40, 41)] + [[99]]
 

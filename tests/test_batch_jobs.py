@@ -2,7 +2,15 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, csv_file, csv_lines, rows_of, sale, table, write_tables
+from tests.support import (
+    assert_matches_sql,
+    csv_file,
+    csv_lines,
+    rows_of,
+    sale,
+    table,
+    write_tables,
+)
 from tillstar import sql
 from tillstar.plans import queries
 from tillstar.plans.full_run import run_all

@@ -62,6 +62,7 @@ def test_a_full_run_fills_the_database(spark, home):
         ("backfill {home}/warehouse {home}/warehouse", "|product|0|0|0|"),
         ("audit {home}/warehouse", "|fact_sales|2|\n|high_low_rating|NULL|"),
         ("audit {home}/database.json", "|top_stores|1|"),
+        ("list-queries", "top_storesThefivestorenames"),
         ("export documents {home}/warehouse {out}", "|stores|3|"),
         ("report revenue_by_category {home}/warehouse", "|Toy|25.00|"),
         ("merge monthly-sales {data} {out} --start-from {home}/warehouse", "|2021|5|25.00|2|"),
@@ -74,7 +75,8 @@ def test_command(run, line, shown):
 
 def test_a_stream_reads_products_from_the_stored_star(run, awkward_dir, tmp_path):
     deliver(tmp_path / "feed", pq.read_table(f"{awkward_dir}/sales_feed.parquet"))
-    assert "|true|Toy|" in run("stream category-revenue {out}/feed {out}/job --star {home}/warehouse")
+    shown = run("stream category-revenue {out}/feed {out}/job --star {home}/warehouse")
+    assert "|true|Toy|" in shown
 
 
 def test_reports_read_a_star_that_merges_have_grown(run):
@@ -92,3 +94,5 @@ def test_refusals_end_with_a_failure_status(run, caplog):
     assert "bad_value in sale_date" in caplog.text
     run("build-star {out} {out}", status=1)
     assert "no finished table" in caplog.text
+    run("stream category-revenue {out} {out}", status=1)
+    assert "--star is needed" in caplog.text

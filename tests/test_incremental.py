@@ -80,8 +80,8 @@ def test_corrected_lines_are_whole_feed_rows(feed, start):
 
 def test_late_rows_split_and_join_periods(spark, tmp_path):
     def seen(**prices):
-        days = (sale(day=f"2023-01-0{day[1]}", product_price=price) for day, price in prices.items())
-        return table(spark, list(days))
+        days = [sale(day=f"2023-01-0{day[1]}", product_price=prices[day]) for day in prices]
+        return table(spark, days)
 
     def periods():
         return rows_of(history.result().select("version", "valid_from", "valid_to", "price"))

@@ -28,7 +28,8 @@ def test_segments_are_tight_and_ordered_by_spend(spark, large_dir):
     assert_matches_sql(segments.drop("segment"), large_dir, sql.statement("buying_profiles"))
 
     customers = segments.toPandas()
-    logs = np.log1p(customers[["recency_days", "frequency", "monetary"]].astype(float).clip(lower=0))
+    measures = customers[["recency_days", "frequency", "monetary"]].astype(float)
+    logs = np.log1p(measures.clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     means = points.groupby(customers.segment).mean()
     distances = ((points.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
@@ -40,7 +41,8 @@ def test_segments_are_tight_and_ordered_by_spend(spark, large_dir):
 
 def test_forecast_beats_the_monthly_mean(spark, large_dir):
     forecast = queries.category_revenue_forecast(spark, large_dir)
-    assert_matches_sql(forecast.drop("forecast_revenue"), large_dir, sql.statement("forecast_basis"))
+    basis = forecast.drop("forecast_revenue")
+    assert_matches_sql(basis, large_dir, sql.statement("forecast_basis"))
     months = forecast.toPandas()
     errors = months[["forecast_revenue", "baseline_revenue"]].sub(
         months.actual_revenue.astype(float), axis=0

@@ -21,8 +21,9 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 def scores():
     """Rows of (team, player, points) with one large team and one large tie."""
     draw = random.Random(1)
+    teams = ["big"] * 4 + ["small", None]
     return [
-        (draw.choice(["big"] * 4 + ["small", None]), player, draw.choice([0, draw.randrange(-9, 99)]))
+        (draw.choice(teams), player, draw.choice([0, draw.randrange(-9, 99)]))
         for player in range(500)
     ]
 
@@ -33,7 +34,8 @@ def score_table(spark, scores):
 
 
 def test_skew_join_splits_a_hot_key_even_against_a_fresh_aggregate(spark):
-    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 999) AS key", "id")
+    numbers = spark.range(0, 90_000, numPartitions=8)
+    rows = numbers.selectExpr("IF(id % 3 = 0, 0, id % 999) AS key", "id")
     lookup = rows.groupBy("key").agg(F.max("id").alias("last"))
     small_partitions = {
         "spark.sql.shuffle.partitions": "32",

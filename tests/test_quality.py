@@ -9,9 +9,9 @@ from tillstar.quality.star_checks import reconcile
 from tillstar.warehouse.star import Star
 
 
-def test_a_rule_passes_over_the_lines_it_cannot_judge(spark):
+def test_a_rule_passes_over_the_lines_it_does_not_apply_to(spark):
     ages = {1: 30, 2: None, 7: 999, 5: -1}
-    raw = table(spark, [sale(id=line, customer_age=age, total="2.50") for line, age in ages.items()])
+    raw = table(spark, [sale(id=line, customer_age=ages[line], total="2.50") for line in ages])
     rules = {"age": "customer_age BETWEEN 0 AND 120", "price": "product_price > 0"}
     assert rows_of(rule_violations(raw, rules)) == Counter(
         [("age", 3, 2, "5.00", 5), ("price", 0, 0, "0.00", None)]
@@ -47,7 +47,7 @@ def test_any_table_can_be_profiled(spark):
 def test_reconciling_shows_the_sales_that_a_stale_dimension_loses(spark):
     raw = table(spark, [sale(product=1, total="3.00"), sale(product=2, total="4.00")])
     stale = Star.derived_from(table(spark, [sale(product=1), sale(product=9)]))["dim_product"]
-    tables = Star.derived_from(raw).tables() | {"dim_product": stale}
-    assert rows_of(reconcile(raw, Star(tables.get))) >= Counter(
+    star = Star.derived_from(raw).with_tables({"dim_product": stale})
+    assert rows_of(reconcile(raw, star)) >= Counter(
         [("fact", 2, "7.00"), ("fact_product", 1, "3.00")]
     )

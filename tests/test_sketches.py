@@ -40,7 +40,8 @@ def test_distinct_buyers_from_summaries_stored_at_different_times(raw):
             buyers[level, country, *period].add(customer)
 
     first, second = (
-        sketches.monthly_buyer_summaries(raw.where(f"day(sale_date) % 2 = {half}")) for half in (0, 1)
+        sketches.monthly_buyer_summaries(raw.where(f"day(sale_date) % 2 = {half}"))
+        for half in (0, 1)
     )
     estimates = sketches.distinct_buyers(first.union(second)).collect()
     assert {row[:4]: row.total_orders for row in estimates} == orders
@@ -55,7 +56,8 @@ def test_check_quantiles(raw):
         amounts[store].append(amount)
 
     estimates = sketches.check_quantiles(raw).collect()
-    assert {row.store_name: row.checks for row in estimates} == {s: len(a) for s, a in amounts.items()}
+    checks = {store: len(paid) for store, paid in amounts.items()}
+    assert {row.store_name: row.checks for row in estimates} == checks
     for row in estimates:
         for name, share in sketches.CHECK_QUANTILES.items():
             first = bisect_left(amounts[row.store_name], row[name]) + 1

@@ -140,8 +140,8 @@ def test_ties_at_the_cut_go_to_null_then_the_lower_code_point(spark):
 
 
 def test_period_comparison_does_not_skip_a_gap(spark):
-    amounts = {"2021-01-05": "0.00", "2021-02-05": "4.00", "2021-04-05": "9.00", "2022-02-05": "5.00"}
-    lines = [sale(day=day, total=amount) for day, amount in amounts.items()]
+    amounts = {"2021-01": "0.00", "2021-02": "4.00", "2021-04": "9.00", "2022-02": "5.00"}
+    lines = [sale(day=f"{month}-05", total=amount) for month, amount in amounts.items()]
     assert as_text(detailed.period_comparison(totals(spark, lines)).orderBy("year", "month")) == (
         "2021 1 0.00 - - - - - -; 2021 2 4.00 0.00 4.00 - - - -; "
         "2021 4 9.00 - - - - - -; 2022 2 5.00 - - - 4.00 1.00 25.000000"

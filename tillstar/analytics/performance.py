@@ -109,5 +109,7 @@ def supplier_refunds(raw: DataFrame, deviations: float = 3.0) -> DataFrame:
     chain_rate = raw.agg(F.avg(is_refund.cast("int"))).scalar()
     expected = F.col("lines") * F.col("chain_rate")
     margin = deviations * F.sqrt(expected * (1 - F.col("chain_rate")))
-    rated = suppliers.withColumns({"refund_rate": ratio("refunds", "lines"), "chain_rate": chain_rate})
+    rated = suppliers.withColumns(
+        {"refund_rate": ratio("refunds", "lines"), "chain_rate": chain_rate}
+    )
     return rated.withColumn("stands_out", F.col("refunds") > expected + margin)

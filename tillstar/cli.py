@@ -1,13 +1,13 @@
 """Run the jobs from the command line.
 
-A STORE is a folder of Parquet tables, ``catalog:NAMESPACE``, or a local ``.json`` file that holds
-the JDBC options of a database, which keeps passwords off the command line.
+A STORE is a folder of Parquet tables, catalog:NAMESPACE, or a local .json file that holds the JDBC
+options of a database, which keeps passwords off the command line.
 """
 
 import json
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,7 @@ from tillstar.warehouse.star import Star
 log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
+Argument = Callable[[ArgumentParser], object]
 
 EXPORTS = {
     "documents": exports.export_documents,
@@ -56,20 +57,33 @@ FEED_STREAMS = {
     "trending-products": live_reports.TrendingProductsStream,
     "customer-totals": live_reports.CustomerTotalsStream,
 }
+QUERIES = queries_in(*AREAS)
 
-# Failures that the data or the target cause; they are reported without a traceback.
+
+class UsageError(ValueError):
+    """The arguments of a command do not go together."""
+
+
+# Failures that the caller, the data or the target cause; they are reported without a traceback.
 _REFUSALS = (
-    csv_loads.LoadError,
+    UsageError,
     UnreadableTableError,
     RowCountError,
+    csv_loads.LoadError,
     models.BrokenLinkError,
     publishing.TablesNotWrittenError,
 )
 
+_COMMANDS: dict[Command, Sequence[Argument]] = {}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, print its outcome and return the exit status."""
-    args = _parse(arguments)
+    args = _parser().parse_args(arguments)
+    if args.command == "list-queries":
+        print("\n".join(f"{name:36}{function.__doc__}" for name, function in QUERIES.items()))
+        return 0
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
     try:
@@ -92,7 +106,11 @@ def open_store(spark: SparkSession, location: str) -> TableStore:
     return FileStore(spark, location)
 
 
-def _star(spark: SparkSession, location: str) -> Star:
+def _open_raw(spark: SparkSession, location: str) -> DataFrame:
+    return open_store(spark, location).read(RAW_TABLE, RAW_SALES)
+
+
+def _open_star(spark: SparkSession, location: str) -> Star:
     """Open the star in a STORE, or in the folder in which ``merge star`` keeps it."""
     store = open_store(spark, location)
     if isinstance(store, FileStore) and (grown := GrowingStar(spark, location)).table.exists():
@@ -100,21 +118,84 @@ def _star(spark: SparkSession, location: str) -> Star:
     return Star.stored_in(store)
 
 
-def _raw(spark: SparkSession, location: str) -> DataFrame:
-    return open_store(spark, location).read(RAW_TABLE, RAW_SALES)
-
-
-def _sales(spark: SparkSession, args: Namespace) -> SalesTotals:
-    return SalesTotals(_star(spark, args.star or args.source), _raw(spark, args.source))
+def _open_sales(spark: SparkSession, args: Namespace) -> SalesTotals:
+    return SalesTotals(_open_star(spark, args.star or args.source), _open_raw(spark, args.source))
 
 
 def _csv_options(args: Namespace) -> CsvOptions:
     return CsvOptions(file_pattern=args.file_pattern, date_format=args.date_format)
 
 
-def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
-    """load a folder of CSV files into the wide table"""
-    source = CsvFiles(spark, args.folder, _csv_options(args))
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillstar", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for function, arguments in _COMMANDS.items():
+        name, purpose = function.__name__.replace("_", "-"), function.__doc__
+        subparser = commands.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(run=function)
+        for add_to in (*arguments, _ROWS):
+            add_to(subparser)
+    commands.add_parser("list-queries", help="List the ready-made queries and what they answer.")
+    return parser
+
+
+def _command(*arguments: Argument) -> Callable[[Command], Command]:
+    """Offer a function as the command of its name; its docstring is the help text."""
+
+    def register(function: Command) -> Command:
+        _COMMANDS[function] = arguments
+        return function
+
+    return register
+
+
+def _argument(name: str, meaning: str, **options: object) -> Argument:
+    return lambda parser: parser.add_argument(name, help=meaning, **options)
+
+
+def _name_from(names: Iterable[str]) -> Argument:
+    return _argument("name", ", ".join(names), choices=list(names), metavar="NAME")
+
+
+_ROWS = _argument("--rows", "how many rows of the outcome to print", type=int, default=50)
+_SOURCE = _argument("source", "the STORE to read")
+_TARGET = _argument("target", "the STORE to write")
+_STAR = _argument("--star", "where the star is, if not in the source", metavar="STORE")
+_JOB_FOLDER = _argument("folder", "a folder of the job's own, in which it keeps its tables")
+_EVERY = _argument("--every", "keep running at this interval, such as '1 minute'")
+_CSV_FILES = (
+    _argument("csv_folder", "the folder of CSV files"),
+    _argument("--file-pattern", "which files hold sales", default=CsvOptions.file_pattern),
+    _argument("--date-format", "how they write dates", default=CsvOptions.date_format),
+)
+
+
+@_command(
+    *_CSV_FILES,
+    _argument("warehouse", "the STORE for the wide table and the star"),
+    _TARGET,
+    _argument("--run-id", "skip the stages that a run with this id has finished"),
+)
+def run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Go from CSV files through the star to the reports."""
+    source = CsvFiles(spark, args.csv_folder, _csv_options(args))
+    warehouse, reports = open_store(spark, args.warehouse), open_store(spark, args.target)
+    return full_run.run_all(source, warehouse, reports, args.run_id).orderBy("stage", "table_name")
+
+
+@_command(
+    *_CSV_FILES,
+    _TARGET,
+    _argument(
+        "--mode",
+        "a bad record costs the whole delivery, its file, or only itself",
+        choices=("replace", "append", "quarantine"),
+        default="replace",
+    ),
+)
+def load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load a folder of CSV files into the wide table."""
+    source = CsvFiles(spark, args.csv_folder, _csv_options(args))
     target = open_store(spark, args.target)
     if args.mode == "append":
         return csv_loads.load_append(source, target).orderBy("loaded", "file_name")
@@ -123,137 +204,110 @@ def _load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     return row_counts({RAW_TABLE: csv_loads.load_replace(source, target)})
 
 
-def _build_star(spark: SparkSession, args: Namespace) -> DataFrame:
-    """store the wide table as a star"""
-    return models.build_star(_raw(spark, args.source), open_store(spark, args.target))
+@_command(_SOURCE, _TARGET)
+def build_star(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the wide table as a star."""
+    return models.build_star(_open_raw(spark, args.source), open_store(spark, args.target))
 
 
-def _build_snowflake(spark: SparkSession, args: Namespace) -> DataFrame:
-    """store the wide table as a snowflake"""
-    return models.build_snowflake(_raw(spark, args.source), open_store(spark, args.target))
+@_command(_SOURCE, _TARGET)
+def build_snowflake(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the wide table as a snowflake."""
+    return models.build_snowflake(_open_raw(spark, args.source), open_store(spark, args.target))
 
 
-def _build_reports(spark: SparkSession, args: Namespace) -> DataFrame:
-    """write the eighteen reports"""
-    tally = publishing.build_reports(_sales(spark, args), open_store(spark, args.target))
+@_command(
+    _SOURCE,
+    _TARGET,
+    _STAR,
+    _argument("--strict", "fail if any report is not written", action="store_true"),
+)
+def build_reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the eighteen reports."""
+    tally = publishing.build_reports(_open_sales(spark, args), open_store(spark, args.target))
     return publishing.require_written(tally) if args.strict else tally
 
 
-def _build_marts(spark: SparkSession, args: Namespace) -> DataFrame:
-    """write the six marts"""
-    marts = publishing.build_marts(_sales(spark, args), open_store(spark, args.target))
+@_command(_SOURCE, _TARGET, _STAR)
+def build_marts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the six marts."""
+    marts = publishing.build_marts(_open_sales(spark, args), open_store(spark, args.target))
     return marts.groupBy("mart").count()
 
 
-def _run(spark: SparkSession, args: Namespace) -> DataFrame:
-    """go from CSV files through the star to the reports"""
-    source = CsvFiles(spark, args.folder, _csv_options(args))
-    warehouse, reports = open_store(spark, args.warehouse), open_store(spark, args.target)
-    return full_run.run_all(source, warehouse, reports, args.run_id).orderBy("stage", "table_name")
+@_command(_name_from(EXPORTS), _SOURCE, _JOB_FOLDER, _STAR)
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the marts as import files for another kind of store."""
+    exported = EXPORTS[args.name](_open_sales(spark, args), args.folder)
+    return exported.groupBy(exported.columns[0]).count()
 
 
-def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
-    """give a stored star the dimension rows that its sales lack"""
-    return models.backfill_dimensions(open_store(spark, args.target), _raw(spark, args.source))
+@_command(_SOURCE, _TARGET)
+def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give a stored star the dimension rows that its sales lack."""
+    return models.backfill_dimensions(open_store(spark, args.target), _open_raw(spark, args.source))
 
 
-def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
-    """count the rows of the wide table, star, reports and marts in a store"""
+@_command(_SOURCE)
+def audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count the rows of the wide table, star, reports and marts in a store."""
     return stored_row_counts(open_store(spark, args.source)).orderBy("table_name")
 
 
-def _export(spark: SparkSession, args: Namespace) -> DataFrame:
-    """write the marts as import files for another kind of store"""
-    exported = EXPORTS[args.kind](_sales(spark, args), args.folder)
-    return exported.groupBy(exported.columns[0]).count()
-
-
-def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
-    """apply the new batches of a store's sales_feed table"""
-    merge = MERGES[args.kind](spark, args.folder)
-    if args.start_from and isinstance(merge, ProductHistory):
-        merge.start_from(_raw(spark, args.start_from))
-    elif args.start_from:
-        merge.start_from(_star(spark, args.start_from))
-    return merge.apply_feed(open_store(spark, args.source).read("sales_feed", SALES_FEED))
-
-
-def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    """keep a table current from a folder in which Parquet files of the feed arrive"""
-    inputs = {}
-    if args.star:
-        inputs["read_products"] = lambda: _star(spark, args.star)["dim_product"]
-    job = FEED_STREAMS[args.kind](spark, args.folder, **inputs)
+@_command(
+    _name_from(MERGES),
+    _SOURCE,
+    _JOB_FOLDER,
+    _argument("--start-from", "the star or wide table to begin with", metavar="STORE"),
+)
+def merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply the new batches of a store's sales_feed table."""
+    job = MERGES[args.name](spark, args.folder)
+    if args.start_from:
+        if isinstance(job, CorrectedSales):
+            raise UsageError("sale-lines always starts empty")
+        open_start = _open_raw if isinstance(job, ProductHistory) else _open_star
+        job.start_from(open_start(spark, args.start_from))
+    return job.apply_feed(open_store(spark, args.source).read("sales_feed", SALES_FEED))
+
+
+@_command(
+    _name_from(FEED_STREAMS),
+    _argument("feed", "the folder in which Parquet files of the feed arrive"),
+    _JOB_FOLDER,
+    _argument("--star", "where category-revenue finds the products", metavar="STORE"),
+    _EVERY,
+)
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a table current from the live feed."""
+    if (args.name == "category-revenue") != bool(args.star):
+        raise UsageError("--star is needed for category-revenue, and only there")
+    read_products = [lambda: _open_star(spark, args.star)["dim_product"]] if args.star else []
+    job = FEED_STREAMS[args.name](spark, args.folder, *read_products)
     job.start(read_feed(spark, args.feed), args.every).awaitTermination()
     return job.result()
 
 
-def _watch_csv(spark: SparkSession, args: Namespace) -> DataFrame:
-    """keep loading the CSV files that arrive in a folder"""
+@_command(*_CSV_FILES, _JOB_FOLDER, _EVERY)
+def watch_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep loading the CSV files that arrive in a folder."""
     job = ingest.CsvUploadStream(spark, args.folder, _csv_options(args))
-    job.start(job.watch(args.uploads), args.every).awaitTermination()
+    job.start(job.watch(args.csv_folder), args.every).awaitTermination()
     return job.result()
 
 
-def _report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """print one standard report in reading order"""
-    return REPORTS[args.kind].for_display(_sales(spark, args))
+@_command(_name_from(REPORTS), _SOURCE, _STAR)
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Print one standard report in reading order."""
+    return REPORTS[args.name].for_display(_open_sales(spark, args))
 
 
-def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """run any ready-made query over a folder of Parquet tables"""
-    rows = queries_in(*AREAS)[args.kind](spark, args.folder)
-    return open_store(spark, args.into).replace(args.kind, rows) if args.into else rows
-
-
-def _parse(arguments: Sequence[str] | None) -> Namespace:
-    parser = ArgumentParser(prog="tillstar", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def command(run: Command, places: str, kinds: Sequence[str] = ()) -> ArgumentParser:
-        name = run.__name__.strip("_").replace("_", "-")
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
-        options.add_argument("--rows", type=int, default=50, help="rows of the outcome to print")
-        if kinds:
-            options.add_argument("kind", choices=kinds, metavar="NAME", help=", ".join(kinds))
-        for place in places.split():
-            is_store = place in ("source", "warehouse", "target")
-            options.add_argument(place, help="a STORE" if is_store else "a folder")
-        return options
-
-    load = command(_load_csv, "folder target")
-    load.add_argument("--mode", choices=("replace", "append", "quarantine"), default="replace")
-    command(_build_star, "source target")
-    command(_build_snowflake, "source target")
-    reports = command(_build_reports, "source target")
-    reports.add_argument("--strict", action="store_true", help="fail if any report is not written")
-    marts = command(_build_marts, "source target")
-    run = command(_run, "folder warehouse target")
-    run.add_argument("--run-id", help="skip the stages that a run with this id has finished")
-    command(_backfill, "source target")
-    command(_audit, "source")
-    export = command(_export, "source folder", list(EXPORTS))
-    merge = command(_merge, "source folder", list(MERGES))
-    merge.add_argument("--start-from", metavar="STORE", help="the star or wide table to begin with")
-    stream = command(_stream, "feed folder", list(FEED_STREAMS))
-    stream.add_argument("--star", metavar="STORE", help="where category-revenue finds products")
-    watch = command(_watch_csv, "uploads folder")
-    report = command(_report, "source", list(REPORTS))
-    query = command(_query, "folder", sorted(queries_in(*AREAS)))
-    query.add_argument("--into", metavar="STORE", help="write the whole result there")
-
-    for options in (load, run, watch):
-        options.add_argument("--file-pattern", default=CsvOptions.file_pattern)
-        options.add_argument("--date-format", default=CsvOptions.date_format)
-    for options in (reports, marts, export, report):
-        options.add_argument("--star", metavar="STORE", help="the star, if not in the source")
-    for options in (stream, watch):
-        options.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-
-    args = parser.parse_args(arguments)
-    if args.run is _stream and (args.kind == "category-revenue") != bool(args.star):
-        stream.error("--star is needed for category-revenue, and only there")
-    if args.run is _merge and args.kind == "sale-lines" and args.start_from:
-        merge.error("sale-lines always starts empty")
-    return args
+@_command(
+    _name_from(QUERIES),
+    _argument("folder", "the folder of Parquet tables"),
+    _argument("--into", "write the whole result there", metavar="STORE"),
+)
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run any ready-made query."""
+    rows = QUERIES[args.name](spark, args.folder)
+    return open_store(spark, args.into).replace(args.name, rows) if args.into else rows

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.exports.records import json_object, key_text, with_row_key
+from tillstar.exports.records import json_object, key_text, keyed
 from tillstar.reports.catalog import MARTS, REPORTS, Report
 
 
@@ -62,7 +62,8 @@ def report_elements(report: Report, rows: DataFrame) -> DataFrame:
 
     A subject that several rows share comes out several times.
     """
-    columns = {"row_properties": json_object(rows.columns)}
+    unique_rows, key = keyed(report, rows)
+    columns = {"row_key": key, "row_properties": json_object(rows.columns)}
     elements = [
         _node("row_key", "ReportRow", "row_properties"),
         _relationship(f"'Report:{report.name}'", "HAS_ROW", "row_key"),
@@ -74,9 +75,10 @@ def report_elements(report: Report, rows: DataFrame) -> DataFrame:
         columns[node_properties] = json_object(
             [F.col(column).alias(name) for name, column in properties.items()]
         )
-        elements += [_node(node_id, label, node_properties), _relationship(start, relation, node_id)]
+        elements.append(_node(node_id, label, node_properties))
+        elements.append(_relationship(start, relation, node_id))
         start, relation = node_id, "PART_OF"
-    return _emit(with_row_key(report, rows).withColumns(columns), elements)
+    return _emit(unique_rows.withColumns(columns), elements)
 
 
 def catalog_elements(spark: SparkSession) -> DataFrame:

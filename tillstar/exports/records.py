@@ -28,17 +28,17 @@ def json_object(members: Sequence[Column | str]) -> Column:
     return F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
 
 
-def with_row_key(report: Report, rows: DataFrame) -> DataFrame:
-    """Add ``row_key``, text that is never null and unique among the rows of all reports.
+def keyed(report: Report, rows: DataFrame) -> tuple[DataFrame, Column]:
+    """Return a report's rows and their key: text that is never null and unique over all reports.
 
     It is made of the mart, the report and the row's labels, so a reader can look a row up. Where
-    a report can repeat rows, it takes all columns and a copy number.
+    a report can repeat rows, it takes all columns and a ``copy`` number that is added to them.
     """
     identity = label_columns(rows)
     if report.repeats_rows:
         identity = [*rows.columns, "copy"]
         rows = repeat_rows(rows.groupBy(rows.columns).count(), F.col("count"), "copy")
-    return rows.withColumn("row_key", key_text([report.mart, report.name], identity))
+    return rows, key_text([report.mart, report.name], identity)
 
 
 def documents(report: Report, rows: DataFrame) -> DataFrame:
@@ -49,9 +49,10 @@ def documents(report: Report, rows: DataFrame) -> DataFrame:
 
 def key_values(report: Report, rows: DataFrame) -> DataFrame:
     """Shape a report as one record per row: its ``key``, and the row as JSON in ``value``."""
-    return with_row_key(report, rows).select(
+    unique_rows, key = keyed(report, rows)
+    return unique_rows.select(
         F.lit(report.name).alias("report"),
-        F.col("row_key").alias("key"),
+        key.alias("key"),
         json_object(rows.columns).alias("value"),
     )
 
@@ -61,10 +62,12 @@ def wide_rows(report: Report, rows: DataFrame, buckets: int) -> DataFrame:
 
     ``bucket`` spreads a long report over that many of the store's partitions.
     """
-    return with_row_key(report, rows).select(
+    unique_rows, key = keyed(report, rows)
+    # Under more than one projection, Spark would sort all of a top list's candidates.
+    return unique_rows.select(
         F.lit(report.name).alias("report"),
-        (F.crc32("row_key") % buckets).cast("int").alias("bucket"),
-        "row_key",
+        (F.crc32(key) % buckets).cast("int").alias("bucket"),
+        key.alias("row_key"),
         *rows.columns,
     )
 

@@ -68,7 +68,8 @@ def recommend_products(fact: DataFrame, before: date, count: int = 10) -> DataFr
         .agg(F.zeroifnull(F.sum("confidence")).alias("support"), F.count("is_owned").alias("owned"))
         .where("owned = 0")
     )
-    described = skew_join(skew_join(candidates, products, ["product_id"]), customers, ["customer_id"])
+    with_buyers = skew_join(candidates, products, ["product_id"])
+    described = skew_join(with_buyers, customers, ["customer_id"])
     score = F.expr(f"buyers / {max(owned.count(), 1)} + {RULE_WEIGHT} * support / products_owned")
     best_first = [F.desc("score"), F.asc("product_id")]
     chosen = top_per_group(

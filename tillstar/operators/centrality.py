@@ -107,7 +107,8 @@ def _delegates(members: DataFrame) -> DataFrame:
     A set of baskets is recognised by two sums of 64-bit hashes.
     """
     signature = {
-        f"sum_{seed}": F.sum(F.xxhash64(F.lit(seed), "basket").cast("decimal(20)")) for seed in (1, 2)
+        f"sum_{seed}": F.sum(F.xxhash64(F.lit(seed), "basket").cast("decimal(20)"))
+        for seed in (1, 2)
     }
     signed = members.groupBy("item").agg(*(value.alias(name) for name, value in signature.items()))
     chosen = signed.groupBy(*signature).agg(F.min("item").alias("delegate"))

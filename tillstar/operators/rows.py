@@ -61,7 +61,7 @@ def latest_per_key(
     """
     own = [name for name in rows.columns if name not in keys and name not in overall]
     winner = F.expr(f"max_by(struct({', '.join(own)}), struct({', '.join(order)})) AS _latest")
-    chosen = rows.groupBy(*keys).agg(winner, *(value.alias(name) for name, value in overall.items()))
+    chosen = rows.groupBy(*keys).agg(winner, *(overall[name].alias(name) for name in overall))
     return chosen.selectExpr(*(f"_latest.{name}" if name in own else name for name in rows.columns))
 
 

@@ -22,7 +22,7 @@ class BrokenLinkError(RuntimeError):
 
 
 def build_star(raw: DataFrame, target: TableStore) -> DataFrame:
-    """Write the four dimensions and the fact. Returns their row counts, and the input's as "raw"."""
+    """Write the five star tables. Returns their row counts, and the input's as "raw"."""
     written = target.replace_all(Star.derived_from(raw).tables())
     return row_counts({"raw": raw, **written})
 

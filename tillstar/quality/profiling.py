@@ -75,7 +75,8 @@ def dependencies(table: DataFrame, attributes: Mapping[str, Sequence[str]]) -> D
             .agg((F.sum("count") - F.max("count")).alias("deviating"))
             .select(F.lit(list(names))[F.col("place")].alias("attribute"), "deviating")
         )
-        return union_all([per_key, labels(table.sparkSession, "attribute", names)], fill_missing=True)
+        every_attribute = labels(table.sparkSession, "attribute", names)
+        return union_all([per_key, every_attribute], fill_missing=True)
 
     tests = {key: deviations(key, names) for key, names in attributes.items()}
     return (

@@ -1,6 +1,6 @@
 """Find where the star drops, multiplies or changes sales.
 
-Every check sums the fact per id first and works on those sums, never on pairs of sales and versions.
+Every check sums the fact per id first, and never pairs the sales themselves with versions.
 """
 
 from collections.abc import Sequence
@@ -78,7 +78,10 @@ def reconcile(raw: DataFrame, star: Star) -> DataFrame:
     return (
         union_all(parts, fill_missing=True)
         .groupBy("population")
-        .agg(F.zeroifnull(F.sum("rows")).alias("row_count"), total("revenue").alias("total_revenue"))
+        .agg(
+            F.zeroifnull(F.sum("rows")).alias("row_count"), total("revenue").alias("total_revenue")
+        )
+        .orderBy(F.array_position(F.lit(names), F.col("population")))
     )
 
 
@@ -119,7 +122,7 @@ def category_revenue_inflation(star: Star) -> DataFrame:
 
 
 def dimension_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """List the ids whose rows differ between two states of a dimension; repeated rows count once."""
+    """List the ids whose rows differ between two states of a dimension; repeats count once."""
     versions = (
         union_named({"old": old, "new": new}, "state")
         .groupBy(old.columns)

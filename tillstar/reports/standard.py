@@ -37,7 +37,8 @@ def product_rating(sales: SalesTotals) -> DataFrame:
 def top_customers(sales: SalesTotals, count: int = 10) -> DataFrame:
     """The customer names with the greatest spend."""
     spent = F.col("total_revenue").alias("total_spent")
-    return top(sales.by_customer_name.select("first_name", "last_name", spent), "total_spent", count)
+    customers = sales.by_customer_name.select("first_name", "last_name", spent)
+    return top(customers, "total_spent", count)
 
 
 def customers_country(sales: SalesTotals) -> DataFrame:

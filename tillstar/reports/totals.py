@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from tillstar.functions.measures import mean_amount, mean_rating, total
 from tillstar.operators.joins import skew_join
 from tillstar.schemas import TOTAL, Columns
-from tillstar.session import run_concurrently
 from tillstar.sources.scratch import Scratch
 from tillstar.warehouse.star import Star
 
 SALES_SUMS: Columns = {"total_revenue": TOTAL, "total_orders": "bigint", "priced_orders": "bigint"}
 
-_GROUPINGS = (
+_SHARED_GROUPINGS = (
     "by_customer_name",
     "by_product",
     "by_product_name",
@@ -82,18 +81,12 @@ class SalesTotals:
 
     def computed_once(self, scratch: Scratch) -> "SalesTotals":
         """Write what reports share to ``scratch``, so a run of many reports repeats no shuffle."""
-        tables = {}
-        if not self.star.is_stored:
-            tables = run_concurrently(
-                scratch.spark,
-                lambda name: scratch.keep(self.star[name]),
-                ["dim_customer", "dim_product"],
-            )
-        star = Star(lambda name: tables.get(name) or self.star[name], self.star.is_stored)
+        star = self.star
+        if not star.is_stored:
+            joined = {name: star[name] for name in ("dim_customer", "dim_product")}
+            star = star.with_tables(scratch.keep_all(joined))
         shared = SalesTotals(star, self.raw)
-        written = run_concurrently(
-            scratch.spark, lambda name: scratch.keep(getattr(shared, name)), _GROUPINGS
-        )
+        written = scratch.keep_all({name: getattr(shared, name) for name in _SHARED_GROUPINGS})
         for name, table in written.items():
             setattr(shared, name, table)
         return shared

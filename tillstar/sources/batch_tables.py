@@ -3,15 +3,16 @@
 A *commit* is one Spark write into a new folder that is named after the batches it holds. It counts
 from the moment Spark puts its success marker there. The data and the record that a batch was
 applied are thus the same thing: a replay finds the marker and does nothing, and a stopped write is
-ignored by readers and redone by the next attempt.
+ignored by readers and redone, in another folder, by the next attempt. Nothing is ever removed.
 
 A table must have one writer at a time. It lists its folder once, so it shows the commits of other
 processes up to then; open it again to see later ones.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,7 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True, order=True)
 class _Commit:
-    """A finished write. One without batches is a snapshot of everything before it."""
+    """A numbered write. One without batches is a snapshot of everything before it."""
 
     number: int
     batches: tuple[str, ...]
@@ -80,12 +81,18 @@ class BatchTable:
 
     @cached_property
     def _commits(self) -> list[_Commit]:
-        return sorted(map(_Commit.of_folder, files.finished_folders(self.spark, self.path)))
+        finished = files.subfolders(self.spark, self.path, holding=files.SUCCESS_MARKER)
+        return sorted(map(_Commit.of_folder, finished))
 
     @cached_property
     def _applied(self) -> set[str]:
         return {batch for commit in self._commits for batch in commit.batches}
 
+    @cached_property
+    def _unused_numbers(self) -> Iterator[int]:
+        attempts = map(_Commit.of_folder, files.subfolders(self.spark, self.path))
+        return count(max((attempt.number + 1 for attempt in attempts), default=0))
+
     def _is_new(self, batches: Sequence[Batch]) -> bool:
         """Tell new batches from a replay. A mix of both cannot be told apart row by row."""
         new = self.outstanding(batches)
@@ -94,12 +101,11 @@ class BatchTable:
         return bool(new)
 
     def _commit(self, rows: DataFrame, batches: Sequence[Batch]) -> None:
-        number = self._commits[-1].number + 1 if self._commits else 0
-        commit = _Commit(number, tuple(map(str, batches)))
+        commit = _Commit(next(self._unused_numbers), tuple(map(str, batches)))
         (
-            rows.selectExpr(*self.columns, f"{number} AS _commit")
+            rows.selectExpr(*self.columns, f"{commit.number} AS _commit")
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{commit.folder}", mode="overwrite")
+            .parquet(f"{self.path}/{commit.folder}")
         )
         self._commits.append(commit)
         self._applied.update(commit.batches)

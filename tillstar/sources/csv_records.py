@@ -128,10 +128,10 @@ def parse_records(records: DataFrame, date_format: str) -> DataFrame:
         "status",
         F.when(is_misshapen, FIELD_COUNT).when(F.isnull("bad_column"), LOADED).otherwise(BAD_VALUE),
     )
-    judged = checked.withColumns(
+    outcomes = checked.withColumns(
         {"status": status, "record_text": F.when(status != LOADED, F.col("record_text"))}
     )
-    return judged.selectExpr(*QUARANTINE, *RAW_SALES)
+    return outcomes.selectExpr(*QUARANTINE, *RAW_SALES)
 
 
 def loaded_rows(records: DataFrame) -> DataFrame:

@@ -39,7 +39,10 @@ def is_finished_table(spark: SparkSession, path: str) -> bool:
     return len(file_system.listStatus(location)) > 0
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Name the subfolders that hold a success marker; none if ``parent`` does not exist."""
-    file_system, markers = locate(spark, f"{literal(parent)}/*/{SUCCESS_MARKER}")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers)]
+def subfolders(spark: SparkSession, parent: str, holding: str | None = None) -> list[str]:
+    """Name the folders in ``parent``, if it exists, or only those ``holding`` a certain file."""
+    file_system, pattern = locate(spark, f"{literal(parent)}/*/{holding or ''}")
+    found = file_system.globStatus(pattern)
+    if holding:
+        return [file.getPath().getParent().getName() for file in found]
+    return [entry.getPath().getName() for entry in found if entry.isDirectory()]

@@ -7,10 +7,12 @@ its true size, which then decides on broadcasts.
 import re
 import tempfile
 import threading
+from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.session import run_concurrently
 from tillstar.sources import files
 
 _CHOOSING_FOLDER = threading.Lock()
@@ -51,7 +53,11 @@ class Scratch:
         """Compute ``rows`` once, write them here and return the written table."""
         path = f"{self.path}/{uuid4().hex}"
         rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(files.literal(path))
+
+    def keep_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Keep several tables, side by side."""
+        return run_concurrently(self.spark, lambda name: self.keep(tables[name]), tables)
 
     def __enter__(self) -> "Scratch":
         return self

@@ -101,7 +101,7 @@ class FileStore(TableStore):
 
 
 class CatalogStore(TableStore):
-    """An existing namespace of one of the session's catalogs, such as ``retail`` or ``lake.retail``.
+    """An existing namespace in a catalog of the session, such as ``retail`` or ``lake.retail``.
 
     Tables get the catalog's default format. Where that has transactions, a replacement is atomic.
     """

@@ -11,6 +11,7 @@ from tillstar.functions.keys import fingerprint
 from tillstar.functions.measures import total
 from tillstar.quality.star_checks import with_missing_keys
 from tillstar.schemas import FACT_SALES, RAW_SALES, SALES_FEED
+from tillstar.sources import files
 from tillstar.sources.batch_tables import AppendTable
 from tillstar.sources.csv_files import CsvFiles, CsvOptions
 from tillstar.sources.csv_records import QUARANTINE, loaded_rows, quarantined_rows
@@ -41,7 +42,7 @@ class CsvUploadStream(StreamJob):
                 maxFilesPerTrigger=files_per_batch,
                 maxFileAge="36500d",
             )
-            .load(uploads)
+            .load(files.literal(uploads))
             .select("path")
         )
 

@@ -52,7 +52,7 @@ class StreamJob(ABC):
         """Read the current result."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at the interval ``every``, such as "1 minute", or else until the stream is drained."""
+        """Run at the interval ``every``, such as "1 minute", or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(stream)

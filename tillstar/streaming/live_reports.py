@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.measures import total, total_or_zero
+from tillstar.functions.measures import total_or_zero
 from tillstar.operators.joins import skew_join
 from tillstar.operators.ranking import top_per_group
 from tillstar.reports.standard import average_check
@@ -60,7 +60,7 @@ class CategoryRevenueStream(StreamJob):
 class DailyStoreRevenueStream(StreamJob):
     """Daily revenue per store. Rows received over ``open_days`` after their sale are booked apart.
 
-    Lateness is judged from each row's own time of receipt and not by the stream's progress, so
+    Lateness follows from each row's own time of receipt and not from the stream's progress, so
     the report does not depend on how the stream is cut. Late rows also go to a side table.
     """
 

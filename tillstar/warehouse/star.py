@@ -5,7 +5,7 @@ attributes it was seen with, so a join to it counts a sale once per version. The
 keep that behaviour; :mod:`tillstar.quality` measures its effect.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -150,6 +150,10 @@ class Star:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> "Star":
+        """Return this star with some of its tables exchanged."""
+        return Star(lambda name: tables[name] if name in tables else self[name], self.is_stored)
+
     def tables(self) -> dict[str, DataFrame]:
         """Open all five tables."""
         return {name: self[name] for name in STAR_TABLES}
