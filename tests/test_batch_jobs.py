@@ -1,5 +1,7 @@
 """What the star, snowflake and report jobs leave in their targets, and how a full run restarts."""
 
+from datetime import date
+
 import pytest
 
 from tests.support import (
@@ -52,6 +54,20 @@ def test_stored_star_and_reports_hold_the_right_rows(spark, awkward_dir, store):
         assert_matches_sql(spark.read.parquet(store.path(name)), awkward_dir, sql.statement(name))
 
 
+def test_reports_on_a_period_do_not_open_the_files_of_other_days(spark, tmp_path):
+    store = FileStore(spark, str(tmp_path), by_day=True)
+    lines = [sale(day=date(2023, month, 1), total=2**month) for month in (1, 2, 3, 4)]
+    raw = store.replace("raw_sales", table(spark, lines))
+    build_star(raw, store)
+    for day in ("2023-01-01", "20230101", "2023-04-01", "20230401"):
+        (part,) = tmp_path.glob(f"*/*={day}/*.parquet")
+        part.write_text("made unreadable for the test")
+
+    sales = SalesTotals(Star.stored_in(store), raw).between(date(2023, 2, 1), date(2023, 3, 1))
+    for name in ("revenue_by_category", "top_stores", "yearly_sales"):
+        assert REPORTS[name].build(sales).first().total_revenue == 12
+
+
 def test_reports_stop_if_an_input_is_missing(spark, awkward_dir, tmp_path):
     store = WatchedStore(spark, tmp_path)
     sales = SalesTotals(Star.stored_in(store), read_input(spark, awkward_dir, "raw_sales"))

@@ -28,7 +28,7 @@ def home(spark, tmp_path_factory):
     write_files(folder / "csv", {"MOCK_DATA.csv": csv_file(SALE, SALE)})
     (folder / "database.json").write_text(json.dumps(trial_database(spark).options))
     places = [str(folder / name) for name in ("csv", "warehouse", "database.json")]
-    assert main(["run", *places, *DATES], spark) == 0
+    assert main(["run", *places, *DATES, "--by-day"], spark) == 0
     return folder
 
 
@@ -65,6 +65,7 @@ def test_a_full_run_fills_the_database(spark, home):
         ("list-queries", "top_storesThefivestorenames"),
         ("export documents {home}/warehouse {out}", "|stores|3|"),
         ("report revenue_by_category {home}/warehouse", "|Toy|25.00|"),
+        ("report top_stores {home}/warehouse --period 2021-05-14 2021-05-14", "|NULL|25.00|"),
         ("merge monthly-sales {data} {out} --start-from {home}/warehouse", "|2021|5|25.00|2|"),
         ("query yearly_sales {home}/warehouse --into {out}", "|2021|25.00|2|"),
     ],

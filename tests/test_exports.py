@@ -10,6 +10,7 @@ import pytest
 from tests.support import run_sql
 from tillstar import sql
 from tillstar.exports import jobs
+from tillstar.queries import queries_in
 from tillstar.reports.catalog import MARTS, REPORTS
 from tillstar.reports.totals import SalesTotals
 from tillstar.sources.stores import read_input
@@ -103,3 +104,11 @@ def test_graph(sales, report_rows, tmp_path):
         ("time:avg_monthly:2021:1", "ABOUT", "Month:2021:1"),
         ("Month:2021:1", "PART_OF", "Year:2021"),
     }
+
+
+@pytest.mark.parametrize("export", queries_in("exports").values())
+def test_without_sales_only_the_correlation_is_exported(spark, empty_dir, export):
+    exported = export(spark, empty_dir)
+    report_rows = exported.where("label = 'ReportRow'") if "label" in exported.columns else exported
+    (row,) = report_rows.collect()
+    assert "rating_correlation" in str(row)

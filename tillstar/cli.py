@@ -8,6 +8,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,15 +96,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def open_store(spark: SparkSession, location: str) -> TableStore:
+def open_store(spark: SparkSession, location: str, by_day: bool = False) -> TableStore:
     """Open the STORE that a command-line argument names."""
     if location.startswith("catalog:"):
-        return CatalogStore(spark, location.removeprefix("catalog:"))
+        return CatalogStore(spark, location.removeprefix("catalog:"), by_day=by_day)
     if location.endswith(".json"):
         options = json.loads(Path(location).read_text(encoding="utf-8"))
         tables = options.pop("tables", None)
         return JdbcStore(spark, options, tables)
-    return FileStore(spark, location)
+    return FileStore(spark, location, by_day=by_day)
 
 
 def _open_raw(spark: SparkSession, location: str) -> DataFrame:
@@ -119,7 +120,8 @@ def _open_star(spark: SparkSession, location: str) -> Star:
 
 
 def _open_sales(spark: SparkSession, args: Namespace) -> SalesTotals:
-    return SalesTotals(_open_star(spark, args.star or args.source), _open_raw(spark, args.source))
+    sales = SalesTotals(_open_star(spark, args.star or args.source), _open_raw(spark, args.source))
+    return sales.between(*args.period) if args.period else sales
 
 
 def _csv_options(args: Namespace) -> CsvOptions:
@@ -160,9 +162,20 @@ def _name_from(names: Iterable[str]) -> Argument:
 _ROWS = _argument("--rows", "how many rows of the outcome to print", type=int, default=50)
 _SOURCE = _argument("source", "the STORE to read")
 _TARGET = _argument("target", "the STORE to write")
-_STAR = _argument("--star", "where the star is, if not in the source", metavar="STORE")
+_BY_DAY = _argument("--by-day", "partition the wide table and the fact by day", action="store_true")
 _JOB_FOLDER = _argument("folder", "a folder of the job's own, in which it keeps its tables")
 _EVERY = _argument("--every", "keep running at this interval, such as '1 minute'")
+_SALES = (
+    _SOURCE,
+    _argument("--star", "where the star is, if not in the source", metavar="STORE"),
+    _argument(
+        "--period",
+        "count only the sales of these days, given as yyyy-mm-dd",
+        nargs=2,
+        type=date.fromisoformat,
+        metavar=("FIRST", "LAST"),
+    ),
+)
 _CSV_FILES = (
     _argument("csv_folder", "the folder of CSV files"),
     _argument("--file-pattern", "which files hold sales", default=CsvOptions.file_pattern),
@@ -174,18 +187,21 @@ _CSV_FILES = (
     *_CSV_FILES,
     _argument("warehouse", "the STORE for the wide table and the star"),
     _TARGET,
+    _BY_DAY,
     _argument("--run-id", "skip the stages that a run with this id has finished"),
 )
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Go from CSV files through the star to the reports."""
     source = CsvFiles(spark, args.csv_folder, _csv_options(args))
-    warehouse, reports = open_store(spark, args.warehouse), open_store(spark, args.target)
+    warehouse = open_store(spark, args.warehouse, args.by_day)
+    reports = open_store(spark, args.target)
     return full_run.run_all(source, warehouse, reports, args.run_id).orderBy("stage", "table_name")
 
 
 @_command(
     *_CSV_FILES,
     _TARGET,
+    _BY_DAY,
     _argument(
         "--mode",
         "a bad record costs the whole delivery, its file, or only itself",
@@ -196,7 +212,7 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 def load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a folder of CSV files into the wide table."""
     source = CsvFiles(spark, args.csv_folder, _csv_options(args))
-    target = open_store(spark, args.target)
+    target = open_store(spark, args.target, args.by_day)
     if args.mode == "append":
         return csv_loads.load_append(source, target).orderBy("loaded", "file_name")
     if args.mode == "quarantine":
@@ -204,10 +220,11 @@ def load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     return row_counts({RAW_TABLE: csv_loads.load_replace(source, target)})
 
 
-@_command(_SOURCE, _TARGET)
+@_command(_SOURCE, _TARGET, _BY_DAY)
 def build_star(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the wide table as a star."""
-    return models.build_star(_open_raw(spark, args.source), open_store(spark, args.target))
+    target = open_store(spark, args.target, args.by_day)
+    return models.build_star(_open_raw(spark, args.source), target)
 
 
 @_command(_SOURCE, _TARGET)
@@ -217,9 +234,8 @@ def build_snowflake(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 @_command(
-    _SOURCE,
+    *_SALES,
     _TARGET,
-    _STAR,
     _argument("--strict", "fail if any report is not written", action="store_true"),
 )
 def build_reports(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -228,14 +244,14 @@ def build_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     return publishing.require_written(tally) if args.strict else tally
 
 
-@_command(_SOURCE, _TARGET, _STAR)
+@_command(*_SALES, _TARGET)
 def build_marts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the six marts."""
     marts = publishing.build_marts(_open_sales(spark, args), open_store(spark, args.target))
     return marts.groupBy("mart").count()
 
 
-@_command(_name_from(EXPORTS), _SOURCE, _JOB_FOLDER, _STAR)
+@_command(_name_from(EXPORTS), *_SALES, _JOB_FOLDER)
 def export(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the marts as import files for another kind of store."""
     exported = EXPORTS[args.name](_open_sales(spark, args), args.folder)
@@ -296,7 +312,7 @@ def watch_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result()
 
 
-@_command(_name_from(REPORTS), _SOURCE, _STAR)
+@_command(_name_from(REPORTS), *_SALES)
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Print one standard report in reading order."""
     return REPORTS[args.name].for_display(_open_sales(spark, args))

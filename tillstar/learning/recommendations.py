@@ -23,7 +23,7 @@ MIN_SHARED_BASKETS = 2
 MIN_CONFIDENCE = 0.02
 
 # Added to a product's baskets, so that a rare product's coincidences make only weak rules.
-_PRIOR_BASKETS = 10
+PRIOR_BASKETS = 10
 
 
 def association_rules(fact: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def association_rules(fact: DataFrame) -> DataFrame:
         "stack(2, item, partner, partner, item) AS (item, suggests)", "baskets AS shared"
     )
     rules = skew_join(both_ways, baskets.baskets_per_item(), ["item"]).selectExpr(
-        "item AS product_id", "suggests", f"shared / (baskets + {_PRIOR_BASKETS}) AS confidence"
+        "item AS product_id", "suggests", f"shared / (baskets + {PRIOR_BASKETS}) AS confidence"
     )
     return rules.where(F.col("confidence") >= MIN_CONFIDENCE)
 

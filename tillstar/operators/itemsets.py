@@ -74,13 +74,12 @@ def _joint_occurrences(baskets: Baskets, occurrences: DataFrame, min_baskets: in
     held = baskets.scratch.keep(held)
     found = baskets.scratch.keep(paired(occurrences.join(held, ["basket", *_SET], "left_anti")))
 
-    candidates = found.select(*_SET, "partner").distinct()
-    sides = ("item", "partner")
-    possible = union_all(
-        skew_join(candidates, held.withColumnRenamed("item", side), ["stem", side])
-        for side in sides
-    ).distinct()
-    for side in sides:
-        holders = in_large.selectExpr("basket", "stem", f"item AS {side}")
-        possible = skew_join(possible, holders, holders.columns, "left_semi")
-    return found.unionByName(possible)
+    def missed(holder: str, other: str) -> DataFrame:
+        """Find the baskets that one side of a found pair held back, and that the other is in."""
+        pairs = found.select(*_SET, "partner")
+        held_back = skew_join(pairs, held.withColumnRenamed("item", holder), ["stem", holder])
+        members = in_large.selectExpr("basket", "stem", f"item AS {other}")
+        return skew_join(held_back, members, members.columns, "left_semi")
+
+    recovered = missed("item", "partner").unionByName(missed("partner", "item")).distinct()
+    return found.unionByName(baskets.scratch.keep(recovered))

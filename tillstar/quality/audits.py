@@ -5,16 +5,19 @@ from pyspark.sql import DataFrame
 from tillstar.operators.rows import labels, row_counts
 from tillstar.reports.catalog import MARTS, REPORTS, mart_table
 from tillstar.reports.totals import SalesTotals
-from tillstar.schemas import RAW_TABLE, STAR_TABLES
+from tillstar.schemas import RAW_SALES, RAW_TABLE, STAR_TABLES
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.stores import TableStore, UnreadableTableError
 
-KNOWN_TABLES = (RAW_TABLE, *STAR_TABLES, *REPORTS, *map(mart_table, MARTS))
+_LAYOUTS = {RAW_TABLE: RAW_SALES, **STAR_TABLES}
+KNOWN_TABLES = (*_LAYOUTS, *REPORTS, *map(mart_table, MARTS))
 
 
 def stored_row_counts(store: TableStore) -> DataFrame:
     """Count the wide table, star, reports and marts in a store; null for a table that it lacks."""
-    present = {name: store.read(name) for name in KNOWN_TABLES if store.has(name)}
+    present = {
+        name: store.read(name, _LAYOUTS.get(name)) for name in KNOWN_TABLES if store.has(name)
+    }
     if not present:
         raise UnreadableTableError("the store holds none of the warehouse's tables")
     names = labels(store.spark, "table_name", KNOWN_TABLES)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import total_or_zero
 from tillstar.operators.joins import skew_join
+from tillstar.sources.scratch import materialize
 
 # What should be true of every sale line. A condition that comes out null does not apply.
 RULES = {
@@ -62,13 +63,14 @@ def spelling_variants(raw: DataFrame, columns: Sequence[str] = REPORT_LABELS) ->
     Spellings belong together if they differ only in outer spaces, case, width or Unicode form;
     accents count. The usual one is on the most sale lines, and ties go to the lower code points.
     """
-    spellings = (
+    counted = (
         raw.unpivot("sale_total_price", list(columns), "column_name", "spelling")
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("row_count"), total_or_zero("sale_total_price").alias("revenue"))
         .where("spelling IS NOT NULL")
-        .withColumn("name", F.collate(F.trim("spelling"), "UNICODE_CI"))
     )
+    name = F.collate(F.trim("spelling"), "UNICODE_CI")
+    spellings = materialize(counted, "spellings").withColumn("name", name)
     most_used = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))
     names = spellings.groupBy("column_name", "name").agg(
         most_used.alias("usual_spelling"), F.count("*").alias("spellings")

@@ -5,11 +5,13 @@ one sum, which equals pairing every sale with every version, but the fact is nev
 the pairs are never produced.
 """
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.keys import date_id
 from tillstar.functions.measures import mean_amount, mean_rating, total
 from tillstar.operators.joins import skew_join
 from tillstar.schemas import TOTAL, Columns
@@ -79,6 +81,16 @@ class SalesTotals:
     def spark(self) -> SparkSession:
         return self.star["fact_sales"].sparkSession
 
+    def between(self, first: date, last: date) -> "SalesTotals":
+        """Narrow the sales to a period, both ends included. The dimensions stay whole."""
+        first_id, last_id = (date_id(f"DATE '{day}'") for day in (first, last))
+        # The id skips the partitions of a stored fact, and the date the files of the wide table.
+        fact = self.star["fact_sales"].where(
+            F.col("date_id").between(first_id, last_id) & F.col("full_date").between(first, last)
+        )
+        raw = self.raw.where(F.col("sale_date").between(first, last))
+        return SalesTotals(self.star.with_tables({"fact_sales": fact}), raw)
+
     def computed_once(self, scratch: Scratch) -> "SalesTotals":
         """Write what reports share to ``scratch``, so a run of many reports repeats no shuffle."""
         star = self.star

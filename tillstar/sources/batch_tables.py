@@ -81,8 +81,7 @@ class BatchTable:
 
     @cached_property
     def _commits(self) -> list[_Commit]:
-        finished = files.subfolders(self.spark, self.path, holding=files.SUCCESS_MARKER)
-        return sorted(map(_Commit.of_folder, finished))
+        return sorted(map(_Commit.of_folder, files.finished_subfolders(self.spark, self.path)))
 
     @cached_property
     def _applied(self) -> set[str]:

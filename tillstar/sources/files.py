@@ -1,6 +1,7 @@
 """Look at paths on whichever file system the cluster is configured for."""
 
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -39,10 +40,23 @@ def is_finished_table(spark: SparkSession, path: str) -> bool:
     return len(file_system.listStatus(location)) > 0
 
 
-def subfolders(spark: SparkSession, parent: str, holding: str | None = None) -> list[str]:
-    """Name the folders in ``parent``, if it exists, or only those ``holding`` a certain file."""
-    file_system, pattern = locate(spark, f"{literal(parent)}/*/{holding or ''}")
-    found = file_system.globStatus(pattern)
-    if holding:
-        return [file.getPath().getParent().getName() for file in found]
-    return [entry.getPath().getName() for entry in found if entry.isDirectory()]
+def has_entry(spark: SparkSession, folder: str, prefix: str) -> bool:
+    """Tell whether anything in a folder has a name that starts with ``prefix``."""
+    return len(_matches(spark, literal(f"{folder}/{prefix}") + "*")) > 0
+
+
+def subfolders(spark: SparkSession, parent: str) -> list[str]:
+    """Name the folders in ``parent``; none if it does not exist."""
+    entries = _matches(spark, f"{literal(parent)}/*")
+    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+
+def finished_subfolders(spark: SparkSession, parent: str) -> list[str]:
+    """Name the folders in ``parent`` that hold a success marker."""
+    markers = _matches(spark, f"{literal(parent)}/*/{SUCCESS_MARKER}")
+    return [marker.getPath().getParent().getName() for marker in markers]
+
+
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = locate(spark, pattern)
+    return file_system.globStatus(location)

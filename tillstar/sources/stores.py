@@ -1,16 +1,20 @@
 """Named tables in a folder or a catalog. Every batch job reads from and writes to a store."""
 
+import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tillstar.schemas import INPUT_TABLES, Columns, ddl
+from tillstar.schemas import INPUT_TABLES, RAW_TABLE, Columns, ddl
 from tillstar.session import run_concurrently
 from tillstar.sources import files
 from tillstar.sources.scratch import Scratch
 
+# The tables that grow with every sale, and the column that holds their day.
+DAY_COLUMNS = {RAW_TABLE: "sale_date", "fact_sales": "date_id"}
+
 
 class UnreadableTableError(LookupError):
     """A table does not exist, cannot be reached, or its last write did not finish."""
@@ -67,7 +71,32 @@ class TableStore(ABC):
         return run_concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
 
 
-class FileStore(TableStore):
+class PartitionableStore(TableStore):
+    """A store that, if ``by_day``, gives the wide table and the fact a partition per day.
+
+    That costs a shuffle when they are written, and lets a report on a period skip all other days.
+    Readers need not know, and an append always follows the table as it is.
+    """
+
+    def __init__(self, spark: SparkSession, by_day: bool):
+        super().__init__(spark)
+        self.by_day = by_day
+
+    @abstractmethod
+    def _is_partitioned(self, name: str, column: str) -> bool:
+        """Tell whether an existing table is partitioned by ``column``."""
+
+    def _writer(self, name: str, rows: DataFrame, mode: str) -> DataFrameWriter:
+        day, by_day = DAY_COLUMNS.get(name), self.by_day
+        if day and mode == "append" and self.has(name):
+            by_day = self._is_partitioned(name, day)
+        if day and by_day:
+            # Rebalancing makes few files per day, yet spreads a very busy day over many tasks.
+            return rows.hint("rebalance", day).write.partitionBy(day).mode(mode)
+        return rows.write.mode(mode)
+
+
+class FileStore(PartitionableStore):
     """A folder in which the table ``name`` is the file or subfolder ``name.<format>``."""
 
     def __init__(
@@ -75,12 +104,12 @@ class FileStore(TableStore):
         spark: SparkSession,
         folder: str,
         file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        *,
+        by_day: bool = False,
     ):
-        super().__init__(spark)
+        super().__init__(spark, by_day)
         self.folder = str(folder).rstrip("/")
         self.file_format = file_format
-        self.options = dict(options or {})
 
     def path(self, name: str) -> str:
         """Return where the table lies."""
@@ -93,33 +122,50 @@ class FileStore(TableStore):
         # Given a schema, Spark would read the remains of a stopped write as an empty table.
         if not self.has(name):
             raise UnreadableTableError(f"no finished table at {self.path(name)}")
-        path, schema = files.literal(self.path(name)), ddl(columns) if columns else None
-        return self.spark.read.load(path, self.file_format, schema, **self.options)
+        path = files.literal(self.path(name))
+        if columns is None:
+            return self.spark.read.load(path, self.file_format)
+        table = self.spark.read.load(path, self.file_format, ddl(columns))
+        # Spark moves a partition column to the end.
+        return table if table.columns == list(columns) else table.selectExpr(*columns)
+
+    def _is_partitioned(self, name: str, column: str) -> bool:
+        return files.has_entry(self.spark, self.path(name), prefix=f"{column}=")
 
     def _save(self, name: str, rows: DataFrame, mode: str) -> None:
-        rows.write.save(self.path(name), self.file_format, mode, **self.options)
+        # Writes with the same attempt id share a working folder, so an append would also commit
+        # the files that a killed one left there.
+        own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        self._writer(name, rows, mode).save(self.path(name), self.file_format, **own_attempt)
 
 
-class CatalogStore(TableStore):
+class CatalogStore(PartitionableStore):
     """An existing namespace in a catalog of the session, such as ``retail`` or ``lake.retail``.
 
     Tables get the catalog's default format. Where that has transactions, a replacement is atomic.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str):
-        super().__init__(spark)
+    def __init__(self, spark: SparkSession, namespace: str, *, by_day: bool = False):
+        super().__init__(spark, by_day)
         self.namespace = namespace
 
     def has(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.namespace}.{name}")
+        return self.spark.catalog.tableExists(self._table(name))
 
     def read(self, name: str, columns: Columns | None = None) -> DataFrame:
         if not self.has(name):
-            raise UnreadableTableError(f"no table {self.namespace}.{name}")
-        return in_layout(self.spark.table(f"{self.namespace}.{name}"), columns)
+            raise UnreadableTableError(f"no table {self._table(name)}")
+        return in_layout(self.spark.table(self._table(name)), columns)
+
+    def _is_partitioned(self, name: str, column: str) -> bool:
+        stored = self.spark.catalog.listColumns(self._table(name))
+        return any(entry.isPartition and entry.name == column for entry in stored)
 
     def _save(self, name: str, rows: DataFrame, mode: str) -> None:
-        rows.write.saveAsTable(f"{self.namespace}.{name}", mode=mode)
+        self._writer(name, rows, mode).saveAsTable(self._table(name))
+
+    def _table(self, name: str) -> str:
+        return f"{self.namespace}.{name}"
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -47,6 +47,7 @@ class CsvUploadStream(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
+        # At most ``files_per_batch`` paths; the files themselves are read by the cluster.
         paths = [path for (path,) in rows.collect()]
         if not paths:
             return
