@@ -23,6 +23,7 @@ from tillstar.reports.catalog import REPORTS
 from tillstar.reports.totals import SalesTotals
 from tillstar.schemas import RAW_SALES, STAR_TABLES
 from tillstar.sources.csv_files import CsvLines
+from tillstar.sources.database import trial_database
 from tillstar.sources.stores import FileStore, UnreadableTableError, read_input
 from tillstar.warehouse.snowflake import rejoin, snowflake_tables
 from tillstar.warehouse.star import Star, has_fact_keys
@@ -96,6 +97,12 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, awkward_dir,
             run_all(source, failing, failing, run_id)
 
 
+def test_a_full_run_can_keep_the_star_in_one_database_and_reports_in_another(spark, awkward_dir):
+    source = CsvLines(read_input(spark, awkward_dir, "csv_export"))
+    audit = run_all(source, trial_database(spark), trial_database(spark))
+    assert_matches_sql(audit, awkward_dir, sql.statement("csv_to_reports_run"))
+
+
 @pytest.mark.parametrize("query", [queries.csv_load_replace, queries.csv_to_reports_run])
 def test_a_refused_export_gives_no_rows(spark, tmp_path, query):
     export = csv_lines({"MOCK_DATA.csv": csv_file("," * 49, "too,short")})

@@ -80,6 +80,13 @@ def test_a_stream_reads_products_from_the_stored_star(run, awkward_dir, tmp_path
     assert "|true|Toy|" in shown
 
 
+def test_a_merge_can_follow_the_live_feed(run, awkward_dir, tmp_path):
+    deliver(tmp_path / "feed", pq.read_table(f"{awkward_dir}/sales_feed.parquet"))
+    streamed = run("stream-merge monthly-sales {out}/feed {out}/streamed")
+    merged = run("merge monthly-sales {data} {out}/merged")
+    assert sorted(streamed.split()) == sorted(merged.split())
+
+
 def test_reports_read_a_star_that_merges_have_grown(run):
     run("merge star {data} {out} --start-from {home}/warehouse")
     assert "|2021|5|25.00|2|\n|2022|1|" in run("report monthly_sales {data} --star {out}")

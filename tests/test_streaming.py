@@ -17,12 +17,15 @@ from tests.support import (
     write_files,
 )
 from tillstar import sql
+from tillstar.incremental.star import GrowingStar
 from tillstar.sources.stores import read_input
 from tillstar.streaming import ingest, live_reports
 from tillstar.streaming.job import read_feed
+from tillstar.warehouse.star import Star
 
 STREAMS = {
     "stream_fact_sales": ingest.FactStream,
+    "stream_star_load": ingest.MergeStream,
     "stream_sales_dedup": ingest.DistinctDeliveryStream,
     "stream_category_revenue": live_reports.CategoryRevenueStream,
     "stream_daily_store_revenue": live_reports.DailyStoreRevenueStream,
@@ -54,9 +57,13 @@ def crash_after_storing(job, stream, fatal_batch):
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_cut_and_restarted_stream_matches_its_statement(spark, awkward_dir, tmp_path, name):
     def new_job():
-        products = [lambda: read_input(spark, awkward_dir, "stored_product")]
-        inputs = products if name == "stream_category_revenue" else []
-        return STREAMS[name](spark, str(tmp_path / "job"), *inputs)
+        folder, inputs = str(tmp_path / "job"), {}
+        if name == "stream_category_revenue":
+            inputs["read_products"] = lambda: read_input(spark, awkward_dir, "stored_product")
+        if name == "stream_star_load":
+            inputs["merge"] = GrowingStar(spark, folder)
+            inputs["merge"].start_from(Star.of_earlier_load(spark, awkward_dir))
+        return STREAMS[name](spark, folder, **inputs)
 
     rows, arrivals = pq.read_table(f"{awkward_dir}/sales_feed.parquet"), tmp_path / "feed"
     deliver(arrivals, rows[100:])

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.exports import jobs as exports
 from tillstar.incremental.dimensions import CurrentCustomers, ProductHistory
+from tillstar.incremental.merge import FeedMerge
 from tillstar.incremental.sales import CorrectedSales, MonthlySales
 from tillstar.incremental.star import GrowingStar
 from tillstar.operators.rows import row_counts
@@ -124,6 +125,16 @@ def _open_sales(spark: SparkSession, args: Namespace) -> SalesTotals:
     return sales.between(*args.period) if args.period else sales
 
 
+def _open_merge(spark: SparkSession, args: Namespace) -> FeedMerge:
+    job = MERGES[args.name](spark, args.folder)
+    if args.start_from:
+        if isinstance(job, CorrectedSales):
+            raise UsageError("sale-lines always starts empty")
+        open_start = _open_raw if isinstance(job, ProductHistory) else _open_star
+        job.start_from(open_start(spark, args.start_from))
+    return job
+
+
 def _csv_options(args: Namespace) -> CsvOptions:
     return CsvOptions(file_pattern=args.file_pattern, date_format=args.date_format)
 
@@ -164,6 +175,8 @@ _SOURCE = _argument("source", "the STORE to read")
 _TARGET = _argument("target", "the STORE to write")
 _BY_DAY = _argument("--by-day", "partition the wide table and the fact by day", action="store_true")
 _JOB_FOLDER = _argument("folder", "a folder of the job's own, in which it keeps its tables")
+_START_FROM = _argument("--start-from", "the star or wide table to begin with", metavar="STORE")
+_FEED = _argument("feed", "the folder in which Parquet files of the feed arrive")
 _EVERY = _argument("--every", "keep running at this interval, such as '1 minute'")
 _SALES = (
     _SOURCE,
@@ -223,14 +236,15 @@ def load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command(_SOURCE, _TARGET, _BY_DAY)
 def build_star(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the wide table as a star."""
-    target = open_store(spark, args.target, args.by_day)
-    return models.build_star(_open_raw(spark, args.source), target)
+    raw = open_store(spark, args.source).read_for_many_scans(RAW_TABLE, RAW_SALES)
+    return models.build_star(raw, open_store(spark, args.target, args.by_day))
 
 
 @_command(_SOURCE, _TARGET)
 def build_snowflake(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the wide table as a snowflake."""
-    return models.build_snowflake(_open_raw(spark, args.source), open_store(spark, args.target))
+    raw = open_store(spark, args.source).read_for_many_scans(RAW_TABLE, RAW_SALES)
+    return models.build_snowflake(raw, open_store(spark, args.target))
 
 
 @_command(
@@ -270,26 +284,24 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return stored_row_counts(open_store(spark, args.source)).orderBy("table_name")
 
 
-@_command(
-    _name_from(MERGES),
-    _SOURCE,
-    _JOB_FOLDER,
-    _argument("--start-from", "the star or wide table to begin with", metavar="STORE"),
-)
+@_command(_name_from(MERGES), _SOURCE, _JOB_FOLDER, _START_FROM)
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply the new batches of a store's sales_feed table."""
-    job = MERGES[args.name](spark, args.folder)
-    if args.start_from:
-        if isinstance(job, CorrectedSales):
-            raise UsageError("sale-lines always starts empty")
-        open_start = _open_raw if isinstance(job, ProductHistory) else _open_star
-        job.start_from(open_start(spark, args.start_from))
-    return job.apply_feed(open_store(spark, args.source).read("sales_feed", SALES_FEED))
+    feed = open_store(spark, args.source).read("sales_feed", SALES_FEED)
+    return _open_merge(spark, args).apply_feed(feed)
+
+
+@_command(_name_from(MERGES), _FEED, _JOB_FOLDER, _START_FROM, _EVERY)
+def stream_merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a merge on the live feed."""
+    job = ingest.MergeStream(spark, args.folder, _open_merge(spark, args))
+    job.start(read_feed(spark, args.feed), args.every).awaitTermination()
+    return job.result()
 
 
 @_command(
     _name_from(FEED_STREAMS),
-    _argument("feed", "the folder in which Parquet files of the feed arrive"),
+    _FEED,
     _JOB_FOLDER,
     _argument("--star", "where category-revenue finds the products", metavar="STORE"),
     _EVERY,

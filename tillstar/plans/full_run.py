@@ -38,7 +38,7 @@ def run_all(
         return row_counts({"raw": load_replace(source, warehouse)})
 
     def star() -> DataFrame:
-        counts = build_star(warehouse.read(RAW_TABLE, RAW_SALES), warehouse)
+        counts = build_star(warehouse.read_for_many_scans(RAW_TABLE, RAW_SALES), warehouse)
         return counts.where("table_name <> 'raw'")
 
     def publish() -> DataFrame:

@@ -40,7 +40,7 @@ def backfill_dimensions(warehouse: TableStore, raw: DataFrame) -> DataFrame:
     def backfill(dimension: Dimension) -> DataFrame:
         key = dimension.key
         ids = lacking.where(F.col("dimension") == dimension.entity).selectExpr(f"key_id AS {key}")
-        known = skew_join(dimension.sightings(raw), ids, [key], "left_semi").distinct()
+        known = skew_join(dimension.versions(raw), ids, [key], "left_semi")
         rows = scratch.keep(skew_join(ids, known.withColumn("known", F.lit(True)), [key], "left"))
         warehouse.append(dimension.table, rows.drop("known"))
         return rows.agg(

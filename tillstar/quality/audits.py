@@ -1,13 +1,16 @@
-"""Row counts: the quickest check that each stage of a run left what it should."""
+"""Row counts: the quickest check that a delivery brought, and a run left, what it should."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillstar.functions.keys import fingerprint
 from tillstar.operators.rows import labels, row_counts
 from tillstar.reports.catalog import MARTS, REPORTS, mart_table
 from tillstar.reports.totals import SalesTotals
 from tillstar.schemas import RAW_SALES, RAW_TABLE, STAR_TABLES
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.stores import TableStore, UnreadableTableError
+from tillstar.warehouse.star import has_fact_keys
 
 _LAYOUTS = {RAW_TABLE: RAW_SALES, **STAR_TABLES}
 KNOWN_TABLES = (*_LAYOUTS, *REPORTS, *map(mart_table, MARTS))
@@ -28,3 +31,37 @@ def report_row_counts(sales: SalesTotals) -> DataFrame:
     """Count the rows that each standard report should have, without publishing any."""
     shared = sales.computed_once(Scratch(sales.spark, "report-totals"))
     return row_counts({name: report.build(shared) for name, report in REPORTS.items()})
+
+
+def feed_batches(feed: DataFrame, open_days: int = 7) -> DataFrame:
+    """Say what each batch of the feed is made of.
+
+    Its rows divide into ``new_lines``, ``corrections`` (a known line id with other values) and
+    ``resent`` copies of a known row. Across those, ``keyless_rows`` cannot enter the fact, and
+    ``late_rows`` were received over ``open_days`` after their sale.
+    """
+    delay = F.datediff(F.col("received_at").cast("date"), "sale_date")
+    batches = feed.groupBy("batch_no").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(~has_fact_keys()).alias("keyless_rows"),
+        F.count_if(delay > open_days).alias("late_rows"),
+    )
+    first_batch = F.min("batch_no").alias("batch_no")
+    new_rows = (
+        feed.groupBy("id", fingerprint(RAW_SALES))
+        .agg(first_batch)
+        .groupBy("batch_no")
+        .agg(F.count("*").alias("new_rows"), F.count("id").alias("new_rows_with_id"))
+    )
+    ids = feed.groupBy("id").agg(first_batch)
+    new_ids = ids.groupBy("batch_no").agg(F.count("id").alias("new_ids"))
+    counts = batches.join(new_rows, "batch_no", "left").join(new_ids, "batch_no", "left").fillna(0)
+    return counts.selectExpr(
+        "batch_no",
+        "row_count",
+        "new_rows - new_rows_with_id + new_ids AS new_lines",
+        "new_rows_with_id - new_ids AS corrections",
+        "row_count - new_rows AS resent",
+        "keyless_rows",
+        "late_rows",
+    )

@@ -76,3 +76,8 @@ def star_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each of the eighteen reports should have."""
     return audits.report_row_counts(SalesTotals.of(read_input(spark, data_dir, "raw_sales")))
+
+
+def feed_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new, corrected, resent, keyless and late rows of each batch of the feed."""
+    return audits.feed_batches(read_input(spark, data_dir, "sales_feed"))

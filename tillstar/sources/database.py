@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from tillstar.schemas import Columns
-from tillstar.sources.scratch import Scratch, is_local
+from tillstar.sources.scratch import Scratch, is_local, materialize
 from tillstar.sources.stores import TableStore, UnreadableTableError, failure_message, in_layout
 
 log = logging.getLogger(__name__)
@@ -72,6 +72,10 @@ class JdbcStore(TableStore):
             raise UnreadableTableError(f"cannot read {name}: {failure_message(error)}") from error
         return in_layout(table, columns)
 
+    def read_for_many_scans(self, name: str, columns: Columns) -> DataFrame:
+        """Copy the table to scratch space: the database is scanned once, and all scans agree."""
+        return materialize(self.read(name, columns), "database-copy")
+
     def _save(self, name: str, rows: DataFrame, mode: str) -> None:
         """Compute the rows, insert them, and check that the database holds just those.
 
@@ -138,4 +142,6 @@ def trial_database(spark: SparkSession) -> JdbcStore:
         raise RuntimeError(f"set {JDBC_SETTINGS}url to a database that all executors can reach")
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return JdbcStore(spark, {"url": f"jdbc:derby:memory:{uuid4().hex};create=true"})
+    url = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    # It cannot compare the type in which Spark stores text, so filters stay in Spark.
+    return JdbcStore(spark, {"url": url, "pushDownPredicate": "false"})

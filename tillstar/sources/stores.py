@@ -56,6 +56,10 @@ class TableStore(ABC):
     def _save(self, name: str, rows: DataFrame, mode: str) -> None:
         """Write ``rows`` in one of Spark's save modes."""
 
+    def read_for_many_scans(self, name: str, columns: Columns) -> DataFrame:
+        """Read a table from which a job derives several others, each from its own columns."""
+        return self.read(name, columns)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's only content and return the written table."""
         self._save(name, rows, "overwrite")

@@ -1,4 +1,4 @@
-"""Streams that land rows: CSV uploads, the fact, and the feed without its repeats."""
+"""Streams that land rows: CSV uploads, the fact, any merge, and the feed without its repeats."""
 
 from collections.abc import Iterator
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.keys import fingerprint
 from tillstar.functions.measures import total
+from tillstar.incremental.merge import FeedMerge
 from tillstar.quality.star_checks import with_missing_keys
 from tillstar.schemas import FACT_SALES, RAW_SALES, SALES_FEED
 from tillstar.sources import files
@@ -82,6 +83,23 @@ class FactStream(StreamJob):
         return self.fact.read()
 
 
+class MergeStream(StreamJob):
+    """Run a merge on the live feed, with each micro-batch as one of its batches.
+
+    Rows that the merge has already taken by their ``batch_no`` must not be in the stream.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, merge: FeedMerge):
+        super().__init__(spark, folder)
+        self.merge = merge
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        self.merge.apply(rows, f"stream-{batch}")
+
+    def result(self) -> DataFrame:
+        return self.merge.result()
+
+
 class DistinctDeliveryStream(StreamJob):
     """Pass each distinct sale line on once, however far apart its copies arrive.
 

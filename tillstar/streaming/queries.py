@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.incremental.star import GrowingStar
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.stores import FileStore, read_input
 from tillstar.streaming import ingest, live_reports
 from tillstar.streaming.job import read_feed
+from tillstar.warehouse.star import Star
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +23,14 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.FactStream(spark, _folder(spark)).catch_up(_feed(spark, data_dir))
 
 
+def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the stored star kept current, dimensions included; the rows each table gained."""
+    folder = _folder(spark)
+    star = GrowingStar(spark, folder)
+    star.start_from(Star.of_earlier_load(spark, data_dir))
+    return ingest.MergeStream(spark, folder, star).catch_up(_feed(spark, data_dir))
+
+
 def stream_sales_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's sale lines, each distinct one once."""
     job = ingest.DistinctDeliveryStream(spark, _folder(spark))
