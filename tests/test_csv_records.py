@@ -56,6 +56,8 @@ BAD_VALUES = [
     ("sale_date", "2/29/2023"),
     ("sale_date", "31/1/2024"),
     ("sale_date", "1/1/0000"),
+    ("sale_date", "1/1/+999999999"),
+    ("sale_date", "1/1/-999999"),
     ("sale_date", "1/1/2024 and more"),
     ("sale_date", "2024-01-31"),
     ("store_state", "s" * 50 + " "),

@@ -89,16 +89,17 @@ def price_as_of(fact: DataFrame, raw: DataFrame) -> DataFrame:
     days = (
         observed.unionByName(fact.select(day), allowMissingColumns=True)
         .groupBy(day)
-        .agg(F.max("price").alias("price"))
+        .agg(F.max("price").alias("price"), F.bool_or(F.isnull("price")).alias("is_in_fact"))
     )
     so_far = Window.partitionBy("product_id").orderBy("full_date")
     priced_day = F.when(F.col("price").isNotNull(), F.col("full_date"))
     prices = days.select(
         *day,
+        "is_in_fact",
         F.max(priced_day).over(so_far).alias("price_date"),
         F.last("price", ignorenulls=True).over(so_far).alias("list_price"),
     )
-    return skew_join(fact, prices, day, "left").selectExpr(
+    return skew_join(fact, prices.where("is_in_fact"), day, "left").selectExpr(
         "customer_id",
         "product_id",
         "seller_id",

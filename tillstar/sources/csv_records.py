@@ -48,6 +48,7 @@ _FIELD = r'"((?:[^"]++|"")*+)"|([^,]++)'
 # Fields are parsed as text and typed afterwards: the parser's own types are lenient, and would
 # take "12,50" for 1250.
 _FIELDS_AS_TEXT = ddl(dict.fromkeys([*RAW_SALES, "misshapen"], "string"))
+_NOT_TEXT = {name: kind for name, kind in RAW_SALES.items() if kind != "string"}
 _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -59,6 +60,10 @@ _DIALECT = {
 }
 _PARSER_MAX_FIELDS = 20_480
 
+# On these, even Spark's forgiving conversions run for minutes or fail the job.
+_ABSURD_EXPONENT = r"[eE][+-]?.{5}"
+_ABSURD_YEAR = r"\B[+-]\d{6}"
+
 
 def chunks_from_lines(lines: DataFrame, scratch: Scratch, lines_per_chunk: int) -> DataFrame:
     """Gather numbered lines, in any order, into chunks. A long file spreads over many tasks.
@@ -120,7 +125,7 @@ def parse_records(records: DataFrame, date_format: str) -> DataFrame:
     closed = F.when(F.col("status").isNull(), _safe_to_parse(F.col("record_text")))
     fields = records.withColumn("fields", F.from_csv(closed, _FIELDS_AS_TEXT, _DIALECT))
     typed = fields.withColumn("date_format", F.lit(date_format)).selectExpr(
-        "*", *(f"{_converted(name)} AS {name}" for name in RAW_SALES)
+        "*", *(f"{_converted(name)} AS {name}" for name in _NOT_TEXT)
     )
     is_misshapen = F.expr("fields.misshapen IS NOT NULL OR record_text = ''")
     checked = typed.withColumn("bad_column", F.when(~is_misshapen, _first_misfit()))
@@ -131,7 +136,8 @@ def parse_records(records: DataFrame, date_format: str) -> DataFrame:
     outcomes = checked.withColumns(
         {"status": status, "record_text": F.when(status != LOADED, F.col("record_text"))}
     )
-    return outcomes.selectExpr(*QUARANTINE, *RAW_SALES)
+    values = (name if name in _NOT_TEXT else f"fields.{name}" for name in RAW_SALES)
+    return outcomes.selectExpr(*QUARANTINE, *values)
 
 
 def loaded_rows(records: DataFrame) -> DataFrame:
@@ -196,22 +202,20 @@ def _safe_to_parse(record: Column) -> Column:
 
 
 def _converted(name: str) -> str:
-    """Give a field its column's type; null if the text does not fit it."""
+    """Give a number or date field its column's type; null if the text does not fit it."""
     text, kind = f"fields.{name}", RAW_SALES[name]
     if kind == "date":
-        return f"try_to_date(trim({text}), date_format)"
+        return f"try_to_date(IF({text} RLIKE r'{_ABSURD_YEAR}', NULL, trim({text})), date_format)"
     if kind.startswith("decimal"):
-        # An absurd exponent makes even try_cast run for minutes or fail the job.
-        text = f"IF({text} RLIKE '[eE][+-]?.{{5}}', NULL, {text})"
+        text = f"IF({text} RLIKE r'{_ABSURD_EXPONENT}', NULL, {text})"
     return f"try_cast({text} AS {kind})"
 
 
 def _first_misfit() -> Column:
     """Name the leftmost column whose text did not convert or is over its length limit."""
-    faults = {name: f"length({name}) > {limit}" for name, limit in TEXT_LIMITS.items()}
-    for name, kind in RAW_SALES.items():
-        if kind != "string":
-            faults[name] = f"{name} IS NULL AND fields.{name} IS NOT NULL"
+    faults = {name: f"length(fields.{name}) > {limit}" for name, limit in TEXT_LIMITS.items()}
+    for name, kind in _NOT_TEXT.items():
+        faults[name] = f"{name} IS NULL AND fields.{name} IS NOT NULL"
         if kind == "date":
             faults[name] += f" OR year({name}) NOT BETWEEN 1 AND 9999"
     cases = " ".join(f"WHEN {faults[name]} THEN '{name}'" for name in RAW_SALES if name in faults)

@@ -94,7 +94,9 @@ class MergeStream(StreamJob):
         self.merge = merge
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.merge.apply(rows, f"stream-{batch}")
+        # Every scan of a micro-batch reads all its columns, and a merge may scan it many times.
+        with Scratch(self.spark, "micro-batch") as scratch:
+            self.merge.apply(scratch.keep(rows), f"stream-{batch}")
 
     def result(self) -> DataFrame:
         return self.merge.result()

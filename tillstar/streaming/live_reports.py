@@ -4,7 +4,6 @@ Rows count however late they come, so none of these jobs has a watermark.
 """
 
 from collections.abc import Callable
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,13 +127,14 @@ class TrendingProductsStream(StreamJob):
         if first_day is None:
             return
 
-        reach = timedelta(self.window_days - 1)
-        is_covered = F.col("day").between(first_day - reach, last_day + reach)
-        window_starts = F.sequence(F.date_sub("day", reach.days), "day")
+        reach = self.window_days - 1
+        first_start = F.date_sub(F.lit(first_day), reach)
+        is_covered = F.col("day").between(first_start, F.date_add(F.lit(last_day), reach))
+        window_starts = F.sequence(F.date_sub("day", reach), "day")
         units = (
             self.daily_units.read(only=lambda days: days.where(is_covered))
             .withColumn("window_start", F.explode(window_starts))
-            .where(F.col("window_start").between(first_day - reach, last_day))
+            .where(F.col("window_start").between(first_start, last_day))
             .groupBy("window_start", "product_id")
             .agg(F.sum("total_sold").alias("total_sold"))
         )
