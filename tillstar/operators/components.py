@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +16,33 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     a link a ``component``, which is the id of some node in it.
 
     A link ties each of its nodes to its least one and not to all others, so a link that millions
-    share costs no more than its rows. Each pass then ranks the nodes by a fresh hash and merges
-    every node into its best-ranked neighbour. A chain shrinks by about half per pass, and only
-    unfinished components go on.
+    share costs no more than its rows.
     """
     scratch = Scratch(memberships.sparkSession, "components")
-    edges = scratch.keep(_edges_to_least_node(memberships))
+    merges, no_edges = contract(scratch.keep(_edges_to_least_node(memberships)), scratch)
+    return follow(merges) if merges else no_edges.toDF("node", "component")
+
+
+def contract(
+    edges: DataFrame, scratch: Scratch, leaving: int = 0
+) -> tuple[list[DataFrame], DataFrame]:
+    """Merge nodes along stored ``edges`` (``low``, ``high``) until at most ``leaving`` are left.
+
+    Each pass ranks the nodes by a fresh hash and merges every node into its best-ranked neighbour.
+    A chain shrinks by about half per pass, and only unfinished components go on. Returns each
+    pass's table of ``node`` and ``component``, and the remaining edges.
+    """
     merges = []
-    while not edges.isEmpty():
+    while edges.count() > leaving:
         merges.append(scratch.keep(_best_ranked_neighbours(edges, seed=len(merges))))
         edges = scratch.keep(_contracted(edges, merges[-1]))
+    return merges, edges
+
 
-    components = merges.pop() if merges else edges.toDF("node", "component")
-    for earlier in reversed(merges):
+def follow(merges: Sequence[DataFrame]) -> DataFrame:
+    """Give each ``node`` of the first of successive merges the ``component`` that it ends up in."""
+    components = merges[-1]
+    for earlier in reversed(merges[:-1]):
         later = components.toDF("component", "final")
         components = skew_join(earlier, later, ["component"], "left").select(
             "node", F.coalesce("final", "component").alias("component")

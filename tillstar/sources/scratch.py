@@ -8,6 +8,7 @@ import re
 import tempfile
 import threading
 from collections.abc import Mapping
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,17 +50,17 @@ class Scratch:
         self._file_system.mkdirs(self._own_folder)
         self._file_system.deleteOnExit(self._own_folder)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, **write_options: str) -> DataFrame:
         """Compute ``rows`` once, write them here and return the written table."""
         path = f"{self.path}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**write_options).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(files.literal(path))
 
     def keep_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Keep several tables, side by side."""
         return run_concurrently(self.spark, lambda name: self.keep(tables[name]), tables)
 
-    def __enter__(self) -> "Scratch":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_failure: object) -> None:
