@@ -84,7 +84,8 @@ def fit_quality_model(
         features = FourierFeatures(centre, draws / (bandwidth * spread[:, None]))
 
         gram, targets = _normal_equations(examples, features)
-        inverse = np.linalg.inv(gram + penalty * np.eye(features.count))
+        # By eigenvalues, as OpenBLAS can deadlock in an LU inverse once the JVM has been forked.
+        inverse = np.linalg.pinv(gram + penalty * np.eye(features.count), hermitian=True)
         weights = inverse @ targets
         pools = _left_out_scores(examples, features, inverse, weights)
     return QualityModel(features, weights, isotonic_curve(pools))
