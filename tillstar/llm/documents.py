@@ -48,9 +48,15 @@ def with_findings(
     )
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Keep one row of each ``doc_id``: one with the greatest text, so that reruns agree on that."""
+    chosen = F.max_by(F.struct("*"), whole_text()).alias("row")
+    return docs.groupBy("doc_id").agg(chosen).select("row.*")
+
+
 def spare_name(table: DataFrame, name: str) -> str:
     """Return a name like ``name`` for a working column that no column of ``table`` has."""
     taken = {column.lower() for column in table.columns}
-    while (name := f"_{name}") in taken:
-        pass
+    while name in taken:
+        name = f"_{name}"
     return name
