@@ -56,6 +56,20 @@ class Words:
         """Say which text each word is in."""
         return np.searchsorted(self.offsets, word_numbers, side="right") - 1
 
+    @cached_property
+    def places(self) -> np.ndarray:
+        """The code points of the batch before each word, and in all."""
+        return self._code_points_before(np.append(self.starts, len(self.utf8.values)))
+
+    @cached_property
+    def text_places(self) -> np.ndarray:
+        """The code points of the batch before each text, and in all."""
+        return self._code_points_before(self.utf8.offsets)
+
+    def _code_points_before(self, byte_places: np.ndarray) -> np.ndarray:
+        continuations = np.flatnonzero(self.utf8.values >> 6 == 0b10)
+        return byte_places - np.searchsorted(continuations, byte_places)
+
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
         """Running sums of word hash times base to the word's number, and the inverse powers."""
