@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm import neighbours, packing, token_files
+from tillstar.llm.bpe import BpeCodec
+from tillstar.llm.jaccard_join import JaccardJoin
+from tillstar.llm.language_model import LanguageModel
+from tillstar.llm.pii import ENTITY_PATTERNS, Sanitiser
 from tillstar.llm.quality import fit_quality_model
+from tillstar.llm.repeats import RepeatRemover
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.stores import FileStore
 
@@ -23,6 +28,43 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(neighbours.build_index(embeddings), queries, count=5)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, 80% Jaccard similarity or more."""
+    return JaccardJoin().groups(_documents(spark, data_dir))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
+    codec = BpeCodec(tokenizer_path(BYTE_TOKENIZER))
+    encoded = codec.encode(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        "ids",
+    )
+    return codec.decode(encoded).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data and revealing terms: counts, spans and the sanitised text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(texts, ",")
+
+    sanitised = Sanitiser().sanitise(_documents(spark, data_dir))
+    return sanitised.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in ENTITY_PATTERNS),
+        F.sha2(listed(of_kinds(*ENTITY_PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+        "text",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     pieces = packing.cut_documents(_documents(spark, data_dir), tokenizer_path(WORD_TOKENIZER), 1)
@@ -46,6 +88,18 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model trained on four fifths of the documents."""
+    return LanguageModel().score(_documents(spark, data_dir), held_out=_in_fold(1, folds=5))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines and passages that occurred before, and where those were."""
+    shortened = RepeatRemover().remove(_documents(spark, data_dir))
+    removed = F.aggregate("removed_spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    return shortened.withColumn("removed_chars", removed.cast("long"))
+
+
 def tokenizer_path(name: str) -> Path:
     """Locate a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
     return Path(os.environ["TOKENIZER_DIR"], name)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillstar.llm.ragged import Ragged
+from tillstar.llm.ragged import Ragged, offsets_of
 from tillstar.session import session_settings
 from tillstar.sources import files
 from tillstar.sources.scratch import Scratch
@@ -44,10 +44,14 @@ class Workspace(Scratch):
 
 def slices(cells: pa.Array) -> Iterator[slice]:
     """Cut a column of texts or binary cells into runs of about ``SLICE_BYTES``, between cells."""
-    sizes = pc.binary_length(cells).fill_null(0).to_numpy() + 1
-    slice_numbers = (np.cumsum(sizes) - sizes) // SLICE_BYTES
-    firsts = np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist()
-    return (slice(first, end) for first, end in pairwise([*firsts, len(cells)]))
+    return runs_of(pc.binary_length(cells).fill_null(0).to_numpy(), SLICE_BYTES)
+
+
+def runs_of(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """Cut rows into runs whose ``sizes``, but for the last row's, add up to less than ``total``."""
+    run_numbers = offsets_of(sizes)[:-1] // total
+    firsts = np.flatnonzero(np.diff(run_numbers, prepend=-1)).tolist()
+    return (slice(first, end) for first, end in pairwise([*firsts, len(sizes)]))
 
 
 def map_batches(

@@ -18,7 +18,7 @@ _LONGEST_REMEMBERED = 48
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 # Made up to hold every kind of place at which a text is cut, and plain words in both cases.
-_PROBE = f"It's a tesT,  of\n\n  Words.\n12345 .. e.g. \tx  y \n{_LETTERS} z "
+_PROBE = f"It's a tesT,  of\n\n  Words.\n12345 .. e.g. \tx\xa0 y \n{_LETTERS} z "
 
 
 def read_tokenizer(path: str | os.PathLike) -> str:
