@@ -9,9 +9,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import skew_join
+
 KEY = ("doc_id", "text_hash")
 KEY_SCHEMA = "doc_id long, text_hash long"
 
+# A merge join would sort, and at scale spill, every text. A hash join lets them stream past.
+_WITHOUT_SORTING = "shuffle_hash"
+
 
 def keyed(docs: DataFrame, *others: Column) -> DataFrame:
     """Select the key columns, the ``text`` with null as empty, and ``others``."""
@@ -28,6 +33,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def chosen_texts(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Keep the keyed texts that have a row in ``chosen``, and add that row's other columns."""
+    return skew_join(texts, chosen.hint(_WITHOUT_SORTING), KEY)
+
+
 def with_findings(
     docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
@@ -42,7 +52,7 @@ def with_findings(
     same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.col(own_hash) == F.col(text_hash))
     return (
         docs.withColumn(own_hash, F.xxhash64(whole_text()))
-        .join(findings.toDF(doc_id, text_hash, found), same, "left")
+        .join(findings.toDF(doc_id, text_hash, found).hint(_WITHOUT_SORTING), same, "left")
         .withColumns(derive(F.col(found)))
         .drop(own_hash, doc_id, text_hash, found)
     )

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.documents import KEY, KEY_SCHEMA, keyed, with_findings
+from tillstar.llm.documents import KEY, KEY_SCHEMA, chosen_texts, keyed, with_findings
 from tillstar.llm.ragged import ranges
 from tillstar.llm.spans import merge_overlaps, rewrite
 from tillstar.llm.tasks import Columns, Workspace, map_batches, map_slices, slices
@@ -58,7 +58,7 @@ class RepeatRemover:
             repeats = workspace.keep(_later_occurrences(units.where("is_line")))
             if self.passage_words:
                 marks = workspace.keep(_marks(_repeated(units.where("NOT is_line")), repeats))
-                passages = map_slices(skew_join(texts, marks, KEY), self._passages, _UNITS)
+                passages = map_slices(chosen_texts(texts, marks), self._passages, _UNITS)
                 repeats = repeats.union(_later_occurrences(workspace.keep(passages)))
             findings = materialize(merge_overlaps(repeats), "repeated-spans")
 
