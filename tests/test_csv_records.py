@@ -1,7 +1,7 @@
 """Cutting and typing CSV records. The malformed text here is made up for the tests."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -19,7 +19,7 @@ from tests.support import (
 from tillstar.schemas import CSV_LINES
 from tillstar.session import session_settings
 from tillstar.sources.csv_files import CsvFiles, CsvLines, CsvOptions
-from tillstar.sources.csv_records import loaded_rows, quarantined_rows, split_records
+from tillstar.sources.csv_records import loaded_rows, quarantined_rows
 from tillstar.sources.scratch import Scratch
 
 # Column, field as written, and the value it loads as.
@@ -118,34 +118,74 @@ def test_values_that_do_not_fit_name_their_column(spark):
     written = [csv_fields(**{name: text}, supplier_city="c" * 101) for name, text in BAD_VALUES]
     records = parsed(from_lines(spark, {"MOCK_DATA.csv": csv_file(*written)}))
     assert rows_of(quarantined_rows(records)) == Counter(
-        ("MOCK_DATA.csv", line_no, "bad_value", name, text)
+        ("MOCK_DATA.csv", line_no, "bad_value", name, text, 0)
         for line_no, ((name, _), text) in enumerate(zip(BAD_VALUES, written), 2)
     )
 
 
-@pytest.mark.parametrize("lines_per_chunk", [1, 3, 1000])
-def test_records_do_not_depend_on_where_chunks_end(spark, like_a_cluster, lines_per_chunk):
-    draw = random.Random(lines_per_chunk)
+@pytest.mark.parametrize("lines_per_block", [1, 3, 1000])
+def test_records_do_not_depend_on_where_blocks_end(spark, like_a_cluster, lines_per_block):
+    draw = random.Random(lines_per_block)
     files = {
         f"MOCK_DATA{number}.csv": "".join(draw.choices('aa,"\n\n\n', k=draw.randrange(80))) + "\n"
         for number in range(60)
     }
-    source = from_lines(spark, files, lines_per_chunk=lines_per_chunk)
+    source = from_lines(spark, files, lines_per_block=lines_per_block, part_bytes=12)
     found = {name: [] for name in files}
-    for record in split_records(source.chunks(Scratch(spark, "test"))).orderBy("line_no").collect():
+    for record in source.cut(Scratch(spark, "test")).orderBy("line_no", "part").collect():
         records = found[record.file_name]
-        assert (record.status == "header") == (not records)
-        if record.status == "continued":
+        assert (record.status == "header") == (record.line_no == 1)
+        if record.part:
+            assert record.line_no == records[-1][0]
             records[-1] = (records[-1][0], f"{records[-1][1]}\n{record.record_text}")
         else:
             records.append((record.line_no, record.record_text))
     assert found == {name: scan_records(content) for name, content in files.items()}
 
 
+def test_the_length_of_a_record_does_not_change_its_values(spark):
+    sloppy = {"customer_first_name": '"a" ', "customer_last_name": 'a""b', "store_name": "\uffff"}
+    written = [
+        csv_fields(**sloppy, product_description="d" * length, supplier_country="Peru")
+        for length in (1, 21_000)
+    ]
+    loaded = loaded_rows(parsed(from_lines(spark, {"MOCK_DATA.csv": csv_file(*written)})))
+    assert rows_of(loaded.select(*sloppy, "supplier_country")) == {("a ", "ab", "\uffff", "Peru"): 2}
+
+
+@pytest.mark.parametrize("part_bytes", [10**6, 100])
+def test_the_quarantine_is_the_same_however_a_file_is_read(spark, tmp_path, part_bytes):
+    stray = 'a,"' + "one, line\r\n" * 60 + 'more",b'
+    too_long = csv_fields(store_state='"' + "line\n" * 60 + '"')
+    unclosed = '"never' + "\nclosed" * 80
+    files = {"MOCK_DATA.csv": csv_file(f"{stray}\r", csv_fields(), too_long, "short\r", unclosed)}
+    folder, small = write_files(tmp_path, files), {"whole_file_bytes": 0, "lines_per_block": 7}
+    sources = [
+        CsvFiles(spark, folder, CsvOptions(part_bytes=part_bytes)),
+        CsvFiles(spark, folder, CsvOptions(part_bytes=part_bytes, **small)),
+        from_lines(spark, files, part_bytes=part_bytes),
+    ]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        rows, *others = (sorted(quarantined_rows(parsed(source)).collect()) for source in sources)
+    assert others == [rows, rows]
+
+    records = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row.part):
+        records[row.line_no, row.status].append(row.record_text)
+        assert row.status == "bad_value" or len(row.record_text) < part_bytes + 12
+    assert {place: "\n".join(parts) for place, parts in records.items()} == {
+        (2, "field_count"): stray,
+        (64, "bad_value"): too_long,
+        (125, "field_count"): "short",
+        (126, "open_quote"): unclosed,
+    }
+
+
 def test_line_numbers_may_start_anywhere_and_have_gaps(spark):
     lines = csv_lines({"MOCK_DATA.csv": csv_file(csv_fields(store_name='"a\nb"'), csv_fields())})
     spaced = [line | {"line_no": 10 * line["line_no"] - 25} for line in lines]
-    records = parsed(CsvLines(table(spark, spaced, CSV_LINES), CsvOptions(lines_per_chunk=4)))
+    options = CsvOptions(lines_per_block=4, whole_file_bytes=0)
+    records = parsed(CsvLines(table(spark, spaced, CSV_LINES), options))
     assert rows_of(records.select("line_no", "status", "store_name")) == Counter(
         [(-15, "header", None), (-5, "loaded", "a\nb"), (15, "loaded", None)]
     )
@@ -158,7 +198,7 @@ def test_large_and_small_files_give_back_the_rows_they_were_written_from(spark,
         "MOCK_DATA [2].csv": csv_file(*map(csv_record, few)),
         "notes.txt": "no sales\n",
     }
-    options = CsvOptions(whole_file_bytes=5_000, lines_per_chunk=50)
+    options = CsvOptions(whole_file_bytes=5_000, lines_per_block=50)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         records = parsed(CsvFiles(spark, write_files(tmp_path / "in {x}", files), options))
 
@@ -170,7 +210,7 @@ def test_large_and_small_files_give_back_the_rows_they_were_written_from(spark,
 
 def test_small_files_are_cut_without_a_shuffle(spark, tmp_path):
     source = CsvFiles(spark, write_files(tmp_path, {"MOCK_DATA.csv": csv_file(csv_fields())}))
-    assert "Exchange" not in executed_plan(split_records(source.chunks(Scratch(spark, "test"))))
+    assert "Exchange" not in executed_plan(source.cut(Scratch(spark, "test")))
 
 
 def test_windows_line_ends_a_missing_last_one_and_another_date_format(spark, tmp_path):

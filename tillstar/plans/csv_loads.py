@@ -33,7 +33,7 @@ def load_replace(source: CsvSource, target: TableStore) -> DataFrame:
         records = source.records(scratch)
         is_bad = F.col("status").isin(*FAULTS)
         fault = F.when(is_bad, F.struct("file_name", "line_no", "status", "bad_column"))
-        file_count, good, bad, first_fault = records.agg(
+        file_count, good, bad, first_fault = records.where("part = 0").agg(
             F.count_if(F.col("status") == HEADER),
             F.count_if(F.col("status") == LOADED),
             F.count_if(is_bad),
@@ -82,7 +82,7 @@ def load_with_quarantine(source: CsvSource, target: TableStore) -> DataFrame:
     target.replace_all(
         {RAW_TABLE: loaded_rows(records), QUARANTINE_TABLE: quarantined_rows(records)}
     )
-    return records.where(F.col("status").isin(LOADED, *FAULTS)).select(
+    return records.where((F.col("status") != HEADER) & (F.col("part") == 0)).select(
         "file_name",
         "line_no",
         "status",

@@ -17,12 +17,22 @@ _FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
 
 @dataclass(frozen=True)
 class CsvOptions:
-    """Which files of a delivery hold sales, how they write dates, and how large a chunk may get."""
+    """Which files of a delivery hold sales, how they write dates, and how the work is divided.
+
+    A file of up to ``whole_file_bytes`` is cut as one text, and a longer one in blocks of lines;
+    neither size changes the result. Misshapen text is kept in parts of about ``part_bytes``.
+    """
 
     file_pattern: str = "MOCK_DATA*.csv"
     date_format: str = "M/d/yyyy"
-    lines_per_chunk: int = csv_records.LINES_PER_CHUNK
+    lines_per_block: int = 16_384
     whole_file_bytes: int = 8 * 1024 * 1024
+    part_bytes: int = 8 * 1024 * 1024
+
+    @property
+    def small_bytes(self) -> int:
+        """The size up to which a file is cut as one text; such a file never needs parts."""
+        return min(self.whole_file_bytes, self.part_bytes)
 
 
 class CsvSource(ABC):
@@ -34,12 +44,20 @@ class CsvSource(ABC):
 
     def records(self, scratch: Scratch) -> DataFrame:
         """Parse every record once into ``scratch``; see :func:`csv_records.parse_records`."""
-        records = csv_records.split_records(self.chunks(scratch))
-        return scratch.keep(csv_records.parse_records(records, self.options.date_format))
+        return scratch.keep(csv_records.parse_records(self.cut(scratch), self.options.date_format))
+
+    def cut(self, scratch: Scratch) -> DataFrame:
+        """Cut the files that match the pattern into records."""
+        small_files, long_lines = self._by_size(scratch)
+        records = csv_records.records_of_files(small_files)
+        if long_lines is None:
+            return records
+        sizes = self.options.lines_per_block, self.options.part_bytes
+        return records.unionByName(csv_records.records_of_lines(long_lines, *sizes))
 
     @abstractmethod
-    def chunks(self, scratch: Scratch) -> DataFrame:
-        """Cut the files that match the pattern into chunks."""
+    def _by_size(self, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
+        """Return the small files whole, and the numbered lines of the long ones if there are any."""
 
 
 class CsvLines(CsvSource):
@@ -49,19 +67,24 @@ class CsvLines(CsvSource):
         super().__init__(lines.sparkSession, options)
         self.lines = lines
 
-    def chunks(self, scratch: Scratch) -> DataFrame:
+    def _by_size(self, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
         literal = re.sub(r"[\\%_]", r"\\\g<0>", self.options.file_pattern)
         matches = F.col("file_name").like(literal.replace("*", "%").replace("?", "_"))
-        return csv_records.chunks_from_lines(
-            self.lines.where(matches), scratch, self.options.lines_per_chunk
-        )
+        lines = self.lines.where(matches)
+        sizes = lines.groupBy("file_name").agg(F.sum(F.octet_length("line_text") + 1).alias("size"))
+        long_files = sizes.where(F.col("size") > self.options.small_bytes)
+        if long_files.isEmpty():
+            return _gathered_files(lines), None
+        long_files = scratch.keep(long_files)
+        small, long = (lines.join(long_files, "file_name", how) for how in ("anti", "semi"))
+        return _gathered_files(small), long
 
 
 class CsvFiles(CsvSource):
     """The files in one folder, given as the folder or as a list of its files.
 
-    A small file is one chunk and is parsed where it is read, without a shuffle. A large one is
-    read in byte ranges by many tasks.
+    A small file is parsed where it is read, without a shuffle. A long one is read in byte ranges
+    by many tasks.
     """
 
     def __init__(
@@ -70,16 +93,11 @@ class CsvFiles(CsvSource):
         super().__init__(spark, options)
         self.paths = [paths] if isinstance(paths, str) else list(paths)
 
-    def chunks(self, scratch: Scratch) -> DataFrame:
-        is_small = f"_metadata.file_size <= {self.options.whole_file_bytes}"
-        chunks = _whole_file_chunks(self._read(wholetext=True).where(is_small))
+    def _by_size(self, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
+        is_small = f"_metadata.file_size <= {self.options.small_bytes}"
+        small_files = _whole_files(self._read(wholetext=True).where(is_small))
         long_files = self._read(wholetext=False).where(f"NOT {is_small}")
-        if long_files.isEmpty():
-            return chunks
-        lines = _numbered_lines(long_files, scratch)
-        return chunks.unionByName(
-            csv_records.chunks_from_lines(lines, scratch, self.options.lines_per_chunk)
-        )
+        return small_files, None if long_files.isEmpty() else _numbered_lines(long_files, scratch)
 
     def _read(self, wholetext: bool) -> DataFrame:
         return self.spark.read.text(
@@ -90,13 +108,19 @@ class CsvFiles(CsvSource):
         )
 
 
-def _whole_file_chunks(contents: DataFrame) -> DataFrame:
+def _gathered_files(lines: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("lines")
+    text = r"concat(array_join(lines.line_text, '\n'), '\n') AS text"
+    gathered = lines.groupBy("file_name").agg(in_order)
+    return gathered.selectExpr("file_name", "lines.line_no AS line_nos", text)
+
+
+def _whole_files(contents: DataFrame) -> DataFrame:
     texts = contents.selectExpr(
         _FILE_NAME, r"IF(endswith(value, '\n'), value, concat(value, '\n')) AS text"
     )
     return texts.selectExpr(
         "file_name",
-        f"'{csv_records.AT_START}' AS position",
         r"sequence(1, octet_length(text) - octet_length(replace(text, '\n'))) AS line_nos",
         "text",
     )

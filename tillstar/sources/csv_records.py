@@ -1,120 +1,115 @@
 """Cut CSV text into sales records, then type and validate them.
 
 Spark's CSV reader cannot say on which line a record starts or which value is at fault, and it
-reads a file with quoted line breaks in a single task. So files are first cut into *chunks*, runs
-of lines that begin and end between records, and each record is then parsed with ``from_csv``.
+reads a file with quoted line breaks in a single task. So records and fields are cut here, by one
+rule: every quote switches between outside and inside, and a doubled quote inside stands for one.
 
-A chunk has the columns ``file_name``, ``position`` (one of the three below), ``line_nos`` and
-``text``, in which every line ends with a line feed.
+A cut record has ``file_name``, ``line_no``, ``part``, ``record_text`` and a ``status``, which is
+null until something is known. A small file is cut as one text and a long one line by line, with the
+same result.
 """
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.schemas import RAW_SALES, TEXT_LIMITS, Columns, ddl
-from tillstar.sources.scratch import Scratch
-
-# Where a chunk lies in its file.
-AT_START = "at_start"
-FURTHER_ON = "further_on"
-IN_UNCLOSED_QUOTE = "in_unclosed_quote"
+from tillstar.operators.joins import skew_join
+from tillstar.schemas import RAW_SALES, TEXT_LIMITS, Columns
 
-# What a record turned out to be. A record that never closes its quote takes up the rest of its
-# file; text beyond its first chunk follows in CONTINUED rows, so that no row grows without bound.
+# What a record turned out to be.
 HEADER = "header"
 LOADED = "loaded"
 OPEN_QUOTE = "open_quote"
 FIELD_COUNT = "field_count"
 BAD_VALUE = "bad_value"
-CONTINUED = "continued"
 FAULTS = (OPEN_QUOTE, FIELD_COUNT, BAD_VALUE)
 
+# A stray quote can make one record of a whole file. Its text then comes in parts with ascending
+# numbers, each with the record's line and reason; joined by line feeds they give the original.
+# Every record has a part 0.
 QUARANTINE: Columns = {
     "file_name": "string",
     "line_no": "int",
     "status": "string",
     "bad_column": "string",
     "record_text": "string",
+    "part": "int",
 }
 
-LINES_PER_CHUNK = 16_384
-
-# A doubled quote closes and reopens the quoting. The possessive repeat keeps matching linear.
+# The possessive repeats keep matching linear, and off the stack.
 _RECORD = r'(?!\z)[^\n"]*(?:"[^"]*"?[^\n"]*)*+\n?'
-_FIELD = r'"((?:[^"]++|"")*+)"|([^,]++)'
+_FIELD = r'([^,"]*(?:"[^"]*"[^,"]*)*+),'
+# A quoted stretch, and the quote that follows it at once if that one is doubled.
+_QUOTED = r'"([^"]*)"(?=(")?)'
+_ALL_BUT_SEPARATORS = r'"[^"]*"?|[^,"]+'
 
-# Fields are parsed as text and typed afterwards: the parser's own types are lenient, and would
-# take "12,50" for 1250.
-_FIELDS_AS_TEXT = ddl(dict.fromkeys([*RAW_SALES, "misshapen"], "string"))
 _NOT_TEXT = {name: kind for name, kind in RAW_SALES.items() if kind != "string"}
-_DIALECT = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "multiLine": "true",
-    "columnNameOfCorruptRecord": "misshapen",
-    # With a null marker that no file holds, only an unquoted empty field is null.
-    "nullValue": uuid4().hex,
-    "emptyValue": "",
-}
-_PARSER_MAX_FIELDS = 20_480
+_AS_WRITTEN = {name: f"get(fields, {place})" for place, name in enumerate(RAW_SALES)}
 
 # On these, even Spark's forgiving conversions run for minutes or fail the job.
 _ABSURD_EXPONENT = r"[eE][+-]?.{5}"
 _ABSURD_YEAR = r"\B[+-]\d{6}"
 
 
-def chunks_from_lines(lines: DataFrame, scratch: Scratch, lines_per_chunk: int) -> DataFrame:
-    """Gather numbered lines, in any order, into chunks. A long file spreads over many tasks.
-
-    Lines are dealt into blocks by their number. Where a block starts inside a record, its lines
-    up to the end of the quoted value move to the block in which that value began.
-    """
-    line_no = F.col("line_no")
-    lines = lines.withColumn("block", F.floor(line_no / lines_per_chunk))
-    if lines.where(~line_no.between(0, lines_per_chunk - 1)).isEmpty():
-        return _gathered(lines, F.lit(AT_START))
-
-    placed = lines.join(scratch.keep(_later_blocks(lines)), ["file_name", "block"], "left")
-    opening_block = F.floor(F.col("opened_on") / lines_per_chunk)
-    home = F.when(line_no <= F.col("closed_on"), opening_block)
-    position = (
-        F.when(F.expr("bool_or(is_later IS NULL)"), AT_START)
-        .when(F.expr("bool_or(opened_on IS NOT NULL AND closed_on IS NULL)"), IN_UNCLOSED_QUOTE)
-        .otherwise(FURTHER_ON)
-    )
-    return _gathered(placed.withColumn("block", F.coalesce(home, "block")), position)
-
-
-def split_records(chunks: DataFrame) -> DataFrame:
-    """Give one row per record: ``file_name``, ``line_no``, ``record_text`` and ``status``.
-
-    The status is set only for what is not to be parsed: headers and unclosed records.
-    """
-    texts = F.when(F.col("position") == IN_UNCLOSED_QUOTE, F.array("text")).otherwise(
-        F.regexp_extract_all("text", F.lit(_RECORD), 0)
-    )
+def records_of_files(contents: DataFrame) -> DataFrame:
+    """Cut files given as ``file_name``, ``line_nos`` and a ``text`` that ends with a line feed."""
+    texts = F.regexp_extract_all("text", F.lit(_RECORD), 0).alias("texts")
     line_feeds = _occurrences("text", r"'\n'")
     line_in_record = f"flatten(transform(texts, text -> sequence(1, {line_feeds})))"
     starts = f"array_compact(zip_with(line_nos, {line_in_record}, (n, i) -> IF(i = 1, n, NULL)))"
-    records = chunks.select("file_name", "position", "line_nos", texts.alias("texts")).selectExpr(
+    records = contents.select("file_name", "line_nos", texts).selectExpr(
         "file_name",
-        "position",
         f"""posexplode(zip_with({starts}, texts, (n, text) -> struct(n AS line_no, text AS text)))
             AS (index, record)""",
     )
     return records.selectExpr(
         "file_name",
         "record.line_no",
+        "0 AS part",
         r"left(record.text, length(record.text) - IF(endswith(record.text, '\r\n'), 2, 1))"
         " AS record_text",
-        f"""CASE WHEN position = '{AT_START}' AND index = 0 THEN '{HEADER}'
-                 WHEN position = '{IN_UNCLOSED_QUOTE}' THEN '{CONTINUED}'
+        f"""CASE WHEN index = 0 THEN '{HEADER}'
                  WHEN {_has_odd_quotes("record.text")} THEN '{OPEN_QUOTE}' END AS status""",
     )
 
 
+def records_of_lines(lines: DataFrame, lines_per_block: int, part_bytes: int) -> DataFrame:
+    """Cut files of any length, given as numbered lines in any order, on many tasks.
+
+    Only the lines of one record are ever gathered. If that is no record to parse, which is decided
+    beforehand, they are gathered in parts: a part has the lines that start within ``part_bytes``.
+    """
+    placed = _placed(lines, lines_per_block)
+    alone = placed.where("NOT (starts_inside OR switches)").selectExpr(
+        "file_name",
+        "line_no",
+        "0 AS part",
+        f"{_without_return('line_text')} AS record_text",
+        f"IF(offset = 0, '{HEADER}', NULL) AS status",
+    )
+
+    spread, record = placed.where("starts_inside OR switches"), ["file_name", "record"]
+    from_outside = F.expr("IF(starts_inside, concat('\"', line_text), line_text)")
+    separators = F.sum(F.length(F.regexp_replace(from_outside, _ALL_BUT_SEPARATORS, "")))
+    status = (
+        F.when(F.min("offset") == 0, HEADER)
+        .when(F.count_if("switches") == 1, OPEN_QUOTE)
+        .when(separators != len(RAW_SALES) - 1, FIELD_COUNT)
+    )
+    shapes = spread.groupBy(record).agg(
+        status.alias("status"), F.min("offset").alias("start"), F.max("offset").alias("last")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    text = f"IF(offset < last, text, {_without_return('text')}) AS record_text"
+    gathered = (
+        skew_join(spread, shapes.where("status IS NOT NULL"), record, "left")
+        .withColumn("part", F.expr(f"int(ifnull((offset - start) DIV {part_bytes}, 0))"))
+        .groupBy(*record, "part", "status", "last")
+        .agg(F.array_join(in_order, "\n").alias("text"), F.max("offset").alias("offset"))
+        .selectExpr("file_name", "record AS line_no", "part", text, "status")
+    )
+    return alone.unionByName(gathered)
+
+
 def parse_records(records: DataFrame, date_format: str) -> DataFrame:
     """Add the typed sales columns, the final ``status`` and, for a bad value, its ``bad_column``.
 
@@ -122,12 +117,13 @@ def parse_records(records: DataFrame, date_format: str) -> DataFrame:
     for records that do not load. Write the result before filtering it: a filter pushed into these
     expressions would parse each record again for every column.
     """
-    closed = F.when(F.col("status").isNull(), _safe_to_parse(F.col("record_text")))
-    fields = records.withColumn("fields", F.from_csv(closed, _FIELDS_AS_TEXT, _DIALECT))
+    closed = F.when(F.col("status").isNull(), F.concat("record_text", F.lit(",")))
+    written = F.regexp_extract_all(closed, F.lit(_FIELD), 1)
+    fields = records.withColumn("fields", F.transform(written, _unquoted))
     typed = fields.withColumn("date_format", F.lit(date_format)).selectExpr(
         "*", *(f"{_converted(name)} AS {name}" for name in _NOT_TEXT)
     )
-    is_misshapen = F.expr("fields.misshapen IS NOT NULL OR record_text = ''")
+    is_misshapen = F.array_size("fields") != len(RAW_SALES)
     checked = typed.withColumn("bad_column", F.when(~is_misshapen, _first_misfit()))
     status = F.coalesce(
         "status",
@@ -136,7 +132,7 @@ def parse_records(records: DataFrame, date_format: str) -> DataFrame:
     outcomes = checked.withColumns(
         {"status": status, "record_text": F.when(status != LOADED, F.col("record_text"))}
     )
-    values = (name if name in _NOT_TEXT else f"fields.{name}" for name in RAW_SALES)
+    values = (name if name in _NOT_TEXT else f"{_AS_WRITTEN[name]} AS {name}" for name in RAW_SALES)
     return outcomes.selectExpr(*QUARANTINE, *values)
 
 
@@ -147,63 +143,55 @@ def loaded_rows(records: DataFrame) -> DataFrame:
 
 def quarantined_rows(records: DataFrame) -> DataFrame:
     """Take the bad records out of parsed ones, with their place, reason and original text."""
-    return records.where(F.col("status").isin(*FAULTS, CONTINUED)).select(*QUARANTINE)
+    return records.where(F.col("status").isin(*FAULTS)).select(*QUARANTINE)
 
 
-def _later_blocks(lines: DataFrame) -> DataFrame:
-    """List the blocks after a file's first. One that starts inside quotes has ``opened_on``, the
-    line on which they opened, and ``closed_on``, the line on which they close, if they ever do.
+def _placed(lines: DataFrame, lines_per_block: int) -> DataFrame:
+    """Give each line its byte ``offset``, whether it ``starts_inside`` quotes, and its ``record``.
 
-    Only a line with an odd number of quotes switches between outside and inside, so counting
-    those lines per block is enough.
+    Only a line with an odd number of quotes ``switches`` between outside and inside, and a record
+    that a line continues began on the last such line. All three are running figures: each block of
+    lines computes its own and adds those of the blocks before it.
     """
-    switch = F.when(F.expr(_has_odd_quotes("line_text")), F.col("line_no"))
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.count(switch).alias("switches"),
-        F.min(switch).alias("first_switch"),
-        F.max(switch).alias("last_switch"),
+    lines = lines.selectExpr(
+        "*",
+        f"floor(line_no / {lines_per_block}) AS block",
+        f"{_has_odd_quotes('line_text')} AS switches",
     )
-    in_file = Window.partitionBy("file_name")
-    before = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    onwards = in_file.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, 0)
-    starts_inside = F.sum("switches").over(before) % 2 == 1
-    return blocks.select(
-        "file_name",
-        "block",
-        (F.count("*").over(before) > 0).alias("is_later"),
-        F.when(starts_inside, F.max("last_switch").over(before)).alias("opened_on"),
-        F.min("first_switch").over(onwards).alias("closed_on"),
-    ).where("is_later")
-
-
-def _gathered(lines: DataFrame, position: Column) -> DataFrame:
-    """Make a chunk of each block; ``position`` is an aggregate over its lines."""
-    blocks = lines.groupBy("file_name", "block").agg(
-        position.alias("position"),
-        F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("lines"),
+    figures = {
+        "bytes": (F.sum, F.octet_length("line_text") + 1),
+        "turns": (F.sum, F.col("switches").cast("int")),
+        "opened": (F.max, F.when(F.col("switches"), F.col("line_no"))),
+    }
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("file_name").orderBy("block").rowsBetween(*earlier)
+    earlier_lines = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(*earlier)
+    carried = lines.groupBy("file_name", "block").agg(
+        *(add(add(value)).over(earlier_blocks).alias(name) for name, (add, value) in figures.items())
     )
-    return blocks.selectExpr(
-        "file_name",
-        "position",
-        "lines.line_no AS line_nos",
-        r"concat(array_join(lines.line_text, '\n'), '\n') AS text",
+    running = lines.join(carried, ["file_name", "block"]).withColumns(
+        {f"own_{name}": add(value).over(earlier_lines) for name, (add, value) in figures.items()}
+    )
+    return running.selectExpr(
+        *lines.columns,
+        "zeroifnull(bytes) + zeroifnull(own_bytes) AS offset",
+        "(zeroifnull(turns) + zeroifnull(own_turns)) % 2 = 1 AS starts_inside",
+        "IF(starts_inside, coalesce(own_opened, opened), line_no) AS record",
     )
 
 
-def _safe_to_parse(record: Column) -> Column:
-    """Rewrite the rare record that Spark's parser would misread or fail the whole job on.
+def _without_return(text: str) -> str:
+    return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
 
-    The parser stops at an unquoted U+FFFF, so such a record has all its fields quoted. It also has
-    a limit on fields; one field too many is enough to show that a record is misshapen.
-    """
-    is_rare = record.contains("\uffff") | (F.octet_length(record) >= _PARSER_MAX_FIELDS)
-    enough_fields = F.regexp_extract(record, f"^(?:(?:{_FIELD})?,?){{0,{len(RAW_SALES) + 1}}}", 0)
-    return F.when(is_rare, F.regexp_replace(enough_fields, _FIELD, '"$1$2"')).otherwise(record)
+
+def _unquoted(field: Column) -> Column:
+    plain = F.regexp_replace(field, _QUOTED, "$1$2")
+    return F.when(field.contains('"'), plain).when(field != "", field)
 
 
 def _converted(name: str) -> str:
     """Give a number or date field its column's type; null if the text does not fit it."""
-    text, kind = f"fields.{name}", RAW_SALES[name]
+    text, kind = _AS_WRITTEN[name], RAW_SALES[name]
     if kind == "date":
         return f"try_to_date(IF({text} RLIKE r'{_ABSURD_YEAR}', NULL, trim({text})), date_format)"
     if kind.startswith("decimal"):
@@ -213,9 +201,9 @@ def _converted(name: str) -> str:
 
 def _first_misfit() -> Column:
     """Name the leftmost column whose text did not convert or is over its length limit."""
-    faults = {name: f"length(fields.{name}) > {limit}" for name, limit in TEXT_LIMITS.items()}
+    faults = {name: f"length({_AS_WRITTEN[name]}) > {most}" for name, most in TEXT_LIMITS.items()}
     for name, kind in _NOT_TEXT.items():
-        faults[name] = f"{name} IS NULL AND fields.{name} IS NOT NULL"
+        faults[name] = f"{name} IS NULL AND {_AS_WRITTEN[name]} IS NOT NULL"
         if kind == "date":
             faults[name] += f" OR year({name}) NOT BETWEEN 1 AND 9999"
     cases = " ".join(f"WHEN {faults[name]} THEN '{name}'" for name in RAW_SALES if name in faults)
