@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, run_sql, sale, write_tables
 from tillstar import sql
 from tillstar.learning import queries
+from tillstar.learning.forecast import category_revenue_forecast
 from tillstar.queries import queries_in
 from tillstar.sources.stores import FileStore, read_input
 
@@ -39,11 +40,24 @@ def test_segments_are_tight_and_ordered_by_spend(spark, large_dir):
     assert distances[customers.index, customers.segment].sum() <= 0.4 * (points**2).sum().sum()
 
 
-def test_forecast_beats_the_monthly_mean(spark, large_dir):
-    forecast = queries.category_revenue_forecast(spark, large_dir)
-    basis = forecast.drop("forecast_revenue")
+def test_forecasts_stand_beside_actuals_and_a_baseline(spark, large_dir):
+    basis = queries.category_revenue_forecast(spark, large_dir).drop("forecast_revenue")
     assert_matches_sql(basis, large_dir, sql.statement("forecast_basis"))
-    months = forecast.toPandas()
+
+
+@pytest.mark.parametrize(
+    "lost",
+    [
+        "false",
+        "trunc(sale_date, 'month') = '2023-02-01'",
+        "trunc(sale_date, 'month') = '2022-11-01' AND day(sale_date) > 1",
+        "month(sale_date) = 2",
+    ],
+    ids=["whole", "a month missing", "a thin month", "closed every February"],
+)
+def test_forecast_beats_the_monthly_mean(spark, large_dir, lost):
+    raw = read_input(spark, large_dir, "raw_sales").where(f"NOT ({lost})")
+    months = category_revenue_forecast(raw, date(2023, 10, 1)).toPandas()
     errors = months[["forecast_revenue", "baseline_revenue"]].sub(
         months.actual_revenue.astype(float), axis=0
     )

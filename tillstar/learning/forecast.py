@@ -1,15 +1,15 @@
 """Revenue forecasts per category, from growth and season.
 
-    forecast = the last twelve months' revenue x yearly growth x the month's share of a year
+    forecast = the chain's latest yearly level x growth x the month's season x the category's share
 
-Years are counted back from the forecast date. A small category's own growth and shares are mostly
-noise, so each is blended with the whole chain's, the more so the fewer orders it rests on.
+Years are counted back from the forecast date, and every earlier month is learnt from. A month with
+far fewer orders than its year and season suggest weighs little, and one without any is a gap.
 """
 
-from collections import Counter
 from datetime import date
-from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +18,12 @@ from tillstar.functions.keys import month_number
 from tillstar.functions.measures import total_or_zero
 from tillstar.sources.scratch import materialize
 
-# The number of orders at which a category's own estimate weighs as much as the chain's.
+# The orders of a category at which its share in one month of the year weighs as much as its share
+# in all of them. With fewer, its own season is mostly noise.
 _SEASON_EVIDENCE = 1_000
-_GROWTH_EVIDENCE = 10_000
-
-# Misdated sales scatter a few orders over months before trading began. A month counts as traded
-# if it has this share of the orders of an average recent month.
-_TRADED_SHARE = 0.05
+# What a year counts for in a category's share, relative to the year after it.
+_YEARLY_DECAY = 0.7
+_FITTING_STEPS = 50
 
 
 def category_revenue_forecast(raw: DataFrame, start: date, months: int = 3) -> DataFrame:
@@ -42,66 +41,91 @@ def category_revenue_forecast(raw: DataFrame, start: date, months: int = 3) -> D
     )
     cells = materialize(cells, "category-months")
 
-    estimates = _estimates(_full_years(cells), months)
-    chain = cells.agg(*estimates).first()
-    actuals = F.array(*(_revenue(f"ahead = {ahead}") for ahead in range(months)))
+    # The chain has a row per month, so the calendar bounds what is collected and broadcast.
+    chain = cells.where("ahead < 0").groupBy("ahead")
+    chain = chain.agg(F.sum("revenue").cast("double"), F.sum("orders")).toArrow()
+    past, revenue, orders = (column.to_numpy() for column in chain.columns)
+    weights, chain_forecast = _chain_model(past, revenue, orders)
+    weights = weights * _YEARLY_DECAY ** ((past.max(initial=-first_month) - past) // 12)
+    weight_table = raw.sparkSession.createDataFrame(pa.table({"ahead": past, "weight": weights}))
+
+    def share(*months_of_year: int) -> Column:
+        """A category's part of the chain's revenue in those months; null if the chain had none."""
+        is_chosen = F.pmod("ahead", F.lit(12)).isin(*months_of_year)
+        own = F.sum(F.when(is_chosen, F.col("weight") * F.col("revenue")).otherwise(0))
+        whole = (weights * revenue)[np.isin(past % 12, months_of_year)].sum()
+        return F.try_divide(own, F.lit(max(float(whole), 0.0)))
+
+    history = F.sum(F.expr("IF(ahead < 0, orders, 0)"))
+    trust, overall = history / (history + _SEASON_EVIDENCE), F.zeroifnull(share(*range(12)))
+    outlook = (
+        F.struct(
+            _revenue(f"ahead = {ahead}").alias("actual"),
+            (
+                F.coalesce(trust * share(ahead) + (1 - trust) * overall, overall)
+                * float(chain_forecast[ahead])
+            ).alias("forecast"),
+        )
+        for ahead in range(months)
+    )
     categories = (
-        cells.groupBy("category")
-        .agg(*estimates, actuals.alias("actuals"), F.min("ahead").alias("first_seen"))
-        .where("first_seen < 0")
-        .select("*", F.posexplode("actuals").alias("ahead", "actual_revenue"))
+        cells.join(F.broadcast(weight_table), "ahead", "left")
+        .groupBy("category")
+        .agg(
+            history.alias("history"),
+            _revenue("ahead BETWEEN -12 AND -1").cast("double").alias("last_year"),
+            F.array(*outlook).alias("outlook"),
+        )
+        .where("history > 0")
+        .select("*", F.posexplode("outlook").alias("ahead", "figures"))
     )
-
-    chain_shares = F.lit([1 / 12 if share is None else share for share in chain.shares])
-    ahead = F.col("ahead")
-    share = _blend(F.col("shares")[ahead], chain_shares[ahead], _SEASON_EVIDENCE)
-    growth = _blend(F.col("growth"), F.lit(chain.growth or 1.0), _GROWTH_EVIDENCE)
-    month = F.add_months(F.lit(start), ahead)
+    month = F.add_months(F.lit(start), F.col("ahead"))
     return categories.select(
         "category",
         F.year(month).alias("year"),
         F.month(month).alias("month"),
-        "actual_revenue",
+        F.col("figures.actual").alias("actual_revenue"),
         (F.col("last_year") / 12).alias("baseline_revenue"),
-        (F.col("last_year") * growth * share).alias("forecast_revenue"),
+        F.col("figures.forecast").alias("forecast_revenue"),
     )
 
 
-def _full_years(cells: DataFrame) -> int:
-    """Count the whole years of unbroken trading that lead up to the forecast."""
-    orders = Counter(dict(cells.where("ahead < 0").groupBy("ahead").sum("orders").collect()))
-    least = _TRADED_SHARE * sum(orders[-back] for back in range(1, 13)) / 12
-    traded_months = next(back for back in count() if orders[-back - 1] <= least)
-    return traded_months // 12
+def _chain_model(
+    past: np.ndarray, revenue: np.ndarray, orders: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return how far each past month can be trusted, and the revenue of the next twelve."""
+    if not len(past):
+        return np.zeros(0), np.zeros(12)
+    cell = past // 12 - past.min() // 12, past % 12
+    counts, amounts = np.zeros((2, cell[0].max() + 1, 12))
+    counts[cell], amounts[cell] = orders, np.maximum(revenue, 0)
 
+    weights, yearly_orders = np.sign(counts), counts.sum(axis=1, keepdims=True)
+    for _ in range(_FITTING_STEPS):
+        expected = np.outer(*_levels_and_season(counts, weights * yearly_orders))
+        weights = np.minimum(_ratio(counts, 0.8 * expected), 1) ** 2
+    levels, season = _levels_and_season(amounts, weights * yearly_orders)
+    # A month that never sold is off season, unless the history is too short to have had it.
+    season[: max(past.min() + 12, 0)] = season[counts.any(axis=0)].mean()
 
-def _estimates(years: int, months: int) -> list[Column]:
-    """Aggregate months to the model's terms; one that the history cannot support is null."""
+    paired = weights[1:] * weights[:-1]
+    growth = float(_ratio((paired * amounts[1:]).sum(), (paired * amounts[:-1]).sum())) or 1.0
+    return weights[cell], levels[-1] * growth * season
 
-    def revenue(condition: str) -> Column:
-        return _revenue(condition).cast("double")
 
-    in_history = f"ahead BETWEEN {-12 * years} AND -1"
-    history = revenue(in_history)
-    last_year = revenue("ahead BETWEEN -12 AND -1")
-    first_year = revenue(f"{in_history} AND ahead < {-12 * years + 12}")
-    has_growth = F.lit(years > 1) & (first_year > 0) & (last_year > 0)
-    shares = (
-        F.when(history > 0, revenue(f"{in_history} AND pmod(ahead, 12) = {ahead}") / history)
-        for ahead in range(months)
-    )
-    return [
-        F.expr(f"sum(IF({in_history}, orders, 0)) AS orders"),
-        last_year.alias("last_year"),
-        F.when(has_growth, F.pow(last_year / first_year, 1 / max(years - 1, 1))).alias("growth"),
-        F.array(*shares).alias("shares"),
-    ]
+def _levels_and_season(values: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fit a table of years by months as level times season, each in turn given the other."""
+    season = np.ones(12)
+    for _ in range(_FITTING_STEPS):
+        levels = _ratio((weights * values).sum(axis=1), weights @ season)
+        relative = _ratio(weights * values, levels[:, None])
+        season = _ratio(relative.sum(axis=0), (levels > 0) @ weights)
+    return levels, season
 
 
-def _revenue(condition: str) -> Column:
-    return total_or_zero(F.expr(f"IF({condition}, revenue, NULL)"))
+def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return np.divide(part, whole, out=np.zeros_like(part), where=whole > 0)
 
 
-def _blend(own: Column, chain: Column, evidence: int) -> Column:
-    weight = F.col("orders") / (F.col("orders") + evidence)
-    return F.coalesce(weight * own + (1 - weight) * chain, chain)
+def _revenue(condition: str) -> Column:
+    return total_or_zero(F.expr(f"IF({condition}, revenue, NULL)"))
