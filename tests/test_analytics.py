@@ -24,6 +24,19 @@ def test_the_bridge_leads_from_one_years_revenue_to_the_next(spark):
     assert rows_of(bridge) == {(None, 2022, "107.00", 20.0, 30.0, "2.00", "159.00"): 1}
 
 
+def test_the_bridge_books_categories_that_come_or_go(spark):
+    sold = [("old", 2021, "100.00"), ("new", 2022, "50.00"), ("far off", 2030, "1.00")]
+    lines = [sale(product_category=name, day=f"{year}-05-01", total=paid) for name, year, paid in sold]
+    bridge = revenue_bridge(table(spark, lines))
+    assert rows_of(bridge) == Counter(
+        [
+            ("old", 2022, "100.00", 0.0, 0.0, "-100.00", "0.00"),
+            ("new", 2022, "0.00", 0.0, 0.0, "50.00", "50.00"),
+        ]
+    )
+    assert bridge.selectExpr("sum(volume_effect + price_effect + range_effect)").first()[0] == -50
+
+
 def test_stock_is_set_against_the_recent_pace_of_sales(spark):
     seen = [
         (1, "2023-01-01", 500, 99, None),

@@ -118,7 +118,8 @@ def revenue_bridge(raw: DataFrame) -> DataFrame:
     For a product that sold units in both years, ``volume_effect`` is what its change in units
     would have brought at the earlier mean price, and ``price_effect`` is the rest of its change.
     The change of all other products, which came or went, is the ``range_effect``. The three add up
-    to ``total_revenue - prev_revenue``. Only years that follow a year with sales are listed.
+    to ``total_revenue - prev_revenue``. A year is listed if the chain sold something in it and
+    in the year before; a category that came or went then has a revenue of 0 on the missing side.
     """
     product = ["category", "product_id"]
     years = (
@@ -144,16 +145,20 @@ def revenue_bridge(raw: DataFrame) -> DataFrame:
     at_earlier_price = ratio("prev_revenue", "prev_units") * (F.col("units") - F.col("prev_units"))
     volume_effect = F.sum(F.when(sold_in_both, at_earlier_price).otherwise(0))
     like_for_like = total_or_zero(F.when(sold_in_both, change))
+    chain = Window.partitionBy("year")
+    products_sold = (F.sum(F.count(side)).over(chain) for side in ("prev_revenue", "revenue"))
     return (
         compared.groupBy("category", "year")
         .agg(
-            total("prev_revenue").alias("prev_revenue"),
+            total_or_zero("prev_revenue").alias("prev_revenue"),
             volume_effect.alias("volume_effect"),
             (like_for_like - volume_effect).alias("price_effect"),
             (total(change) - like_for_like).cast(TOTAL).alias("range_effect"),
-            total("revenue").alias("total_revenue"),
+            total_or_zero("revenue").alias("total_revenue"),
+            (F.least(*products_sold) > 0).alias("chain_traded"),
         )
-        .dropna(subset=["prev_revenue", "total_revenue"])
+        .where("chain_traded")
+        .drop("chain_traded")
     )
 
 

@@ -15,11 +15,11 @@ WITH years AS (
         FROM years
     ) USING (category_key, product_id, year)
 )
-SELECT category, year, sum(prev_revenue)::DECIMAL(20, 2) AS prev_revenue,
+SELECT category, year, coalesce(sum(prev_revenue), 0)::DECIMAL(20, 2) AS prev_revenue,
        sum(if(sold_in_both, at_earlier_price, 0)) AS volume_effect,
        sum(if(sold_in_both, change, 0)) - volume_effect AS price_effect,
        sum(if(sold_in_both, 0, change))::DECIMAL(20, 2) AS range_effect,
-       sum(revenue)::DECIMAL(20, 2) AS total_revenue
+       coalesce(sum(revenue), 0)::DECIMAL(20, 2) AS total_revenue
 FROM compared
+WHERE year IN (SELECT year FROM years) AND year - 1 IN (SELECT year FROM years)
 GROUP BY category, year
-HAVING count(compared.prev_revenue) > 0 AND count(revenue) > 0
