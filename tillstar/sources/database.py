@@ -1,7 +1,7 @@
 """Tables in a relational or analytical database, reached through Spark's JDBC source."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -17,15 +17,21 @@ log = logging.getLogger(__name__)
 JDBC_SETTINGS = "spark.tillstar.jdbc."
 REPLACE_ATTEMPTS = 3
 
-# The column by whose ranges a large table is read in parallel.
+# The integer columns by whose sum a large table is dealt out to the connections that read it. With
+# several of them, even the rows of one customer or product spread evenly.
 SPLIT_COLUMNS = {
-    "raw_sales": "id",
-    "fact_sales": "customer_id",
-    "dim_customer": "customer_id",
-    "dim_product": "product_id",
-    "dim_seller": "seller_id",
+    "raw_sales": ("id", "sale_customer_id", "sale_product_id", "sale_seller_id"),
+    "fact_sales": ("customer_id", "product_id", "seller_id", "date_id"),
+    "dim_customer": ("customer_id",),
+    "dim_product": ("product_id",),
+    "dim_seller": ("seller_id",),
 }
 
+# How databases say that a table or its schema does not exist: the SQL states of Derby, PostgreSQL,
+# MySQL and H2, SQL Server and Db2, and the error names of ClickHouse and Oracle.
+_NO_TABLE_STATES = {"42X05", "42Y07", "42P01", "3F000", "42S02", "42S04", "S0002", "42704"}
+_NO_TABLE_NAMES = ("UNKNOWN_TABLE", "ORA-00942")
+
 
 class RowCountError(RuntimeError):
     """After a write, the database holds more or fewer rows than it was given."""
@@ -37,7 +43,7 @@ class JdbcStore(TableStore):
     ``options`` go to Spark unchanged: ``url``, ``user``, ``password``, ``createTableOptions``,
     time-outs and so on. ``tables`` gives the database's own name for any table that it knows by
     another. A read or write uses at most ``connections`` connections: tables named in
-    ``split_columns`` are read in that many ranges, others through one connection.
+    ``split_columns`` are read in that many parts, others through one connection.
     """
 
     def __init__(
@@ -46,7 +52,7 @@ class JdbcStore(TableStore):
         options: Mapping[str, str],
         tables: Mapping[str, str] | None = None,
         connections: int = 8,
-        split_columns: Mapping[str, str] = SPLIT_COLUMNS,
+        split_columns: Mapping[str, Sequence[str]] = SPLIT_COLUMNS,
     ):
         super().__init__(spark)
         self.options = {
@@ -61,13 +67,20 @@ class JdbcStore(TableStore):
     def has(self, name: str) -> bool:
         try:
             self._reader(self._table(name)).load()
-        except (AnalysisException, Py4JJavaError):
-            return False
+        except (AnalysisException, Py4JJavaError) as error:
+            if _says_no_such_table(error):
+                return False
+            raise UnreadableTableError(f"cannot reach {name}: {failure_message(error)}") from error
         return True
 
     def read(self, name: str, columns: Columns | None = None) -> DataFrame:
         try:
-            table = self._reader(self._table(name)).options(**self._ranges(name)).load()
+            table = self.spark.read.jdbc(
+                self.options["url"],
+                self._table(name),
+                predicates=self._parts(name),
+                properties={key: str(value) for key, value in self.options.items()},
+            )
         except (AnalysisException, Py4JJavaError) as error:
             raise UnreadableTableError(f"cannot read {name}: {failure_message(error)}") from error
         return in_layout(table, columns)
@@ -102,17 +115,16 @@ class JdbcStore(TableStore):
     def _row_count(self, name: str) -> int:
         return self._ask(name, "COUNT(*) AS stored_rows")[0]
 
-    def _ranges(self, name: str) -> dict[str, str]:
-        """Find the split column's bounds. Rows with a null in it are still read."""
-        column = self.split_columns.get(name)
-        if column is None:
-            return {}
+    def _parts(self, name: str) -> list[str] | None:
+        """Give each connection a condition. Every row meets exactly one, whatever its values."""
+        if name not in self.split_columns:
+            return None
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
-        quoted = dialect.quoteIdentifier(column)
-        lowest, highest = self._ask(name, f"MIN({quoted}) AS lowest, MAX({quoted}) AS highest")
-        if lowest == highest:
-            return {}
-        return {"partitionColumn": column, "lowerBound": str(lowest), "upperBound": str(highest)}
+        columns = map(dialect.quoteIdentifier, self.split_columns[name])
+        # Remainders by a prime cannot overflow, and break up ids that rise in even steps.
+        mixed = " + ".join(f"ABS(MOD(COALESCE({column}, 0), 1009))" for column in columns)
+        parts = int(self.options["numPartitions"])
+        return [f"MOD({mixed}, {parts}) = {part}" for part in range(parts)]
 
     def _ask(self, name: str, aggregates: str) -> Row:
         """Have the database itself aggregate a table to one row."""
@@ -125,6 +137,17 @@ class JdbcStore(TableStore):
         return self.tables.get(name, name)
 
 
+def _says_no_such_table(error: AnalysisException | Py4JJavaError) -> bool:
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else error._origin
+    while cause is not None:
+        if "getSQLState" in dir(cause) and cause.getSQLState() in _NO_TABLE_STATES:
+            return True
+        if any(name in cause.toString() for name in _NO_TABLE_NAMES):
+            return True
+        cause = cause.getCause()
+    return False
+
+
 def trial_database(spark: SparkSession) -> JdbcStore:
     """Open the database that the session's ``spark.tillstar.jdbc.<option>`` settings describe.
 

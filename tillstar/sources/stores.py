@@ -140,7 +140,9 @@ class FileStore(PartitionableStore):
         # Writes with the same attempt id share a working folder, so an append would also commit
         # the files that a killed one left there.
         own_attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(name, rows, mode).save(self.path(name), self.file_format, **own_attempt)
+        # Left to the session's setting, a replacement might keep the days that it has no rows for.
+        writer = self._writer(name, rows, mode).option("partitionOverwriteMode", "static")
+        writer.save(self.path(name), self.file_format, **own_attempt)
 
 
 class CatalogStore(PartitionableStore):
