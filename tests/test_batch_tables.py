@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.support import executed_plan, rows_of, tuples_table
-from tillstar.sources.batch_tables import AppendTable, KeyedTable, add_up
+from tillstar.sources.batch_tables import INITIAL, AppendTable, KeyedTable, add_up
 
 COLUMNS = {"key": "string", "units": "bigint"}
 
@@ -77,3 +77,44 @@ def test_compaction_keeps_the_rows_and_the_record_of_batches(spark, tmp_path):
     for batch in (1, 4):
         table.upsert(units(spark, ("a", 1)), batch)
     assert rows_of(table.read()) == Counter([("a", 7), (None, None)])
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path):
+    def row(number):
+        return spark.sql(f"SELECT 'a' AS key, {number}L AS units")
+
+    table = AppendTable(spark, str(tmp_path), COLUMNS)
+    table.keep_superseded_seconds = 0
+    table.append(row(-1), INITIAL)
+    for batch in range(201):
+        table.append(row(batch), batch)
+    assert len(list(tmp_path.iterdir())) == 4
+
+    reopened = AppendTable(spark, str(tmp_path), COLUMNS)
+    assert reopened.outstanding(range(202)) == [201]
+    assert rows_of(reopened.read()) == Counter(("a", number) for number in range(-1, 201))
+    assert [reopened.read(as_of).count() for as_of in (INITIAL, 122)] == [1, 124]
+
+
+def test_a_stopped_merge_is_redone_and_other_runs_folders_stay(spark, tmp_path):
+    first = AppendTable(spark, str(tmp_path), COLUMNS, merge_every=2)
+    for batch in (1, 2):
+        first.append(units(spark, ("a", batch)), batch)
+    undo_last_commit(tmp_path)
+
+    second = AppendTable(spark, str(tmp_path), COLUMNS, merge_every=2)
+    second.keep_superseded_seconds = 0
+    assert rows_of(second.read()) == Counter([("a", 1), ("a", 2)])
+    second.append(units(spark, ("a", 2)), 2)
+    assert rows_of(second.read()) == Counter([("a", 1), ("a", 2)])
+    assert second.superseded() == sorted(map(str, tmp_path.iterdir()))[:3]
+
+
+def test_snapshots_that_were_superseded_expire(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"], compact_after=2)
+    table.keep_superseded_seconds = 0
+    for batch in range(6):
+        table.upsert(units(spark, ("latest", batch), (str(batch % 2), batch)), batch)
+    reopened = KeyedTable(spark, str(tmp_path), COLUMNS, ["key"])
+    assert (len(list(tmp_path.iterdir())), reopened.outstanding(range(7))) == (2, [6])
+    assert rows_of(reopened.read()) == Counter([("latest", 5), ("0", 4), ("1", 5)])

@@ -3,13 +3,20 @@
 A *commit* is one Spark write into a new folder that is named after the batches it holds. It counts
 from the moment Spark puts its success marker there. The data and the record that a batch was
 applied are thus the same thing: a replay finds the marker and does nothing, and a stopped write is
-ignored by readers and redone, in another folder, by the next attempt. Nothing is ever removed.
+ignored by readers and redone, in another folder, by the next attempt.
+
+To keep reads short, commits are *merged* into one that lists all their batches, and so supersedes
+them. A writer removes the superseded folders that it wrote itself, once readers have had time to
+finish. Those left by earlier runs are never read again; ``superseded`` names them.
 
 A table must have one writer at a time. It lists its folder once, so it shows the commits of other
 processes up to then; open it again to see later ones.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import json
+import time
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
@@ -20,8 +27,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.measures import total
 from tillstar.operators.rows import empty_table, latest_per_key
-from tillstar.schemas import Columns, ddl
+from tillstar.schemas import RAW_SALES, RAW_TABLE, Columns, ddl
 from tillstar.sources import files
+from tillstar.sources.files import SUCCESS_MARKER
 
 Batch = int | str
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -29,6 +37,8 @@ Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 INITIAL = "initial"
 """The name of the batch that holds a table's starting rows."""
 
+_BATCH_LIST = "_batches.json"
+
 
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine the rows of a :class:`KeyedTable` whose other columns are all counts or totals."""
@@ -40,32 +50,30 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*totals)
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class _Commit:
-    """A numbered write. One without batches is a snapshot of everything before it."""
-
-    number: int
-    batches: tuple[str, ...]
+    """A folder, and for each batch in it the number of the commit that first brought it."""
 
-    @classmethod
-    def of_folder(cls, folder: str) -> "_Commit":
-        number, kind, *batches = folder.split("-", 2)
-        names = () if kind == "snapshot" else batches[0].split("+")
-        return cls(int(number), tuple(map(unquote, names)))
+    folder: str
+    batches: Mapping[str, int]
 
     @property
-    def folder(self) -> str:
-        names = "+".join(quote(batch, safe="") for batch in self.batches)
-        return f"{self.number:08d}-" + (f"changes-{names}" if self.batches else "snapshot")
+    def writes(self) -> int:
+        """How many plain commits went into this one."""
+        return len(set(self.batches.values()))
 
 
 class BatchTable:
     """A folder of commits, and the record of which batches they hold."""
 
+    keep_superseded_seconds = 24 * 3600
+
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self.spark = spark
         self.path = path
         self.columns = columns
+        self._own_folders: set[str] = set()
+        self._expiring: deque[tuple[float, str]] = deque()
 
     def exists(self) -> bool:
         """Tell whether anything was ever committed."""
@@ -73,24 +81,42 @@ class BatchTable:
 
     def has(self, batch: Batch) -> bool:
         """Tell whether the table holds a batch."""
-        return str(batch) in self._applied
+        return any(str(batch) in commit.batches for commit in self._commits)
+
+    def batches(self) -> set[str]:
+        """Name all batches that the table holds."""
+        return {batch for commit in self._commits for batch in commit.batches}
 
     def outstanding(self, batches: Iterable[Batch]) -> list[Batch]:
         """Keep the batches that the table does not hold yet."""
         return [batch for batch in batches if not self.has(batch)]
 
-    @cached_property
-    def _commits(self) -> list[_Commit]:
-        return sorted(map(_Commit.of_folder, files.finished_subfolders(self.spark, self.path)))
+    def superseded(self) -> list[str]:
+        """List the paths that no new reader opens: merged commits and stopped writes."""
+        unused = set(self._folders()) - {commit.folder for commit in self._commits}
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+
+    def _folders(self) -> list[str]:
+        return sorted(name for name in files.entries(self.spark, self.path) if name[:8].isdigit())
 
     @cached_property
-    def _applied(self) -> set[str]:
-        return {batch for commit in self._commits for batch in commit.batches}
+    def _commits(self) -> list[_Commit]:
+        """The finished commits that no later one supersedes, oldest first."""
+        live, held = [], set()
+        for folder in reversed(self._folders()):
+            number, kind, names = folder.split("-", 2)
+            batches = dict.fromkeys(map(unquote, names.split("+")), int(number))
+            path = f"{self.path}/{folder}"
+            if held.isdisjoint(batches) and files.is_file(self.spark, f"{path}/{SUCCESS_MARKER}"):
+                if kind == "merged":
+                    batches = json.loads(files.read_bytes(self.spark, f"{path}/{_BATCH_LIST}"))
+                live.insert(0, _Commit(folder, batches))
+                held.update(batches)
+        return live
 
     @cached_property
     def _unused_numbers(self) -> Iterator[int]:
-        attempts = map(_Commit.of_folder, files.subfolders(self.spark, self.path))
-        return count(max((attempt.number + 1 for attempt in attempts), default=0))
+        return count(max((int(folder[:8]) + 1 for folder in self._folders()), default=0))
 
     def _is_new(self, batches: Sequence[Batch]) -> bool:
         """Tell new batches from a replay. A mix of both cannot be told apart row by row."""
@@ -100,14 +126,39 @@ class BatchTable:
         return bool(new)
 
     def _commit(self, rows: DataFrame, batches: Sequence[Batch]) -> None:
-        commit = _Commit(next(self._unused_numbers), tuple(map(str, batches)))
+        number = next(self._unused_numbers)
+        held = dict.fromkeys(map(str, batches), number)
+        commit = _Commit(_folder_name(number, "changes", held), held)
+        self._write(rows.withColumn("_commit", F.lit(number)), commit)
+
+    def _merge(self, rows: DataFrame, commits: Sequence[_Commit]) -> None:
+        """Put ``rows``, which have a ``_commit``, in the place of the latest ``commits``."""
+        held = {batch: number for commit in commits for batch, number in commit.batches.items()}
+        folder = _folder_name(next(self._unused_numbers), "merged", list(held)[:1])
+        listed = json.dumps(held).encode()
+        files.write_bytes(self.spark, f"{self.path}/{folder}/{_BATCH_LIST}", listed)
+        self._write(rows, _Commit(folder, held))
+        del self._commits[-len(commits) - 1 : -1]
+        own = self._own_folders.intersection(commit.folder for commit in commits)
+        self._own_folders -= own
+        self._expiring.extend((time.monotonic(), folder) for folder in own)
+        self._expire()
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
         (
-            rows.selectExpr(*self.columns, f"{commit.number} AS _commit")
+            rows.selectExpr(*self.columns, "_commit")
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(f"{self.path}/{commit.folder}")
+            .parquet(f"{self.path}/{commit.folder}", mode="append")
         )
         self._commits.append(commit)
-        self._applied.update(commit.batches)
+        self._own_folders.add(commit.folder)
+
+    def _expire(self) -> None:
+        before = time.monotonic() - self.keep_superseded_seconds
+        while self._expiring and self._expiring[0][0] <= before:
+            _, folder = self._expiring.popleft()
+            file_system, location = files.locate(self.spark, f"{self.path}/{folder}")
+            file_system.delete(location, True)
 
     def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
         columns = {**self.columns, "_commit": "int"}
@@ -117,21 +168,43 @@ class BatchTable:
         return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
 
+def _folder_name(number: int, kind: str, batches: Iterable[str]) -> str:
+    return f"{number:08d}-{kind}-" + "+".join(quote(batch, safe="") for batch in batches)
+
+
 class AppendTable(BatchTable):
-    """A table that only grows."""
+    """A table that only grows.
+
+    Every ``merge_every`` commits of equal standing become one, like the digits of a counter. So the
+    folders that a read opens, and the times that a row is rewritten, grow only with the logarithm
+    of the number of batches. The starting rows are never rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, merge_every: int = 10):
+        super().__init__(spark, path, columns)
+        self.merge_every = merge_every
 
     def append(self, rows: DataFrame, *batches: Batch) -> None:
         """Add the rows of one or more batches, unless the table holds those already."""
         if self._is_new(batches):
             self._commit(rows, batches)
+        while len(latest := self._commits[-self.merge_every :]) == self.merge_every:
+            if INITIAL in latest[0].batches or latest[0].writes > latest[-1].writes:
+                break
+            self._merge(self._rows_of(latest), latest)
 
     def read(self, as_of: Batch | None = None) -> DataFrame:
         """Return all rows, or those that the table held once it had taken the batch ``as_of``."""
-        commits = self._commits
-        if as_of is not None:
-            last = max((c.number for c in commits if str(as_of) in c.batches), default=-1)
-            commits = [commit for commit in commits if commit.number <= last]
-        return self._rows_of(commits).drop("_commit")
+        if as_of is None:
+            return self._rows_of(self._commits).drop("_commit")
+        last = max((commit.batches.get(str(as_of), -1) for commit in self._commits), default=-1)
+        begun = [commit for commit in self._commits if min(commit.batches.values()) <= last]
+        return self._rows_of(begun).where(F.col("_commit") <= last).drop("_commit")
+
+
+def growing_sales(spark: SparkSession, folder: str) -> AppendTable:
+    """Open the wide table that streams and merges keep in a job's folder."""
+    return AppendTable(spark, f"{folder}/{RAW_TABLE}", RAW_SALES)
 
 
 class KeyedTable(BatchTable):
@@ -141,9 +214,7 @@ class KeyedTable(BatchTable):
     with the table. Readers merge a key's rows with ``combine``, which must reduce any number of
     rows to one per key, in any order and grouping. Without it, the latest upsert's row wins.
 
-    After ``compact_after`` upserts the current rows are written out as a snapshot, from which
-    readers start. The Parquet files of earlier folders are then unused and may be expired; their
-    success markers must stay, as they record the applied batches.
+    After ``compact_after`` upserts all commits are merged into a snapshot of the current rows.
     """
 
     def __init__(
@@ -165,11 +236,10 @@ class KeyedTable(BatchTable):
 
         ``only`` picks rows by their keys. It is applied first, so just the wanted rows are merged.
         """
-        live = self._live_commits()
-        rows = self._rows_of(live)
+        rows = self._rows_of(self._commits)
         if only:
             rows = only(rows)
-        if len(live) <= 1:
+        if len(self._commits) <= 1:
             return rows.drop("_commit")
         if self.combine:
             return self.combine(rows.drop("_commit"), self.keys)
@@ -182,13 +252,10 @@ class KeyedTable(BatchTable):
         """
         if self._is_new(batches):
             self._commit(self.combine(rows, self.keys) if self.combine else rows, batches)
-        if len(self._live_commits()) > self.compact_after:
+        if len(self._commits) > self.compact_after:
             self.compact()
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, which reads as a plain scan."""
-        self._commit(self.read(), batches=())
-
-    def _live_commits(self) -> list[_Commit]:
-        start = max((commit.number for commit in self._commits if not commit.batches), default=0)
-        return [commit for commit in self._commits if commit.number >= start]
+        if len(self._commits) > 1:
+            self._merge(self.read().withColumn("_commit", F.lit(0)), list(self._commits))

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -45,16 +46,29 @@ def has_entry(spark: SparkSession, folder: str, prefix: str) -> bool:
     return len(_matches(spark, literal(f"{folder}/{prefix}") + "*")) > 0
 
 
-def subfolders(spark: SparkSession, parent: str) -> list[str]:
-    """Name the folders in ``parent``; none if it does not exist."""
-    entries = _matches(spark, f"{literal(parent)}/*")
-    return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """Name what is in a folder; nothing if it does not exist."""
+    found = _matches(spark, f"{literal(folder)}/*")
+    if len(found) == 0:
+        return []
+    # The JVM sends one text, "{folder/a,folder/b}", and not an answer for each entry.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return [name[:-1] for name in listing.split(f"{paths[0].getParent().toString()}/")[1:]]
 
 
-def finished_subfolders(spark: SparkSession, parent: str) -> list[str]:
-    """Name the folders in ``parent`` that hold a success marker."""
-    markers = _matches(spark, f"{literal(parent)}/*/{SUCCESS_MARKER}")
-    return [marker.getPath().getParent().getName() for marker in markers]
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small, new file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
