@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import tuples_table
 from tillstar.operators.baskets import Baskets
@@ -40,8 +41,8 @@ def test_frequent_sets(baskets):
     assert found == sorted(common_subsets(range(3, 9), 3).items())
 
 
-def test_page_rank(baskets):
-    weights = Counter(pair for items in CONTENTS for pair in permutations(items, 2))
+def assert_ranks_match_brute_force(baskets, contents):
+    weights = Counter(pair for items in contents for pair in permutations(items, 2))
     neighbours, strength = Counter(a for a, _ in weights), Counter(a for a, _ in weights.elements())
     scores = dict.fromkeys(neighbours, 1 / len(neighbours))
     for _ in range(6):
@@ -54,6 +55,31 @@ def test_page_rank(baskets):
     assert {row.item: row.score for row in ranks} == pytest.approx(scores, rel=1e-12)
 
 
+def test_page_rank(baskets):
+    assert_ranks_match_brute_force(baskets, CONTENTS)
+
+
+def test_many_overlapping_large_baskets(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr("tillstar.operators.centrality._LIST_LENGTH", 8)
+    monkeypatch.setattr("tillstar.operators.centrality._MEMBERS_PER_PART", 100)
+    contents = [[0, *sorted(_DRAW.sample(range(1, 200), _DRAW.randint(2, 30)))] for _ in range(60)]
+    rows = [(str(number), item) for number, items in enumerate(contents) for item in items]
+    baskets = Baskets(tuples_table(spark, rows, basket="string", item="bigint"), small_basket=4)
+    assert_ranks_match_brute_force(baskets, contents)
+
+    common = {frozenset(a).intersection(b, c) for a, b, c in combinations(contents, 3)}
+    sets = {s for items in common for n in range(2, 9) for s in combinations(sorted(items), n)}
+    found = sorted((tuple(items), count) for items, count in frequent_sets(baskets, 3).collect())
+    assert found == sorted((s, sum(set(s) <= set(items) for items in contents)) for s in sets)
+
+
+def test_no_task_expands_a_whole_basket(spark):
+    baskets = Baskets(spark.range(1000).selectExpr("'only' AS basket", "id AS item"))
+    per_task = baskets.pairs(baskets.large, ["basket"]).groupBy(F.spark_partition_id()).count()
+    pairs = [count for _, count in per_task.collect()]
+    assert sum(pairs) == 1000**2 and max(pairs) < sum(pairs) / 3
+
+
 def test_two_huge_baskets_are_never_expanded_into_pairs(spark):
     """Listing the pairs of these baskets would take five billion rows."""
     items = 50_000

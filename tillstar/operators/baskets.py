@@ -36,17 +36,32 @@ class Baskets:
         """Count the baskets that hold each item: ``item``, ``baskets``."""
         return self.members.groupBy("item").agg(F.count("*").alias("baskets"))
 
-    def partners(self, seekers: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
-        """Join each seeker to the members with its ``keys``, whose item becomes ``partner``.
+    def pairs(self, members: DataFrame, keys: list[str]) -> DataFrame:
+        """Join each member to all with its ``keys``, itself included, whose item is ``partner``."""
+        partners = members.selectExpr(*keys, "item AS partner")
+        if "size" not in members.columns:
+            return members.join(partners, keys)
+        return self.join_in_blocks(partners, "partner", members, keys)
+
+    def join_in_blocks(
+        self, dealt: DataFrame, by: str, copied: DataFrame, keys: list[str]
+    ) -> DataFrame:
+        """Join two tables that both can have many rows per key, without giving a key to one task.
 
-        Where the rows have a ``size``, the members are dealt into blocks no larger than a small
-        basket on average, and the blocks of one basket go to different tasks.
+        A key's rows of ``dealt`` go, by their column ``by``, into blocks no larger than a small
+        basket on average. Its rows of ``copied`` go to each of those blocks.
         """
-        if "size" not in members.columns:
-            return seekers.join(members.selectExpr(*keys, "item AS partner"), keys)
-        blocks = f"ifnull(ceil(size / {self.small_basket}), 1)"
-        dealt = members.selectExpr(
-            *keys, f"pmod(xxhash64(item), {blocks}) AS block", "item AS partner"
-        )
-        to_all_blocks = seekers.withColumn("block", F.expr(f"explode(sequence(0, {blocks} - 1))"))
-        return to_all_blocks.join(dealt, [*keys, "block"]).drop("block")
+        blocks = F.ceil(F.count("*") / self.small_basket).alias("blocks")
+        crowded = self.scratch.keep(dealt.groupBy(keys).agg(blocks).where("blocks > 1"))
+
+        def in_block(rows: DataFrame, block: str) -> DataFrame:
+            counted = skew_join(rows, crowded, keys, "left").fillna(1, ["blocks"])
+            return counted.withColumn("block", F.expr(block)).drop("blocks")
+
+        dealt = in_block(dealt, f"pmod(xxhash64({by}), blocks)")
+        copied = in_block(copied, "explode(sequence(0, blocks - 1))")
+        # The join's input is far smaller than its output. With the number of tasks fixed, neither
+        # a broadcast nor the merging of small partitions can bring the blocks together again.
+        tasks = int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt, copied = (rows.repartition(tasks, *keys, "block") for rows in (dealt, copied))
+        return dealt.join(copied, [*keys, "block"]).drop("block")

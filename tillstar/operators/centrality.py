@@ -4,18 +4,17 @@ Small baskets become ordinary edges. A large basket is never expanded into pairs
 that sums what its members send and hands the sum back to each, less the member's own part.
 """
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.baskets import Baskets
 from tillstar.operators.joins import skew_join
 from tillstar.operators.rows import union_all
+from tillstar.sources.scratch import Scratch
 
 # Scores are written out after this many joins, which bounds the work that a lost executor undoes.
 _JOINS_BETWEEN_WRITES = 10
-_TARGETS_PER_LIST = 1_000
+_LIST_LENGTH = 1_000
 _MEMBERS_PER_PART = 1_000_000
 
 
@@ -23,31 +22,60 @@ def basket_page_rank(baskets: Baskets, iterations: int, damping: float) -> DataF
     """Score each item that shares a basket with another: ``item``, ``neighbours``, ``score``."""
     keep = baskets.scratch.keep
     edges = keep(
-        baskets.partners(baskets.small, baskets.small, ["basket"])
+        baskets.pairs(baskets.small, ["basket"])
         .where("item <> partner")
         .groupBy("item", "partner")
         .agg(F.count("*").alias("weight"))
     )
     nodes = keep(_nodes(baskets, edges))
-    hops = [keep(_as_lists(hop)) for hop in _hops(baskets, edges, nodes)]
+    hops = [_PinnedHop(hop, baskets.scratch) for hop in _hops(baskets, edges, nodes)]
     even_share = 1 / max(nodes.count(), 1)
 
     scores = nodes.select(F.col("item").alias("source"), F.lit(even_share).alias("score"))
     damped = (1 - damping) * even_share + damping * F.col("score")
-    for iteration in range(1, iterations + 1):
+    try:
+        for iteration in range(1, iterations + 1):
+            for hop in hops:
+                scores = hop.pass_on(scores)
+            scores = scores.withColumn("score", damped)
+            if iteration * len(hops) % _JOINS_BETWEEN_WRITES == 0 or iteration == iterations:
+                scores = keep(scores)
+    finally:
         for hop in hops:
-            scores = (
-                skew_join(hop, scores, ["source"])
-                .selectExpr("inline(targets) AS (source, share)", "score")
-                .groupBy("source")
-                .agg(F.expr("sum(share * score) AS score"))
-            )
-        scores = scores.withColumn("score", damped)
-        if iteration * len(hops) % _JOINS_BETWEEN_WRITES == 0:
-            scores = keep(scores)
+            hop.lists.unpersist()
     return nodes.join(scores.withColumnRenamed("source", "item"), "item").drop("strength")
 
 
+class _PinnedHop:
+    """A hop as lists of targets that are partitioned once, so that iterations move only scores.
+
+    A source with many targets has many lists, each of bounded length and in a place of its own.
+    The lists are cached from a written table, from which those of a lost executor are rebuilt.
+    """
+
+    def __init__(self, hop: DataFrame, scratch: Scratch):
+        counts = hop.groupBy("source").agg(F.expr(f"ceil(count(*) / {_LIST_LENGTH}) AS lists"))
+        self.wide = scratch.keep(counts.where("lists > 1"))
+        lists = (
+            skew_join(hop, self.wide, ["source"], "left")
+            .groupBy("source", F.expr("ifnull(pmod(xxhash64(target), lists), 0) AS list"))
+            .agg(F.expr("collect_list(struct(target, share)) AS targets"))
+        )
+        self.lists = scratch.keep(lists).repartition("source", "list").persist()
+
+    def pass_on(self, scores: DataFrame) -> DataFrame:
+        """Hand each ``source`` the sum of the shares of ``score`` that it is a target of."""
+        to_each_list = scores.join(self.wide, "source", "left").selectExpr(
+            "source", "score", "explode(sequence(0L, ifnull(lists, 1) - 1)) AS list"
+        )
+        return (
+            self.lists.join(to_each_list.hint("shuffle_hash"), ["source", "list"])
+            .selectExpr("inline(targets) AS (source, share)", "score")
+            .groupBy("source")
+            .agg(F.expr("sum(share * score) AS score"))
+        )
+
+
 def _nodes(baskets: Baskets, edges: DataFrame) -> DataFrame:
     """Give each item its number of ``neighbours`` and its ``strength``, the sum of its weights."""
     if baskets.large is None:
@@ -66,19 +94,22 @@ def _neighbours_in_any_basket(baskets: Baskets, edges: DataFrame) -> DataFrame:
     """Return rows whose ``neighbours`` add up to each ``item``'s exact number.
 
     Those met in large baskets are counted once per delegate, as a union of member lists. An edge
-    adds one only if its partner is not among them. Lists are cut into parts by a hash of the
-    partner, so their length is bounded whatever the size of a basket.
+    adds one only if its partner is not among them. A delegate that meets very many members takes
+    the union in parts, by a hash of the partner, so that each part is bounded.
     """
     delegates = baskets.scratch.keep(_delegates(baskets.large))
-    part_count = ceil(baskets.members.count() / _MEMBERS_PER_PART)
-    part = F.pmod(F.xxhash64("partner"), part_count).alias("part")
-
-    members = baskets.large.withColumnRenamed("item", "partner").groupBy("basket", part)
-    member_lists = members.agg(F.collect_list("partner").alias("members"))
+    list_number = F.expr(f"pmod(xxhash64(item), ceil(size / {_LIST_LENGTH})) AS list")
+    lists = baskets.large.groupBy("basket", list_number).agg(F.collect_list("item").alias("members"))
     visits = skew_join(baskets.large, delegates.where("item = delegate"), ["item"])
-    met = visits.join(member_lists, "basket").select("delegate", "part", "members")
+    met = baskets.join_in_blocks(visits, "delegate", lists, ["basket"]).selectExpr(
+        "delegate",
+        """inline(IF(parts = 1, array(struct(0L AS part, members)), transform(members, partner ->
+            struct(pmod(xxhash64(partner), parts) AS part, array(partner) AS members))))""",
+    )
     edges = skew_join(edges, delegates, ["item"], "left")
-    asked = edges.where("delegate IS NOT NULL").select("delegate", part, "partner")
+    asked = edges.where("delegate IS NOT NULL").selectExpr(
+        "delegate", "pmod(xxhash64(partner), parts) AS part", "partner"
+    )
 
     reached = F.array_distinct(F.flatten(F.collect_list("members")))
     reach = baskets.scratch.keep(
@@ -104,15 +135,17 @@ def _neighbours_in_any_basket(baskets: Baskets, edges: DataFrame) -> DataFrame:
 def _delegates(members: DataFrame) -> DataFrame:
     """Give each ``item`` a ``delegate``: the least item that lies in exactly the same baskets.
 
-    A set of baskets is recognised by two sums of 64-bit hashes.
+    A set of baskets is recognised by two sums of 64-bit hashes. The number of ``parts`` follows
+    from the sizes of those baskets.
     """
     signature = {
         f"sum_{seed}": F.sum(F.xxhash64(F.lit(seed), "basket").cast("decimal(20)"))
         for seed in (1, 2)
     }
-    signed = members.groupBy("item").agg(*(value.alias(name) for name, value in signature.items()))
+    parts = F.ceil(F.sum("size") / _MEMBERS_PER_PART).alias("parts")
+    signed = members.groupBy("item").agg(parts, *(signature[name].alias(name) for name in signature))
     chosen = signed.groupBy(*signature).agg(F.min("item").alias("delegate"))
-    return skew_join(signed, chosen, list(signature)).select("item", "delegate")
+    return skew_join(signed, chosen, list(signature)).select("item", "delegate", "parts")
 
 
 def _hops(baskets: Baskets, edges: DataFrame, nodes: DataFrame) -> list[DataFrame]:
@@ -137,17 +170,3 @@ def _hops(baskets: Baskets, edges: DataFrame, nodes: DataFrame) -> list[DataFram
 
 def _hop(rows: DataFrame, source: str, target: str, share: str) -> DataFrame:
     return rows.selectExpr(source, target, f"double({share})").toDF("source", "target", "share")
-
-
-def _as_lists(hop: DataFrame) -> DataFrame:
-    """Pack a hop into lists of ``targets``, so that an iteration joins and sorts nodes, not edges.
-
-    A source with many targets gets many lists, each of bounded length.
-    """
-    lists = hop.groupBy("source").agg(F.expr(f"ceil(count(*) / {_TARGETS_PER_LIST}) AS lists"))
-    return (
-        skew_join(hop, lists.where("lists > 1"), ["source"], "left")
-        .groupBy("source", F.expr("pmod(xxhash64(target), lists)"))
-        .agg(F.expr("collect_list(struct(target, share)) AS targets"))
-        .select("source", "targets")
-    )

@@ -18,7 +18,7 @@ _SET = ["stem", "item"]
 
 def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Find the pairs in at least ``min_baskets`` baskets: ``item`` < ``partner``, ``baskets``."""
-    pairs = _joint_occurrences(baskets, _single_items(baskets), min_baskets)
+    pairs = _joint_occurrences(baskets, _frequent_items(baskets, min_baskets), min_baskets)
     return _frequent(pairs, ["item", "partner"], min_baskets)
 
 
@@ -27,23 +27,28 @@ def frequent_sets(baskets: Baskets, min_baskets: int, min_size: int = 2) -> Data
 
     Returns ``items``, a sorted array, and ``baskets``.
     """
-    occurrences = _single_items(baskets)
-    levels = []
-    while not levels or not occurrences.isEmpty():
-        grown = (
-            _joint_occurrences(baskets, occurrences.drop("baskets"), min_baskets)
+    keep, occurrences, levels = baskets.scratch.keep, _frequent_items(baskets, min_baskets), []
+    while True:
+        grown = keep(
+            _joint_occurrences(baskets, occurrences, min_baskets)
             .withColumns({"stem": F.expr("concat(stem, array(item))"), "item": F.col("partner")})
             .drop("partner")
         )
-        frequent = _frequent(grown, _SET, min_baskets)
-        occurrences = baskets.scratch.keep(skew_join(grown, frequent, _SET))
-        levels.append(occurrences.selectExpr("concat(stem, array(item)) AS items", "baskets"))
-    # The first level holds pairs and the last is empty.
-    return union_all(levels[min_size - 2 :] or levels[-1:]).distinct()
-
-
-def _single_items(baskets: Baskets) -> DataFrame:
+        frequent = keep(_frequent(grown, _SET, min_baskets))
+        levels.append(frequent.selectExpr("concat(stem, array(item)) AS items", "baskets"))
+        # A set can grow only together with another frequent one of its stem.
+        fertile = frequent.groupBy("stem").count().where("count > 1")
+        if fertile.isEmpty():
+            return union_all(levels).where(F.size("items") >= min_size)
+        growing = skew_join(frequent, fertile, ["stem"], "left_semi")
+        occurrences = keep(skew_join(grown, growing, _SET, "left_semi"))
+
+
+def _frequent_items(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """List the occurrences of single items, but for those too rare to be in any frequent set."""
     members = union_all(filter(None, [baskets.small, baskets.large]), fill_missing=True)
+    frequent = _frequent(baskets.members, ["item"], min_baskets)
+    members = baskets.scratch.keep(skew_join(members, frequent, ["item"], "left_semi"))
     item_type = members.schema["item"].dataType.simpleString()
     return members.withColumn("stem", F.array().cast(f"array<{item_type}>"))
 
@@ -63,7 +68,7 @@ def _joint_occurrences(baskets: Baskets, occurrences: DataFrame, min_baskets: in
     """
 
     def paired(rows: DataFrame) -> DataFrame:
-        return baskets.partners(rows, rows, ["basket", "stem"]).where("item < partner")
+        return baskets.pairs(rows, ["basket", "stem"]).where("item < partner")
 
     if baskets.large is None:
         return paired(occurrences)
@@ -76,7 +81,7 @@ def _joint_occurrences(baskets: Baskets, occurrences: DataFrame, min_baskets: in
 
     def missed(holder: str, other: str) -> DataFrame:
         """Find the baskets that one side of a found pair held back, and that the other is in."""
-        pairs = found.select(*_SET, "partner")
+        pairs = found.select(*_SET, "partner").distinct()
         held_back = skew_join(pairs, held.withColumnRenamed("item", holder), ["stem", holder])
         members = in_large.selectExpr("basket", "stem", f"item AS {other}")
         return skew_join(held_back, members, members.columns, "left_semi")
