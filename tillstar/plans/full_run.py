@@ -1,6 +1,7 @@
 """Run everything: CSV files to the wide table, on to the star, on to the reports."""
 
 import logging
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -34,15 +35,18 @@ def run_all(
     warehouse's ``run_log``: started again under the same ``run_id``, the run skips them.
     """
 
+    @cache
+    def raw() -> DataFrame:
+        return warehouse.read_for_many_scans(RAW_TABLE, RAW_SALES)
+
     def load() -> DataFrame:
         return row_counts({"raw": load_replace(source, warehouse)})
 
     def star() -> DataFrame:
-        counts = build_star(warehouse.read_for_many_scans(RAW_TABLE, RAW_SALES), warehouse)
-        return counts.where("table_name <> 'raw'")
+        return build_star(raw(), warehouse).where("table_name <> 'raw'")
 
     def publish() -> DataFrame:
-        sales = SalesTotals(Star.stored_in(warehouse), warehouse.read(RAW_TABLE, RAW_SALES))
+        sales = SalesTotals(Star.stored_in(warehouse), raw())
         tally = require_written(build_reports(sales, reports))
         return tally.selectExpr("table_name", "total_rows AS row_count")
 

@@ -13,6 +13,7 @@ from tillstar.functions.keys import date_id, surrogate_key
 from tillstar.operators.joins import skew_join
 from tillstar.operators.rows import union_all
 from tillstar.schemas import RAW_SALES
+from tillstar.sources.scratch import materialize
 from tillstar.warehouse.star import DIMENSIONS, FACT_KEYS, dim_date, has_fact_keys
 
 # The tables that each table links to; the link to ``x`` is the column ``x_key``.
@@ -46,16 +47,13 @@ _ENTITY_COLUMNS = {
 
 
 def snowflake_tables(raw: DataFrame) -> dict[str, DataFrame]:
-    """Derive the eleven tables from the wide table."""
-    countries = [name for name in RAW_SALES if name.endswith("_country")]
+    """Derive the eleven tables from the wide table; the four small ones share one pass."""
+    names = materialize(_linked_names(raw), "snowflake-names")
     return {
         "sale": _sale(raw),
         **{entity: _entity(raw, entity) for entity in _ENTITY_COLUMNS},
         "date": dim_date(raw).withColumnRenamed("date_id", "date_key"),
-        "city": _city(raw),
-        "country": _names(raw, "country", countries),
-        "category": _names(raw, "category", ["product_category"]),
-        "brand": _names(raw, "brand", ["product_brand"]),
+        **{table: _named(names, table) for table in ("city", "country", "category", "brand")},
     }
 
 
@@ -135,19 +133,20 @@ def _entity(raw: DataFrame, entity: str) -> DataFrame:
     )
 
 
-def _city(raw: DataFrame) -> DataFrame:
-    places = ", ".join(
-        f"struct({business}_city AS place_city, {business}_country AS place_country)"
-        for business in _BUSINESSES
-    )
-    cities = raw.selectExpr(f"inline(array({places}))").where("place_city IS NOT NULL").distinct()
-    return cities.select(
-        _link("place", "city").alias("city_key"),
-        F.col("place_city").alias("name"),
-        _link("place", "country").alias("country_key"),
+def _linked_names(raw: DataFrame) -> DataFrame:
+    """List each ``name`` that an entity links to, with its ``target`` and a city's ``country``."""
+    links = ", ".join(
+        f"struct('{target}' AS target, {entity}_{target} AS name, "
+        f"{f'{entity}_country' if target == 'city' else 'string(NULL)'} AS country)"
+        for entity in _ENTITY_COLUMNS
+        for target in LINKS[entity]
     )
+    return raw.selectExpr(f"inline(array({links}))").where("name IS NOT NULL").distinct()
 
 
-def _names(raw: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
-    names = raw.select(F.explode(F.array(*columns)).alias("name")).dropna().distinct()
-    return names.select(_key(["name"]).alias(f"{table}_key"), "name")
+def _named(names: DataFrame, table: str) -> DataFrame:
+    rows = names.where(F.col("target") == table)
+    if table != "city":
+        return rows.select(_key(["name"]).alias(f"{table}_key"), "name")
+    country = _key(["country"]).alias("country_key")
+    return rows.select(_key(["name", "country"]).alias("city_key"), "name", country)
