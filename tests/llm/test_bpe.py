@@ -11,7 +11,6 @@ from tests.llm.corpus import ODD_DOCUMENTS, assert_other_columns_kept, documents
 from tillstar.llm import queries
 from tillstar.llm.bpe import BpeCodec
 from tillstar.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
-from tillstar.session import session_settings
 
 
 @pytest.mark.parametrize(("name", "broadcast"), [(BYTE_TOKENIZER, 200), (WORD_TOKENIZER, 0)])
@@ -24,17 +23,12 @@ def test_frequent_and_rare_words_get_the_library_ids(spark, like_a_cluster, name
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
-def test_decoding_across_batches_with_broken_and_unknown_ids(spark, name):
+def test_decoding_with_broken_and_unknown_ids(spark, name):
     lists = [[], None, [5, 5], [5, 5], [127, 40, 10**6, None, 49407], list(range(100, 400)), [50256]]
-    encoded = spark.createDataFrame(
-        [(None, "kept", ids, ids) for ids in lists],
-        "doc_id long, piece string, original array<int>, ids array<int>",
-    )
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
-        rows = BpeCodec(tokenizer_path(name)).decode(encoded.coalesce(2)).collect()
+    encoded = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").coalesce(2)
+    decoded = encoded.select(BpeCodec(tokenizer_path(name)).decode("ids"))
     tokenizer = Tokenizer.from_file(str(tokenizer_path(name)))
-    assert [(row.doc_id, row.piece, row.original) for row in rows] == [(None, "kept", x) for x in lists]
-    assert [row.text for row in rows] == [
+    assert [text for (text,) in decoded.collect()] == [
         tokenizer.decode([i for i in ids or [] if i is not None], skip_special_tokens=False)
         for ids in lists
     ]
@@ -42,7 +36,7 @@ def test_decoding_across_batches_with_broken_and_unknown_ids(spark, name):
 
 def test_no_documents_give_no_rows(spark):
     codec = BpeCodec(tokenizer_path(BYTE_TOKENIZER))
-    assert codec.decode(codec.encode(documents(spark, []))).collect() == []
+    assert codec.encode(documents(spark, [])).select(codec.decode("ids")).collect() == []
 
 
 def test_round_trip_of_the_sample_table(spark, data_root):

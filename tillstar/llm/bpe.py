@@ -12,6 +12,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
@@ -20,12 +21,13 @@ from tillstar.llm.documents import KEY, keyed, whole_text, with_findings
 from tillstar.llm.frequencies import least_count_of_top
 from tillstar.llm.ragged import Ragged, offsets_of
 from tillstar.llm.tasks import Workspace, runs_of, ship_library, text_function
-from tillstar.llm.tokenizing import encoder_for, read_tokenizer
+from tillstar.llm.tokenizing import LATIN_LETTERS, encoder_for, read_tokenizer
 
-# A word takes along the white space before it, as a tokenizer's own split would.
-_WORD = r"(?U)\s*+\S++|\s++"
+# A word takes along the white space before it, as a tokenizer's own split would. A stop or comma
+# after plain letters is a word of its own, which makes the table a third smaller.
+_WORD = rf"[ {LATIN_LETTERS}][{LATIN_LETTERS}]+(?=[ .,\n])|[.,](?=[ \n])|(?U:\s*\S+|\s+)"
 _LONGEST_BROADCAST_WORD = 24
-_WORDS_AT_ONCE = 1 << 20
+_ITEMS_AT_ONCE = 1 << 20
 
 
 class BpeCodec:
@@ -33,15 +35,20 @@ class BpeCodec:
 
     def __init__(self, tokenizer_path: str | os.PathLike):
         self._definition = read_tokenizer(tokenizer_path)
-        if not encoder_for(self._definition).is_word_local:
+        encoder = encoder_for(self._definition)
+        if not encoder.is_word_local:
             raise ValueError("this tokenizer looks beyond a word, so a word has no ids of its own")
+        self.id_type = np.min_scalar_type(max(encoder.tokenizer.get_vocab().values()))
 
     def word_table(self, docs: DataFrame) -> DataFrame:
-        """Return each distinct ``word`` with its ``count`` and its packed ``ids``."""
-        definition = self._definition
-        ids = text_function(lambda words: encoder_for(definition).encode(words).to_bytes(), "binary")
+        """Return each distinct ``word`` with its ``count`` and its ``ids`` packed as ``id_type``."""
+
+        def encode(words: pa.Array) -> pa.Array:
+            ids = encoder_for(self._definition).encode_words(words)
+            return ids.holding(ids.values.astype(self.id_type)).to_bytes()
+
         counted = docs.select(F.explode(_words()).alias("word")).groupBy("word").count()
-        return counted.withColumn("ids", ids("word"))
+        return counted.withColumn("ids", text_function(encode, "binary")("word"))
 
     def encode(self, docs: DataFrame, broadcast_words: int = 2**19) -> DataFrame:
         """Add the token ``ids`` of each whole text; a null or empty text has none.
@@ -59,39 +66,43 @@ class BpeCodec:
             frequent = table.where(is_frequent).select("word", "ids")
             rare_ids = _rare_ids(docs, frequent, table.where(~is_frequent))
             rare_ids = Workspace(docs.sparkSession, "rare-words").keep(rare_ids)
-            assemble = _assembler(frequent.toArrow())
+            assemble = _assembler(frequent.toArrow().combine_chunks(), self.id_type)
         return with_findings(docs, rare_ids, lambda rare: {"ids": assemble(_words(), rare)})
 
-    def decode(self, encoded: DataFrame) -> DataFrame:
-        """Replace the column ``ids`` by the ``text`` that it stands for, special tokens included.
+    def decode(self, ids: Column | str) -> Column:
+        """Return the text that each array of ``ids`` stands for, special tokens included.
 
-        No ids, or null, give the empty text. Null and unknown ids are skipped, and bytes that are
-        not UTF-8 become U+FFFD. All rows and other columns stay, but for an earlier ``text``.
+        The table of pieces is as small as the vocabulary, so it goes to every task and the tokens
+        are hash-joined to it where they lie. No ids, or null, give the empty text. Null and unknown
+        ids are skipped, and bytes that are not UTF-8 become U+FFFD.
         """
         ship_library()
-        pieces, separator = self._pieces()
-        piece_table = pa.table({"id": pa.array(pieces, pa.int32()), "piece": list(pieces.values())})
-        piece_table = F.broadcast(encoded.sparkSession.createDataFrame(piece_table))
-
-        others = encoded.drop("ids", "text")
-        row = F.struct(*(others[index] for index in range(len(others.columns))))
-        tokens = encoded.select(row.alias("row"), F.posexplode_outer("ids").alias("place", "id"))
-        # The vocabulary is bounded, and a broadcast join leaves a text's tokens together and in
-        # order. They are strung up as they pass, which spares a shuffle of every single token.
-        opens = F.when(F.zeroifnull("place") == 0, F.array("row")).alias("opens")
-        joined = tokens.join(piece_table, "id", "left").select(opens, "piece")
-        layout = others.withColumn("text", F.lit("")).schema.toNullable()
-        return joined.mapInArrow(lambda batches: _texts(batches, separator), layout)
-
-    def _pieces(self) -> tuple[dict[int, bytes], bytes]:
-        """Return the bytes of each id, and what those end with to keep tokens apart."""
+        pieces, separator = self.piece_table()
+
+        @F.arrow_udf("string")
+        def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            known, known_pieces = (column.combine_chunks() for column in pieces.columns)
+            for lists in batches:
+                counts = lists.value_lengths().fill_null(0).to_numpy()
+                for part in runs_of(counts, _ITEMS_AT_ONCE):
+                    joined = known_pieces.take(pc.index_in(lists[part].flatten(), known))
+                    rows = _strung_up(joined, counts[part], np.uint8).rows()
+                    utf8 = (row.tobytes().removesuffix(separator) for row in rows)
+                    yield pa.array([text.decode(errors="replace") for text in utf8])
+
+        return texts.asNondeterministic()(ids)
+
+    def piece_table(self) -> tuple[pa.Table, bytes]:
+        """Return each ``id`` with its ``piece``, and what pieces end with to keep tokens apart."""
         tokenizer = Tokenizer.from_str(self._definition)
-        tokens = {number: token for token, number in tokenizer.get_vocab().items()}
+        tokens, ids = zip(*tokenizer.get_vocab().items())
         if tokenizer.decoder is None:
-            return {number: token.encode() + b" " for number, token in tokens.items()}, b" "
-        if not isinstance(tokenizer.decoder, decoders.ByteLevel):
+            pieces, separator = [f"{token} ".encode() for token in tokens], b" "
+        elif isinstance(tokenizer.decoder, decoders.ByteLevel):
+            pieces, separator = list(map(_token_bytes, tokens)), b""
+        else:
             raise ValueError("only a byte-level decoder, or none, can be written as a table")
-        return {number: _token_bytes(token) for number, token in tokens.items()}, b""
+        return pa.table({"id": pa.array(ids, pa.int32()), "piece": pieces}), separator
 
 
 def _words() -> Column:
@@ -108,45 +119,28 @@ def _rare_ids(docs: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFram
     return placed.groupBy(*KEY).agg(in_order.alias("rare_ids"))
 
 
-def _assembler(frequent: pa.Table) -> Callable[[Column, Column], Column]:
+def _assembler(frequent: pa.Table, id_type: np.dtype) -> Callable[[Column, Column], Column]:
     """Make the function that lines up a text's ids from the frequent table and its rare words."""
 
     @F.arrow_udf("array<int>")
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         known, known_ids = (column.combine_chunks() for column in frequent.columns)
-        for all_words, all_rare in batches:
-            counts = all_words.value_lengths().to_numpy()
-            for part in runs_of(counts, _WORDS_AT_ONCE):
-                entry = pc.index_in(all_words[part].flatten(), known).fill_null(-1).to_numpy()
+        for words, rare_ids in batches:
+            counts = words.value_lengths().to_numpy()
+            for part in runs_of(counts, _ITEMS_AT_ONCE):
+                entry = pc.index_in(words[part].flatten(), known).fill_null(-1).to_numpy()
                 entry = np.where(entry < 0, len(known) - 1 + np.cumsum(entry < 0), entry)
-                packed = pa.concat_arrays([known_ids, all_rare[part].flatten()]).take(entry)
-                ids, word_offsets = Ragged.from_bytes(packed, "<i4")
-                yield Ragged(ids, word_offsets[offsets_of(counts[part])]).to_lists()
+                joined = pa.concat_arrays([known_ids, rare_ids[part].flatten()]).take(entry)
+                ids = _strung_up(joined, counts[part], id_type)
+                yield ids.holding(ids.values.astype(np.int32)).to_lists()
 
     return assemble.asNondeterministic()
 
 
-def _texts(batches: Iterator[pa.RecordBatch], separator: bytes) -> Iterator[pa.RecordBatch]:
-    """Join consecutive pieces into texts. The piece that opens a text carries the rest of its row."""
-    rows, parts = None, []
-
-    def finished(count: int) -> pa.RecordBatch:
-        texts = [b"".join(text).removesuffix(separator) for text in parts[:count]]
-        decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-        return pa.record_batch([*rows[:count].flatten(), decoded], [*rows.type.names, "text"])
-
-    for batch in batches:
-        opened = batch["opens"].flatten()
-        rows = opened if rows is None else pa.concat_arrays([rows, opened])
-        data, offsets = Ragged.from_bytes(batch["piece"])
-        continued, *new = np.split(data, offsets[pc.indices_nonzero(batch["opens"].is_valid())])
-        if parts:
-            parts[-1].append(continued)
-        parts += [[part] for part in new]
-        yield finished(len(parts) - 1)
-        rows, parts = rows[-1:], parts[-1:]
-    if parts:
-        yield finished(1)
+def _strung_up(cells: pa.Array, counts: np.ndarray, dtype: DTypeLike) -> Ragged:
+    """Join each run of ``counts`` binary cells into one row."""
+    values, offsets = Ragged.from_bytes(cells, dtype)
+    return Ragged(values, offsets[offsets_of(counts)])
 
 
 def _token_bytes(token: str) -> bytes:

@@ -36,13 +36,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     codec = BpeCodec(tokenizer_path(BYTE_TOKENIZER))
-    encoded = codec.encode(_documents(spark, data_dir)).select(
+    return codec.encode(_documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
-        "ids",
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
     )
-    return codec.decode(encoded).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

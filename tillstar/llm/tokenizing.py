@@ -12,13 +12,13 @@ from tokenizers import Tokenizer
 from tillstar.llm.ragged import Ragged
 
 ID_TYPE = np.dtype("<u4")
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 48
-_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_PLAIN_WORD = re.compile(f" ?[{LATIN_LETTERS}]+")
 # Made up to hold every kind of place at which a text is cut, and plain words in both cases.
-_PROBE = f"It's a tesT,  of\n\n  Words.\n12345 .. e.g. \tx\xa0 y \n{_LETTERS} z "
+_PROBE = f"It's a tesT,  of\n\n  Words.\n12345 .. e.g. \tx\xa0 y \n{LATIN_LETTERS} z "
 
 
 def read_tokenizer(path: str | os.PathLike) -> str:
@@ -45,7 +45,7 @@ class Encoder(dict[bytes, bytes]):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
-        self._spelling = {ord(letter): self._spell(letter) for letter in _LETTERS}
+        self._spelling = {ord(letter): self._spell(letter) for letter in LATIN_LETTERS}
         self._spelling[ord(" ")] = self._spell(" a").removesuffix(self._spell("a"))
 
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
@@ -65,6 +65,11 @@ class Encoder(dict[bytes, bytes]):
         ended = np.insert(ids.values, ids.offsets[1:], end_id)
         return Ragged(ended, ids.offsets + np.arange(len(ids.offsets)))
 
+    def encode_words(self, words: pa.Array) -> Ragged:
+        """Return the ids of words that will not come again, without remembering them."""
+        cells = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return Ragged.from_bytes(pa.array(map(self._encode_word, cells), pa.binary()), ID_TYPE)
+
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         # The words seen first are mostly the frequent ones, so it is the latest that make room.
         if len(self) > _REMEMBERED_WORDS:
@@ -79,17 +84,19 @@ class Encoder(dict[bytes, bytes]):
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, utf8.offsets)])
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if _PLAIN_WORD.fullmatch(text):
-            # Going straight to the merges is four times as fast as the library's full pipeline.
-            tokens = self.tokenizer.model.tokenize(text.translate(self._spelling))
-            packed = _pack([token.id for token in tokens])
-        else:
-            packed = self._encode_whole(text)
+        packed = self._encode_word(word)
         if len(word) <= _LONGEST_REMEMBERED:
             self[word] = packed
         return packed
 
+    def _encode_word(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if not _PLAIN_WORD.fullmatch(text):
+            return self._encode_whole(text)
+        # Going straight to the merges is four times as fast as the library's full pipeline.
+        tokens = self.tokenizer.model.tokenize(text.translate(self._spelling))
+        return _pack([token.id for token in tokens])
+
     def _encode_whole(self, text: str) -> bytes:
         return _pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
