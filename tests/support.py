@@ -2,6 +2,7 @@
 
 import io
 import math
+import os
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
@@ -94,10 +95,12 @@ def write_tables(folder: Path, **tables: Sequence[Record]) -> str:
     return str(folder)
 
 
-def deliver(folder: Path, rows: pa.Table) -> None:
-    """Make one more Parquet file appear in a folder, whole."""
+def deliver(folder: Path, rows: pa.Table, looks_old: bool = False) -> None:
+    """Make one more Parquet file appear in a folder, whole; perhaps as a copy of an old one."""
     folder.mkdir(exist_ok=True)
     pq.write_table(rows, folder / ".incoming")
+    if looks_old:
+        os.utime(folder / ".incoming", (10**9, 10**9))
     (folder / ".incoming").rename(folder / f"{uuid4().hex}.parquet")
 
 

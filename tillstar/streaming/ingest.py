@@ -1,9 +1,9 @@
-"""Streams that land rows: CSV uploads, the fact, any merge, and the feed without its repeats."""
+"""Streams that land rows: CSV uploads, the fact, any merge, and the feed without its repeats.
 
-from collections.abc import Iterator
+The uploads and the distinct deliveries may share a folder, if they run in turn. They then append
+to the same wide table.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,36 +13,34 @@ from tillstar.incremental.merge import FeedMerge
 from tillstar.quality.star_checks import with_missing_keys
 from tillstar.schemas import FACT_SALES, RAW_SALES, SALES_FEED
 from tillstar.sources import files
-from tillstar.sources.batch_tables import AppendTable
+from tillstar.sources.batch_tables import AppendTable, growing_sales
 from tillstar.sources.csv_files import CsvFiles, CsvOptions
 from tillstar.sources.csv_records import QUARANTINE, loaded_rows, quarantined_rows
 from tillstar.sources.scratch import Scratch
-from tillstar.streaming.job import StreamJob, advance_state
+from tillstar.streaming.job import StreamJob, advance_state, file_stream
 from tillstar.warehouse.star import fact_sales
 
+_FLOOD_SALTS = 256
+
 
 class CsvUploadStream(StreamJob):
     """Append the good records of arriving CSV files to the wide table; quarantine the others."""
 
+    checkpoint = "checkpoint-uploads"
+
     def __init__(self, spark: SparkSession, folder: str, options: CsvOptions = CsvOptions()):
         super().__init__(spark, folder)
         self.options = options
-        self.sales = AppendTable(spark, f"{folder}/raw_sales", RAW_SALES)
+        self.sales = growing_sales(spark, folder)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", QUARANTINE)
 
     def watch(self, uploads: str, files_per_batch: int = 10_000) -> DataFrame:
-        """Stream the paths of matching files, which must appear in the folder whole.
-
-        A copied file may keep an old modification time, so none is passed over for its age.
-        """
+        """Stream the paths of matching files, which must appear in the folder whole."""
         return (
-            self.spark.readStream.format("binaryFile")
+            file_stream(self.spark, files_per_batch)
+            .format("binaryFile")
             .schema("path string, modificationTime timestamp, length bigint, content binary")
-            .options(
-                pathGlobFilter=self.options.file_pattern,
-                maxFilesPerTrigger=files_per_batch,
-                maxFileAge="36500d",
-            )
+            .option("pathGlobFilter", self.options.file_pattern)
             .load(files.literal(uploads))
             .select("path")
         )
@@ -55,7 +53,7 @@ class CsvUploadStream(StreamJob):
         with Scratch(self.spark, "csv-upload") as scratch:
             records = CsvFiles(self.spark, paths, self.options).records(scratch)
             self.quarantine.append(quarantined_rows(records), batch)
-            self.sales.append(loaded_rows(records), batch)
+            self.sales.append(loaded_rows(records), f"upload-{batch}")
 
     def result(self) -> DataFrame:
         """Sum up the wide table per day of sale."""
@@ -109,26 +107,25 @@ class DistinctDeliveryStream(StreamJob):
     line in place of its fifty columns.
     """
 
+    checkpoint = "checkpoint-deliveries"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sales = AppendTable(spark, f"{folder}/raw_sales", RAW_SALES)
+        self.sales = growing_sales(spark, folder)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Streaming deduplication combines nothing before its shuffle, so a line that is resent
-        # in a flood would land on one task. Copies are first dropped where they are read.
-        def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in batches:
-                codes = rows["fingerprint"].dictionary_encode().indices
-                yield rows.take(np.unique(codes, return_index=True)[1])
-
-        lines = stream.selectExpr(*RAW_SALES).withColumn("fingerprint", fingerprint(RAW_SALES))
-        return lines.mapInArrow(drop_nearby_copies, lines.schema).dropDuplicates(["fingerprint"])
+        # Streaming deduplication combines nothing before its shuffle, so a line that is resent in
+        # a flood would land on one task. A salted pass first thins it out on many. An aggregate
+        # would combine, but would also keep every line's fifty columns in its state for good.
+        salt = F.pmod(F.xxhash64("feed_id"), F.lit(_FLOOD_SALTS)).alias("salt")
+        lines = stream.select(*RAW_SALES, fingerprint(RAW_SALES).alias("fingerprint"), salt)
+        return lines.dropDuplicates(["fingerprint", "salt"]).dropDuplicates(["fingerprint"])
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        if self.sales.has(batch):
+        if self.sales.has(name := f"delivery-{batch}"):
             advance_state(rows)
         else:
-            self.sales.append(rows, batch)
+            self.sales.append(rows, name)
 
     def result(self) -> DataFrame:
         return self.sales.read()

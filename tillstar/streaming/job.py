@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillstar.schemas import SALES_FEED, ddl
 from tillstar.session import session_settings
@@ -19,9 +19,17 @@ _STATE_SETTINGS = {
 }
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """Start a reader of arriving files that passes over none for its age.
+
+    A copied file may keep an old modification time, and by default Spark would ignore it.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
     """Read the sales feed as a stream, from a folder in which Parquet files arrive or one file."""
-    reader = spark.readStream.schema(ddl(SALES_FEED)).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(ddl(SALES_FEED))
     if files.is_file(spark, path):
         # Spark streams only from a folder or a pattern.
         return reader.parquet(f"{files.literal(path[:-1])}[{path[-1]}]")
@@ -35,6 +43,8 @@ class StreamJob(ABC):
     each number once, so no row is lost or doubled however the stream is cut or restarted.
     """
 
+    checkpoint = "checkpoint"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -58,7 +68,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.foreachBatch(self.write_batch)
             .outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", f"{self.folder}/{self.checkpoint}")
             .trigger(**trigger)
         )
         state = {key: self.spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}

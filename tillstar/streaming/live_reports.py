@@ -41,7 +41,9 @@ class CategoryRevenueStream(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         sales = rows.groupBy("year", "month", "product_id").agg(*sales_sums())
-        categories = self.read_products().groupBy("product_id", "category").count()
+        # Narrowed first, the dimension is only scanned; its shuffle is as small as the batch.
+        sold = skew_join(self.read_products(), sales, ["product_id"], "left_semi")
+        categories = sold.groupBy("product_id", "category").count()
         paired = skew_join(sales, categories, ["product_id"], "left").selectExpr(
             "year",
             "month",
