@@ -2,10 +2,17 @@
 
 from collections import Counter
 
+import pytest
+
 from tests.support import rows_of, sale, table
-from tillstar.quality.plausibility import rule_violations, spelling_variants
+from tillstar.quality.cleansing import cleanse
+from tillstar.quality.plausibility import REPORT_LABELS, rule_violations, spelling_variants
 from tillstar.quality.profiling import column_profile
 from tillstar.quality.star_checks import reconcile
+from tillstar.reports.catalog import REPORTS, label_columns
+from tillstar.reports.totals import SalesTotals
+from tillstar.schemas import RAW_SALES
+from tillstar.sources.stores import read_input
 from tillstar.warehouse.star import Star
 
 
@@ -51,3 +58,48 @@ def test_reconciling_shows_the_sales_that_a_stale_dimension_loses(spark):
     assert rows_of(reconcile(raw, star)) >= Counter(
         [("fact", 2, "7.00"), ("fact_product", 1, "3.00")]
     )
+
+
+def test_spellings_are_checked_in_every_column_that_labels_a_report(spark):
+    own_names = {name: name for name, kind in RAW_SALES.items() if kind == "string"}
+    sales = SalesTotals.of(table(spark, [sale(product_rating="4.0", **own_names)]))
+    reports = (report.build(sales) for report in REPORTS.values())
+    shown = {label for rows in reports for label in rows.select(label_columns(rows)).first()}
+    assert shown & own_names.keys() == set(REPORT_LABELS)
+
+
+def test_cleansing_repairs_only_what_is_certain(spark, like_a_cluster, store):
+    ann, twin = {"customer_first_name": "Ann"}, {"customer_first_name": "Twin"}
+    sound = [
+        sale(id=1, customer=7, **ann),
+        sale(id=2, customer=8, **twin),
+        sale(id=3, customer=9, **twin),
+        sale(id=4, customer=None, **twin),
+        sale(id=5, seller=None, customer_age=120, customer_email="jo@example.com"),
+        sale(),
+        sale(),
+    ]
+    faulty = [
+        sale(id=6, customer=None, **ann),
+        sale(id=7, customer=None, customer_first_name=" ANN"),
+        sale(id=8, customer_age=999, customer_email="n/a", product_rating="0.0"),
+    ]
+    repaired = [sale(id=6, customer=7, **ann), sale(id=7, customer=None, **ann), sale(id=8)]
+
+    cleansed = cleanse(table(spark, [*sound, sound[0], *faulty]), store)
+    assert rows_of(store.read("raw_sales", RAW_SALES)) == rows_of(table(spark, sound + repaired))
+    notable = cleansed.where("copies > 1 OR repaired > ''").select("id", "copies", "repaired")
+    assert set(notable.collect()) == {
+        (1, 2, ""),
+        (6, 1, "sale_customer_id"),
+        (7, 1, "customer_first_name"),
+        (8, 1, "customer_age,customer_email,product_rating"),
+    }
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_cleansing_accounts_for_every_line_and_leaves_no_variant(spark, store, request, folder):
+    raw = read_input(spark, request.getfixturevalue(folder), "raw_sales")
+    cleansed = cleanse(raw, store)
+    assert sum(row.copies for row in cleansed.collect()) == raw.count()
+    assert spelling_variants(cleansed).isEmpty()

@@ -27,6 +27,8 @@ RULES = {
 REPORT_LABELS = (
     "product_name",
     "product_category",
+    "customer_first_name",
+    "customer_last_name",
     "customer_country",
     "store_name",
     "store_city",

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.rows import row_counts
-from tillstar.quality import audits, plausibility, profiling, star_checks
+from tillstar.quality import audits, cleansing, plausibility, profiling, star_checks
 from tillstar.reports.totals import SalesTotals
-from tillstar.sources.stores import read_input
+from tillstar.sources.stores import read_input, scratch_store
 from tillstar.warehouse.star import PRODUCT, Star
 
 
@@ -34,6 +34,12 @@ def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return plausibility.spelling_variants(read_input(spark, data_dir, "raw_sales"))
 
 
+def raw_sales_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table without double loads, lost ids, stray spellings and impossible values."""
+    raw = read_input(spark, data_dir, "raw_sales")
+    return cleansing.cleanse(raw, scratch_store(spark, "cleansed"))
+
+
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale lines that the fact leaves out, with the keys they lack."""
     return star_checks.fact_rejects(read_input(spark, data_dir, "raw_sales"))
