@@ -1,11 +1,12 @@
 """Trial runs of the batch jobs: they read a folder of Parquet tables and write to scratch space."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.rows import empty_table
-from tillstar.plans import csv_loads, full_run, models, publishing
+from tillstar.plans import csv_loads, erasure, full_run, models, publishing
 from tillstar.reports.totals import SalesTotals
 from tillstar.schemas import RAW_SALES, RAW_TABLE
 from tillstar.sources.csv_files import CsvLines
@@ -84,6 +85,20 @@ def csv_to_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return empty_table(spark, full_run.AUDIT)
 
 
+def customer_data_erasure(
+    spark: SparkSession, data_dir: str, cut_off: date = date(2022, 1, 1)
+) -> DataFrame:
+    """Erase lapsed customers from a stored copy of the warehouse; the lines as they are then."""
+    warehouse, reports = scratch_store(spark, "warehouse"), scratch_store(spark, "reports")
+    raw = warehouse.replace(RAW_TABLE, read_input(spark, data_dir, "raw_sales"))
+    models.build_star(raw, warehouse)
+    publishing.publish_reports(SalesTotals(Star.stored_in(warehouse), raw), reports)
+    line = ("id", "sale_date", "sale_customer_id", "sale_total_price")
+    buyer = (name for name in RAW_SALES if name.startswith("customer_"))
+    erased = erasure.erase_lapsed_customers(warehouse, reports, cut_off)
+    return erased.select(*line, *buyer, "erased", "versions")
+
+
 def database_report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the stored fact and products into a database, and revenue by category beside them."""
     return publishing.report_in_database(
