@@ -9,8 +9,10 @@ from tillstar import sql
 from tillstar.incremental.dimensions import CurrentCustomers, ProductHistory
 from tillstar.incremental.sales import CorrectedSales, MonthlySales
 from tillstar.incremental.star import GrowingStar
+from tillstar.incremental.warehouse import GrowingWarehouse
+from tillstar.reports.totals import SalesTotals
 from tillstar.schemas import SALES_FEED, STAR_TABLES
-from tillstar.sources.stores import read_input
+from tillstar.sources.stores import UnreadableTableError, read_input
 from tillstar.warehouse.star import Star
 
 MERGES = {
@@ -58,8 +60,9 @@ def test_late_repeated_and_stopped_batches_count_once(awkward_dir, tmp_path, fee
 
 
 @pytest.mark.parametrize("name", MERGES)
-def test_one_batch_per_commit_gives_the_same_result(awkward_dir, feed, start, name):
-    result = start(MERGES[name]).apply_feed(feed, per_commit=1)
+def test_each_batch_is_a_commit_of_its_own(awkward_dir, tmp_path, feed, start, name):
+    result = start(MERGES[name]).apply_feed(feed)
+    assert {path.name.split("-")[2] for path in tmp_path.glob("*/*-changes-*")} >= {"1", "2", "10"}
     stated = run_sql(awkward_dir, sql.statement(name)).columns
     assert_matches_sql(result.select(stated), awkward_dir, sql.statement(name))
 
@@ -73,6 +76,22 @@ def test_a_grown_star_holds_the_stored_and_the_delivered_rows(spark, awkward_dir
         assert rows_of(grown.star()[name]) == (old + new if name == "fact_sales" else old | new)
 
 
+def test_reports_wait_until_wide_table_and_star_agree(spark, awkward_dir, tmp_path, feed, store):
+    folder = str(tmp_path / "warehouse")
+    stopped = GrowingWarehouse(spark, folder)
+    stopped.start_from_sales(SalesTotals.of(read_input(spark, awkward_dir, "raw_sales")))
+    stopped.wide.append(feed.where("batch_no = 1"), 1)
+    with pytest.raises(UnreadableTableError, match="partly merged"):
+        GrowingWarehouse(spark, folder).refresh_reports(store)
+    assert not store.has("top_stores")
+
+    restarted = GrowingWarehouse(spark, folder)
+    for _ in range(2):
+        restarted.apply_feed(feed)
+    statement = sql.statement("merge_to_reports_run")
+    assert_matches_sql(restarted.refresh_reports(store), awkward_dir, statement)
+
+
 def test_corrected_lines_are_whole_feed_rows(feed, start):
     lines = start(CorrectedSales).apply_feed(feed)
     assert rows_of(lines.select(*SALES_FEED)) <= rows_of(feed)

@@ -2,7 +2,6 @@
 
 import logging
 from abc import ABC, abstractmethod
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +10,6 @@ from tillstar.sources.batch_tables import Batch, BatchTable
 
 log = logging.getLogger(__name__)
 
-BATCHES_PER_COMMIT = 16
-
 
 class FeedMerge(ABC):
     """A stored result that takes in the batches of the feed.
@@ -35,14 +32,10 @@ class FeedMerge(ABC):
         """Tell whether a batch is applied in full."""
         return self.table.has(batch)
 
-    def apply_feed(self, feed: DataFrame, per_commit: int = BATCHES_PER_COMMIT) -> DataFrame:
-        """Apply the feed's outstanding batches by ascending ``batch_no``; return the result.
-
-        A backlog is worked off ``per_commit`` batches at a time, which gives the same result as
-        one by one but reads the stored tables less often.
-        """
+    def apply_feed(self, feed: DataFrame) -> DataFrame:
+        """Apply the feed's outstanding batches one by one, by ``batch_no``; return the result."""
         delivered = sorted(batch for (batch,) in feed.select("batch_no").distinct().collect())
-        for batches in batched(self.table.outstanding(delivered), per_commit):
-            self.apply(feed.where(F.col("batch_no").isin(*batches)), *batches)
-            log.info("%s applied the batches %s", type(self).__name__, batches)
+        for batch in self.table.outstanding(delivered):
+            self.apply(feed.where(F.col("batch_no") == batch), batch)
+            log.info("%s applied batch %s", type(self).__name__, batch)
         return self.result()

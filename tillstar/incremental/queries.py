@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.incremental.dimensions import CurrentCustomers, ProductHistory
 from tillstar.incremental.sales import CorrectedSales, MonthlySales
 from tillstar.incremental.star import GrowingStar
+from tillstar.incremental.warehouse import GrowingWarehouse
+from tillstar.reports.totals import SalesTotals
 from tillstar.sources.scratch import Scratch
-from tillstar.sources.stores import read_input
+from tillstar.sources.stores import read_input, scratch_store
 from tillstar.warehouse.star import Star
 
 
@@ -17,6 +19,14 @@ def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.apply_feed(read_input(spark, data_dir, "sales_feed"))
 
 
+def merge_to_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed to a copy of the wide table and its star; the refreshed reports in long form."""
+    warehouse = GrowingWarehouse(spark, Scratch(spark, "warehouse").path)
+    warehouse.start_from_sales(SalesTotals.of(read_input(spark, data_dir, "raw_sales")))
+    warehouse.apply_feed(read_input(spark, data_dir, "sales_feed"))
+    return warehouse.refresh_reports(scratch_store(spark, "reports"))
+
+
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per customer, from the stored customers and the feed."""
     customers = CurrentCustomers(spark, Scratch(spark, "customers").path)

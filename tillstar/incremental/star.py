@@ -8,6 +8,7 @@ from tillstar.operators.rows import row_counts
 from tillstar.schemas import STAR_TABLES
 from tillstar.session import run_concurrently
 from tillstar.sources.batch_tables import INITIAL, AppendTable, Batch
+from tillstar.sources.stores import UnreadableTableError
 from tillstar.warehouse.star import Star
 
 
@@ -42,14 +43,17 @@ class GrowingStar(FeedMerge):
         self.table.append(delivered["fact_sales"], *batches)
 
     def star(self) -> Star:
-        """Open the current tables for reports and checks."""
+        """Open the current tables for reports and checks. All five must exist."""
+        if missing := [table.path for table in self.tables.values() if not table.exists()]:
+            raise UnreadableTableError(f"no finished table at {', '.join(missing)}")
         return Star(lambda name: self.tables[name].read())
 
     def result(self) -> DataFrame:
         """Count each table's rows at the start and now."""
         at_start = {name: table.read(as_of=INITIAL) for name, table in self.tables.items()}
         before = row_counts(at_start).withColumnRenamed("row_count", "rows_before")
-        return before.join(row_counts(self.star().tables()), "table_name").selectExpr(
+        now = row_counts({name: table.read() for name, table in self.tables.items()})
+        return before.join(now, "table_name").selectExpr(
             "table_name",
             "rows_before",
             "row_count - rows_before AS rows_added",
