@@ -5,7 +5,8 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import csv_fields, csv_file, deliver, write_files
+from tests.support import csv_fields, csv_file, deliver, run_sql, write_files
+from tillstar import sql
 from tillstar.cli import main, open_store
 from tillstar.reports.catalog import REPORTS
 from tillstar.sources.database import trial_database
@@ -60,6 +61,9 @@ def test_a_full_run_fills_the_database(spark, home):
         ("build-reports {home}/warehouse {out} --strict", "|top_stores|true|1|NULL|"),
         ("build-marts {home}/warehouse {out}", "|time|5|"),
         ("backfill {home}/warehouse {home}/warehouse", "|product|0|0|0|"),
+        ("cleanse {home}/warehouse {out}", "||2|"),
+        ("erase-customers {home}/warehouse {out} 2022-01-01 --by-day", "|true|2|"),
+        ("stream-run {home}/csv {data}/sales_feed.parquet {out}/job {out}/reports", "|load|raw|"),
         ("audit {home}/warehouse", "|fact_sales|2|\n|high_low_rating|NULL|"),
         ("audit {home}/database.json", "|top_stores|1|"),
         ("list-queries", "top_storesThefivestorenames"),
@@ -92,6 +96,27 @@ def test_reports_read_a_star_that_merges_have_grown(run):
     assert "|2021|5|25.00|2|\n|2022|1|" in run("report monthly_sales {data} --star {out}")
 
 
+def test_all_reports_cover_the_same_sales_after_a_merge(run, spark, awkward_dir, tmp_path):
+    run("merge star {data} {out}/grown --start-from {home}/warehouse")
+    run("build-reports {home}/warehouse {out}/reports --star {out}/grown --strict")
+    reports = open_store(spark, str(tmp_path / "reports"))
+    for report, lines in (("sales_city", "sales_feed"), ("yearly_sales", "{{keyed_feed}}")):
+        stated = run_sql(awkward_dir, sql.expand(f"SELECT sum(sale_total_price) + 25 FROM {lines}"))
+        assert reports.read(report).selectExpr("sum(total_revenue)").collect() == stated.fetchall()
+
+
+def test_watched_uploads_reach_the_star_and_the_reports(run):
+    run("watch-csv {home}/csv {out}/job --date-format d.M.y")
+    assert "|fact_sales|2|" in run("build-star {out}/job {out}/job")
+    assert "|top_stores|true|1|NULL|" in run("build-reports {out}/job {out}/reports --strict")
+
+
+def test_a_fact_without_its_dimensions_is_no_star(run, caplog):
+    run("stream fact {data}/sales_feed.parquet {out}")
+    run("report yearly_sales {data} --star {out}", status=1)
+    assert "dim_date" in caplog.text
+
+
 def test_a_star_can_live_in_a_catalog(run, catalog):
     run(f"build-star {{home}}/warehouse catalog:{catalog.namespace}")
     assert "|fact_sales|2|" in run(f"audit catalog:{catalog.namespace}")

@@ -1,8 +1,9 @@
 """Streams give the same result however they are cut, and across a crash and a restart."""
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,8 +19,10 @@ from tests.support import (
 )
 from tillstar import sql
 from tillstar.incremental.star import GrowingStar
+from tillstar.sources.batch_tables import INITIAL, growing_sales
 from tillstar.sources.stores import read_input
 from tillstar.streaming import ingest, live_reports
+from tillstar.streaming.full_run import stream_to_reports
 from tillstar.streaming.job import read_feed
 from tillstar.warehouse.star import Star
 
@@ -70,7 +73,7 @@ def test_a_cut_and_restarted_stream_matches_its_statement(spark, awkward_dir, tm
     deliver(arrivals, rows[:50])
     stream = read_feed(spark, str(arrivals), files_per_batch=1)
     crash_after_storing(new_job(), stream, fatal_batch=1)
-    deliver(arrivals, rows[50:100])
+    deliver(arrivals, rows[50:100], looks_old=True)
 
     job = new_job()
     stated = run_sql(awkward_dir, sql.statement(name)).columns
@@ -97,7 +100,7 @@ def test_uploads_load_once_each_across_a_crash(spark, tmp_path):
         [("2024-01-02", 2, 4, "3.00"), (None, 1, None, None)]
     )
     assert rows_of(job.quarantine.read()) == {
-        ("MOCK_DATA [1] a+b%.csv", 3, "field_count", None, "too,short"): 1
+        ("MOCK_DATA [1] a+b%.csv", 3, "field_count", None, "too,short", 0): 1
     }
 
 
@@ -117,3 +120,31 @@ def test_a_running_stream_follows_new_files_and_leaves_the_session_as_it_was(
         query.stop()
     assert_matches_sql(job.result(), awkward_dir, sql.statement("stream_fact_sales"))
     assert spark.conf.getAll == settings
+
+
+def test_a_flood_of_one_line_lands_once(spark, awkward_dir, tmp_path):
+    line = pq.read_table(f"{awkward_dir}/sales_feed.parquet").take([0] * 5_000)
+    deliver(tmp_path / "feed", line.set_column(0, "feed_id", pa.array(range(5_000))))
+    job = ingest.DistinctDeliveryStream(spark, str(tmp_path / "job"))
+    assert job.catch_up(read_feed(spark, str(tmp_path / "feed"))).count() == 1
+
+
+def test_both_streams_reach_the_reports_across_crashes(spark, awkward_dir, tmp_path, store):
+    contents = defaultdict(str)
+    for name, _, text in run_sql(awkward_dir, "FROM csv_upload ORDER BY line_no").fetchall():
+        contents[name] += f"{text}\n"
+    uploads, feed = write_files(tmp_path / "uploads", contents), f"{awkward_dir}/sales_feed.parquet"
+    growing_sales(spark, store.folder).append(read_input(spark, awkward_dir, "raw_sales"), INITIAL)
+    deliveries = ingest.DistinctDeliveryStream(spark, store.folder)
+    crash_after_storing(deliveries, read_feed(spark, feed), fatal_batch=0)
+    job = ingest.CsvUploadStream(spark, store.folder)
+    crash_after_storing(job, job.watch(uploads), fatal_batch=0)
+
+    audit = {row[1]: row[2:] for row in stream_to_reports(uploads, feed, store, store).collect()}
+    everything = """SELECT count(*), sum(sale_total_price) FROM (
+        SELECT sale_total_price FROM raw_sales
+        UNION ALL SELECT sale_total_price FROM {{csv_load_quarantine}} WHERE status = 'loaded'
+        UNION ALL SELECT sale_total_price FROM {{stream_sales_dedup}})"""
+    assert [audit["raw"]] == run_sql(awkward_dir, sql.expand(everything)).fetchall()
+    assert (len(audit), audit["sales_city"][1]) == (24, audit["raw"][1])
+    assert audit["yearly_sales"][1] == audit["fact_sales"][1] and audit["dim_date"][1] is None

@@ -17,19 +17,22 @@ from tillstar.exports import jobs as exports
 from tillstar.incremental.dimensions import CurrentCustomers, ProductHistory
 from tillstar.incremental.merge import FeedMerge
 from tillstar.incremental.sales import CorrectedSales, MonthlySales
-from tillstar.incremental.star import GrowingStar
+from tillstar.incremental.warehouse import GrowingWarehouse
 from tillstar.operators.rows import row_counts
-from tillstar.plans import csv_loads, full_run, models, publishing
+from tillstar.plans import csv_loads, erasure, full_run, models, publishing
 from tillstar.quality.audits import stored_row_counts
+from tillstar.quality.cleansing import cleanse as cleanse_sales
 from tillstar.queries import AREAS, queries_in
 from tillstar.reports.catalog import REPORTS
 from tillstar.reports.totals import SalesTotals
 from tillstar.schemas import RAW_SALES, RAW_TABLE, SALES_FEED
 from tillstar.session import build_session
+from tillstar.sources.batch_tables import INITIAL, growing_sales
 from tillstar.sources.csv_files import CsvFiles, CsvOptions
 from tillstar.sources.database import JdbcStore, RowCountError
 from tillstar.sources.stores import CatalogStore, FileStore, TableStore, UnreadableTableError
 from tillstar.streaming import ingest, live_reports
+from tillstar.streaming.full_run import stream_to_reports
 from tillstar.streaming.job import read_feed
 from tillstar.warehouse.star import Star
 
@@ -45,7 +48,7 @@ EXPORTS = {
     "graph": exports.export_graph,
 }
 MERGES = {
-    "star": GrowingStar,
+    "star": GrowingWarehouse,
     "customers": CurrentCustomers,
     "product-history": ProductHistory,
     "monthly-sales": MonthlySales,
@@ -108,30 +111,45 @@ def open_store(spark: SparkSession, location: str, by_day: bool = False) -> Tabl
     return FileStore(spark, location, by_day=by_day)
 
 
-def _open_raw(spark: SparkSession, location: str) -> DataFrame:
-    return open_store(spark, location).read(RAW_TABLE, RAW_SALES)
+def _open_raw(spark: SparkSession, location: str, many_scans: bool = False) -> DataFrame:
+    """Open the wide table in a STORE, or in the folder in which streams or merges keep it."""
+    store = open_store(spark, location)
+    if isinstance(store, FileStore) and (grown := growing_sales(spark, location)).exists():
+        return grown.read()
+    return (store.read_for_many_scans if many_scans else store.read)(RAW_TABLE, RAW_SALES)
+
+
+def _grown_warehouse(spark: SparkSession, location: str) -> GrowingWarehouse | None:
+    """Open what ``merge star`` keeps in a folder, if that is what the STORE is."""
+    is_folder = isinstance(open_store(spark, location), FileStore)
+    grown = GrowingWarehouse(spark, location)
+    return grown if is_folder and grown.table.exists() else None
 
 
 def _open_star(spark: SparkSession, location: str) -> Star:
-    """Open the star in a STORE, or in the folder in which ``merge star`` keeps it."""
-    store = open_store(spark, location)
-    if isinstance(store, FileStore) and (grown := GrowingStar(spark, location)).table.exists():
-        return grown.star()
-    return Star.stored_in(store)
+    grown = _grown_warehouse(spark, location)
+    return grown.star() if grown else Star.stored_in(open_store(spark, location))
 
 
 def _open_sales(spark: SparkSession, args: Namespace) -> SalesTotals:
-    sales = SalesTotals(_open_star(spark, args.star or args.source), _open_raw(spark, args.source))
+    """Open a star and the wide table. A grown star brings its own, so that the two agree."""
+    if grown := _grown_warehouse(spark, star := args.star or args.source):
+        sales = grown.sales()
+    else:
+        sales = SalesTotals(_open_star(spark, star), _open_raw(spark, args.source))
     return sales.between(*args.period) if args.period else sales
 
 
 def _open_merge(spark: SparkSession, args: Namespace) -> FeedMerge:
     job = MERGES[args.name](spark, args.folder)
-    if args.start_from:
-        if isinstance(job, CorrectedSales):
-            raise UsageError("sale-lines always starts empty")
-        open_start = _open_raw if isinstance(job, ProductHistory) else _open_star
-        job.start_from(open_start(spark, args.start_from))
+    if not (start := args.start_from):
+        return job
+    if isinstance(job, CorrectedSales):
+        raise UsageError("sale-lines always starts empty")
+    if isinstance(job, GrowingWarehouse):
+        job.start_from_sales(SalesTotals(_open_star(spark, start), _open_raw(spark, start)))
+    else:
+        job.start_from((_open_raw if isinstance(job, ProductHistory) else _open_star)(spark, start))
     return job
 
 
@@ -236,14 +254,14 @@ def load_csv(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command(_SOURCE, _TARGET, _BY_DAY)
 def build_star(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the wide table as a star."""
-    raw = open_store(spark, args.source).read_for_many_scans(RAW_TABLE, RAW_SALES)
+    raw = _open_raw(spark, args.source, many_scans=True)
     return models.build_star(raw, open_store(spark, args.target, args.by_day))
 
 
 @_command(_SOURCE, _TARGET)
 def build_snowflake(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the wide table as a snowflake."""
-    raw = open_store(spark, args.source).read_for_many_scans(RAW_TABLE, RAW_SALES)
+    raw = _open_raw(spark, args.source, many_scans=True)
     return models.build_snowflake(raw, open_store(spark, args.target))
 
 
@@ -278,6 +296,28 @@ def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     return models.backfill_dimensions(open_store(spark, args.target), _open_raw(spark, args.source))
 
 
+@_command(_SOURCE, _TARGET)
+def cleanse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a repaired copy of the wide table."""
+    if args.source == args.target:
+        raise UsageError("the repaired table goes to another store than its source")
+    raw = _open_raw(spark, args.source, many_scans=True)
+    repairs = cleanse_sales(raw, open_store(spark, args.target)).groupBy("repaired").count()
+    return repairs.orderBy("count", ascending=False)
+
+
+@_command(
+    _argument("warehouse", "the STORE of the wide table and the star"),
+    _argument("reports", "the STORE of the reports"),
+    _argument("cut_off", "customers who last bought before this day go", type=date.fromisoformat),
+    _BY_DAY,
+)
+def erase_customers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Erase the personal data of customers past their retention period."""
+    stores = open_store(spark, args.warehouse, args.by_day), open_store(spark, args.reports)
+    return erasure.erase_lapsed_customers(*stores, args.cut_off).groupBy("erased").count()
+
+
 @_command(_SOURCE)
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the rows of the wide table, star, reports and marts in a store."""
@@ -324,6 +364,16 @@ def watch_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.result()
 
 
+@_command(*_CSV_FILES, _FEED, _JOB_FOLDER, _TARGET, _START_FROM)
+def stream_run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append new uploads and deliveries to one wide table, and rebuild its star and reports."""
+    if args.start_from:
+        growing_sales(spark, args.folder).append(_open_raw(spark, args.start_from), INITIAL)
+    stores = FileStore(spark, args.folder), open_store(spark, args.target)
+    outcome = stream_to_reports(args.csv_folder, args.feed, *stores, _csv_options(args))
+    return outcome.orderBy("stage", "table_name")
+
+
 @_command(_name_from(REPORTS), *_SALES)
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Print one standard report in reading order."""
