@@ -5,14 +5,16 @@ from functools import partial
 
 import pytest
 
-from tests.support import planned
+from tests.awkward_data import awkward_tables
+from tests.support import planned, sale, write_tables
 from tillstar.exports import graph, records
-from tillstar.queries import queries_in
+from tillstar.queries import AREAS, queries_in
 from tillstar.reports.catalog import MARTS, REPORTS, long_form, stack_mart
 from tillstar.reports.totals import SalesTotals
+from tillstar.session import run_concurrently
 from tillstar.sources.stores import read_input
 
-QUERIES = queries_in("warehouse", "reports", "quality", "analytics")
+QUERIES = queries_in(*AREAS)
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -22,13 +24,31 @@ def scanned_columns(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_query_pairs_all_rows_leaves_the_jvm_or_windows_a_whole_table(spark, empty_dir, name):
-    plan = planned(QUERIES[name](spark, empty_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
-    # The totals that sorted slices hand on to each other are one row per task.
-    unpartitioned = re.findall(r"windowspecdefinition\((specified|\w+(?=\S* (?:ASC|DESC)))", plan)
-    assert set(unpartitioned) <= {"_slice"}
+@pytest.fixture(scope="module")
+def filled_dir(tmp_path_factory):
+    """Tables with rows, among them three large baskets, so that no branch of a job is skipped."""
+    tables = awkward_tables()
+    large = [sale(customer=900 + n, product=900 + 30 * n + i) for n in range(3) for i in range(40)]
+    tables["raw_sales"] = [*tables["raw_sales"], *large]
+    return write_tables(tmp_path_factory.mktemp("filled"), **tables)
+
+
+@pytest.mark.parametrize("area", AREAS)
+def test_no_step_pairs_all_rows_leaves_the_jvm_or_windows_a_whole_table(
+    spark, filled_dir, monkeypatch, area
+):
+    frame_type, written = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+    noting = property(lambda rows: written.append(rows) or writer_of(rows))
+    monkeypatch.setattr(frame_type, "write", noting)
+    results = run_concurrently(spark, lambda name: QUERIES[name](spark, filled_dir), queries_in(area))
+
+    for plan in map(planned, [*results.values(), *written]):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan)
+        assert not re.search("EvalPython|InArrow|InPandas", plan)
+        # The totals that sorted slices hand on to each other are one row per task.
+        whole = re.findall(r"windowspecdefinition\((specified|\w+(?=\S* (?:ASC|DESC)))", plan)
+        assert set(whole) <= {"_slice"}
 
 
 @pytest.mark.parametrize("name", REPORTS)
