@@ -6,6 +6,7 @@ steps, class and then symbol within it (Baltescu and Blunsom, 2015), which costs
 square root of the number of symbols. All tables hold one vector per column.
 """
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,6 +17,7 @@ import numpy as np
 from tillstar.llm.ragged import Ragged, offsets_of
 
 _STEP_TOKENS = 4096
+_NOISE_GROUPS = 32
 _SCORED_TOGETHER = 2048
 
 
@@ -103,16 +105,18 @@ class LogBilinear:
     ) -> np.ndarray:
         """Add one output table's slope, and return that of the prediction.
 
-        All tokens of a step share their noise samples, which makes those one matrix product.
+        The tokens of a step share noise samples in groups, which makes those matrix products.
         """
-        drawn = random.choice(len(noise), self.noise_samples, p=noise)
+        groups, rows = math.gcd(len(answers), _NOISE_GROUPS), len(prediction)
+        drawn = random.choice(len(noise), (groups, self.noise_samples), p=noise)
         expected = (self.noise_samples * noise).astype(np.float32)
-        true, false = table.take(answers, axis=1), table.take(drawn, axis=1)
+        true, false = table.take(answers, axis=1), table.T[drawn]
+        grouped = prediction.reshape(rows, groups, -1).swapaxes(0, 1)
         missed = 1 - _taken_for_data((true * prediction).sum(axis=0), expected[answers])
-        fooled = _taken_for_data(false.T @ prediction, expected[drawn, None])
+        fooled = _taken_for_data(false @ grouped, expected[drawn, None])
         _add_to_columns(table_slope, answers, prediction * missed)
-        _add_to_columns(table_slope, drawn, -(prediction @ fooled.T))
-        return true * missed - false @ fooled
+        _add_to_columns(table_slope, drawn.ravel(), -(fooled @ grouped.mT).reshape(-1, rows).T)
+        return true * missed - (false.mT @ fooled).swapaxes(0, 1).reshape(rows, -1)
 
     def _predict(
         self, inputs: np.ndarray, positions: np.ndarray, contexts: np.ndarray
