@@ -43,7 +43,7 @@ ODD_DOCUMENTS: list[Document] = [
     (9003, " \t\r\n\x0b\x0c "),
     (9004, "One"),
     (9005, "ONE"),
-    (9006, "﻿École  école  é 　 東京 😀\x00\x1c İΣ. it's\r\n\r\n  12345 "),
+    (9006, "\ufeffÉcole  école\u00a0 e\u0301 \u3000 東京 😀\x00\x1c İΣ. it's\r\n\r\n  12345 "),
     (9007, "a <|endoftext|> b<|endoftext|><|startoftext|>,  <|endoftext"),
     (9008, "x" * 30_000),
     (9009, prose(9009, 40_000, line_words=90)),

@@ -13,6 +13,10 @@ from tillstar.llm.bpe import BpeCodec
 from tillstar.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 
 
+def digest(text):
+    return sha256(text.encode()).hexdigest()
+
+
 @pytest.mark.parametrize(("name", "broadcast"), [(BYTE_TOKENIZER, 200), (WORD_TOKENIZER, 0)])
 def test_frequent_and_rare_words_get_the_library_ids(spark, like_a_cluster, name, broadcast):
     encoded = BpeCodec(tokenizer_path(name)).encode(documents(spark, ODD_DOCUMENTS), broadcast)
@@ -24,7 +28,7 @@ def test_frequent_and_rare_words_get_the_library_ids(spark, like_a_cluster, name
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 def test_decoding_with_broken_and_unknown_ids(spark, name):
-    lists = [[], None, [5, 5], [5, 5], [127, 40, 10**6, None, 49407], list(range(100, 400)), [50256]]
+    lists = [[], None, [5, 5], [5, 5], [127, 40, 10**6, None, 49407], [*range(100, 400)], [50256]]
     encoded = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").coalesce(2)
     decoded = encoded.select(BpeCodec(tokenizer_path(name)).decode("ids"))
     tokenizer = Tokenizer.from_file(str(tokenizer_path(name)))
@@ -42,7 +46,7 @@ def test_no_documents_give_no_rows(spark):
 def test_round_trip_of_the_sample_table(spark, data_root):
     stored = pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pydict()
     expected = {
-        (doc_id, len(ids), *(sha256(x.encode()).hexdigest() for x in (",".join(map(str, ids)), text)))
+        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(text))
         for doc_id, text, ids in zip(
             stored["doc_id"], stored["text"], library_ids(BYTE_TOKENIZER, stored["text"])
         )

@@ -23,7 +23,8 @@ def exact_measures(first, second):
 
 
 def test_small_sets_are_measured_exactly(spark):
-    texts = [None, "", "One", "oNE\n", "a " * 500, prose(1, 50), prose(1, 90), edited(prose(1, 90), [9])]
+    texts = [None, "", "One", "oNE\n", "a " * 500]
+    texts += [prose(1, 50), prose(1, 90), edited(prose(1, 90), [9])]
     pairs = [(a, b) for a in texts for b in texts]
     assert measures(spark, pairs) == [exact_measures(*pair) for pair in pairs]
 

@@ -27,7 +27,8 @@ def tangled_corpus():
 
 def all_links(rows, width, percent):
     sets = {shingles_of(text, width) for _, text in rows} - {frozenset()}
-    return [(a, b) for a, b in combinations(sets, 2) if 100 * len(a & b) >= percent * (len(a) + len(b) - len(a & b))]
+    pairs = ((a, b, len(a & b)) for a, b in combinations(sets, 2))
+    return [(a, b) for a, b, both in pairs if 100 * both >= percent * (len(a) + len(b) - both)]
 
 
 def brute_force_groups(rows, width=5, percent=80):
@@ -66,8 +67,8 @@ def test_no_link_is_lost_between_small_and_large_sets(spark, like_a_cluster, wid
 def test_subsets_are_chosen_where_lists_are_long_and_prefixes_short(spark):
     def boundary(*sets):
         rows = [(size, list(range(size)), [holders] * size) for size, holders in sets]
-        contenders = spark.createDataFrame(rows, "size int, shared array<long>, holders array<long>")
-        return JaccardJoin().cheapest_boundary(contenders)
+        layout = "size int, shared array<long>, holders array<long>"
+        return JaccardJoin().cheapest_boundary(spark.createDataFrame(rows, layout))
 
     assert boundary((10, 2), (1000, 2)) == 0
     assert boundary((10, 5000), (1000, 2)) == 3

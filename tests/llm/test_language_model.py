@@ -47,7 +47,7 @@ def test_counts_are_exact_for_broadcast_joined_and_unseen_tokens(spark, like_a_c
     found = untrained.score(documents(spark, rows), F.col("doc_id") % 2 == 0).collect()
     assert Counter((*row[:5], round(row.base_score, 4)) for row in found) == Counter(expected)
     # An untrained network is the unigram model, so the shared symbol must divide up exactly.
-    assert [row.score for row in found] == pytest.approx([row.base_score for row in found], rel=1e-5)
+    assert all(row.score == pytest.approx(row.base_score, rel=1e-5) for row in found)
 
 
 def test_held_out_text_beats_its_own_words_shuffled(spark):

@@ -19,7 +19,8 @@ def brute_force(vectors: dict[int, list[float]], query_ids, count=5):
     found = {}
     for query in query_ids:
         own = vectors[query]
-        others = [(-cosine(own, v), i) for i, v in vectors.items() if i != query and len(v) == len(own)]
+        comparable = (i for i in vectors if i != query and len(vectors[i]) == len(own))
+        others = [(-cosine(own, vectors[i]), i) for i in comparable]
         found |= {(query, rank, i): -far for rank, (far, i) in enumerate(sorted(others)[:count], 1)}
     return found
 

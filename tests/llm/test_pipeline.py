@@ -32,16 +32,16 @@ def test_what_is_packed_is_the_cleaned_corpus(spark, store):
         303: f"{prose(303, 150, 40)} jo@example.com",
     }
     store.replace("documents", documents(spark, list((clean | junk | planted).items())))
-    store_labels(store, [(n, int(n not in junk)) for n in (*range(100), *range(200, 230), 302, 303)])
+    labelled = (*range(100), *range(200, 230), 302, 303)
+    store_labels(store, [(n, int(n not in junk)) for n in labelled])
 
     pieces = corpus_pipeline.run(spark, store.folder).collect()
     expected = clean | {
         302: planted[302].replace(f"{passage} ", ""),
         303: planted[303].replace("jo@example.com", "[EMAIL]"),
     }
-    assert {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist()[:-1] for piece in pieces} == dict(
-        zip(expected, library_ids(WORD_TOKENIZER, expected.values()))
-    )
+    packed = {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist()[:-1] for piece in pieces}
+    assert packed == dict(zip(expected, library_ids(WORD_TOKENIZER, expected.values())))
 
 
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])

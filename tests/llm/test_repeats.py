@@ -19,7 +19,8 @@ def brute_force(rows, remover):
         ends = [n for n, word in enumerate(found, 1) if word[0].count("\n") > remover.paragraphs]
         bounds, in_lines, in_passages = sorted({0, *ends, len(words)}), set(), set()
         for first, end in zip(bounds, bounds[1:]):
-            if (line := tuple(words[first:end])) in seen_lines and end - first >= remover.least_words:
+            line = tuple(words[first:end])
+            if line in seen_lines and end - first >= remover.least_words:
                 in_lines.update(range(first, end))
             seen_lines.add(line)
         for first in range(len(words) - width + 1 if width else 0):
@@ -60,7 +61,9 @@ def test_removal_equals_brute_force(spark, like_a_cluster, remover):
 
 def test_a_passage_inside_a_line_stays_only_in_the_best_ranked_document(spark):
     passage = prose(1, 51)
-    hosts = [(f"{prose(10 + n, 30 + n)} x{n} ", f"y{n} {prose(99 + n, 40)}\nThanks") for n in range(40)]
+    hosts = [
+        (f"{prose(10 + n, 30 + n)} x{n} ", f"y{n} {prose(99 + n, 40)}\nThanks") for n in range(40)
+    ]
     docs = documents(spark, [(n, f"{a}{passage} {b}") for n, (a, b) in enumerate(hosts)])
     ranked = docs.withColumn("rank", F.when(F.col("doc_id") >= 7, 1))
     found = dict(RepeatRemover().remove(ranked, rank="rank").select("doc_id", "text").collect())

@@ -39,7 +39,7 @@ def test_a_block_is_near_the_entropy_and_opens_at_any_checkpoint():
 
 
 def test_another_table_and_unknown_ids_are_refused():
-    table, other = (FrequencyTable.from_counts(np.array(counts)) for counts in ([3, 0, 1], [1, 0, 3]))
+    table, other = map(FrequencyTable.from_counts, np.array([[3, 0, 1], [1, 0, 3]]))
     with pytest.raises(CorruptBlockError):
         other.decode(table.encode(np.array([0, 2])))
     with pytest.raises(ValueError, match="lacks"):
@@ -80,4 +80,5 @@ def test_round_trip_of_the_sample_table(spark, data_root):
     ended = [np.array([*ids, 2], "<u4") for ids in library_ids(BYTE_TOKENIZER, stored["text"])]
     starts = accumulate(map(len, ended), initial=0)
     found = queries.token_file_round_trip(spark, str(data_root / "sf0.01")).collect()
-    assert sorted(found) == list(zip(stored["doc_id"], starts, map(len, ended), map(zlib.crc32, ended)))
+    expected = zip(stored["doc_id"], starts, map(len, ended), map(zlib.crc32, ended))
+    assert sorted(found) == list(expected)

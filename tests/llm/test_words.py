@@ -11,8 +11,9 @@ from tillstar.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
 from tillstar.llm.tokenizing import Encoder
 from tillstar.llm.words import Words
 
-FRAGMENTS = [*"aAbZ.,'s1 \n\t\r\x00\x1c\x85\xa0 　éÉßµ×́Σ東😀", "abcdefgh", "<|endoftext|>"]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), max_size=6)
+FRAGMENTS = [*"aAbZ.,'s1 \n\t\r\x00\x1c\x85\xa0\u2003\u3000éÉßµ×\u0301Σ東😀", "abcdefgh", "<|endoftext|>"]
+AWKWARD_TEXT = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
+TEXTS = st.lists(st.none() | AWKWARD_TEXT | st.text(), max_size=6)
 REPEATABLE = settings(deadline=None, database=None, derandomize=True, max_examples=300)
 
 
@@ -23,7 +24,8 @@ def test_hashes_are_equal_exactly_where_shingles_are(texts, width):
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
     hashed = [set(row) for row in words.shingles(width).distinct().rows()]
     plain = [shingles_of(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    overlaps = [len(a & b) for a in plain for b in plain]
+    assert [len(a & b) for a in hashed for b in hashed] == overlaps
 
 
 @pytest.fixture(scope="module", params=[BYTE_TOKENIZER, WORD_TOKENIZER])
@@ -33,8 +35,8 @@ def encoder(request):
 
 def assert_encodes_like_the_library(encoder, texts):
     ids = encoder.encode(pa.array(texts, pa.string()), end_id=7)
-    expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-    assert [row.tolist() for row in ids.rows()] == [[*row, 7] for row in expected]
+    expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False) for text in texts]
+    assert [row.tolist() for row in ids.rows()] == [[*row.ids, 7] for row in expected]
 
 
 @REPEATABLE

@@ -20,8 +20,9 @@ from tokenizers import Tokenizer, decoders
 from tillstar.llm.documents import KEY, keyed, whole_text, with_findings
 from tillstar.llm.frequencies import least_count_of_top
 from tillstar.llm.ragged import Ragged, offsets_of
-from tillstar.llm.tasks import Workspace, runs_of, ship_library, text_function
+from tillstar.llm.tasks import runs_of, ship_library, text_function
 from tillstar.llm.tokenizing import LATIN_LETTERS, encoder_for, read_tokenizer
+from tillstar.llm.workspace import Workspace
 
 # A word takes along the white space before it, as a tokenizer's own split would. A stop or comma
 # after plain letters is a word of its own, which makes the table a third smaller.
@@ -41,7 +42,7 @@ class BpeCodec:
         self.id_type = np.min_scalar_type(max(encoder.tokenizer.get_vocab().values()))
 
     def word_table(self, docs: DataFrame) -> DataFrame:
-        """Return each distinct ``word`` with its ``count`` and its ``ids`` packed as ``id_type``."""
+        """Return each distinct ``word`` with its ``count``, and ``ids`` packed as ``id_type``."""
 
         def encode(words: pa.Array) -> pa.Array:
             ids = encoder_for(self._definition).encode_words(words)

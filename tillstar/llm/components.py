@@ -11,11 +11,13 @@ from tillstar.sources.scratch import Scratch
 LINKS_PER_TASK = 500_000
 
 
-def link_components(links: DataFrame, scratch: Scratch, per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Give each ``node`` of the stored ``links`` (``low``, ``high``) a ``component``: one of its nodes.
+def link_components(
+    links: DataFrame, scratch: Scratch, per_task: int = LINKS_PER_TASK
+) -> DataFrame:
+    """Give each ``node`` of the stored ``links`` (``low``, ``high``) its ``component``.
 
     The cluster contracts the graph until it has counted at most ``per_task`` links. Those fit into
-    a few megabytes, and one task joins them up in place of another dozen rounds of shuffles.
+    a few megabytes, and one task joins them up in place of another dozen passes of shuffles.
     """
     ship_library()
     merges, rest = contract(links.select("low", "high"), scratch, leaving=per_task)
@@ -24,7 +26,7 @@ def link_components(links: DataFrame, scratch: Scratch, per_task: int = LINKS_PE
 
 
 def _union_find(links: pa.Table) -> pa.Table:
-    nodes, ends = np.unique([links["low"].to_numpy(), links["high"].to_numpy()], return_inverse=True)
+    nodes, ends = np.unique([end.to_numpy() for end in links.columns], return_inverse=True)
     parent = np.arange(len(nodes))
     while (parent[ends[0]] != parent[ends[1]]).any():
         np.minimum.at(parent, parent[ends].max(axis=0), parent[ends].min(axis=0))

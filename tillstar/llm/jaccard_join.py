@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.components import link_components
 from tillstar.llm.shingle_sets import MARGIN_PERCENT, shingle_sets
-from tillstar.llm.tasks import Workspace
+from tillstar.llm.workspace import Workspace
 from tillstar.operators.joins import skew_join
 from tillstar.sources.scratch import materialize
 
@@ -33,7 +33,7 @@ _BOTH = _PROBES | _REACHES_OWN_SIZE
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """The join's settings. ``boundary``, the longest prefix of a small set, is best left to cost."""
+    """The settings. ``boundary``, the longest prefix of a small set, is best left to cost."""
 
     width: int = 5
     percent: int = 80
@@ -84,9 +84,10 @@ class JaccardJoin:
             return materialize(links, "links"), materialize(members, "members")
 
     def cheapest_boundary(self, contenders: DataFrame) -> int:
-        """Weigh subsets to enumerate against list entries to read, for prefixes up to 1, 3, 7, ..."""
+        """Weigh subsets to write against list entries to read, at boundaries 0, 1, 3, 7, ..."""
         prefix = self._prefix_length()
-        listed = F.aggregate(F.slice("holders", 1, prefix), F.lit(0.0), lambda n, more: n + more - 1)
+        holders = F.slice("holders", 1, prefix)
+        listed = F.aggregate(holders, F.lit(0.0), lambda total, count: total + count - 1)
         saving = listed - _SUBSET_COST * (prefix + 1.0) * prefix / 2
         classes = contenders.groupBy(F.length(F.bin(prefix))).agg(F.sum(saving))
         total, boundaries = 0.0, {0: 0.0}

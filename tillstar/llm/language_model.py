@@ -20,15 +20,9 @@ from tillstar.llm.documents import whole_text
 from tillstar.llm.frequencies import least_count_of_top
 from tillstar.llm.log_bilinear import LogBilinear
 from tillstar.llm.ragged import Ragged
-from tillstar.llm.tasks import (
-    Columns,
-    Workspace,
-    map_slices,
-    slices,
-    sum_over_partitions,
-    text_function,
-)
+from tillstar.llm.tasks import Columns, map_slices, slices, sum_over_partitions, text_function
 from tillstar.llm.words import Words
+from tillstar.llm.workspace import Workspace
 from tillstar.sources.scratch import materialize
 
 # No word has this hash, as those are never negative.
@@ -102,7 +96,7 @@ class LanguageModel:
                 self.learning_rate,
             )
             parameters = self._trained(network, coded.where("NOT held_out"))
-            scored = _with_rare_counts(_with_network_score(coded, network, parameters), coded, counts)
+            scored = _with_rare_counts(_network_scores(coded, network, parameters), coded, counts)
             return materialize(_report(scored, vocabulary, network.unigram[0]), "scores")
 
     def _vocabulary(self, counts: DataFrame) -> _Vocabulary:
@@ -113,7 +107,7 @@ class LanguageModel:
         return _Vocabulary(total, distinct, common["token"].to_numpy(), common["count"].to_numpy())
 
     def _coded(self, texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
-        """Turn texts into symbols, sum the log counts of common tokens, and list the other tokens."""
+        """Turn texts into symbols, sum the log counts of common tokens, and list the others."""
         by_hash = np.argsort(vocabulary.common)
         # A last entry that matches nothing stands for the tokens that are not common.
         ranks = np.append(by_hash, len(by_hash))
@@ -182,7 +176,7 @@ def _mixed(
     return (np.array(weighted) / tokens).astype(parameters.dtype) if tokens else parameters
 
 
-def _with_network_score(coded: DataFrame, network: LogBilinear, parameters: np.ndarray) -> DataFrame:
+def _network_scores(coded: DataFrame, network: LogBilinear, parameters: np.ndarray) -> DataFrame:
     def score(cells: pa.Array) -> pa.Array:
         texts = Ragged.from_bytes(cells, _SYMBOL_TYPE)
         logs = texts.holding(network.log_probabilities(parameters, texts))

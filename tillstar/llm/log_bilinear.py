@@ -65,7 +65,7 @@ class LogBilinear:
         targets: np.ndarray,
         random: np.random.Generator,
     ) -> np.ndarray:
-        """Return the slope of the log likelihood of telling targets and their classes from noise."""
+        """Return the slope of the log likelihood of telling targets and classes from noise."""
         slope, contexts = np.zeros_like(parameters), contexts.astype(np.intp)
         inputs, positions, *outputs = self._tables(parameters)
         input_slope, position_slope, *output_slopes = self._tables(slope)
@@ -90,7 +90,8 @@ class LogBilinear:
                 tokens = by_symbol[first : min(first + _SCORED_TOGETHER, runs[number + 1])]
                 _, prediction = self._predict(inputs, positions, contexts[:, tokens])
                 own_class = _log_softmax(classes.T @ prediction, number)
-                within = _log_softmax(symbols[:, low:high].T @ prediction, texts.values[tokens] - low)
+                answers = texts.values[tokens] - low
+                within = _log_softmax(symbols[:, low:high].T @ prediction, answers)
                 result[tokens] = own_class + within
         return result
 
@@ -130,7 +131,7 @@ class LogBilinear:
         return vectors, prediction
 
     def _contexts(self, texts: Ragged) -> np.ndarray:
-        """Row ``i`` has the symbol ``i + 1`` places back, or an extra one before the text's start."""
+        """Row ``i`` has the symbol ``i + 1`` places back, or an extra one before the start."""
         contexts = np.empty((self.context, len(texts.values)), texts.values.dtype)
         earlier = texts.values
         for row in contexts:

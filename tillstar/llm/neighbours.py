@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillstar.llm.tasks import Columns, Workspace, map_batches, ship_library
+from tillstar.llm.tasks import Columns, map_batches, ship_library
 from tillstar.llm.vantage_tree import TreeSearch, VantageTree
+from tillstar.llm.workspace import Workspace
 from tillstar.operators.ranking import top_per_group
 
 
@@ -71,10 +72,9 @@ def nearest_neighbours(
     blocks, block_count = _dealt(queries, block_rows)
     blocks = blocks.applyInArrow(pack, "dims int, block int, query_ids binary, queries binary")
     last_shard = index.agg(F.max("shard")).first()[0] or 0
-    cells = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1)))).join(
-        blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard)))).hint("merge"),
-        ["dims", "shard", "block"],
-    )
+    shards = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
+    blocks = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
+    cells = shards.join(blocks.hint("merge"), ["dims", "shard", "block"])
     found = map_batches(cells, search, "query_id long, vec_id long, score double")
     best = top_per_group(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], count, "rank")
     return best.select("query_id", "rank", "vec_id", "score")

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tillstar.llm.cutting_stock import plan_cuts
 from tillstar.llm.documents import keyed, spare_name
 from tillstar.llm.ragged import Ragged, offsets_of, ranges
-from tillstar.llm.tasks import Columns, Workspace, map_slices
+from tillstar.llm.tasks import Columns, map_slices
 from tillstar.llm.tokenizing import ID_TYPE, encoder_for, read_tokenizer
+from tillstar.llm.workspace import Workspace
 from tillstar.operators.ranking import totals_before
 
 
@@ -91,7 +92,7 @@ def assemble_sequences(placed: DataFrame, capacity: int = 2048, padding_id: int
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, more: F.concat(before, more))
     padded = F.rpad(ids, capacity * ID_TYPE.itemsize, F.lit(ID_TYPE.type(padding_id).tobytes()))
     sequences = placed.groupBy("sequence_id").agg(parts)
-    return sequences.select("sequence_id", F.col("parts.origin").alias("pieces"), padded.alias("ids"))
+    return sequences.withColumns({"pieces": F.col("parts.origin"), "ids": padded}).drop("parts")
 
 
 def _planned_places(sized: DataFrame, room: int) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.ragged import Ragged
-from tillstar.llm.tasks import Columns, Workspace, map_batches, sum_over_partitions, text_function
+from tillstar.llm.tasks import Columns, map_batches, sum_over_partitions, text_function
 from tillstar.llm.text_statistics import STATISTICS, text_statistics
+from tillstar.llm.workspace import Workspace
 from tillstar.operators.joins import skew_join
 
 # Ridge scores are clipped to this range, and pooled in steps of a thousandth, for calibration.

@@ -95,13 +95,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines and passages that occurred before, and where those were."""
     shortened = RepeatRemover().remove(_documents(spark, data_dir))
-    removed = F.aggregate("removed_spans", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    removed = F.aggregate("removed_spans", F.lit(0), lambda n, cut: n + cut["end"] - cut["start"])
     return shortened.withColumn("removed_chars", removed.cast("long"))
 
 
-def tokenizer_path(name: str) -> Path:
-    """Locate a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return Path(os.environ["TOKENIZER_DIR"], name)
+def tokenizer_path(name: str, folder: str | None = None) -> Path:
+    """Locate a tokenizer file in ``folder``, or else in the one that ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

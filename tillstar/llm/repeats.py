@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from tillstar.llm.documents import KEY, KEY_SCHEMA, chosen_texts, keyed, with_findings
 from tillstar.llm.ragged import ranges
 from tillstar.llm.spans import merge_overlaps, rewrite
-from tillstar.llm.tasks import Columns, Workspace, map_batches, map_slices, slices
+from tillstar.llm.tasks import Columns, map_batches, map_slices, slices
 from tillstar.llm.words import Words
+from tillstar.llm.workspace import Workspace
 from tillstar.operators.joins import skew_join
 from tillstar.sources.scratch import materialize
 
@@ -43,7 +44,7 @@ class RepeatRemover:
     def remove(
         self, docs: DataFrame, rank: str = "doc_id", spans_column: str | None = "removed_spans"
     ) -> DataFrame:
-        """Cut the repeats out of ``text``, and list their ``start`` and ``end`` in ``spans_column``.
+        """Cut the repeats out of ``text``, and list each ``start`` and ``end`` in ``spans_column``.
 
         The earliest occurrence is that with the least integer ``rank`` (null is last), then the
         least ``doc_id``, then the first in its text. A unit goes with the white space after it, and
@@ -54,7 +55,8 @@ class RepeatRemover:
         ranked = F.coalesce(F.col(rank).cast("long"), F.lit(2**63 - 1)).alias("rank")
         texts = keyed(docs, ranked)
         with Workspace(docs.sparkSession, "repeats") as workspace:
-            units = workspace.keep(map_batches(texts, self._first_pass, f"{_UNITS}, is_line boolean"))
+            units = map_batches(texts, self._first_pass, f"{_UNITS}, is_line boolean")
+            units = workspace.keep(units)
             repeats = workspace.keep(_later_occurrences(units.where("is_line")))
             if self.passage_words:
                 marks = workspace.keep(_marks(_repeated(units.where("NOT is_line")), repeats))
@@ -70,7 +72,7 @@ class RepeatRemover:
         return with_findings(docs, findings, shortened)
 
     def _first_pass(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Give the lines, and the anchors of passages with the word numbers at which those start."""
+        """Give the lines, and the anchors of passages with the words at which those start."""
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
             words = Words(batch["text"])
             bounds = words.line_bounds(2 if self.paragraphs else 1)
@@ -81,7 +83,8 @@ class RepeatRemover:
                 anchors, first, count = _anchors(words, self.passage_words)
                 text = words.text_of(first)
                 start = first - words.offsets[text]
-                yield *_owners(batch, text), anchors, start, start + count, np.full(len(text), False)
+                is_line = np.full(len(text), False)
+                yield *_owners(batch, text), anchors, start, start + count, is_line
 
     def _passages(self, batch: pa.RecordBatch) -> Columns:
         """Give the passages whose anchor repeats, unless all their words have gone with lines."""

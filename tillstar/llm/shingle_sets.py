@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.documents import KEY, KEY_SCHEMA, keyed
-from tillstar.llm.tasks import Columns, Workspace, map_slices
+from tillstar.llm.tasks import Columns, map_slices
 from tillstar.llm.words import Words
+from tillstar.llm.workspace import Workspace
 from tillstar.operators.joins import skew_join
 
 # A set is screened by its least hashes: the share that a partner may lack, and so many percent
@@ -82,7 +83,7 @@ def _whole_sets(texts: DataFrame, screened: DataFrame, width: int) -> DataFrame:
 
 
 def _shared_parts(sets: DataFrame, percent: int) -> DataFrame:
-    held = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("hash"))
+    held = sets.selectExpr("node", "size(shingles) AS size", "explode(shingles) AS hash")
     counts = held.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "hash"))).alias("ordered")
     return (

@@ -43,7 +43,7 @@ def locate(texts: DataFrame, patterns: dict[str, str], context: int = 0) -> Data
 
 
 def merge_overlaps(spans: DataFrame) -> DataFrame:
-    """Join each document's spans that overlap or touch; returns the key and its sorted ``spans``."""
+    """Join each document's spans that overlap or touch, giving its key and sorted ``spans``."""
     in_order = Window.partitionBy(*KEY).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = spans.withColumn("opens", F.col("start") > reached)

@@ -1,4 +1,4 @@
-"""Run array code inside Spark tasks, in bounded memory, and keep what it produces."""
+"""Run array code inside Spark tasks, in bounded memory."""
 
 import io
 import threading
@@ -18,7 +18,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillstar.llm.ragged import Ragged, offsets_of
-from tillstar.session import session_settings
 from tillstar.sources import files
 from tillstar.sources.scratch import Scratch
 
@@ -30,18 +29,6 @@ _SUMMED_TOGETHER = 1024
 _SHIPPING = threading.Lock()
 
 
-class Workspace(Scratch):
-    """Scratch space for tables that can be as large as the corpus.
-
-    They are compressed harder, and the shuffle files behind a table are freed once it is written.
-    """
-
-    def keep(self, rows: DataFrame, **write_options: str) -> DataFrame:
-        freeing = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-        with session_settings(self.spark, freeing):
-            return super().keep(rows, compression="zstd", **write_options)
-
-
 def slices(cells: pa.Array) -> Iterator[slice]:
     """Cut a column of texts or binary cells into runs of about ``SLICE_BYTES``, between cells."""
     return runs_of(pc.binary_length(cells).fill_null(0).to_numpy(), SLICE_BYTES)
@@ -135,10 +122,7 @@ def _ship_once(context: SparkContext) -> None:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
     spark = SparkSession.active()
-    file_system, path = files.locate(spark, f"{Scratch(spark, 'library').path}/tillstar-tasks.zip")
-    stream = file_system.create(path)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(file_system.makeQualified(path).toUri().toString())
+    path = f"{Scratch(spark, 'library').path}/tillstar-tasks.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    file_system, location = files.locate(spark, path)
+    context.addPyFile(file_system.makeQualified(location).toUri().toString())

@@ -56,8 +56,8 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 
 def _character_counts(utf8: Ragged) -> np.ndarray:
-    is_kind = np.array([[byte in kind for kind in _CHARACTER_KINDS.values()] for byte in range(256)])
-    return np.array([np.bincount(text, minlength=256) @ is_kind for text in utf8.rows()])
+    is_kind = np.array([np.isin(range(256), list(kind)) for kind in _CHARACTER_KINDS.values()])
+    return np.array([is_kind @ np.bincount(text, minlength=256) for text in utf8.rows()])
 
 
 def _repeated(units: Ragged) -> np.ndarray:

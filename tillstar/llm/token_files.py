@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tillstar.llm.documents import KEY, keyed
 from tillstar.llm.ragged import Ragged, offsets_of
 from tillstar.llm.rans import FrequencyTable
-from tillstar.llm.tasks import Columns, Workspace, map_batches, slices
+from tillstar.llm.tasks import Columns, map_batches, slices
 from tillstar.llm.tokenizing import encoder_for, read_tokenizer
+from tillstar.llm.workspace import Workspace
 from tillstar.sources import files
 from tillstar.sources.stores import UnreadableTableError
 

@@ -114,7 +114,7 @@ def _pack(ids: list[int]) -> bytes:
 
 
 def _word_bounds(utf8: Ragged) -> np.ndarray:
-    """Cut before a space or line feed that ends a word, and before a stop or comma after a letter."""
+    """Cut before a space or line feed that ends a word, and a stop or comma after a letter."""
     padded = np.concatenate([np.zeros(3, np.uint8), utf8.values, np.zeros(1, np.uint8)])
     here, last, second_last, third_last = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
     # In UTF-8, all white space beyond ASCII starts with the byte C2, E1, E2 or E3.

@@ -1,4 +1,4 @@
-"""A vantage-point tree (Yianilos, 1993) over one shard of vectors, searched by many queries at once.
+"""A vantage-point tree (Yianilos, 1993) over one shard, searched by many queries at once.
 
 Nearness is the cosine. The tree measures the chord between unit vectors instead, which orders them
 the same way and obeys the triangle inequality.

@@ -47,7 +47,7 @@ class Words:
         return Ragged(self.digests(first, end), offsets_of(counts))
 
     def line_bounds(self, line_feeds: int = 1) -> np.ndarray:
-        """Number the words that open a text or follow so many line feeds, and the last one's end."""
+        """Return the words that open a text or follow so many line feeds, then the word count."""
         feeds = np.flatnonzero(self.utf8.values == ord("\n"))
         following, counts = np.unique(np.searchsorted(self.starts, feeds), return_counts=True)
         return np.union1d(following[counts >= line_feeds], self.offsets)
@@ -80,7 +80,7 @@ class Words:
         return sums, np.cumprod(np.full(count, pow(_GOLDEN, -1, 2**64), np.uint64))
 
     def _word_hashes(self) -> np.ndarray:
-        """Read each word eight bytes at a time, and add up hashes of those limbs and their places."""
+        """Read each word eight bytes at a time, and add up hashes of those limbs and places."""
         data = self.utf8.values
         lowered = np.zeros(len(data) + 8, np.uint8)
         lowered[:-8] = data + ((data >= ord("A")) & (data <= ord("Z"))) * np.uint8(32)
