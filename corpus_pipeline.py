@@ -14,7 +14,7 @@ from tillstar.llm.pii import Sanitiser
 from tillstar.llm.quality import fit_quality_model
 from tillstar.llm.queries import GOOD_ENOUGH, WORD_TOKENIZER, tokenizer_path
 from tillstar.llm.repeats import RepeatRemover
-from tillstar.llm.tasks import Workspace
+from tillstar.llm.workspace import Workspace
 from tillstar.sources.stores import FileStore
 
 
@@ -43,7 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data, and the terms that reveal it. Every row stays; null texts stay null."""
+    """Replace personal data and the terms that reveal it. Every row stays, and null stays null."""
     return _measured_again(Sanitiser().sanitise(docs, spans_column=None))
 
 
