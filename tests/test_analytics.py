@@ -26,7 +26,9 @@ def test_the_bridge_leads_from_one_years_revenue_to_the_next(spark):
 
 def test_the_bridge_books_categories_that_come_or_go(spark):
     sold = [("old", 2021, "100.00"), ("new", 2022, "50.00"), ("far off", 2030, "1.00")]
-    lines = [sale(product_category=name, day=f"{year}-05-01", total=paid) for name, year, paid in sold]
+    lines = [
+        sale(product_category=name, day=f"{year}-05-01", total=paid) for name, year, paid in sold
+    ]
     bridge = revenue_bridge(table(spark, lines))
     assert rows_of(bridge) == Counter(
         [

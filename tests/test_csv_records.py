@@ -150,7 +150,8 @@ def test_the_length_of_a_record_does_not_change_its_values(spark):
         for length in (1, 21_000)
     ]
     loaded = loaded_rows(parsed(from_lines(spark, {"MOCK_DATA.csv": csv_file(*written)})))
-    assert rows_of(loaded.select(*sloppy, "supplier_country")) == {("a ", "ab", "\uffff", "Peru"): 2}
+    values = rows_of(loaded.select(*sloppy, "supplier_country"))
+    assert values == {("a ", "ab", "\uffff", "Peru"): 2}
 
 
 @pytest.mark.parametrize("part_bytes", [10**6, 100])

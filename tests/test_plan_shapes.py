@@ -41,7 +41,8 @@ def test_no_step_pairs_all_rows_leaves_the_jvm_or_windows_a_whole_table(
     writer_of = frame_type.write.fget
     noting = property(lambda rows: written.append(rows) or writer_of(rows))
     monkeypatch.setattr(frame_type, "write", noting)
-    results = run_concurrently(spark, lambda name: QUERIES[name](spark, filled_dir), queries_in(area))
+    queries = queries_in(area)
+    results = run_concurrently(spark, lambda name: queries[name](spark, filled_dir), queries)
 
     for plan in map(planned, [*results.values(), *written]):
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan)

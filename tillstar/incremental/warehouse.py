@@ -30,7 +30,7 @@ class GrowingWarehouse(GrowingStar):
         super().apply(rows, *batches)
 
     def sales(self) -> SalesTotals:
-        """Open the tables for reports, unless a stopped merge has left them at different batches."""
+        """Open the tables for reports, unless a stopped merge has left them out of step."""
         star = self.star()
         if unfinished := self.wide.batches() ^ self.table.batches():
             raise UnreadableTableError(f"the batches {sorted(unfinished)} are only partly merged")

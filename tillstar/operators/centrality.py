@@ -99,7 +99,8 @@ def _neighbours_in_any_basket(baskets: Baskets, edges: DataFrame) -> DataFrame:
     """
     delegates = baskets.scratch.keep(_delegates(baskets.large))
     list_number = F.expr(f"pmod(xxhash64(item), ceil(size / {_LIST_LENGTH})) AS list")
-    lists = baskets.large.groupBy("basket", list_number).agg(F.collect_list("item").alias("members"))
+    members = F.collect_list("item").alias("members")
+    lists = baskets.large.groupBy("basket", list_number).agg(members)
     visits = skew_join(baskets.large, delegates.where("item = delegate"), ["item"])
     met = baskets.join_in_blocks(visits, "delegate", lists, ["basket"]).selectExpr(
         "delegate",
@@ -143,7 +144,8 @@ def _delegates(members: DataFrame) -> DataFrame:
         for seed in (1, 2)
     }
     parts = F.ceil(F.sum("size") / _MEMBERS_PER_PART).alias("parts")
-    signed = members.groupBy("item").agg(parts, *(signature[name].alias(name) for name in signature))
+    sums = (value.alias(name) for name, value in signature.items())
+    signed = members.groupBy("item").agg(parts, *sums)
     chosen = signed.groupBy(*signature).agg(F.min("item").alias("delegate"))
     return skew_join(signed, chosen, list(signature)).select("item", "delegate", "parts")
 

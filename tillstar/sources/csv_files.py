@@ -57,7 +57,7 @@ class CsvSource(ABC):
 
     @abstractmethod
     def _by_size(self, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
-        """Return the small files whole, and the numbered lines of the long ones if there are any."""
+        """Return the small files whole, and the numbered lines of any long ones."""
 
 
 class CsvLines(CsvSource):

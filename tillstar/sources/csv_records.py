@@ -164,13 +164,13 @@ def _placed(lines: DataFrame, lines_per_block: int) -> DataFrame:
         "opened": (F.max, F.when(F.col("switches"), F.col("line_no"))),
     }
     earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy("file_name").orderBy("block").rowsBetween(*earlier)
-    earlier_lines = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(*earlier)
+    in_file = Window.partitionBy("file_name").orderBy("block").rowsBetween(*earlier)
+    in_block = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(*earlier)
     carried = lines.groupBy("file_name", "block").agg(
-        *(add(add(value)).over(earlier_blocks).alias(name) for name, (add, value) in figures.items())
+        *(add(add(value)).over(in_file).alias(name) for name, (add, value) in figures.items())
     )
     running = lines.join(carried, ["file_name", "block"]).withColumns(
-        {f"own_{name}": add(value).over(earlier_lines) for name, (add, value) in figures.items()}
+        {f"own_{name}": add(value).over(in_block) for name, (add, value) in figures.items()}
     )
     return running.selectExpr(
         *lines.columns,

@@ -1,4 +1,4 @@
-"""From arriving uploads and feed deliveries, through one wide table, to the star and the reports."""
+"""From uploads and feed deliveries, through one wide table, to the star and the reports."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ def stream_to_reports(
     reports: TableStore,
     options: CsvOptions = CsvOptions(),
 ) -> DataFrame:
-    """Append what has arrived to the wide table in ``warehouse``, then rebuild its star and reports.
+    """Append what has arrived to the wide table in ``warehouse``, then rebuild star and reports.
 
     Returns ``stage``, ``table_name``, ``row_count`` and ``total_revenue`` per table, by which the
     stages can be reconciled. Started again, also after a stop, it takes only what is new.
@@ -41,14 +41,13 @@ def stream_to_reports(
     raw = wide.read()
     star = warehouse.replace_all(Star.derived_from(raw).tables())
     published = publish_reports(SalesTotals(Star(star.__getitem__), raw), reports)
-    stages = {"load": {"raw": raw}, "star": star, "reports": published}
-    return _audit({(stage, name): stages[stage][name] for stage in stages for name in stages[stage]})
+    return _audit({"load": {"raw": raw}, "star": star, "reports": published})
 
 
-def _audit(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
+def _audit(stages: dict[str, dict[str, DataFrame]]) -> DataFrame:
     """Count and sum all tables in one aggregation. Each also gives a blank row, to be listed."""
     marks = []
-    for (stage, name), rows in tables.items():
+    for stage, name, rows in ((at, *table) for at in stages for table in stages[at].items()):
         place = f"'{stage}' AS stage", f"'{name}' AS table_name"
         revenue = next((column for column in rows.columns if column in _REVENUE_COLUMNS), "NULL")
         marks.append(rows.selectExpr(*place, "1 AS row", f"CAST({revenue} AS {TOTAL}) AS revenue"))
