@@ -23,6 +23,8 @@ from tillstar.sources.scratch import materialize
 _SEASON_EVIDENCE = 1_000
 # What a year counts for in a category's share, relative to the year after it.
 _YEARLY_DECAY = 0.7
+# A month with this share of its expected orders has full weight.
+_FULL_MONTH = 0.8
 _FITTING_STEPS = 50
 
 
@@ -58,23 +60,19 @@ def category_revenue_forecast(raw: DataFrame, start: date, months: int = 3) -> D
 
     history = F.sum(F.expr("IF(ahead < 0, orders, 0)"))
     trust, overall = history / (history + _SEASON_EVIDENCE), F.zeroifnull(share(*range(12)))
-    outlook = (
-        F.struct(
-            _revenue(f"ahead = {ahead}").alias("actual"),
-            (
-                F.coalesce(trust * share(ahead) + (1 - trust) * overall, overall)
-                * float(chain_forecast[ahead])
-            ).alias("forecast"),
-        )
-        for ahead in range(months)
-    )
+
+    def outlook(ahead: int) -> Column:
+        blended = F.coalesce(trust * share(ahead) + (1 - trust) * overall, overall)
+        forecast = blended * float(chain_forecast[ahead])
+        return F.struct(_revenue(f"ahead = {ahead}").alias("actual"), forecast.alias("forecast"))
+
     categories = (
         cells.join(F.broadcast(weight_table), "ahead", "left")
         .groupBy("category")
         .agg(
             history.alias("history"),
             _revenue("ahead BETWEEN -12 AND -1").cast("double").alias("last_year"),
-            F.array(*outlook).alias("outlook"),
+            F.array(*map(outlook, range(months))).alias("outlook"),
         )
         .where("history > 0")
         .select("*", F.posexplode("outlook").alias("ahead", "figures"))
@@ -103,7 +101,7 @@ def _chain_model(
     weights, yearly_orders = np.sign(counts), counts.sum(axis=1, keepdims=True)
     for _ in range(_FITTING_STEPS):
         expected = np.outer(*_levels_and_season(counts, weights * yearly_orders))
-        weights = np.minimum(_ratio(counts, 0.8 * expected), 1) ** 2
+        weights = np.minimum(_ratio(counts, _FULL_MONTH * expected), 1) ** 2
     levels, season = _levels_and_season(amounts, weights * yearly_orders)
     # A month that never sold is off season, unless the history is too short to have had it.
     season[: max(past.min() + 12, 0)] = season[counts.any(axis=0)].mean()
