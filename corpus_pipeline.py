@@ -2,8 +2,13 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns they were given. No documents give an empty result.
+
+    spark-submit corpus_pipeline.py TABLES SEQUENCES
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from tillstar.llm.quality import fit_quality_model
 from tillstar.llm.queries import GOOD_ENOUGH, WORD_TOKENIZER, tokenizer_path
 from tillstar.llm.repeats import RepeatRemover
 from tillstar.llm.workspace import Workspace
+from tillstar.session import build_session
 from tillstar.sources.stores import FileStore
 
 
@@ -72,8 +78,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return Workspace(spark, "sequences").keep(last(spark, docs, sf_dir))
 
 
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline and write its padded sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("sequences", help="a new folder for the sequences")
+    args = parser.parse_args(arguments)
+    pieces = run(spark or build_session("corpus pipeline"), args.tables)
+    packing.assemble_sequences(pieces).write.parquet(args.sequences)
+
+
 def _measured_again(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars``, where the table has it, in line with rewritten texts."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main()
