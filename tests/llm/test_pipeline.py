@@ -35,12 +35,16 @@ def test_what_is_packed_is_the_cleaned_corpus(spark, store):
     labelled = (*range(100), *range(200, 230), 302, 303)
     store_labels(store, [(n, int(n not in junk)) for n in labelled])
 
-    pieces = corpus_pipeline.run(spark, store.folder).collect()
+    corpus_pipeline.main([store.folder, store.path("sequences")], spark)
     expected = clean | {
         302: planted[302].replace(f"{passage} ", ""),
         303: planted[303].replace("jo@example.com", "[EMAIL]"),
     }
-    packed = {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist()[:-1] for piece in pieces}
+    packed = {
+        doc_id: np.frombuffer(sequence.ids, "<u4")[offset : offset + length - 1].tolist()
+        for sequence in store.read("sequences").collect()
+        for offset, length, doc_id, _ in sequence.pieces
+    }
     assert packed == dict(zip(expected, library_ids(WORD_TOKENIZER, expected.values())))
 
 
