@@ -126,8 +126,9 @@ class JaccardJoin:
         """Keep the pairs of ``node`` and ``other`` that are linked, as ``low`` and ``high``."""
         pairs = pairs.selectExpr("least(node, other) AS low", "greatest(node, other) AS high")
         pairs = pairs.distinct()
+        # Hash joins, as a merge join would sort the pairs along with their sets.
+        sets = contenders.select("node", "size", "shared").hint("shuffle_hash")
         for end in ("low", "high"):
-            sets = contenders.select("node", "size", "shared")
             pairs = skew_join(pairs, sets.toDF(end, f"{end}_size", f"{end}_shared"), [end])
         overlap = F.size(F.array_intersect("low_shared", "high_shared")).cast("long")
         # Through a generator, so that the filter below does not get a copy of the intersection.

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.documents import KEY, KEY_SCHEMA, keyed
+from tillstar.llm.documents import KEY, KEY_SCHEMA, chosen_texts, keyed
 from tillstar.llm.tasks import Columns, map_slices
 from tillstar.llm.words import Words
 from tillstar.llm.workspace import Workspace
@@ -78,7 +78,7 @@ def _whole_sets(texts: DataFrame, screened: DataFrame, width: int) -> DataFrame:
     def shingle(batch: pa.RecordBatch) -> Columns:
         return batch["node"], Words(batch["text"]).shingles(width).distinct().to_lists()
 
-    wanted = skew_join(texts, screened, KEY).select("node", "text").distinct()
+    wanted = chosen_texts(texts, screened).select("node", "text").distinct()
     return map_slices(wanted, shingle, "node long, shingles array<long>")
 
 
