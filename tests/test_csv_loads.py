@@ -67,7 +67,7 @@ def test_quarantine_keeps_place_reason_and_text(delivery, target):
     assert stored_ids(target) == [3, 5]
     assert rows_of(target.read("quarantine", QUARANTINE)) == Counter(
         [
-            ("MOCK_DATA (2).csv", 3, "bad_value", "sale_quantity", BAD_RECORD),
-            ("MOCK_DATA (2).csv", 6, "open_quote", None, '6,"'),
+            ("MOCK_DATA (2).csv", 3, "bad_value", "sale_quantity", BAD_RECORD, 0),
+            ("MOCK_DATA (2).csv", 6, "open_quote", None, '6,"', 0),
         ]
     )
