@@ -6,10 +6,10 @@ two-element subsets of it and meets other small sets through those, however comm
 shingles are. A *large* set scans the inverted lists of its prefix, which hold all sets. The
 boundary is where the estimated cost of the two together is least. Candidates are then verified.
 
-A text's set is its distinct runs of ``width`` words (see ``words``); with fewer words it has one
-shingle, and a null text or one without words is linked with nothing. Two sets are linked if their
-intersection is at least ``percent`` of their union. Every row is a document, whether its id is null
-or repeated. Other columns are ignored, and no rows give no rows.
+A text's set is all its distinct runs of ``width`` words (see ``words``), however long it is. With
+fewer words it has one shingle, and a null text or one without words is linked with nothing. Two
+sets are linked if their intersection is at least ``percent`` of their union. Every row is a
+document, whether its id is null or repeated. Other columns are ignored, and no rows give no rows.
 """
 
 from dataclasses import dataclass

@@ -79,8 +79,9 @@ class LanguageModel:
         Returns per row ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in training),
         ``train_tokens``, and the text's log10 probability by smoothed counts alone (``base_score``)
         and by the model (``score``), with the model's ``perplexity``. A null or empty text is its
-        end alone. Every row counts, whether its id is null or repeated, and other columns are
-        ignored. Without training text the one unseen token is certain, and all scores are 0.
+        end alone, and a long one is scored whole. Every row counts, whether its id is null or
+        repeated. Other columns are ignored, and no rows give no rows. Without training text the one
+        unseen token is certain, and all scores are 0.
         """
         is_held_out = held_out.eqNullSafe(True).alias("held_out")
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), is_held_out)

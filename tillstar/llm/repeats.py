@@ -50,7 +50,8 @@ class RepeatRemover:
         least ``doc_id``, then the first in its text. A unit goes with the white space after it, and
         offsets are code points of the original text. Null and empty texts stay so; a text that is
         all repeats is left with its leading white space. Rows equal in id and text are one document
-        and get the same result. All rows and other columns stay as they are.
+        and get the same result. Texts of any length are searched whole, and an empty table stays
+        empty. All rows and other columns stay, but for a column named like the spans.
         """
         ranked = F.coalesce(F.col(rank).cast("long"), F.lit(2**63 - 1)).alias("rank")
         texts = keyed(docs, ranked)
