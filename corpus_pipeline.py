@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns they were given. No documents give an empty result.
+tables. All but the last return the columns they were given, whatever their names or nulls. Texts of
+any length are read whole, and no documents give an empty result.
 
     spark-submit corpus_pipeline.py TABLES SEQUENCES
 """
@@ -27,7 +28,7 @@ from tillstar.sources.stores import FileStore
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the table ``labels``, rejects.
 
-    Null and empty texts are judged like any other. Without any label, all documents stay.
+    Null and empty texts and repeated rows are judged like any others. Without labels, all stay.
     """
     model = fit_quality_model(docs, FileStore(spark, sf_dir).read("labels"))
     return docs.where(model.score("text") >= GOOD_ENOUGH)
@@ -44,7 +45,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the lines and passages that occurred before. Every row stays, even if left empty."""
+    """Cut out the lines and passages that occurred before. Every row stays, even if left empty.
+
+    Null texts stay null, and rows equal in id and text take nothing from each other.
+    """
     return _measured_again(RepeatRemover().remove(docs, spans_column=None))
 
 
@@ -54,7 +58,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every document's token ids in pieces, each with its place in a sequence of 2,048."""
+    """Return every document's token ids in pieces, each with its place in a sequence of 2,048.
+
+    Every row is packed; a null or empty text is its end token alone.
+    """
     pieces = packing.cut_documents(docs, tokenizer_path(WORD_TOKENIZER), end_id=1)
     return packing.place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
