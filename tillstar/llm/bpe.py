@@ -6,21 +6,22 @@ added special tokens, truncation or padding.
 """
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders
 
-from tillstar.llm.documents import KEY, keyed, whole_text, with_findings
+from tillstar.llm.documents import KEY, keyed, spare_name, whole_text, with_findings
 from tillstar.llm.frequencies import least_count_of_top
 from tillstar.llm.ragged import Ragged, offsets_of
-from tillstar.llm.tasks import runs_of, ship_library, text_function
+from tillstar.llm.tasks import runs_of, ship_library, slices, text_function
 from tillstar.llm.tokenizing import LATIN_LETTERS, encoder_for, read_tokenizer
 from tillstar.llm.workspace import Workspace
 
@@ -64,11 +65,17 @@ class BpeCodec:
             is_short = F.octet_length("word") <= _LONGEST_BROADCAST_WORD
             least = least_count_of_top(table.where(is_short), broadcast_words)
             is_frequent = is_short & (F.col("count") >= least)
-            frequent = table.where(is_frequent).select("word", "ids")
+            frequent = table.where(is_frequent)
             rare_ids = _rare_ids(docs, frequent, table.where(~is_frequent))
             rare_ids = Workspace(docs.sparkSession, "rare-words").keep(rare_ids)
-            assemble = _assembler(frequent.toArrow().combine_chunks(), self.id_type)
-        return with_findings(docs, rare_ids, lambda rare: {"ids": assemble(_words(), rare)})
+            commonest_first = frequent.toArrow().sort_by([("count", "descending")])
+        words, ids = (commonest_first[name].combine_chunks() for name in ("word", "ids"))
+
+        entries = spare_name(docs, "entries")
+        looked_up = docs.withColumn(entries, _entries(_words(), words))
+        return with_findings(
+            looked_up, rare_ids, lambda rare: {"ids": _lined_up(entries, rare, ids, self.id_type)}
+        ).drop(entries)
 
     def decode(self, ids: Column | str) -> Column:
         """Return the text that each array of ``ids`` stands for, special tokens included.
@@ -120,22 +127,44 @@ def _rare_ids(docs: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFram
     return placed.groupBy(*KEY).agg(in_order.alias("rare_ids"))
 
 
-def _assembler(frequent: pa.Table, id_type: np.dtype) -> Callable[[Column, Column], Column]:
-    """Make the function that lines up a text's ids from the frequent table and its rare words."""
+def _entries(words: Column, frequent: pa.Array) -> Column:
+    """Number a text's words by their row in the frequent table, from 1, or with 0 if they are rare.
 
-    @F.arrow_udf("array<int>")
-    def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known, known_ids = (column.combine_chunks() for column in frequent.columns)
-        for words, rare_ids in batches:
-            counts = words.value_lengths().to_numpy()
+    Compressed byte plane by byte plane, the numbers are half as much to shuffle as the text.
+    """
+
+    @F.arrow_udf("binary")
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compress = zstandard.ZstdCompressor(level=1).compress
+        for lists in batches:
+            counts = lists.value_lengths().to_numpy()
             for part in runs_of(counts, _ITEMS_AT_ONCE):
-                entry = pc.index_in(words[part].flatten(), known).fill_null(-1).to_numpy()
-                entry = np.where(entry < 0, len(known) - 1 + np.cumsum(entry < 0), entry)
-                joined = pa.concat_arrays([known_ids, rare_ids[part].flatten()]).take(entry)
-                ids = _strung_up(joined, counts[part], id_type)
+                numbers = pc.index_in(lists[part].flatten(), frequent).fill_null(-1).to_numpy() + 1
+                texts = Ragged(numbers.view(np.uint8).reshape(-1, 4), offsets_of(counts[part]))
+                yield pa.array([compress(text.T.tobytes()) for text in texts.rows()])
+
+    return look_up.asNondeterministic()(words)
+
+
+def _lined_up(entries: str, rare_ids: Column, frequent_ids: pa.Array, id_type: np.dtype) -> Column:
+    """Put a text's ids in order, taking those of its rare words in turn."""
+
+    @F.arrow_udf("array<int>")
+    def line_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        decompress = zstandard.ZstdDecompressor().decompress
+        for packed, rare in batches:
+            for part in slices(packed):
+                planes = [
+                    np.frombuffer(decompress(text), np.uint8).reshape(4, -1)
+                    for text in packed[part].to_pylist()
+                ]
+                row = np.ascontiguousarray(np.hstack(planes).T).view(np.int32).ravel() - 1
+                row = np.where(row < 0, len(frequent_ids) - 1 + np.cumsum(row < 0), row)
+                joined = pa.concat_arrays([frequent_ids, rare[part].flatten()]).take(row)
+                ids = _strung_up(joined, [text.shape[1] for text in planes], id_type)
                 yield ids.holding(ids.values.astype(np.int32)).to_lists()
 
-    return assemble.asNondeterministic()
+    return line_up.asNondeterministic()(entries, rare_ids)
 
 
 def _strung_up(cells: pa.Array, counts: np.ndarray, dtype: DTypeLike) -> Ragged:
