@@ -47,7 +47,9 @@ class LogBilinear:
         self, parameters: np.ndarray, texts: Iterable[Ragged], random: np.random.Generator
     ) -> tuple[np.ndarray, int]:
         """Go once through ``texts`` with AdaGrad; return the new parameters and the tokens seen."""
-        parameters, squares, seen = parameters.copy(), np.ones_like(parameters), 0
+        # Not a plain copy: the dtype of an unpickled array sends ``np.add.at`` down a slow path.
+        parameters = parameters.astype(np.float32)
+        squares, seen = np.ones_like(parameters), 0
         for batch in texts:
             contexts, order = self._contexts(batch), random.permutation(len(batch.values))
             for first in range(0, len(order), _STEP_TOKENS):
