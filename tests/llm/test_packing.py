@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents, library_ids, prose
 from tillstar.llm import queries
-from tillstar.llm.cutting_stock import best_knapsack, fractional_plan, plan_cuts
+from tillstar.llm.cutting_stock import best_knapsacks, fractional_plan, plan_cuts
 from tillstar.llm.packing import assemble_sequences, cut_documents, place_pieces
 from tillstar.llm.queries import WORD_TOKENIZER, tokenizer_path
 
@@ -17,9 +17,10 @@ from tillstar.llm.queries import WORD_TOKENIZER, tokenizer_path
 @pytest.mark.parametrize("seed", range(5))
 def test_the_knapsack_finds_the_dearest_pattern(seed):
     sizes, prices = np.array([2, 3, 5, 7]), np.random.default_rng(seed).normal(0.5, 1, 4)
-    best = max(prices @ counts for counts in product(range(9), repeat=4) if sizes @ counts <= 17)
-    pattern = best_knapsack(sizes, prices, 17)
-    assert sizes @ pattern <= 17 and prices @ pattern == pytest.approx(best)
+    fitting = [counts for counts in product(range(9), repeat=4) if sizes @ counts <= 17]
+    for index, pattern in enumerate(best_knapsacks(sizes, prices, 17)):
+        best = max(prices @ counts for counts in fitting if counts[index])
+        assert sizes @ pattern <= 17 and prices @ pattern == pytest.approx(best)
 
 
 def test_the_plan_is_optimal_where_longest_first_needs_eleven_bins_for_nine():

@@ -47,40 +47,44 @@ def fractional_plan(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Minimise the number of bins over all patterns, by the revised simplex method.
 
-    Patterns are never listed: the one to enter the basis is the knapsack of greatest dual price.
-    Returns the basis, a pattern per row, and how many bins of each meet the demand.
+    Patterns are never listed. Knapsacks of the greatest dual price are generated, and enter the
+    basis for as long as they save bins. Returns the basis, a pattern per row, and how many bins of
+    each meet the demand.
     """
     patterns = np.diag(capacity // sizes)
     inverse = np.diag(1 / (capacity // sizes))
-    shares = inverse @ demand
+    shares, prices = inverse @ demand, inverse.sum(axis=0)
+    generated = patterns.astype(float)
     for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
-        prices = inverse.sum(axis=0)
-        entering = best_knapsack(sizes, prices, capacity)
-        if prices @ entering <= 1 + _GAP:
-            break
+        if (worth := generated @ prices).max() <= 1 + _GAP:
+            generated = best_knapsacks(sizes, prices, capacity).astype(float)
+            if (worth := generated @ prices).max() <= 1 + _GAP:
+                break
+        entering = generated[worth.argmax()]
         direction = inverse @ entering
         limiting = np.flatnonzero(direction > _EPSILON)
         leaving = limiting[np.argmin(shares[limiting] / direction[limiting])]
         step, row = shares[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
         shares = np.maximum(shares - step * direction, 0)
+        prices -= (worth.max() - 1) * row
         inverse -= np.outer(direction, row)
         patterns[leaving], shares[leaving], inverse[leaving] = entering, step, row
+        if shares.sum() * capacity <= (1 + _GAP) * (sizes @ demand):
+            break
     return patterns, shares
 
 
-def best_knapsack(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """Say how many pieces of each of the ascending ``sizes`` fill a bin at the greatest price."""
-    worth, last_piece = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
+def best_knapsacks(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
+    """For each of the ascending ``sizes``, return the dearest pattern that has a piece of it."""
+    worth, patterns = np.zeros(capacity + 1), np.zeros((capacity + 1, len(sizes)), int)
     fitting = np.searchsorted(sizes, np.arange(capacity + 1), side="right")
     for room in range(sizes[0], capacity + 1):
         options = worth[room - sizes[: fitting[room]]] + prices[: fitting[room]]
-        last_piece[room] = best = options.argmax()
-        worth[room] = max(options[best], 0)
-    pattern, room = np.zeros_like(sizes), capacity
-    while worth[room] > 0:
-        pattern[last_piece[room]] += 1
-        room -= sizes[last_piece[room]]
-    return pattern
+        best = options.argmax()
+        if options[best] > 0:
+            worth[room], patterns[room] = options[best], patterns[room - sizes[best]]
+            patterns[room, best] += 1
+    return patterns[capacity - sizes] + np.eye(len(sizes), dtype=int)
 
 
 def _longest_first(sizes: np.ndarray, left: np.ndarray, room: int) -> np.ndarray:
