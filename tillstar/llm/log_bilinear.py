@@ -50,13 +50,16 @@ class LogBilinear:
         # Not a plain copy: the dtype of an unpickled array sends ``np.add.at`` down a slow path.
         parameters = parameters.astype(np.float32)
         squares, seen = np.ones_like(parameters), 0
+        _reuse_freed_memory()
         for batch in texts:
             contexts, order = self._contexts(batch), random.permutation(len(batch.values))
             for first in range(0, len(order), _STEP_TOKENS):
                 step = order[first : first + _STEP_TOKENS]
                 slope = self.gradient(parameters, contexts[:, step], batch.values[step], random)
                 squares += slope * slope
-                parameters += self.learning_rate * slope / np.sqrt(squares)
+                slope *= self.learning_rate
+                slope /= np.sqrt(squares)
+                parameters += slope
             seen += len(order)
         return parameters, seen
 
@@ -85,6 +88,7 @@ class LogBilinear:
         """Return each token's normalised natural log probability, given the tokens before it."""
         inputs, positions, classes, symbols = self._tables(parameters)
         contexts, result = self._contexts(texts), np.empty(len(texts.values))
+        _reuse_freed_memory()
         by_symbol = np.argsort(texts.values, kind="stable")
         runs = np.searchsorted(texts.values[by_symbol], self._class_bounds)
         for number, (low, high) in enumerate(pairwise(self._class_bounds)):
@@ -115,11 +119,13 @@ class LogBilinear:
         expected = (self.noise_samples * noise).astype(np.float32)
         true, false = table.take(answers, axis=1), table.T[drawn]
         grouped = prediction.reshape(rows, groups, -1).swapaxes(0, 1)
-        missed = 1 - _taken_for_data((true * prediction).sum(axis=0), expected[answers])
+        missed = 1 - _taken_for_data(np.einsum("ij,ij->j", true, prediction), expected[answers])
         fooled = _taken_for_data(false @ grouped, expected[drawn, None])
         _add_to_columns(table_slope, answers, prediction * missed)
         _add_to_columns(table_slope, drawn.ravel(), -(fooled @ grouped.mT).reshape(-1, rows).T)
-        return true * missed - (false.mT @ fooled).swapaxes(0, 1).reshape(rows, -1)
+        true *= missed
+        true.reshape(rows, groups, -1)[:] -= (false.mT @ fooled).swapaxes(0, 1)
+        return true
 
     def _predict(
         self, inputs: np.ndarray, positions: np.ndarray, contexts: np.ndarray
@@ -169,9 +175,18 @@ class LogBilinear:
         return Ragged(self.unigram, self._class_bounds).sums()
 
 
+def _reuse_freed_memory() -> None:
+    """Have the C library keep each step's temporaries, and not fetch their pages anew every time.
+
+    It keeps up to twice the largest block freed so far. Page faults otherwise take a third of the
+    training time.
+    """
+    np.empty(16 << 20, np.uint8)
+
+
 def _taken_for_data(scores: np.ndarray, expected_noise: np.ndarray) -> np.ndarray:
-    weight = np.exp(np.minimum(scores, 30))
-    return weight / (weight + expected_noise)
+    weight = np.exp(np.minimum(scores, 30, out=scores), out=scores)
+    return np.divide(weight, weight + expected_noise, out=weight)
 
 
 def _log_softmax(scores: np.ndarray, answers: np.ndarray | int) -> np.ndarray:
