@@ -13,6 +13,7 @@ from tillstar.llm.language_model import LanguageModel
 from tillstar.llm.pii import ENTITY_PATTERNS, Sanitiser
 from tillstar.llm.quality import fit_quality_model
 from tillstar.llm.repeats import RepeatRemover
+from tillstar.llm.workspace import Workspace
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.stores import FileStore
 
@@ -36,12 +37,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     codec = BpeCodec(tokenizer_path(BYTE_TOKENIZER))
-    return codec.encode(_documents(spark, data_dir)).select(
+    digests = codec.encode(_documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
     )
+    return Workspace(spark, "digests").keep(digests)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

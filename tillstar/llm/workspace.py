@@ -5,11 +5,17 @@ from pyspark.sql import DataFrame
 from tillstar.session import session_settings
 from tillstar.sources.scratch import Scratch
 
+_WHILE_WRITING = {
+    # Once a table is written, nothing needs the shuffle files behind it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over on its way to Python, mostly outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+
 
 class Workspace(Scratch):
-    """Compresses its tables harder, and frees the shuffle files behind each once it is written."""
+    """Computes and stores its tables with little memory and disk."""
 
     def keep(self, rows: DataFrame, **write_options: str) -> DataFrame:
-        freeing = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-        with session_settings(self.spark, freeing):
+        with session_settings(self.spark, _WHILE_WRITING):
             return super().keep(rows, compression="zstd", **write_options)
