@@ -12,7 +12,7 @@ from tillstar.llm.tokenizing import Encoder
 from tillstar.llm.words import Words
 
 FRAGMENTS = [*"aAbZ.,'s1 \n\t\r\x00\x1c\x85\xa0\u2003\u3000éÉßµ×\u0301Σ東😀"]
-FRAGMENTS += ["abcdefgh", "<|endoftext|>"]
+FRAGMENTS += ["abcdefgh", "!", "-", "÷", "'ll", "<|endoftext|>"]
 AWKWARD_TEXT = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 TEXTS = st.lists(st.none() | AWKWARD_TEXT | st.text(), max_size=6)
 REPEATABLE = settings(deadline=None, database=None, derandomize=True, max_examples=300)

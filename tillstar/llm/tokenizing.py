@@ -18,7 +18,7 @@ _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 48
 _PLAIN_WORD = re.compile(f" ?[{LATIN_LETTERS}]+")
 # Made up to hold every kind of place at which a text is cut, and plain words in both cases.
-_PROBE = f"It's a tesT,  of\n\n  Words.\n12345 .. e.g. \tx\xa0 y \n{LATIN_LETTERS} z "
+_PROBE = f"It's a tesT,  of\n\n  Words.\n12345 .. e.g. a-b é! \tx\xa0 y \n{LATIN_LETTERS} z "
 
 
 def read_tokenizer(path: str | os.PathLike) -> str:
@@ -114,14 +114,21 @@ def _pack(ids: list[int]) -> bytes:
 
 
 def _word_bounds(utf8: Ragged) -> np.ndarray:
-    """Cut before a space or line feed that ends a word, and a stop or comma after a letter."""
+    """Cut before a space that ends a word, around a lone line feed, and between letter and mark."""
     padded = np.concatenate([np.zeros(3, np.uint8), utf8.values, np.zeros(1, np.uint8)])
     here, last, second_last, third_last = padded[3:], padded[2:-1], padded[1:-2], padded[:-3]
-    # In UTF-8, all white space beyond ASCII starts with the byte C2, E1, E2 or E3.
-    maybe_space = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    after_word = (last > ord(" ")) & ~maybe_space
-    after_letter = ((last | 32) >= ord("a")) & ((last | 32) <= ord("z"))
-    is_cut = after_word & ((here == ord(" ")) | (here == ord("\n")))
-    is_cut |= after_letter & ((here == ord(".")) | (here == ord(",")))
+    # In UTF-8, all white space beyond ASCII starts with the byte C2, E1, E2 or E3. What starts with
+    # C3 is a letter, but for the signs of multiplication and division.
+    after_word = (last > ord(" ")) & (second_last != 0xC2) & ~_within(third_last, b"\xe1\xe3")
+    accented = (second_last == 0xC3) & ((last | 32) != 0xB7)
+    after_letter = _within(last | 32, b"az") | accented
+
+    ends_line = after_word & (here == ord("\n"))
+    is_cut = ends_line | (after_word & (here == ord(" "))) | (after_letter & _within(here, b"!/"))
+    is_cut[1:] |= ends_line[:-1] & _within(here[1:], b"!~")
     is_cut[utf8.offsets] = True
     return np.flatnonzero(is_cut)
+
+
+def _within(values: np.ndarray, ends: bytes) -> np.ndarray:
+    return (values >= ends[0]) & (values <= ends[1])
