@@ -21,7 +21,7 @@ from tokenizers import Tokenizer, decoders
 from tillstar.llm.documents import KEY, keyed, spare_name, whole_text, with_findings
 from tillstar.llm.frequencies import least_count_of_top
 from tillstar.llm.ragged import Ragged, offsets_of
-from tillstar.llm.tasks import runs_of, ship_library, slices, text_function
+from tillstar.llm.tasks import runs_of, ship_library, text_function
 from tillstar.llm.tokenizing import LATIN_LETTERS, encoder_for, read_tokenizer
 from tillstar.llm.workspace import Workspace
 
@@ -29,7 +29,9 @@ from tillstar.llm.workspace import Workspace
 # after plain letters is a word of its own, which makes the table a third smaller.
 _WORD = rf"[ {LATIN_LETTERS}][{LATIN_LETTERS}]+(?=[ .,\n])|[.,](?=[ \n])|(?U:\s*\S+|\s+)"
 _LONGEST_BROADCAST_WORD = 24
-_ITEMS_AT_ONCE = 1 << 20
+# Each look-up hashes the frequent table anew, so it takes more at a time than the other steps.
+_WORDS_PER_LOOK_UP = 1 << 20
+_ITEMS_AT_ONCE = 1 << 18
 
 
 class BpeCodec:
@@ -138,10 +140,11 @@ def _entries(words: Column, frequent: pa.Array) -> Column:
         compress = zstandard.ZstdCompressor(level=1).compress
         for lists in batches:
             counts = lists.value_lengths().to_numpy()
-            for part in runs_of(counts, _ITEMS_AT_ONCE):
+            for part in runs_of(counts, _WORDS_PER_LOOK_UP):
                 numbers = pc.index_in(lists[part].flatten(), frequent).fill_null(-1).to_numpy() + 1
                 texts = Ragged(numbers.view(np.uint8).reshape(-1, 4), offsets_of(counts[part]))
                 yield pa.array([compress(text.T.tobytes()) for text in texts.rows()])
+        pa.default_memory_pool().release_unused()
 
     return look_up.asNondeterministic()(words)
 
@@ -153,7 +156,7 @@ def _lined_up(entries: str, rare_ids: Column, frequent_ids: pa.Array, id_type: n
     def line_up(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         decompress = zstandard.ZstdDecompressor().decompress
         for packed, rare in batches:
-            for part in slices(packed):
+            for part in runs_of(pc.binary_length(packed).to_numpy(), _ITEMS_AT_ONCE):
                 planes = [
                     np.frombuffer(decompress(text), np.uint8).reshape(4, -1)
                     for text in packed[part].to_pylist()
