@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillstar.llm.queries import tokenizer_path
+from tillstar.llm.tokenizing import tokenizer_path
 
 Document = tuple[int | None, str | None]
 

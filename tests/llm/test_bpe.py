@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_DOCUMENTS, assert_other_columns_kept, documents, library_ids
 from tillstar.llm import queries
 from tillstar.llm.bpe import BpeCodec
-from tillstar.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
+from tillstar.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from tillstar.llm.tokenizing import tokenizer_path
 
 
 def digest(text):

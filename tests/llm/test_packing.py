@@ -11,7 +11,8 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, library_ids, prose
 from tillstar.llm import queries
 from tillstar.llm.cutting_stock import best_knapsacks, fractional_plan, plan_cuts
 from tillstar.llm.packing import assemble_sequences, cut_documents, place_pieces
-from tillstar.llm.queries import WORD_TOKENIZER, tokenizer_path
+from tillstar.llm.queries import WORD_TOKENIZER
+from tillstar.llm.tokenizing import tokenizer_path
 
 
 @pytest.mark.parametrize("seed", range(5))

@@ -11,9 +11,10 @@ from pyspark.errors import AnalysisException
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents, library_ids, prose
 from tillstar.llm import queries
-from tillstar.llm.queries import BYTE_TOKENIZER, tokenizer_path
+from tillstar.llm.queries import BYTE_TOKENIZER
 from tillstar.llm.rans import CorruptBlockError, FrequencyTable
 from tillstar.llm.token_files import read_token_files, write_token_files
+from tillstar.llm.tokenizing import tokenizer_path
 from tillstar.sources.stores import UnreadableTableError
 
 SKEWED = np.minimum(np.random.default_rng(8).zipf(1.3, 1_200_000), 70_000)

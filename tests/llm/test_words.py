@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from tests.llm.corpus import ODD_DOCUMENTS, shingles_of, words_of
-from tillstar.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_path
-from tillstar.llm.tokenizing import Encoder
+from tillstar.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from tillstar.llm.tokenizing import Encoder, tokenizer_path
 from tillstar.llm.words import Words
 
 FRAGMENTS = [*"aAbZ.,'s1 \n\t\r\x00\x1c\x85\xa0\u2003\u3000éÉßµ×\u0301Σ東😀"]

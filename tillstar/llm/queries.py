@@ -1,8 +1,5 @@
 """Each corpus operator applied to the whole of its table in a folder of Parquet tables."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +10,7 @@ from tillstar.llm.language_model import LanguageModel
 from tillstar.llm.pii import ENTITY_PATTERNS, Sanitiser
 from tillstar.llm.quality import fit_quality_model
 from tillstar.llm.repeats import RepeatRemover
+from tillstar.llm.tokenizing import tokenizer_path
 from tillstar.llm.workspace import Workspace
 from tillstar.sources.scratch import Scratch
 from tillstar.sources.stores import FileStore
@@ -101,11 +99,6 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortened.withColumn("removed_chars", removed.cast("long"))
 
 
-def tokenizer_path(name: str, folder: str | None = None) -> Path:
-    """Locate a tokenizer file in ``folder``, or else in the one that ``TOKENIZER_DIR`` names."""
-    return Path(folder or os.environ["TOKENIZER_DIR"], name)
-
-
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return FileStore(spark, data_dir).read("documents").select("doc_id", "text")
 
