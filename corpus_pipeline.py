@@ -18,8 +18,9 @@ from tillstar.llm.documents import one_row_per_id
 from tillstar.llm.jaccard_join import JaccardJoin
 from tillstar.llm.pii import Sanitiser
 from tillstar.llm.quality import fit_quality_model
-from tillstar.llm.queries import GOOD_ENOUGH, WORD_TOKENIZER, tokenizer_path
+from tillstar.llm.queries import GOOD_ENOUGH, WORD_TOKENIZER
 from tillstar.llm.repeats import RepeatRemover
+from tillstar.llm.tokenizing import tokenizer_path
 from tillstar.llm.workspace import Workspace
 from tillstar.session import build_session
 from tillstar.sources.stores import FileStore
