@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,16 +12,25 @@ from tests.llm.corpus import ODD_DOCUMENTS, assert_other_columns_kept, documents
 from tillstar.llm.repeats import RepeatRemover
 
 
+def split_up(text, remover):
+    """Give a text's words, where they are, and the first and end word of each line."""
+    words, found = words_of(text), list(re.finditer(r"(?a)\S+\s*", text or ""))
+    ends = [n for n, word in enumerate(found, 1) if word[0].count("\n") > remover.paragraphs]
+    return words, found, list(pairwise(sorted({0, *ends, len(words)})))
+
+
 def brute_force(rows, remover):
     """Map each id and text to the text that is left and the removed spans."""
     seen_lines, seen_passages, results, width = set(), set(), {}, remover.passage_words
+    holders = Counter()
+    for words, _, lines in (split_up(text, remover) for text in {text for _, text in rows}):
+        holders.update({tuple(words[first:end]) for first, end in lines})
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0])):
-        words, found = words_of(text), list(re.finditer(r"(?a)\S+\s*", text or ""))
-        ends = [n for n, word in enumerate(found, 1) if word[0].count("\n") > remover.paragraphs]
-        bounds, in_lines, in_passages = sorted({0, *ends, len(words)}), set(), set()
-        for first, end in zip(bounds, bounds[1:]):
+        (words, found, lines), in_lines, in_passages = split_up(text, remover), set(), set()
+        for first, end in lines:
             line = tuple(words[first:end])
-            if line in seen_lines and end - first >= remover.least_words:
+            is_common = holders[line] * len(line) ** 2 >= remover.boilerplate_texts
+            if line in seen_lines and (end - first >= remover.least_words or is_common):
                 in_lines.update(range(first, end))
             seen_lines.add(line)
         for first in range(len(words) - width + 1 if width else 0):
@@ -71,5 +81,20 @@ def test_a_passage_inside_a_line_stays_only_in_the_best_ranked_document(spark):
     assert found == {n: a + b for n, (a, b) in enumerate(hosts) if n != 7}
 
 
+def test_short_boilerplate_goes_by_default_and_chance_repeats_stay(spark):
+    # These footers are made up for the test; each has the number of texts that end with it.
+    going = {"Sign up for our letter": 2, "All rights reserved.": 6, "Advertisement": 50}
+    staying = {"and so it was": 3, "See you soon.": 5, "Yes.": 49}
+    texts, expected = [], []
+    for line, holders in (going | staying).items():
+        for n in range(holders):
+            body = f"{prose(len(texts), 12)}\n"
+            texts.append(body + line)
+            expected.append(body if n and line in going else body + line)
+    copies = ["one text, copied"] * 60
+    found = RepeatRemover().remove(documents(spark, list(enumerate(texts + copies))))
+    assert dict(found.select("doc_id", "text").collect()) == dict(enumerate(expected + copies))
+
+
 def test_no_documents_give_no_rows(spark):
     assert RepeatRemover().remove(documents(spark, [])).collect() == []

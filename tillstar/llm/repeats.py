@@ -30,16 +30,21 @@ _UNITS = f"{KEY_SCHEMA}, rank long, digest long, start int, end int"
 class RepeatRemover:
     """What counts as a unit.
 
-    Units are lines, or ``paragraphs`` between blank lines, of at least ``least_words``; shorter
-    ones, like headings and greetings, recur in good text. Unless ``passage_words`` is ``None``, so
-    is every run of that many words that is not wholly inside removed lines. Units are equal if they
-    have the same words, whatever the white space between them and the case of A to Z. They are
-    compared by 63-bit digests, so among 10**11 units about one in 10**8 is taken for another.
+    Units are lines, or ``paragraphs`` between blank lines, of any length. From ``least_words`` on,
+    every repeat goes. Shorter ones recur by chance in good text, and the more so the shorter they
+    are, so their repeats go once ``boilerplate_texts / words**2`` different texts hold them: by
+    default 50 texts for one word, 13 for two, 6 for three and 4 for four.
+
+    Unless ``passage_words`` is ``None``, every run of that many words that is not wholly inside
+    removed lines is a unit too. Units are equal if they have the same words, whatever the white
+    space between them and the case of A to Z. They are compared by 63-bit digests, so among 10**11
+    units about one in 10**8 is taken for another.
     """
 
-    least_words: int = 20
+    least_words: int = 5
     passage_words: int | None = 50
     paragraphs: bool = False
+    boilerplate_texts: int = 50
 
     def remove(
         self, docs: DataFrame, rank: str = "doc_id", spans_column: str | None = "removed_spans"
@@ -56,11 +61,12 @@ class RepeatRemover:
         ranked = F.coalesce(F.col(rank).cast("long"), F.lit(2**63 - 1)).alias("rank")
         texts = keyed(docs, ranked)
         with Workspace(docs.sparkSession, "repeats") as workspace:
-            units = map_batches(texts, self._first_pass, f"{_UNITS}, is_line boolean")
+            units = map_batches(texts, self._first_pass, f"{_UNITS}, line_words int")
             units = workspace.keep(units)
-            repeats = workspace.keep(_later_occurrences(units.where("is_line")))
+            lines = self._beyond_chance(units.where("line_words > 0"))
+            repeats = workspace.keep(_later_occurrences(lines))
             if self.passage_words:
-                marks = workspace.keep(_marks(_repeated(units.where("NOT is_line")), repeats))
+                marks = workspace.keep(_marks(_repeated(units.where("line_words = 0")), repeats))
                 passages = map_slices(chosen_texts(texts, marks), self._passages, _UNITS)
                 repeats = repeats.union(_later_occurrences(workspace.keep(passages)))
             findings = materialize(merge_overlaps(repeats), "repeated-spans")
@@ -73,19 +79,25 @@ class RepeatRemover:
         return with_findings(docs, findings, shortened)
 
     def _first_pass(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Give the lines, and the anchors of passages with the words at which those start."""
+        """Give the lines, and as 0 ``line_words`` the anchors with their passages' first words."""
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
             words = Words(batch["text"])
             bounds = words.line_bounds(2 if self.paragraphs else 1)
-            is_unit = np.diff(bounds) >= self.least_words
-            lines = _units(batch, words, bounds[:-1][is_unit], bounds[1:][is_unit])
-            yield *lines, np.full(is_unit.sum(), True)
+            yield *_units(batch, words, bounds[:-1], bounds[1:]), np.diff(bounds)
             if self.passage_words:
                 anchors, first, count = _anchors(words, self.passage_words)
                 text = words.text_of(first)
                 start = first - words.offsets[text]
-                is_line = np.full(len(text), False)
-                yield *_owners(batch, text), anchors, start, start + count, is_line
+                yield *_owners(batch, text), anchors, start, start + count, np.zeros_like(count)
+
+    def _beyond_chance(self, lines: DataFrame) -> DataFrame:
+        """Keep the lines that are too long, or in too many texts, to recur by chance."""
+        words = F.col("line_words")
+        short = lines.where(words < self.least_words)
+        held = short.groupBy("digest", words).agg(F.count_distinct("text_hash").alias("texts"))
+        common = held.where(F.col("texts") * words * words >= self.boilerplate_texts)
+        boilerplate = skew_join(short, common.select("digest"), ["digest"], "semi")
+        return lines.where(words >= self.least_words).union(boilerplate)
 
     def _passages(self, batch: pa.RecordBatch) -> Columns:
         """Give the passages whose anchor repeats, unless all their words have gone with lines."""
