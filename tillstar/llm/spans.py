@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from tillstar.llm.documents import KEY
 
 
-def locate(texts: DataFrame, patterns: dict[str, str], context: int = 0) -> DataFrame:
+def locate(texts: DataFrame, patterns: dict[str, str]) -> DataFrame:
     """Find the leftmost, non-overlapping matches of each kind's pattern in keyed texts.
 
-    Returns the key, ``kind``, ``value``, ``start`` and ``end`` once per match, with up to
-    ``context`` characters ``before`` and ``after`` it that belong to no match of its kind.
+    Returns the key, ``kind``, ``value``, ``start`` and ``end`` once per match.
     """
     searches = [
         F.when(
@@ -33,9 +32,8 @@ def locate(texts: DataFrame, patterns: dict[str, str], context: int = 0) -> Data
     matches = texts.select(*KEY, F.inline(F.array(*searches))).selectExpr(
         *KEY,
         "kind",
-        f"""inline(transform(values, (value, i) -> struct(
-            i AS number, value, length(gaps[i]) + length(value) AS advance,
-            right(gaps[i], {context}) AS before, left(gaps[i + 1], {context}) AS after)))""",
+        """inline(transform(values, (value, i) -> struct(
+            i AS number, value, length(gaps[i]) + length(value) AS advance)))""",
     )
     end = F.sum("advance").over(Window.partitionBy(*KEY, "kind").orderBy("number"))
     placed = matches.distinct().withColumn("end", end).drop("number", "advance")
