@@ -1,6 +1,7 @@
 """The Jaccard join against all pairs."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose, shingles_of
+from tests.support import planned
 from tillstar.llm.components import link_components
 from tillstar.llm.jaccard_join import JaccardJoin
 from tillstar.sources.scratch import Scratch
@@ -78,10 +80,25 @@ def test_no_documents_give_no_groups(spark):
     assert JaccardJoin().groups(documents(spark, [])).collect() == []
 
 
-def test_a_graph_too_large_for_a_task_is_contracted_first(spark):
+def test_a_chain_and_a_star_are_contracted_to_a_component_each(spark):
     low, high = zip(*pairwise(range(40)), *((100, leaf) for leaf in range(101, 130)))
     links = spark.createDataFrame(pa.table({"low": low, "high": high}))
     with Scratch(spark, "test") as scratch:
-        found = dict(link_components(links, scratch, per_task=20).collect())
+        found = dict(link_components(links, scratch).collect())
     assert len(found) == 70 and len({(node < 100, label) for node, label in found.items()}) == 2
     assert found[0] != found[100]
+
+
+def test_no_step_gathers_the_links_in_one_task(spark):
+    plans = []
+
+    class Watched(Scratch):
+        def keep(self, rows):
+            plans.append(planned(rows))
+            return super().keep(rows)
+
+    links = spark.createDataFrame(pa.table({"low": [1, 2, 7], "high": [2, 3, 8]}))
+    with Watched(spark, "test") as scratch:
+        found = dict(link_components(links, scratch).collect())
+    assert found[1] == found[2] == found[3] != found[7] == found[8]
+    assert plans and not re.search("Coalesce|SinglePartition|InArrow", "".join(plans))

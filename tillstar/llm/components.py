@@ -1,35 +1,15 @@
 """Connected components of the links between documents."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillstar.llm.tasks import ship_library
 from tillstar.operators.components import contract, follow
 from tillstar.sources.scratch import Scratch
 
-LINKS_PER_TASK = 500_000
 
-
-def link_components(
-    links: DataFrame, scratch: Scratch, per_task: int = LINKS_PER_TASK
-) -> DataFrame:
+def link_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each ``node`` of the stored ``links`` (``low``, ``high``) its ``component``.
 
-    The cluster contracts the graph until it has counted at most ``per_task`` links. Those fit into
-    a few megabytes, and one task joins them up in place of another dozen passes of shuffles.
+    The cluster contracts the graph until no link is left, so no task has to hold all of it.
     """
-    ship_library()
-    merges, rest = contract(links.select("low", "high"), scratch, leaving=per_task)
-    joined = rest.coalesce(1).groupBy().applyInArrow(_union_find, "node long, component long")
-    return scratch.keep(follow([*merges, joined]))
-
-
-def _union_find(links: pa.Table) -> pa.Table:
-    nodes, ends = np.unique([end.to_numpy() for end in links.columns], return_inverse=True)
-    parent = np.arange(len(nodes))
-    while (parent[ends[0]] != parent[ends[1]]).any():
-        np.minimum.at(parent, parent[ends].max(axis=0), parent[ends].min(axis=0))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-    return pa.table({"node": nodes, "component": nodes[parent]})
+    merges, no_links = contract(links.select("low", "high"), scratch, leaving=0)
+    return scratch.keep(follow(merges) if merges else no_links.toDF("node", "component"))
