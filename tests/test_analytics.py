@@ -1,9 +1,11 @@
 """Analyses on a few sale lines, against figures worked out by hand."""
 
+import re
 from collections import Counter
 from datetime import date
 
-from tests.support import rows_of, sale, table
+from tests.support import planned, rows_of, sale, table
+from tillstar.analytics.cube import sales_cube
 from tillstar.analytics.performance import supplier_refunds
 from tillstar.analytics.products import revenue_bridge, stock_cover
 
@@ -66,3 +68,16 @@ def test_a_high_refund_rate_stands_out_only_with_enough_lines(spark):
     assert rows_of(suppliers.select("supplier_name", "refund_rate", "stands_out")) == Counter(
         [("sound", 0.05, False), ("faulty", 0.5, True), ("small", 0.5, False)]
     )
+
+
+def test_the_cube_deals_more_customers_to_more_tasks(spark):
+    def cube_of(customers):
+        line = table(spark, [sale()]).drop("sale_customer_id")
+        return sales_cube(spark.range(customers).toDF("sale_customer_id").crossJoin(line))
+
+    for customers in (1_000_000, 10_000_000):
+        plan = planned(cube_of(customers))
+        tasks = int(re.search(r"hashpartitioning\(customer_id#\w+, (\d+)\)", plan)[1])
+        assert customers / tasks <= 50_000
+    counted = cube_of(120_000).select("rolled_up", "total_orders", "customers").collect()
+    assert sorted(counted) == [(level, 120_000, 120_000) for level in range(16)]

@@ -15,6 +15,9 @@ AXES = {
     "supplier_country": "supplier_country",
 }
 
+# To count distinct customers, a task holds up to sixteen rows for each of its sales.
+SALES_PER_TASK = 50_000
+
 
 def sales_cube(raw: DataFrame) -> DataFrame:
     """Total revenue, units, orders and exact distinct customers on all subsets of the axes.
@@ -44,8 +47,12 @@ def _customers_per_cell(sales: DataFrame) -> DataFrame:
     ``cube`` with a distinct count would shuffle sixteen rows per sale. Here each customer's finest
     cells are brought together once, and multiplied and merged where they lie, so only finished
     counts travel on. A customer has at most one row per finest cell, however much they bought.
+
+    Spark would size these tasks by the few bytes that they read, before the rows are multiplied.
+    So their number is set from the number of sales, and more sales do not make a task larger.
     """
-    visited = sales.select("customer_id", *AXES).distinct().repartition("customer_id")
+    tasks = sales.count() // SALES_PER_TASK + 1
+    visited = sales.select("customer_id", *AXES).distinct().repartition(tasks, "customer_id")
     cells = _on_every_level(visited).distinct().groupBy("rolled_up", *AXES)
     return cells.agg(F.count("*").alias("customers"))
 
