@@ -10,8 +10,10 @@ import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose, shingles_of
 from tests.support import planned
+from tillstar.llm import jaccard_join
 from tillstar.llm.components import link_components
 from tillstar.llm.jaccard_join import JaccardJoin
+from tillstar.operators.components import contract
 from tillstar.sources.scratch import Scratch
 
 
@@ -89,6 +91,31 @@ def test_a_chain_and_a_star_are_contracted_to_a_component_each(spark):
     assert found[0] != found[100]
 
 
+def test_stars_are_contracted_in_one_pass(spark):
+    links = spark.range(3, 3000).selectExpr("id % 3 AS low", "id AS high")
+    with Scratch(spark, "test") as scratch:
+        merges, _ = contract(links, scratch)
+        assert len(merges) == 1
+        assert dict(merges[0].collect()) == {node: node % 3 for node in range(3000)}
+
+
+def test_late_links_join_components_without_contracting_them_again(spark, monkeypatch):
+    found = []
+
+    def watched(links, scratch):
+        components = link_components(links, scratch)
+        found.append(dict(components.collect()))
+        return components
+
+    monkeypatch.setattr(jaccard_join, "link_components", watched)
+    rows = tangled_corpus()
+    groups = JaccardJoin().groups(documents(spark, rows))
+    assert Counter(map(tuple, groups.collect())) == brute_force_groups(rows)
+    first, second = found
+    merged_away = set(first) - set(first.values())
+    assert merged_away and second and merged_away.isdisjoint(second)
+
+
 def test_no_step_gathers_the_links_in_one_task(spark):
     plans = []
 

@@ -55,13 +55,14 @@ class JaccardJoin:
             entries = workspace.keep(self._entries(sets.contenders))
             links = workspace.keep(self._verified(_pairs_with_centres(entries), sets.contenders))
             components = link_components(links, workspace)
+            members = _with_component(sets.members, components)
 
             remaining = _pairs_across(_with_component(entries, components), workspace)
-            more = workspace.keep(self._verified(remaining, sets.contenders))
-            if not more.isEmpty():
-                components = link_components(links.union(more), workspace)
+            bridges = workspace.keep(self._bridges(remaining, sets.contenders))
+            if not bridges.isEmpty():
+                merged = members.selectExpr("doc_id", "size", "component AS node")
+                members = _with_component(merged, link_components(bridges, workspace))
 
-            members = _with_component(sets.members, components)
             return materialize(_named_by_least(members, "component", "component_id"), "groups")
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -122,10 +123,16 @@ class JaccardJoin:
         role = f"IF(probes, {_PROBES}, 0) + IF(reach >= size, {_REACHES_OWN_SIZE}, 0) AS role"
         return entries.withColumn("reach", reach).selectExpr("list", "node", "size", "reach", role)
 
-    def _verified(self, pairs: DataFrame, contenders: DataFrame) -> DataFrame:
+    def _bridges(self, pairs: DataFrame, contenders: DataFrame) -> DataFrame:
+        """Give the components that linked pairs join, so that none has to be contracted again."""
+        pairs = pairs.withColumn("joins", F.sort_array(F.array("component", "other_component")))
+        links = self._verified(pairs, contenders, "joins")
+        return links.selectExpr("joins[0] AS low", "joins[1] AS high")
+
+    def _verified(self, pairs: DataFrame, contenders: DataFrame, *carried: str) -> DataFrame:
         """Keep the pairs of ``node`` and ``other`` that are linked, as ``low`` and ``high``."""
-        pairs = pairs.selectExpr("least(node, other) AS low", "greatest(node, other) AS high")
-        pairs = pairs.distinct()
+        ends = ("least(node, other) AS low", "greatest(node, other) AS high")
+        pairs = pairs.selectExpr(*ends, *carried).distinct()
         # Hash joins, as a merge join would sort the pairs along with their sets.
         sets = contenders.select("node", "size", "shared").hint("shuffle_hash")
         for end in ("low", "high"):
@@ -135,7 +142,7 @@ class JaccardJoin:
         measured = pairs.withColumn("overlap", F.explode(F.array(overlap)))
         union = F.col("low_size") - F.col("overlap") + F.col("high_size")
         linked = measured.where(100 * F.col("overlap") >= self.percent * union)
-        return linked.select("low", "high", (F.col("overlap") / union).alias("jaccard"))
+        return linked.select("low", "high", *carried, (F.col("overlap") / union).alias("jaccard"))
 
 
 def _pairs_with_centres(entries: DataFrame) -> DataFrame:

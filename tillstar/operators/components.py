@@ -28,9 +28,9 @@ def contract(
 ) -> tuple[list[DataFrame], DataFrame]:
     """Merge nodes along stored ``edges`` (``low``, ``high``) until at most ``leaving`` are left.
 
-    Each pass ranks the nodes by a fresh hash and merges every node into its best-ranked neighbour.
-    A chain shrinks by about half per pass, and only unfinished components go on. Returns each
-    pass's table of ``node`` and ``component``, and the remaining edges.
+    Each pass ranks the nodes afresh and merges every node into its best-ranked neighbour. A star
+    takes one pass, a chain shrinks by about half per pass, and only unfinished components go on.
+    Returns each pass's table of ``node`` and ``component``, and the remaining edges.
     """
     merges = []
     while edges.count() > leaving:
@@ -57,14 +57,18 @@ def _edges_to_least_node(memberships: DataFrame) -> DataFrame:
 
 
 def _best_ranked_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each ``node`` a ``component``: the best-ranked of itself and its neighbours."""
-    low_is_better = F.xxhash64(F.lit(seed), "low") < F.xxhash64(F.lit(seed), "high")
-    ends = edges.select(
-        F.explode(F.array("low", "high")).alias("node"),
-        F.when(low_is_better, F.col("low")).otherwise(F.col("high")).alias("better"),
-    )
-    best = F.min_by("better", F.xxhash64(F.lit(seed), "better"))
-    return ends.groupBy("node").agg(best.alias("component"))
+    """Give each ``node`` a ``component``: the best-ranked of itself and its neighbours.
+
+    Hubs rank first, or the leaves that outrank one would be left for later passes. Degrees count
+    only by their power of two, so that a hash decides among like nodes and breaks up chains.
+    """
+    either_end = F.explode(F.array("low", "high"))
+    ends = edges.withColumn("end", either_end)
+    magnitude = F.length(F.bin(F.count("*"))).cast("long")
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "end"), 8)
+    ranks = ends.groupBy("end").agg((F.shiftleft(magnitude, 56) + chance).alias("rank"))
+    offers = skew_join(ends, ranks, ["end"]).withColumn("node", either_end)
+    return offers.groupBy("node").agg(F.max_by("end", "rank").alias("component"))
 
 
 def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
