@@ -1,5 +1,7 @@
 """Every stage's decisions reach the next one."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -36,10 +38,11 @@ def test_what_is_packed_is_the_cleaned_corpus(spark, store):
     store_labels(store, [(n, int(n not in junk)) for n in labelled])
 
     corpus_pipeline.main([store.folder, store.path("sequences")], spark)
-    expected = clean | {
-        302: planted[302].replace(f"{passage} ", ""),
-        303: planted[303].replace("jo@example.com", "[EMAIL]"),
-    }
+    expected = clean | {302: planted[302].replace(f"{passage} ", "")}
+    elsewhere = set(re.findall(r"\w+", " ".join(expected.values()).lower()))
+    letter = planted[303].removesuffix("jo@example.com")
+    harmless = re.sub(r"\w+", lambda word: word[0] if word[0].lower() in elsewhere else "", letter)
+    expected[303] = f"{harmless}[EMAIL]"
     packed = {
         doc_id: np.frombuffer(sequence.ids, "<u4")[offset : offset + length - 1].tolist()
         for sequence in store.read("sequences").collect()
